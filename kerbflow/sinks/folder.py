@@ -1,0 +1,65 @@
+"""The few file operations that commits need, on any file system that Spark can write to."""
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop file system. ``folder / "name"`` is a path inside it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
+        self._handle = self._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is stored at this path."""
+        return self._fs.exists(self._handle)
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._handle)
+
+    def names(self) -> list[str]:
+        """The sorted names inside, except those that Spark's readers skip as hidden."""
+        if not self.exists():
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._handle))
+        # One string crosses from the JVM, not several calls for each entry.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def staging(self) -> "Folder":
+        """An unused hidden path inside, to be filled and then published."""
+        return self / f"_staging-{uuid.uuid4().hex}"
+
+    def publish_as(self, target: "Folder") -> None:
+        """Rename this path to ``target``, which must not exist yet."""
+        if target.exists() or not self._fs.rename(self._handle, target._handle):
+            raise FileExistsError(f"could not publish {target.path}; is another writer running?")
+
+    def read_json(self, name: str) -> dict:
+        """Read a small JSON file inside."""
+        stream = self._fs.open((self / name)._handle)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, name: str, content: dict) -> None:
+        """Create a small JSON file inside. Readers see all of it or nothing."""
+        draft = self.staging()
+        stream = self._fs.create(draft._handle, False)
+        try:
+            stream.write(json.dumps(content, indent=1).encode())
+        finally:
+            stream.close()
+        draft.publish_as(self / name)
