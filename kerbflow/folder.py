@@ -37,6 +37,11 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def extent(self) -> tuple[int, int]:
+        """How many files lie at or under this path, and how many bytes they hold."""
+        summary = self._fs.getContentSummary(self._handle)
+        return summary.getFileCount(), summary.getLength()
+
     def staging(self) -> "Folder":
         """An unused hidden path inside, to be filled and then published."""
         return self / f"_staging-{uuid.uuid4().hex}"

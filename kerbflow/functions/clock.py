@@ -24,64 +24,74 @@ def floor_div(value: Column, divisor: int | Column) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def instant(micros: int) -> Column:
+    """A timestamp literal. Unlike a ``datetime``, it does not pass through the local time zone."""
+    return F.timestamp_micros(F.lit(micros))
+
+
+def within(column: str, first: int, last: int) -> Column:
+    """Whether a timestamp lies from ``first`` to ``last``, in a form that file scans can use."""
+    return F.col(column).between(instant(first), instant(last))
+
+
 def elapsed(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def shift(instant: Column | str, length: int | Column) -> Column:
-    """``instant`` moved by ``length``, backwards if that is negative."""
-    return F.timestamp_micros(F.unix_micros(instant) + length)
+def shift(moment: Column | str, length: int | Column) -> Column:
+    """``moment`` moved by ``length``, backwards if that is negative."""
+    return F.timestamp_micros(F.unix_micros(moment) + length)
 
 
-def period_number(instant: Column | str, length: int) -> Column:
-    """How many whole periods of ``length`` lie between the epoch and ``instant``."""
-    return floor_div(F.unix_micros(instant), length)
+def period_number(moment: Column | str, length: int) -> Column:
+    """How many whole periods of ``length`` lie between the epoch and ``moment``."""
+    return floor_div(F.unix_micros(moment), length)
 
 
-def period_offset(instant: Column | str, length: int | Column) -> Column:
-    """How far ``instant`` lies into its clock-aligned period."""
-    return F.pmod(F.unix_micros(instant), F.lit(length))
+def period_offset(moment: Column | str, length: int | Column) -> Column:
+    """How far ``moment`` lies into its clock-aligned period."""
+    return F.pmod(F.unix_micros(moment), F.lit(length))
 
 
-def period_start(instant: Column | str, length: int | Column) -> Column:
-    """The start of the clock-aligned period that holds ``instant``."""
-    return shift(instant, -period_offset(instant, length))
+def period_start(moment: Column | str, length: int | Column) -> Column:
+    """The start of the clock-aligned period that holds ``moment``."""
+    return shift(moment, -period_offset(moment, length))
 
 
-def next_boundary(instant: Column | str, length: int) -> Column:
-    """The first period boundary at or after ``instant``."""
-    return period_start(shift(instant, length - MICROSECOND), length)
+def next_boundary(moment: Column | str, length: int) -> Column:
+    """The first period boundary at or after ``moment``."""
+    return period_start(shift(moment, length - MICROSECOND), length)
 
 
-def utc_date(instant: Column | str) -> Column:
-    """The UTC date of ``instant``."""
-    return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
+def utc_date(moment: Column | str) -> Column:
+    """The UTC date of ``moment``."""
+    return F.date_from_unix_date(period_number(moment, DAY).cast("int"))
 
 
-def hour_of_day(instant: Column | str) -> Column:
+def hour_of_day(moment: Column | str) -> Column:
     """The UTC hour, 0 to 23."""
-    return floor_div(period_offset(instant, DAY), HOUR).cast("int")
+    return floor_div(period_offset(moment, DAY), HOUR).cast("int")
 
 
-def weekday(instant: Column | str) -> Column:
+def weekday(moment: Column | str) -> Column:
     """The UTC day of the week, 1 for Monday to 7 for Sunday."""
-    return F.weekday(utc_date(instant)) + 1
+    return F.weekday(utc_date(moment)) + 1
 
 
-def is_working_day(instant: Column | str) -> Column:
-    """Whether ``instant`` falls on Monday to Friday, UTC."""
-    return weekday(instant) <= 5
+def is_working_day(moment: Column | str) -> Column:
+    """Whether ``moment`` falls on Monday to Friday, UTC."""
+    return weekday(moment) <= 5
 
 
-def week_start(instant: Column | str) -> Column:
-    """The Monday of the UTC week that holds ``instant``."""
-    return F.date_sub(utc_date(instant), weekday(instant) - 1)
+def week_start(moment: Column | str) -> Column:
+    """The Monday of the UTC week that holds ``moment``."""
+    return F.date_sub(utc_date(moment), weekday(moment) - 1)
 
 
-def time_slot(instant: Column | str) -> dict[str, Column]:
+def time_slot(moment: Column | str) -> dict[str, Column]:
     """The columns that say which hours have comparable traffic: day type and hour of day."""
-    return {"working_day": is_working_day(instant), "hour_of_day": hour_of_day(instant)}
+    return {"working_day": is_working_day(moment), "hour_of_day": hour_of_day(moment)}
 
 
 def parse_timestamp(text: Column) -> Column:

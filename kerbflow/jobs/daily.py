@@ -1,11 +1,12 @@
 """Daily speed statistics that are kept current load by load."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions import clock
 from kerbflow.operators.readings import drop_copies, sums
-from kerbflow.sinks.lake import distinct_values
 from kerbflow.sinks.versioned import VersionedTable
 
 # The table holds a sum in place of the mean, so that loads merge exactly.
@@ -17,44 +18,29 @@ _KEY = ("location_id", "poll_date")
 
 
 class DailyStatistics:
-    """Speed statistics per point and poll date. A load rewrites only the dates that it touches."""
+    """Speed statistics per point and poll date, fed in the order in which readings landed.
+
+    A *load* is what landed in one UTC week, Monday to Sunday. It rewrites only the dates that it
+    touches. The table records the last arrival that it includes, in the same commit as the rows,
+    so a load can be offered again, or in parts as its week goes on, and still counts once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, DAILY_TOTALS, ["poll_date"])
 
-    def applied_loads(self) -> list[str]:
-        """The loads in the table, named by ISO dates."""
-        return self.table.progress().get("loads", [])
-
-    def apply(self, load: str, history: DataFrame) -> None:
-        """Add the readings of one load, unless a load of that name is in the table already."""
-        applied = self.applied_loads()
-        if load in applied:
-            return
-        totals = (
-            drop_copies(history)
-            .groupBy("location_id", clock.utc_date("polled_at").alias("poll_date"))
-            .agg(
-                F.count("*").alias("n_readings"),
-                F.sum("speed").alias("speed_sum"),
-                F.min("speed").alias("min_speed"),
-                F.max("speed").alias("max_speed"),
-            )
-            .withColumns({"n_loads": F.lit(1), "last_load": F.lit(load)})
-        )
-        self.table.merge(totals, _add_up, progress={"loads": [*applied, load]})
-
     def catch_up(self, history: DataFrame) -> None:
-        """Apply the history as one load per UTC week of arrival, oldest first.
+        """Apply the readings that landed after those in the table, load by load.
 
-        Pass whole weeks only: a week that has been applied is not looked at again.
+        ``history`` may be a single load or everything. It has to be complete up to its last
+        arrival: what lands earlier than that but is offered later will be taken as applied.
         """
-        weeks = history.select(clock.week_start("landed_at").alias("monday"))
-        for monday in distinct_values(weeks, "monday"):
-            start = F.timestamp_micros(F.unix_date(F.lit(monday)) * F.lit(clock.DAY))
-            end = clock.shift(start, clock.WEEK)
-            in_week = (F.col("landed_at") >= start) & (F.col("landed_at") < end)
-            self.apply(monday.isoformat(), history.where(in_week))
+        arrival = F.unix_micros("landed_at")
+        if (applied_until := self.table.progress().get("landed_until")) is not None:
+            history = history.where(F.col("landed_at") > clock.instant(applied_until))
+        weeks = history.groupBy(clock.week_start("landed_at")).agg(F.min(arrival), F.max(arrival))
+        for monday, first, last in sorted(weeks.collect()):
+            load = history.where(clock.within("landed_at", first, last))
+            self.table.merge(_totals(load, monday), _add_up, progress={"landed_until": last})
 
     def read(self) -> DataFrame:
         """The statistics after the loads so far."""
@@ -64,14 +50,30 @@ class DailyStatistics:
         )
 
 
+def _totals(load: DataFrame, monday: date) -> DataFrame:
+    return (
+        drop_copies(load)
+        .groupBy("location_id", clock.utc_date("polled_at").alias("poll_date"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.sum("speed").alias("speed_sum"),
+            F.min("speed").alias("min_speed"),
+            F.max("speed").alias("max_speed"),
+        )
+        .withColumns({"n_loads": F.lit(1), "last_load": F.lit(monday)})
+    )
+
+
 def _add_up(stored: DataFrame, load: DataFrame) -> DataFrame:
+    continues_load = (F.count("*") == 2) & (F.min("last_load") == F.max("last_load"))
     return (
         stored.unionByName(load)
         .groupBy(*_KEY)
         .agg(
-            *sums("n_readings", "speed_sum", "n_loads"),
+            *sums("n_readings", "speed_sum"),
             F.min("min_speed").alias("min_speed"),
             F.max("max_speed").alias("max_speed"),
+            (F.sum("n_loads") - continues_load.cast("int")).alias("n_loads"),
             F.max("last_load").alias("last_load"),
         )
     )

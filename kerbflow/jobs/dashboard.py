@@ -11,7 +11,7 @@ from kerbflow.operators.readings import drop_copies
 from kerbflow.operators.timeline import stack
 from kerbflow.session import cached, concurrently
 from kerbflow.sinks.batch_log import BatchFolders, write_parquet
-from kerbflow.sinks.folder import Folder
+from kerbflow.folder import Folder
 from kerbflow.sinks.versioned import VersionedTable
 
 ZOOM_TILES = """
@@ -43,7 +43,7 @@ class Dashboard:
     def _write(self, history: DataFrame, locations: DataFrame, draft: Folder) -> None:
         # As a literal, the bound lets the scans skip older files.
         now = history.agg(F.max(F.unix_micros("polled_at"))).first()[0] or 0
-        since = F.timestamp_micros(F.lit(now - self.recent_span))
+        since = clock.instant(now - self.recent_span)
         is_recent = F.col("polled_at") > since
         lead_in = clock.shift(since, -traffic.DROP_MAX_GAP_S * clock.SECOND)
 

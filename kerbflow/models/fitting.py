@@ -22,7 +22,7 @@ _NEWTON_STEPS = 100
 def holdout_start(history: DataFrame, days: int = TEST_DAYS) -> Column:
     """The midnight at which the last ``days`` UTC dates of the history begin, as a literal."""
     last_day = history.agg(clock.period_number(F.max("polled_at"), clock.DAY)).first()[0] or 0
-    return F.timestamp_micros(F.lit((last_day - days + 1) * clock.DAY))
+    return clock.instant((last_day - days + 1) * clock.DAY)
 
 
 def fit_linear(rows: DataFrame, features: Sequence[str], target: Column) -> dict[str, float]:

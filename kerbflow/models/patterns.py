@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions import clock
+from kerbflow.operators import quantiles
 from kerbflow.operators.readings import flow_totals, hourly_speeds, poll_hour, speed_ratio
 from kerbflow.operators.timeline import Timeline
 from kerbflow.session import cached, checkpoint
@@ -33,8 +34,13 @@ class Pattern:
     size: int
 
 
-def find_patterns(curves: DataFrame, key: Sequence[str], count: int, seed: int) -> list[Pattern]:
-    """Up to ``count`` patterns among complete curves, slowest first. None of them is empty."""
+def find_patterns(
+    curves: DataFrame, key: Sequence[str], count: int, seed: int, tolerance: float = 1e-3
+) -> list[Pattern]:
+    """Up to ``count`` patterns among complete curves, slowest first. None of them is empty.
+
+    The search ends when no centre moves by more than ``tolerance``.
+    """
     total = curves.count()
     if total == 0:
         return []
@@ -42,7 +48,7 @@ def find_patterns(curves: DataFrame, key: Sequence[str], count: int, seed: int)
     tasks = min(math.ceil(total / _CURVES_PER_TASK), _MAX_TASKS)
     laid_out = curves.repartition(tasks, *key).sortWithinPartitions(*key)
     with cached(laid_out.select(array_to_vector(F.col("curve")).alias("features"))) as features:
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3).fit(features)
+        model = KMeans(k=count, seed=seed, maxIter=100, tol=tolerance).fit(features)
     centres = [centre.round(_DIGITS).tolist() for centre in model.clusterCenters()]
 
     # K-means can end with too few clusters; the curve that fits worst then starts another.
@@ -71,10 +77,12 @@ def profile_clusters(readings: DataFrame, kinds: int = 4, seed: int = 42) -> Dat
     Kind 0 is the most congested. Points that lack an hour of the day are left out.
     """
     working_days = readings.where(clock.is_working_day("polled_at"))
+    ratios = flow_totals(working_days, "location_id", poll_hour()).select(
+        "location_id", clock.hour_of_day("hour_start").alias("hour_of_day"), speed_ratio()
+    )
     profiles = checkpoint(
-        flow_totals(working_days, "location_id", poll_hour())
-        .groupBy("location_id", clock.hour_of_day("hour_start").alias("hour_of_day"))
-        .agg(F.median(speed_ratio()).alias("value"))
+        quantiles.ranked_groups(ratios, ["location_id", "hour_of_day"], "speed_ratio")
+        .agg(quantiles.median("speed_ratio").alias("value"))
         .groupBy("location_id")
         .agg(_curve().alias("curve"), F.count("*").alias("n_hours"))
         .where(F.col("n_hours") == len(HOURS))
@@ -118,7 +126,7 @@ def unusual_days(
         .withColumn("relative_speed", _curve_mean())
     )
     padded = F.transform("curve", lambda value: F.coalesce(value, "relative_speed"))
-    patterns = find_patterns(days.withColumn("curve", padded), key, n_patterns, seed)
+    patterns = find_patterns(days.withColumn("curve", padded), key, n_patterns, seed, tolerance=0.02)
     enough = min_share * sum(pattern.size for pattern in patterns)
     normal = [pattern.mean for pattern in patterns if pattern.size >= enough]
 

@@ -9,7 +9,7 @@ from kerbflow.functions import clock
 from kerbflow.models.fitting import DIGITS
 from kerbflow.session import checkpoint
 from kerbflow.sinks.batch_log import BatchFolders
-from kerbflow.sinks.folder import Folder
+from kerbflow.folder import Folder
 
 SLOTS = 48
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions import clock, json_values, traffic
 from kerbflow.functions.clock import DAY, HOUR, MINUTE, SECOND
-from kerbflow.operators.readings import IDENTITY, drop_copies, join_locations, point_timeline, sums
+from kerbflow.operators.readings import drop_copies, join_locations, point_timeline, sums
 from kerbflow.operators.responses import (
     SEGMENT_KEY,
     filter_status,
@@ -104,15 +104,19 @@ def stuck_feeds(
     readings: DataFrame, min_readings: int = 10, min_length: int = 30 * MINUTE
 ) -> DataFrame:
     """Long runs in which a point reports the very same speed."""
+    # Most readings are runs of one. Keeping only the repeats drops those before the shuffle; the
+    # first reading of a longer run is still known, as the predecessor of the second.
+    repeats = F.col("speed") == F.col("prev_speed")
     return (
         point_timeline(readings, "speed")
-        .with_runs("response_id", F.col("speed") == F.col("prev_speed"), "speed")
+        .with_runs("response_id", repeats, "polled_at", "speed")
+        .where(repeats)
         .groupBy("location_id", F.col("run_id").alias("first_response_id"))
         .agg(
-            F.min("polled_at").alias("started_at"),
+            F.min("prev_polled_at").alias("started_at"),
             F.max("polled_at").alias("ended_at"),
             F.min("speed").alias("speed"),
-            F.count("*").alias("n_readings"),
+            (F.count("*") + 1).alias("n_readings"),
         )
         .where(F.col("n_readings") >= min_readings)
         .where(clock.elapsed("started_at", "ended_at") >= min_length)

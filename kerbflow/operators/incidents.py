@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions import traffic
-from kerbflow.functions.clock import HOUR, MICROSECOND, MINUTE, shift
+from kerbflow.functions.clock import DAY, HOUR, MICROSECOND, MINUTE, period_number, shift
 from kerbflow.operators.readings import point_timeline
 from kerbflow.operators.timeline import as_of, stack
 from kerbflow.session import checkpoint
@@ -123,7 +123,7 @@ def incident_impact(readings: DataFrame, incidents: DataFrame, margin: int = HOU
         kind.alias("incident_kind"),
         F.posexplode(F.array(*[shift(at, -MICROSECOND) for at in bounds])).alias("bound", "at"),
     )
-    facts = _as_facts(readings, incidents).withColumn("n", F.lit(1))
+    facts = _as_facts(_on_days_of(readings, incidents, bounds[0], bounds[-1]))
     totals = as_of(probes, facts, ["location_id"], earlier={"speed": F.sum, "n": F.sum})
 
     def mean_speed(period: int) -> Column:
@@ -153,7 +153,7 @@ def confirm_reports(reports: DataFrame, evidence: DataFrame, min_evidence: int =
         F.col("incident_id").alias("row_id"),
         F.posexplode(bounds).alias("bound", "at"),
     )
-    facts = _as_facts(evidence, reports).withColumn("n", F.lit(1))
+    facts = _as_facts(evidence)
     found = as_of(probes, facts, ["location_id"], earlier={"n": F.sum}, later={"polled_at": F.min})
     in_time = F.when(F.col("later_polled_at") <= last_chance, F.col("later_polled_at"))
     return (
@@ -163,10 +163,21 @@ def confirm_reports(reports: DataFrame, evidence: DataFrame, min_evidence: int =
     )
 
 
-def _as_facts(readings: DataFrame, reports: DataFrame) -> DataFrame:
-    """The readings of reported points, with the columns that ``as_of`` needs."""
-    relevant = readings.join(reports.select("location_id").distinct(), "location_id", "semi")
-    return relevant.withColumns({"at": F.col("polled_at"), "row_id": F.col("response_id")})
+def _on_days_of(readings: DataFrame, spans: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The readings of the points and days that the spans touch; usually a small share."""
+    day = period_number("polled_at", DAY)
+    earliest, latest = readings.agg(F.min(day), F.max(day)).first()
+    first = F.greatest(period_number(start, DAY), F.lit(earliest or 0))
+    last = F.least(period_number(end, DAY), F.lit(latest or 0))
+    days = F.explode(F.when(first <= last, F.sequence(first, last))).alias("day")
+    touched = spans.select("location_id", days).distinct()
+    return readings.withColumn("day", day).join(touched, ["location_id", "day"], "semi")
+
+
+def _as_facts(readings: DataFrame) -> DataFrame:
+    """Add the columns that ``as_of`` needs, and ``n`` to count by."""
+    columns = {"at": F.col("polled_at"), "row_id": F.col("response_id"), "n": F.lit(1)}
+    return readings.withColumns(columns)
 
 
 def _gain(total: str, period: int) -> Column:

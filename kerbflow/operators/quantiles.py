@@ -6,7 +6,7 @@ histogram before the shuffle, and the windows here sort distinct values, never r
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -30,10 +30,24 @@ def percentile(value: str, percent: int) -> Column:
     return F.min(F.when(reached, F.col(value)))
 
 
-def with_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the group's median to each histogram row, midway between the middle two if need be."""
-    group = Window.partitionBy(*keys)
+def median(value: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate ranked rows to their median, midway between the middle two for an even count."""
     past_half = F.col("at_or_below") * 2 > F.col("group_size")
-    lower = percentile(value, 50).over(group)
-    upper = F.min(F.when(past_half, F.col(value))).over(group)
-    return with_ranks(counts, keys, value).withColumn(name, lower / 2 + upper / 2)
+    middle = [percentile(value, 50), F.min(F.when(past_half, F.col(value)))]
+    lower, upper = middle if over is None else [side.over(over) for side in middle]
+    return lower / 2 + upper / 2
+
+
+def with_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the group's median to each histogram row."""
+    return with_ranks(counts, keys, value).withColumn(name, median(value, Window.partitionBy(*keys)))
+
+
+def ranked_groups(rows: DataFrame, keys: Sequence[str], value: str) -> GroupedData:
+    """Groups to aggregate with :func:`percentile` and :func:`median`.
+
+    ``rows`` is a histogram, or else has small groups in which each row counts once.
+    """
+    if "frequency" not in rows.columns:
+        rows = rows.withColumn("frequency", F.lit(1))
+    return with_ranks(rows, keys, value).groupBy(*keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions import clock
 from kerbflow.functions.clock import HOUR, MINUTE, SECOND
-from kerbflow.operators.readings import point_timeline
+from kerbflow.operators.readings import IDENTITY, point_timeline
 from kerbflow.operators.timeline import Timeline, as_of, stack
 
 # A double holds 2 ** 256 with ease, and nothing is left of a value after as many halvings.
@@ -37,7 +37,7 @@ def time_weighted_speed(readings: DataFrame) -> DataFrame:
     )
 
 
-def rolling_speed(readings: DataFrame, span: int = 15 * MINUTE) -> DataFrame:
+def rolling_speed(history: DataFrame, span: int = 15 * MINUTE) -> DataFrame:
     """The trailing mean speed at every reading, plain and weighted by confidence.
 
     A sliding frame is added up anew for each row, which is quadratic for a densely polled point.
@@ -51,6 +51,8 @@ def rolling_speed(readings: DataFrame, span: int = 15 * MINUTE) -> DataFrame:
         "weight": weight,
         "weighted": weight * F.col("speed"),
     }
+    # Unlike drop_copies, this keeps the same columns in all three uses, so they share a shuffle.
+    readings = history.select(*IDENTITY, "speed", "confidence").distinct()
     placed = readings.withColumns(
         {
             "block": clock.period_number("polled_at", span),
@@ -118,8 +120,10 @@ def smoothed_speed(readings: DataFrame, half_life_s: int = 300) -> DataFrame:
     half_lives = clock.elapsed("prev_polled_at", "polled_at") / half_life
     uptake = F.coalesce(-F.expm1(-math.log(2) * half_lives), F.lit(1.0))
     scale = F.pow(2.0, clock.period_offset("polled_at", era) / half_life)
+    # The join below would add these null checks to one branch only. With them on both, the two
+    # branches are equal and share their shuffles.
     intakes = (
-        _observations(readings)
+        _observations(readings.where(F.isnotnull("location_id") & F.isnotnull("polled_at")))
         .with_previous("polled_at", slice_column="slice")
         .withColumn("era", clock.period_number("polled_at", era))
         .withColumn("intake", uptake * F.col("speed") * scale)

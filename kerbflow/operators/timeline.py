@@ -10,6 +10,7 @@ rows of one instant. Keys of ordinary size are not cut and pay for one window, a
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -34,6 +35,18 @@ _CANDIDATES_PER_SLICE = 16
 _CUTS, _SLICE, _ON_CUT, _GUEST = "_cuts", "_slice", "_on_cut", "_guest"
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """A row per busy key with the sorted array of its cuts, of which the longest has ``most``.
+
+    ``covers`` is a filter, simple enough to reach the scan, that all rows of those keys pass.
+    """
+
+    table: DataFrame
+    most: int
+    covers: Column
+
+
 class Timeline:
     """The rows of each ``key``, sorted by the ``order`` columns.
 
@@ -45,21 +58,14 @@ class Timeline:
         self.rows = rows
         self.key = list(key)
         self.order = list(order)
-        self._cuts, self._most_cuts = self._find_cuts()
-
-    def sliced(self) -> DataFrame:
-        """The rows with their ``_slice`` number, and ``_on_cut`` on the row that ends a slice."""
-        rows = self.rows.withColumn(_SLICE, F.lit(0))
-        if self._cuts is None:
-            return rows.withColumn(_ON_CUT, F.lit(False))
-        return self._search(rows.join(F.broadcast(self._cuts), self.key, "left"))
+        self._cuts = self._find_cuts()
 
     def with_previous(self, *columns: str, slice_column: str | None = None) -> DataFrame:
         """Add ``prev_<column>`` from the row before; null on a key's first row.
 
         Name a ``slice_column`` to go on working per key and slice without another shuffle.
         """
-        rows = self._lagged(columns)
+        rows = self._lagged(self._sliced(), columns)
         if slice_column:
             rows = rows.withColumn(slice_column, F.col(_SLICE))
         return self._own_rows(rows)
@@ -67,7 +73,8 @@ class Timeline:
     def with_next(self, *columns: str) -> DataFrame:
         """Add ``next_<column>`` from the row after; null on a key's last row."""
         following = {f"next_{column}": F.lead(column).over(self._window()) for column in columns}
-        return self._own_rows(self._overlapping(guest_opens=False).withColumns(following))
+        rows = self._overlapping(self._sliced(), guest_opens=False)
+        return self._own_rows(rows.withColumns(following))
 
     def with_trail(self, length: int, *columns: str) -> DataFrame:
         """Add ``trail_<column>``, an array of the last ``length`` values up to the row's own.
@@ -127,25 +134,26 @@ class Timeline:
         """
         opener = F.when(~F.col(_GUEST) & ~F.coalesce(continues, F.lit(False)), F.col(label))
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self._lagged(columns).withColumn("run_id", F.last(opener, True).over(so_far))
+        run_id = F.last(opener, ignorenulls=True).over(so_far)
+        rows = self._lagged(self._sliced(), columns).withColumn("run_id", run_id)
         if self._cuts is None:
             return self._own_rows(rows)
         # Rows before a slice's first opener belong to the run that was open at the last cut.
         across_slices = Window.partitionBy(*self.key).orderBy(_SLICE)
-        open_at_cut = rows.where(F.col(_ON_CUT) & ~F.col(_GUEST)).select(
-            *self.key,
-            (F.col(_SLICE) + 1).alias("_following"),
-            F.last("run_id", True).over(across_slices).alias("_open_run"),
+        open_runs = (
+            self._lagged(self._busy_rows(), columns)
+            .withColumn("run_id", run_id)
+            .where(F.col(_ON_CUT) & ~F.col(_GUEST))
+            .withColumn("_open_run", F.last("run_id", ignorenulls=True).over(across_slices))
+            .select(*self.key, (F.col(_SLICE) + 1).alias(_SLICE), "_open_run")
         )
-        inherited = F.broadcast(open_at_cut.withColumnRenamed("_following", _SLICE))
         return self._own_rows(
-            rows.join(inherited, [*self.key, _SLICE], "left")
+            rows.join(F.broadcast(open_runs), [*self.key, _SLICE], "left")
             .withColumn("run_id", F.coalesce("run_id", "_open_run"))
             .drop("_open_run")
         )
 
-    def _find_cuts(self) -> tuple[DataFrame | None, int]:
-        """A row per busy key with the sorted array of its cuts, and the longest array's length."""
+    def _find_cuts(self) -> _Cuts | None:
         spark = self.rows.sparkSession
         setting = spark.conf.get
         min_rows = int(setting(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
@@ -158,14 +166,17 @@ class Timeline:
         with cached(self.rows.select(*self.key, *self.order).where(lot < rate)) as candidates:
             found = candidates.count()
             if found < 2 * _CANDIDATES_PER_SLICE:
-                return None, 0
+                return None
             rate *= min(1.0, slices * _CANDIDATES_PER_SLICE / found)
             cuts = self._space_evenly(candidates.where(lot < rate))
             collected = cuts.toArrow()
         if collected.num_rows == 0:
-            return None, 0
-        most_cuts = max(len(of_key) for of_key in collected[_CUTS])
-        return spark.createDataFrame(collected, cuts.schema), most_cuts
+            return None
+        return _Cuts(
+            spark.createDataFrame(collected, cuts.schema),
+            most=max(len(of_key) for of_key in collected[_CUTS]),
+            covers=F.col(self.key[0]).isin(collected[self.key[0]].unique().to_pylist()),
+        )
 
     def _space_evenly(self, candidates: DataFrame) -> DataFrame:
         """Cut after each full slice's worth of candidates, as long as another one follows."""
@@ -179,23 +190,29 @@ class Timeline:
             .agg(F.sort_array(F.collect_list(F.struct(*self.order))).alias(_CUTS))
         )
 
-    def _search(self, rows: DataFrame) -> DataFrame:
+    def _sliced(self) -> DataFrame:
+        """The rows with their slice number, and with a mark on the row that ends a slice."""
+        if self._cuts is None:
+            return self.rows.withColumns({_SLICE: F.lit(0), _ON_CUT: F.lit(False)})
+        return self._search(self.rows, "left")
+
+    def _busy_rows(self) -> DataFrame:
+        """The part of the sliced rows that belongs to keys with cuts."""
+        return self._search(self.rows.where(self._cuts.covers), "inner")
+
+    def _search(self, rows: DataFrame, how: str) -> DataFrame:
         """Count the cuts before each row by binary search, unrolled into projections."""
+        rows = rows.join(F.broadcast(self._cuts.table), self.key, how).withColumn(_SLICE, F.lit(0))
         position, passed = F.struct(*self.order), F.col(_SLICE)
-        for power in reversed(range(self._most_cuts.bit_length())):
+        for power in reversed(range(self._cuts.most.bit_length())):
             step = 2**power
             beyond = F.get(_CUTS, passed + (step - 1)) < position
             rows = rows.withColumn(_SLICE, passed + F.when(beyond, step).otherwise(0))
-        return rows.withColumn(_ON_CUT, F.get(_CUTS, passed).eqNullSafe(position)).drop(_CUTS)
-
-    def _busy_rows(self) -> DataFrame:
-        """The part of :meth:`sliced` that belongs to keys with cuts."""
-        rows = self.rows.withColumn(_SLICE, F.lit(0))
-        return self._search(rows.join(F.broadcast(self._cuts), self.key))
+        on_cut = F.coalesce(F.get(_CUTS, passed) == position, F.lit(False))
+        return rows.withColumn(_ON_CUT, on_cut).drop(_CUTS)
 
-    def _overlapping(self, guest_opens: bool) -> DataFrame:
+    def _overlapping(self, rows: DataFrame, guest_opens: bool) -> DataFrame:
         """Put each cut row into both slices that meet at it, in one of them as a guest."""
-        rows = self.sliced()
         if self._cuts is None:
             return rows.withColumn(_GUEST, F.lit(False))
         copies = F.when(F.col(_ON_CUT), F.lit([0, 1])).otherwise(F.lit([0]))
@@ -206,9 +223,9 @@ class Timeline:
             .drop("_copy")
         )
 
-    def _lagged(self, columns: Sequence[str]) -> DataFrame:
+    def _lagged(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         previous = {f"prev_{column}": F.lag(column).over(self._window()) for column in columns}
-        return self._overlapping(guest_opens=True).withColumns(previous)
+        return self._overlapping(rows, guest_opens=True).withColumns(previous)
 
     def _carried_in(self, aggregates: Mapping[str, Aggregate], backwards: bool) -> DataFrame:
         """A row per slice that stands for all slices on one side of it. Its order is null."""
@@ -228,7 +245,7 @@ class Timeline:
 
     def _with_guests(self, guests: Sequence[DataFrame]) -> DataFrame:
         parts = [guest.withColumn(_GUEST, F.lit(True)) for guest in guests]
-        return stack(self.sliced().withColumn(_GUEST, F.lit(False)), *parts)
+        return stack(self._sliced().withColumn(_GUEST, F.lit(False)), *parts)
 
     def _window(self, backwards: bool = False) -> WindowSpec:
         direction = F.desc_nulls_first if backwards else F.asc_nulls_first

@@ -37,7 +37,7 @@ FILTER_STATUS_SQL = f"{SCAN_RESPONSES_SQL} WHERE status_code = 200"
 
 def filter_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed responses whose request succeeded."""
-    return steps.filter_status(Tables(spark, data_dir).responses)
+    return steps.filter_status(scan_responses(spark, data_dir))
 
 
 STAMP_BATCH_SQL = f"{WITH_RESPONSES} SELECT response_id, location_id, polled_at FROM requests"

@@ -102,9 +102,19 @@ def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return speeds.travel_time_reliability(Tables(spark, data_dir).readings)
 
 
+APPROX_SPEED_PERCENTILES_SQL = f"""{WITH_READINGS},
+periods AS (
+    SELECT *, unnest([strftime(date_trunc('week', polled_at), '%Y-%m-%d'), 'all']) AS period
+    FROM readings),
+lists AS (SELECT location_id, period, list(speed ORDER BY speed) AS speeds FROM periods GROUP BY ALL)
+SELECT location_id, period, len(speeds) AS n_readings, speeds[(n_readings * 15 + 99) // 100] AS p15,
+    speeds[(n_readings * 50 + 99) // 100] AS p50, speeds[(n_readings * 85 + 99) // 100] AS p85
+FROM lists"""
+
+
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate 15th, 50th and 85th percentile speeds per road point, by week and overall."""
-    return speeds.approx_speed_percentiles(Tables(spark, data_dir).readings)
+    """The 15th, 50th and 85th percentile speeds per road point, by week and overall."""
+    return speeds.speed_percentiles(Tables(spark, data_dir).readings)
 
 
 def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +156,7 @@ WINDOW recent AS (PARTITION BY location_id ORDER BY epoch_us(polled_at) RANGE 89
 
 def rolling_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend lines: the trailing 15-minute speed at every reading."""
-    return series.rolling_speed(Tables(spark, data_dir).readings)
+    return series.rolling_speed(Tables(spark, data_dir).history)
 
 
 _OBSERVATIONS = """

@@ -12,13 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SETTINGS = {
+# Results depend on these.
+REQUIRED_SETTINGS = {
     # Timestamps in text carry no zone and mean UTC.
     "spark.sql.session.timeZone": "UTC",
     # A key that a JSON object repeats is legal, and its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Only speed depends on these, and a value that the session has chosen is left alone.
+TUNING_SETTINGS = {
     # Unlike the default INT96, this type has min/max statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The smallest input and shuffle partitions. A reading compresses to a few bytes, so Spark's
+    # defaults would leave cores idle on batches of a million rows.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a busy key's join partition even if that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution split and merge partitions of cached frames too.
@@ -28,16 +37,23 @@ SETTINGS = {
 }
 
 
-def build_session(app_name: str = "kerbflow") -> SparkSession:
-    """Start a configured session. Master and resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return configure(builder.getOrCreate())
+def session_builder(app_name: str = "kerbflow") -> SparkSession.Builder:
+    """A builder with the settings that must be made at start. Resources are left to the caller."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        # Recording the call site of every column expression makes building plans slow.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on. Every reader in ``sources`` calls this."""
-    for name, value in SETTINGS.items():
+    for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in TUNING_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     # The few Python helpers travel with their tasks, so executors need not have the package.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
@@ -80,9 +96,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side, and raise the first failure once all end."""
+
+    def run(action: Callable[[], object]) -> None:
+        # A new thread would see default settings, and so fail to recognise cached plans.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        action()
+
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
     for action in running:
         action.result()

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.schemas import conform, no_rows
-from kerbflow.sinks.folder import Folder
+from kerbflow.folder import Folder
 
 Writer = Callable[[DataFrame, str], None]
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow import schemas
 from kerbflow.functions.clock import TIMESTAMP_FORMAT
 from kerbflow.sinks.batch_log import skip_empty
-from kerbflow.sinks.folder import Folder
+from kerbflow.folder import Folder
 
 # Spark's defaults would trim names and escape quotes with a backslash.
 CSV_OPTIONS = {

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import utc_date
+from kerbflow.functions.clock import utc_date, within
 from kerbflow.schemas import conform, no_rows
 from kerbflow.session import cached
-from kerbflow.sinks.folder import Folder
+from kerbflow.folder import Folder
 
 
 def write_partitioned(
@@ -60,8 +60,7 @@ class Lake:
             ).first()
             if not dates:
                 return
-            span = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
-            stored = self._read_dates(dates).where(F.col(self.arrival_column).between(*span))
+            stored = self._read_dates(dates).where(within(self.arrival_column, first, last))
             fresh = dated.join(stored.select(self.key), self.key, "anti")
             write_partitioned(fresh, self.root.path, ["poll_date"], "append")
 

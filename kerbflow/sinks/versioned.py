@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.schemas import conform, no_rows
 from kerbflow.session import cached
-from kerbflow.sinks.folder import Folder
+from kerbflow.folder import Folder
 from kerbflow.sinks.lake import distinct_values, write_partitioned
 
 _WHOLE_TABLE = ""

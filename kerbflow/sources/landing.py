@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kerbflow import schemas
 from kerbflow.session import configure
@@ -20,20 +21,22 @@ FORMATS = tuple(_READ_OPTIONS)
 
 def scan(
     spark: SparkSession,
-    path: str,
-    schema: str,
+    path: str | PathLike,
+    schema: str | StructType,
     format: str = "parquet",
     streaming: bool = False,
-    max_files_per_batch: int | None = None,
+    **options: str | int | bool,
 ) -> DataFrame:
-    """Read the files at ``path`` once, or follow the folder as a stream, oldest files first."""
+    """Read the files at or under ``path`` once, or follow the folder as a stream.
+
+    ``options`` go to Spark's reader, for instance ``maxBytesPerTrigger``.
+    """
     if format not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
     configure(spark)
     reader = spark.readStream if streaming else spark.read
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.load(fspath(path), format, schema, **_READ_OPTIONS[format])
+    options = {"recursiveFileLookup": True, **_READ_OPTIONS[format], **options}
+    return reader.load(fspath(path), format, schema, **options)
 
 
 def scan_responses(

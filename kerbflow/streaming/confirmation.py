@@ -66,7 +66,7 @@ class IncidentConfirmationStream(StreamJob):
         if latest is None or self.pending.includes(number):
             return
         now = max(latest, self.pending.clock() or latest)
-        due_before = F.timestamp_micros(F.lit(now - self.max_skew - WAIT))
+        due_before = clock.instant(now - self.max_skew - WAIT)
         is_waiting = F.col("reported_at") >= due_before
         is_needed = F.col("polled_at") >= clock.shift(due_before, -incidents.EVIDENCE_BEFORE)
 

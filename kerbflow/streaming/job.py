@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.schemas import no_rows
-from kerbflow.session import cached, configure
+from kerbflow.session import cached, configure, setting
 from kerbflow.sinks.batch_log import BatchLog
-from kerbflow.sinks.folder import Folder
+from kerbflow.folder import Folder
 from kerbflow.sinks.versioned import VersionedTable
 
 DEFAULT_CADENCE = "60 seconds"
 
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -96,13 +98,15 @@ class StreamJob(ABC):
         return f"{self.folder}/checkpoints/{stage}"
 
     def _start(self, stage: Stage, **trigger) -> StreamingQuery:
-        return (
+        writer = (
             stage.rows.writeStream.foreachBatch(stage.handle)
             .outputMode(stage.output_mode)
             .option("checkpointLocation", self._checkpoint(stage.name))
             .trigger(**trigger)
-            .start()
         )
+        # A batch without input can close windows, but has nothing to report in update mode.
+        with setting(self.spark, _IDLE_BATCHES, str(stage.output_mode == "append")):
+            return writer.start()
 
 
 def append_to(log: BatchLog) -> BatchHandler:
@@ -112,8 +116,8 @@ def append_to(log: BatchLog) -> BatchHandler:
         with cached(rows):
             # A stateful operator commits a partition's state when the partition is read to its
             # end. That has to happen even if the log has this batch already.
-            rows.count()
-            log.append(rows, number)
+            if rows.count():
+                log.append(rows, number)
 
     return handle
 

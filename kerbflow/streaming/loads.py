@@ -9,7 +9,6 @@ from kerbflow.jobs.journal import REJECTS, ResponseJournal
 from kerbflow.jobs.loads import CsvLoad
 from kerbflow.operators import responses as steps
 from kerbflow.operators.messages import decode_messages, encode_messages, payload_digest
-from kerbflow.operators.timeline import stack
 from kerbflow.session import cached, concurrently
 from kerbflow.sinks.batch_log import BatchLog
 from kerbflow.sinks.lake import Lake
@@ -19,7 +18,7 @@ STORED_MESSAGES = f"message_id bigint, digest binary, poll_date date, {schemas.R
 
 
 class CsvLoadStream(StreamJob):
-    """:class:`~kerbflow.jobs.loads.CsvLoad` on a stream of responses. It writes the same rows."""
+    """Keeps appending new responses to a CSV history, with the same rows as the batch load."""
 
     def __init__(
         self,

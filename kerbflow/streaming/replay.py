@@ -4,6 +4,7 @@ The rows are landed unchanged, in the order in which they first arrived, in a fe
 job drains each delivery and stops, as it would under a scheduler.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,11 +13,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.clock import within
 from kerbflow.operators.timeline import stack
 from kerbflow.session import concurrently
 from kerbflow.sources.landing import scan
 from kerbflow.streaming.job import StreamJob
 
+# State is evicted between batches, so a batch must fit in the state store.
+_BATCH_ROWS_PER_PARTITION = 500_000
+
 # Spark's JSON writer would keep only milliseconds.
 _ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -31,15 +36,19 @@ class Feed:
 
 
 def deliveries(feeds: Sequence[Feed], count: int = 2) -> Iterator[list[DataFrame]]:
-    """Divide the time over which the feeds arrived evenly; yield each part's rows of every feed."""
+    """Divide the time over which the feeds arrived evenly; yield each part's rows of every feed.
+
+    There are at least ``count`` parts, and more if a part would be too large for one batch.
+    """
     arrivals = stack(*[f.rows.select(F.unix_micros(f.arrival_column).alias("at")) for f in feeds])
-    first, last = arrivals.agg(F.min("at"), F.max("at")).first()
-    if first is None:
+    first, last, rows = arrivals.agg(F.min("at"), F.max("at"), F.count("*")).first()
+    if rows == 0:
         return
+    partitions = int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max(count, math.ceil(rows / (partitions * _BATCH_ROWS_PER_PARTITION)))
     bounds = [first + (last + 1 - first) * part // count for part in range(count + 1)]
     for start, end in pairwise(bounds):
-        span = F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end - 1))
-        yield [feed.rows.where(F.col(feed.arrival_column).between(*span)) for feed in feeds]
+        yield [feed.rows.where(within(feed.arrival_column, start, end - 1)) for feed in feeds]
 
 
 def land(rows: DataFrame, path: str, format: str) -> None:
@@ -48,7 +57,7 @@ def land(rows: DataFrame, path: str, format: str) -> None:
 
 
 def replay(job: StreamJob, *feeds: Feed, count: int = 2) -> DataFrame:
-    """Feed a job whose folder is still unused in ``count`` deliveries, and return its result."""
+    """Feed a job whose folder is still unused ``count`` or more deliveries, and return its result."""
     paths = [f"{job.folder}/landing/{number}" for number in range(len(feeds))]
     for delivery in deliveries(feeds, count):
         landings = list(zip(delivery, paths, [feed.format for feed in feeds], strict=True))
