@@ -106,8 +106,9 @@ class Timeline:
 
         They aggregate the column over all of the key's rows before, or after, the row itself.
         """
-        if set(earlier or ()) & set(later or ()):
-            raise ValueError("a column can run in one direction only; copy it for the other")
+        roles = [*self.key, *self.order, *(earlier or ()), *(later or ())]
+        if len(set(roles)) < len(roles):
+            raise ValueError("a running column can play no other part; run on a copy of it")
         sides = [
             (name, aggregates, backwards)
             for name, aggregates, backwards in (("earlier", earlier, False), ("later", later, True))
@@ -120,7 +121,8 @@ class Timeline:
         for name, aggregates, backwards in sides:
             # A frame that grows is computed in one pass. One that shrinks, up to "unbounded
             # following", is recomputed for each row, so "later" sorts backwards instead.
-            frame = self._window(backwards).rowsBetween(Window.unboundedPreceding, -1)
+            window = self._window(backwards, guests_first=True)
+            frame = window.rowsBetween(Window.unboundedPreceding, -1)
             rows = rows.withColumns(
                 {f"{name}_{column}": of(column).over(frame) for column, of in aggregates.items()}
             )
@@ -228,7 +230,7 @@ class Timeline:
         return self._overlapping(rows, guest_opens=True).withColumns(previous)
 
     def _carried_in(self, aggregates: Mapping[str, Aggregate], backwards: bool) -> DataFrame:
-        """A row per slice that stands for all slices on one side of it. Its order is null."""
+        """A row per slice that stands for all slices on one side of it."""
         totals = (
             self._busy_rows()
             .groupBy(*self.key, _SLICE)
@@ -247,9 +249,11 @@ class Timeline:
         parts = [guest.withColumn(_GUEST, F.lit(True)) for guest in guests]
         return stack(self._sliced().withColumn(_GUEST, F.lit(False)), *parts)
 
-    def _window(self, backwards: bool = False) -> WindowSpec:
-        direction = F.desc_nulls_first if backwards else F.asc_nulls_first
-        return Window.partitionBy(*self.key, _SLICE).orderBy(*map(direction, self.order))
+    def _window(self, backwards: bool = False, guests_first: bool = False) -> WindowSpec:
+        order = [F.desc(column) if backwards else F.asc(column) for column in self.order]
+        if guests_first:
+            order.insert(0, F.desc(_GUEST))
+        return Window.partitionBy(*self.key, _SLICE).orderBy(*order)
 
     @staticmethod
     def _own_rows(rows: DataFrame) -> DataFrame:

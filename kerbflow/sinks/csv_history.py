@@ -14,7 +14,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": TIMESTAMP_FORMAT,
     "timeZone": "UTC",
 }
 
@@ -24,7 +23,8 @@ def append_csv(readings: DataFrame, path: str) -> None:
     """Create the history, or add files to it. Whole speeds are written without a fraction."""
     speed = F.regexp_replace(F.col("speed").cast("string"), r"\.0\z", "")
     columns = readings.withColumn("speed", speed).select(*schemas.READING_COLUMNS)
-    columns.write.options(**CSV_OPTIONS).csv(path, mode="append", lineSep="\n")
+    writer = columns.write.options(**CSV_OPTIONS)
+    writer.csv(path, mode="append", lineSep="\n", timestampFormat=TIMESTAMP_FORMAT)
 
 
 def read_csv_history(spark: SparkSession, path: str) -> DataFrame:
@@ -32,6 +32,6 @@ def read_csv_history(spark: SparkSession, path: str) -> DataFrame:
     if not Folder(spark, path).exists():
         return schemas.no_rows(spark, schemas.READING)
     reader = spark.read.schema(schemas.READING).options(**CSV_OPTIONS)
-    rows = reader.csv(path, multiLine=True, lineSep="\n", recursiveFileLookup=True, mode="FAILFAST")
+    rows = reader.csv(path, multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
     # A reading always has a name, but the reader takes an empty one for null.
     return rows.fillna("", ["location_name"])
