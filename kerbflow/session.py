@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -59,6 +59,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
@@ -67,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="kerbflow-")
     if context.getCheckpointDir() is None:
@@ -97,14 +102,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the length of a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:

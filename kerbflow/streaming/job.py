@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.schemas import no_rows
-from kerbflow.session import cached, configure, setting
+from kerbflow.session import cached, configure, is_local, overridden
 from kerbflow.sinks.batch_log import BatchLog
 from kerbflow.folder import Folder
 from kerbflow.sinks.versioned import VersionedTable
 
 DEFAULT_CADENCE = "60 seconds"
 
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -104,11 +102,24 @@ class StreamJob(ABC):
             .option("checkpointLocation", self._checkpoint(stage.name))
             .trigger(**trigger)
         )
-        # A batch without input can close windows, but has nothing to report in update mode.
-        with setting(self.spark, _IDLE_BATCHES, str(stage.output_mode == "append")):
+        settings = {
+            "spark.sql.shuffle.partitions": state_partitions(self.spark),
+            # A batch without input can close windows, but has nothing to report in update mode.
+            "spark.sql.streaming.noDataMicroBatches.enabled": stage.output_mode == "append",
+        }
+        with overridden(self.spark, settings):
             return writer.start()
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions, but on a single machine no more than it has cores.
+
+    Spark never merges state partitions, and each of them writes files in every batch.
+    """
+    context, configured = spark.sparkContext, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, context.defaultParallelism) if is_local(spark) else configured
+
+
 def append_to(log: BatchLog) -> BatchHandler:
     """A handler that computes each batch once and adds it to ``log``."""
 

@@ -17,7 +17,7 @@ from kerbflow.functions.clock import within
 from kerbflow.operators.timeline import stack
 from kerbflow.session import concurrently
 from kerbflow.sources.landing import scan
-from kerbflow.streaming.job import StreamJob
+from kerbflow.streaming.job import StreamJob, state_partitions
 
 # State is evicted between batches, so a batch must fit in the state store.
 _BATCH_ROWS_PER_PARTITION = 500_000
@@ -44,8 +44,8 @@ def deliveries(feeds: Sequence[Feed], count: int = 2) -> Iterator[list[DataFrame
     first, last, rows = arrivals.agg(F.min("at"), F.max("at"), F.count("*")).first()
     if rows == 0:
         return
-    partitions = int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(count, math.ceil(rows / (partitions * _BATCH_ROWS_PER_PARTITION)))
+    batch_rows = state_partitions(arrivals.sparkSession) * _BATCH_ROWS_PER_PARTITION
+    count = max(count, math.ceil(rows / batch_rows))
     bounds = [first + (last + 1 - first) * part // count for part in range(count + 1)]
     for start, end in pairwise(bounds):
         yield [feed.rows.where(within(feed.arrival_column, start, end - 1)) for feed in feeds]

@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from kerbflow.operators import timeline
-from kerbflow.session import configure, session_builder
+from kerbflow.session import configure, overridden, session_builder
 from tests.awkward import write_awkward_tables
 
 
@@ -37,18 +38,8 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def settings(spark):
     """Change settings of the session until the test ends."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(overridden(spark, {name: value}))
 
 
 @pytest.fixture
