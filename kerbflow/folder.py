@@ -31,7 +31,8 @@ class Folder:
         """The sorted names inside, except those that Spark's readers skip as hidden."""
         if not self.exists():
             return []
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._handle))
+        entries = self._fs.listStatus(self._handle)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
         # One string crosses from the JVM, not several calls for each entry.
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())

@@ -36,7 +36,7 @@ class CsvImport:
             )
 
     def outcomes(self, lines: DataFrame) -> DataFrame:
-        """What became of each line after a run: skipped, bad, repeat, or imported as these fields."""
+        """What became of each line: skipped, bad, repeat, or imported with its typed fields."""
         stored = stack(
             self.lake.read().withColumn("outcome", F.lit("imported")),
             self.quarantine.read().select("line_id", F.lit("bad").alias("outcome")),

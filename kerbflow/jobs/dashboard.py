@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.folder import Folder
 from kerbflow.functions import clock, traffic
 from kerbflow.operators import congestion, incidents, maps
 from kerbflow.operators.readings import drop_copies
 from kerbflow.operators.timeline import stack
 from kerbflow.session import cached, concurrently
 from kerbflow.sinks.batch_log import BatchFolders, write_parquet
-from kerbflow.folder import Folder
 from kerbflow.sinks.versioned import VersionedTable
 
 ZOOM_TILES = """
@@ -34,7 +34,8 @@ class Dashboard:
 
     def refresh(self, history: DataFrame, locations: DataFrame) -> None:
         """Rebuild all tables for the ``recent_span`` up to the newest poll in ``history``."""
-        self.refreshes.publish(self.refreshes.next_number(), partial(self._write, history, locations))
+        number = self.refreshes.next_number()
+        self.refreshes.publish(number, partial(self._write, history, locations))
 
     def read(self, table: str) -> DataFrame:
         """One table of the newest refresh."""

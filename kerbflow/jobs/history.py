@@ -71,15 +71,17 @@ class MergedHistory:
             F.col("poll_date").alias("stored_date"),
         )
         is_new = F.col("stored_landed_at").isNull()
+        # The history is the larger side, however small its compressed id column looks.
         changes = (
-            incoming.join(stored, "response_id", "left")
+            incoming.join(stored.hint("merge"), "response_id", "left")
             .where(is_new | (F.col("landed_at") > F.col("stored_landed_at")))
             .withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
         )
         with cached(changes):
             both_dates = F.explode(F.array_compact(F.array("poll_date", "stored_date")))
             if touched := distinct_values(changes.select(both_dates.alias("date")), "date"):
-                unchanged = self.table.read(touched).join(changes.where(~is_new), "response_id", "anti")
+                revised = changes.where(~is_new)
+                unchanged = self.table.read(touched).join(revised, "response_id", "anti")
                 self.table.replace(unchanged.unionByName(schemas.conform(changes, MERGED)), touched)
 
 

@@ -42,7 +42,7 @@ def label_readings(readings: DataFrame, incidents: DataFrame) -> DataFrame:
         .select(
             *polls.columns,
             F.col("earlier_poll").alias("previous"),
-            F.coalesce(F.col("earlier_end") > F.col("polled_at"), F.lit(False)).alias("in_incident"),
+            (F.col("earlier_end") > F.col("polled_at")).eqNullSafe(True).alias("in_incident"),
         )
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions import clock
 from kerbflow.operators import quantiles
 from kerbflow.operators.readings import flow_totals, hourly_speeds, poll_hour, speed_ratio
-from kerbflow.operators.timeline import Timeline
+from kerbflow.operators.timeline import with_place
 from kerbflow.session import cached, checkpoint
 
 HOURS = range(24)
@@ -106,53 +106,54 @@ def unusual_days(
 ) -> DataFrame:
     """Rank every road-day with ``min_hours`` of readings by how badly the normal patterns fit it.
 
-    A day's curve is its hourly speeds over the road's own 85th percentile, so that slow and fast
-    roads share patterns. A pattern is normal if at least ``min_share`` of the days follow it: a
-    few closures that resemble each other stay unusual.
+    A pattern is normal if at least ``min_share`` of the days follow it, so a few closures that
+    resemble each other stay unusual.
 
-    ``score`` is the root mean square difference from the nearest normal pattern, ``place`` its
-    rank from 1, and ``is_unusual`` says whether it is three deviations above the mean score.
-    ``relative_speed`` is the curve's mean and ``oddest_hour`` the hour that fits worst.
+    ``score`` is the root mean square difference from the nearest normal pattern. It leaves out
+    ``oddest_hour``, the hour that fits worst, because one glitch does not make a day unusual.
+    ``place`` ranks the scores from 1, and ``is_unusual`` marks those three deviations above their
+    mean. ``relative_speed`` is the day's mean speed as a share of the open road's.
     """
     key = ["location_name", "poll_date"]
-    open_road = F.percentile("speed", 0.85).over(Window.partitionBy("location_name"))
-    days = checkpoint(
-        hourly_speeds(located, "location_name")
-        .withColumn("value", F.col("speed") / F.greatest(open_road, F.lit(1.0)))
-        .withColumn("hour_of_day", clock.hour_of_day("hour_start"))
-        .groupBy("location_name", clock.utc_date("hour_start").alias("poll_date"))
-        .agg(_curve().alias("curve"), F.count("*").alias("n_hours"))
-        .where(F.col("n_hours") >= min_hours)
-        .withColumn("relative_speed", _curve_mean())
-    )
+    days = checkpoint(_day_curves(located).where(F.col("n_hours") >= min_hours))
     padded = F.transform("curve", lambda value: F.coalesce(value, "relative_speed"))
-    patterns = find_patterns(days.withColumn("curve", padded), key, n_patterns, seed, tolerance=0.02)
+    complete = days.withColumn("curve", padded)
+    patterns = find_patterns(complete, key, n_patterns, seed, tolerance=0.02)
     enough = min_share * sum(pattern.size for pattern in patterns)
     normal = [pattern.mean for pattern in patterns if pattern.size >= enough]
 
-    misfits = F.zip_with("curve", _curves(normal)[F.col("pattern")], lambda a, b: F.abs(a - b))
+    worst = F.array_max("misfits")
     scored = checkpoint(
         _with_nearest(days, normal)
-        .withColumn("misfits", misfits)
+        .withColumn("misfits", _squared_differences(_curves(normal)[F.col("pattern")]))
         .select(
             *key,
-            (F.col("distance") / F.sqrt("n_hours")).alias("score"),
+            F.sqrt((_total(F.col("misfits")) - worst) / (F.col("n_hours") - 1)).alias("score"),
             F.col("pattern").alias("pattern_id"),
             "n_hours",
             "relative_speed",
-            (F.array_position("misfits", F.array_max("misfits")) - 1).cast("int").alias("oddest_hour"),
+            _index_of(worst, "misfits").alias("oddest_hour"),
         )
     )
     limit = scored.agg(F.avg("score") + 3 * F.stddev_pop("score")).scalar()
-    queue = scored.withColumns({"all": F.lit(0), "rank": -F.col("score"), "days": F.lit(1)})
+    ranked = with_place(scored.withColumn("fit", -F.col("score")), "fit", *key)
+    return ranked.select("place", *scored.columns, (F.col("score") > limit).alias("is_unusual"))
+
+
+def _day_curves(located: DataFrame) -> DataFrame:
+    """Each road's hourly speeds as shares, at most 1, of its 85th percentile.
+
+    On that scale slow and fast roads share patterns.
+    """
+    open_road = F.percentile("speed", 0.85).over(Window.partitionBy("location_name"))
+    share = F.col("speed") / F.greatest(open_road, F.lit(1.0))
     return (
-        Timeline(queue, ["all"], ["rank", *key])
-        .with_running(earlier={"days": F.sum})
-        .select(
-            (F.zeroifnull("earlier_days") + 1).alias("place"),
-            *scored.columns,
-            (F.col("score") > limit).alias("is_unusual"),
-        )
+        hourly_speeds(located, "location_name")
+        .withColumn("value", F.least(share, F.lit(1.0)))
+        .withColumn("hour_of_day", clock.hour_of_day("hour_start"))
+        .groupBy("location_name", clock.utc_date("hour_start").alias("poll_date"))
+        .agg(_curve().alias("curve"), F.count("*").alias("n_hours"))
+        .withColumn("relative_speed", _curve_mean())
     )
 
 
@@ -173,9 +174,17 @@ def _curve_mean() -> Column:
     return _total(F.col("curve")) / F.col("n_hours")
 
 
+def _squared_differences(other: Column) -> Column:
+    return F.zip_with("curve", other, lambda a, b: (a - b) * (a - b))
+
+
 def _distance(other: Column) -> Column:
     """The Euclidean distance of ``curve`` from another curve, over the hours that it has."""
-    return F.sqrt(_total(F.zip_with("curve", other, lambda a, b: (a - b) * (a - b))))
+    return F.sqrt(_total(_squared_differences(other)))
+
+
+def _index_of(value: Column, array: str) -> Column:
+    return (F.array_position(array, value) - 1).cast("int")
 
 
 def _with_nearest(curves: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
@@ -183,6 +192,6 @@ def _with_nearest(curves: DataFrame, centres: Sequence[Sequence[float]]) -> Data
     return (
         curves.withColumn("distances", F.transform(_curves(centres), _distance))
         .withColumn("distance", F.array_min("distances"))
-        .withColumn("pattern", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
+        .withColumn("pattern", _index_of(F.col("distance"), "distances"))
         .drop("distances")
     )

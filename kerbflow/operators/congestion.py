@@ -124,10 +124,11 @@ def congestion_level_rollup(readings: DataFrame, locations: DataFrame) -> DataFr
         .agg(*counts)
     )
     scope = F.lit(["road_day", "road", "day", "all"])[F.grouping_id()]
+    n_points = F.count_distinct("location_id").alias("n_points")
     return (
         join_locations(point_days, locations)
         .cube("location_name", "poll_date")
-        .agg(scope.alias("scope"), F.count_distinct("location_id").alias("n_points"), *sums(*levels))
+        .agg(scope.alias("scope"), n_points, *sums(*levels))
         .select("scope", "location_name", "poll_date", "n_points", *levels)
     )
 

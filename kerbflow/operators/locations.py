@@ -73,8 +73,10 @@ def message_location_matching(
     )
     matches = nearest_points(labels.where(F.col("lat").isNotNull()), locations, radius_m)
     # Joined back by label: unreadable labels all have the same, null, position.
-    matched = labels.join(matches, ["lat", "lon"]).select("coordinates", "location_id", "distance_m")
-    return labels.select("coordinates", "n_messages").join(matched, "coordinates", "left")
+    matched = labels.join(matches, ["lat", "lon"]).drop("lat", "lon", "n_messages")
+    return labels.join(matched, "coordinates", "left").select(
+        "coordinates", "n_messages", "location_id", "distance_m"
+    )
 
 
 def duplicate_locations(locations: DataFrame, radius_m: float = 50) -> DataFrame:

@@ -126,7 +126,9 @@ def linked_groups(points: DataFrame, radius_m: float, step: Column | None = None
     return with_components(members, edges).select(*points.columns, "component")
 
 
-def _facing_spots(members: DataFrame, cells: DataFrame, reach: float, steps: list[int]) -> DataFrame:
+def _facing_spots(
+    members: DataFrame, cells: DataFrame, reach: float, steps: list[int]
+) -> DataFrame:
     """For each ``pair`` of cells, the spots of either one that are in reach of the other's box."""
     # A box's centre is at most half a reach from any place in the box.
     side = 2 * (1.5 * reach + _SLACK_M)
@@ -138,16 +140,12 @@ def _facing_spots(members: DataFrame, cells: DataFrame, reach: float, steps: lis
         "box",
     )
     own, other = F.col("node"), F.col("other")
+    pair = F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
     return (
         _cells_around(members.select("node", "step", "spot").distinct(), side)
         .join(boxes, ["step", "cell"])
         .where((own != other) & (_box_gap(F.col("spot"), F.col("box")) <= reach))
-        .select(
-            F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")).alias("pair"),
-            F.lit("").alias("part"),
-            (own < other).alias("in_a"),
-            "spot",
-        )
+        .select(pair.alias("pair"), F.lit("").alias("part"), (own < other).alias("in_a"), "spot")
     )
 
 

@@ -40,7 +40,8 @@ def median(value: str, over: WindowSpec | None = None) -> Column:
 
 def with_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the group's median to each histogram row."""
-    return with_ranks(counts, keys, value).withColumn(name, median(value, Window.partitionBy(*keys)))
+    ranked = with_ranks(counts, keys, value)
+    return ranked.withColumn(name, median(value, Window.partitionBy(*keys)))
 
 
 def ranked_groups(rows: DataFrame, keys: Sequence[str], value: str) -> GroupedData:

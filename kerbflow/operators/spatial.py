@@ -130,7 +130,9 @@ def congestion_zones(
 def jam_tracking(readings: DataFrame, locations: DataFrame, radius_m: float = 600) -> DataFrame:
     """Join congested point-hours that are close in space and time into jams, one row for each."""
     congested = flow_totals(readings, "location_id", poll_hour()).where(is_congested())
-    point_hours = join_locations(congested.select("location_id", "hour_start"), _positions(locations))
+    point_hours = join_locations(congested, locations).select(
+        "location_id", "hour_start", "lat", "lon"
+    )
     members = linked_groups(point_hours, radius_m, step=clock.period_number("hour_start", HOUR))
     stays = members.groupBy("component", "location_id").agg(
         F.min("hour_start").alias("first_hour"),

@@ -282,6 +282,13 @@ def as_of(
     return timeline.with_running(earlier, later).where("_probe").drop("_probe", *values)
 
 
+def with_place(rows: DataFrame, *order: str) -> DataFrame:
+    """Number all rows from 1 as ``place``, without the single task of an unpartitioned window."""
+    queue = Timeline(rows.withColumns({"_all": F.lit(0), "_one": F.lit(1)}), ["_all"], order)
+    place = F.zeroifnull("earlier__one") + 1
+    return queue.with_running(earlier={"_one": F.sum}).select(*rows.columns, place.alias("place"))
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """Union frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

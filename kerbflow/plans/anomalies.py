@@ -97,7 +97,8 @@ def robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEVEL_SHIFTS_SQL = f"""{WITH_READINGS},
-hourly AS (SELECT location_id, poll_date, hour_start, avg(speed) AS speed FROM readings GROUP BY ALL),
+hourly AS (
+    SELECT location_id, poll_date, hour_start, avg(speed) AS speed FROM readings GROUP BY ALL),
 daily AS (SELECT location_id, poll_date, avg(speed) AS speed FROM hourly GROUP BY ALL),
 splits AS (
     SELECT location_id, poll_date AS shift_date, avg(speed) OVER earlier AS speed_before,
@@ -112,7 +113,8 @@ splits AS (
 SELECT * EXCLUDE (squared_error),
     abs(speed_after - speed_before) > 0.15 * abs(speed_before) AS is_shift
 FROM splits
-QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY round(squared_error, 9), shift_date) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY location_id ORDER BY round(squared_error, 9), shift_date) = 1
 """
 
 

@@ -46,7 +46,8 @@ judged AS (
     SELECT *, speed * 2 < free_flow_speed AS congested,
         polled_at > lag(polled_at) OVER {POLL_ORDER} + INTERVAL 300 SECOND AS after_gap
     FROM readings WHERE free_flow_speed > 0),
-runs AS (SELECT *, count(*) FILTER (NOT congested OR after_gap) OVER {POLL_ORDER} AS run FROM judged)
+runs AS (
+    SELECT *, count(*) FILTER (NOT congested OR after_gap) OVER {POLL_ORDER} AS run FROM judged)
 SELECT location_id, first(response_id ORDER BY polled_at, response_id) AS first_response_id,
     min(polled_at) AS started_at, max(polled_at) AS ended_at, count(*) AS n_readings,
     min(speed) AS min_speed, sum(speed) / sum(free_flow_speed) AS speed_ratio

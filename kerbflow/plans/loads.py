@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.jobs.csv_import import CsvImport
-from kerbflow.jobs.loads import CsvLoad
+from kerbflow.jobs.loads import CsvLoad, run_csv_load
 from kerbflow.plans import shared_sql as sql
 from kerbflow.plans.ingest import PROJECT_READINGS_SQL, project_readings
 from kerbflow.plans.shared_sql import WITH_MESSAGES, WITH_RESPONSES
 from kerbflow.session import cached, new_workspace
 from kerbflow.sinks import csv_history
-from kerbflow.sources.landing import scan_responses
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming.loads import ConsumeMessages, CsvLoadStream, PublishMessages
 from kerbflow.streaming.replay import Feed, deliveries, land, replay
@@ -31,12 +30,11 @@ ETL_BATCH_CSV_SQL = PROJECT_READINGS_SQL
 def etl_batch_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV history after the batch load has run on each delivery of JSON-lines responses."""
     tables, folder = Tables(spark, data_dir), new_workspace(spark, "csv-load")
-    load = CsvLoad(tables.locations, folder)
     for number, (responses,) in enumerate(deliveries([Feed(tables.responses, "landed_at")])):
         landing = f"{folder}/landing/{number}"
         land(responses, landing, "json")
-        load.load_batch(scan_responses(spark, landing), number)
-    return load.readings()
+        run_csv_load(spark, tables.path("locations"), landing, folder)
+    return CsvLoad(tables.locations, folder).readings()
 
 
 ETL_STREAM_SQL = PROJECT_READINGS_SQL

@@ -66,7 +66,8 @@ def message_location_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DUPLICATE_LOCATIONS_SQL = f"""WITH RECURSIVE
 nodes AS (SELECT location_id AS node, lat, lon FROM locations),
-links AS (SELECT p.node AS a, q.node AS b FROM nodes p JOIN nodes q ON {sql.metres("p", "q")} <= 50),
+links AS (
+    SELECT p.node AS a, q.node AS b FROM nodes p JOIN nodes q ON {sql.metres("p", "q")} <= 50),
 {sql.COMPONENTS}
 SELECT node AS location_id, component AS group_id,
     count(*) OVER (PARTITION BY component) AS group_size

@@ -41,7 +41,8 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEEKLY_SPEED_PROFILE_SQL = f"""{WITH_READINGS},
-hourly AS (SELECT location_id, hour_start, hour_of_day, avg(speed) AS speed FROM readings GROUP BY ALL)
+hourly AS (
+    SELECT location_id, hour_start, hour_of_day, avg(speed) AS speed FROM readings GROUP BY ALL)
 SELECT location_id, isodow(hour_start)::INT AS weekday, hour_of_day, count(*) AS n_days,
     median(speed) AS typical_speed, min(speed) AS slowest_speed, max(speed) AS fastest_speed
 FROM hourly GROUP BY ALL"""
@@ -106,7 +107,8 @@ APPROX_SPEED_PERCENTILES_SQL = f"""{WITH_READINGS},
 periods AS (
     SELECT *, unnest([strftime(date_trunc('week', polled_at), '%Y-%m-%d'), 'all']) AS period
     FROM readings),
-lists AS (SELECT location_id, period, list(speed ORDER BY speed) AS speeds FROM periods GROUP BY ALL)
+lists AS (
+    SELECT location_id, period, list(speed ORDER BY speed) AS speeds FROM periods GROUP BY ALL)
 SELECT location_id, period, len(speeds) AS n_readings, speeds[(n_readings * 15 + 99) // 100] AS p15,
     speeds[(n_readings * 50 + 99) // 100] AS p50, speeds[(n_readings * 85 + 99) // 100] AS p85
 FROM lists"""

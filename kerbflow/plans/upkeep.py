@@ -1,4 +1,4 @@
-"""The jobs that maintain stored tables. Each writes to a new workspace and reads its output back."""
+"""The jobs that maintain stored tables. Each writes to a new workspace and reads that back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

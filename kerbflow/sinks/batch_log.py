@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.schemas import conform, no_rows
 from kerbflow.folder import Folder
+from kerbflow.schemas import conform, no_rows
 
 Writer = Callable[[DataFrame, str], None]
 
@@ -28,7 +28,7 @@ def write_parquet(rows: DataFrame, path: str) -> None:
 
 
 class BatchFolders:
-    """Folders ``batch-0000000000``, ``batch-0000000001`` and so on, each published by one rename."""
+    """Folders ``batch-0000000000``, ``batch-0000000001``, ..., each published by one rename."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

@@ -10,9 +10,9 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.folder import Folder
 from kerbflow.schemas import conform, no_rows
 from kerbflow.session import cached
-from kerbflow.folder import Folder
 from kerbflow.sinks.lake import distinct_values, write_partitioned
 
 _WHOLE_TABLE = ""
@@ -92,7 +92,11 @@ class VersionedTable:
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, in place of any with the same ``key``. A key must keep its partition."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(key), "anti").unionByName(new))
+
+        def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new, list(key), "anti").unionByName(new)
+
+        self.merge(changes, overlay)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not use, for the owner to expire.

@@ -57,7 +57,7 @@ def land(rows: DataFrame, path: str, format: str) -> None:
 
 
 def replay(job: StreamJob, *feeds: Feed, count: int = 2) -> DataFrame:
-    """Feed a job whose folder is still unused ``count`` or more deliveries, and return its result."""
+    """Give a job with an unused folder ``count`` or more deliveries, and return its result."""
     paths = [f"{job.folder}/landing/{number}" for number in range(len(feeds))]
     for delivery in deliveries(feeds, count):
         landings = list(zip(delivery, paths, [feed.format for feed in feeds], strict=True))

@@ -42,7 +42,8 @@ class ResponsesToAlerts(StreamJob):
         super().__init__(spark, folder)
         self.ratio = ratio
         self.duration = duration
-        self.publisher = PublishMessages(spark, folder, locations, ("location_id", "free_flow_speed"))
+        extra_fields = ("location_id", "free_flow_speed")
+        self.publisher = PublishMessages(spark, folder, locations, extra_fields)
         self.lake = reading_lake(spark, f"{folder}/lake")
         self.alerts = BatchLog(spark, f"{folder}/alerts", CONGESTION_ALERTS)
 

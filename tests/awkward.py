@@ -191,8 +191,10 @@ def _messages(rng: random.Random) -> list[tuple]:
     rows = []
     for point, time, speed in _polls(rng, 18, 1.2):
         road, coordinates = places.get(point, ("Unlisted Road", "12.5, 12.5"))
-        fields = {"coordinates": coordinates} | (rng.choice(ODD_FIELDS) if rng.random() < 0.2 else {})
-        _, enqueued, key, payload = message(0, time, speed, road, rng.choice(_DELAYS[:-1]), **fields)
+        fields = {"coordinates": coordinates, "delay": rng.choice(_DELAYS[:-1])}
+        if rng.random() < 0.2:
+            fields |= rng.choice(ODD_FIELDS)
+        _, enqueued, key, payload = message(0, time, speed, road, **fields)
         if rng.random() < 0.05:
             payload = rng.choice([None, "", payload[:-1], payload + "x", json.dumps(payload)])
         rows.append((enqueued, key, payload))
@@ -216,7 +218,7 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
 def _edits(rng: random.Random, history: list[tuple]) -> list[tuple]:
     moments = [(point, _after(rng, time, [0, TICK])) for _, point, time, *_ in history[:40]]
     return [
-        (number, *rng.choice(moments), rng.random() < 0.3, rng.choice([None, "New Road"]), 1.5, None)
+        (number, *rng.choice(moments), rng.random() < 0.3, rng.choice([None, "Weir"]), 1.5, None)
         for number in range(80)
     ]
 

@@ -61,7 +61,8 @@ def response(number, text, polled=MONDAY, point=1, status=200, delay=5) -> tuple
 
 def reading(number, polled, speed, point=1, free_flow=60, delay=5) -> tuple:
     count = int((free_flow or 0) / speed * 20) if speed > 0 else 100
-    return number, point, polled, speed, free_flow, count, 90, 1.0, polled + timedelta(seconds=delay)
+    landed = polled + timedelta(seconds=delay)
+    return number, point, polled, speed, free_flow, count, 90, 1.0, landed
 
 
 def message(number, polled, speed, /, road="Mill Lane", delay=5, **fields) -> tuple:

@@ -14,7 +14,18 @@ from kerbflow.jobs.loads import CsvLoad, load_readings, reading_lake, reject_lak
 from kerbflow.jobs.location_list import LocationList
 from kerbflow.sinks import versioned
 from kerbflow.sinks.lake import write_partitioned
-from tests.rows import at, body, frame, history, points, reading, response, responses, tuples, values
+from tests.rows import (
+    at,
+    body,
+    frame,
+    history,
+    points,
+    reading,
+    response,
+    responses,
+    tuples,
+    values,
+)
 
 MON, TUE = date(2025, 3, 3), date(2025, 3, 4)
 
@@ -39,7 +50,7 @@ def test_csv_load_appends_audits_and_quarantines(spark, tmp_path):
         (at(8), 40, 30),
         (at(10), 0, 100),
     ]
-    assert tuples(load.audit.read()) == [(at(8), "08:00:00", 2), (at(10), "10:00:00", 1)]
+    assert tuples(load.rows_per_poll()) == [(at(8), "08:00:00", 2), (at(10), "10:00:00", 1)]
     assert tuples(load.rejects.read(), "response_id", "location_name", "reason") == [
         (3, "Mill Lane", "malformed_json"),
         (4, None, "bad_value"),

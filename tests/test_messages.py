@@ -44,7 +44,7 @@ def test_the_vehicle_count_must_be_written_as_an_integer(spark):
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(
-        st.tuples(st.text(), st.floats(allow_nan=False, allow_infinity=False), st.integers(0, 2**62)),
+        st.tuples(st.text(), st.floats(-1e300, 1e300), st.integers(0, 2**62)),
         min_size=30,
     )
 )

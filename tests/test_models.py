@@ -22,7 +22,8 @@ RUSH_HOURS = [(), (7, 8), (17, 18), (7, 8, 17, 18)]
 CLOSED_POINT, CLOSED_DAY = 5, 9
 
 HELD_OUT = "hour_start >= (SELECT max(poll_date) - 6 FROM readings)"
-HOURLY = "hourly AS (SELECT location_id, hour_start, avg(speed) AS speed FROM readings GROUP BY ALL)"
+HOURLY = """hourly AS (
+    SELECT location_id, hour_start, avg(speed) AS speed FROM readings GROUP BY ALL)"""
 
 # For each model, the column that it estimates and the SQL for all the others.
 FIXED_COLUMNS = {
@@ -65,7 +66,7 @@ FIXED_COLUMNS = {
 
 
 def town() -> tuple[list[tuple], list[tuple]]:
-    """Hourly readings of four kinds of points, with noise, holes, incidents and one closure."""
+    """Four kinds of points, with noise, holes, incidents, a glitch, a closure."""
     rng = random.Random(9)
     readings, incidents = [], []
     for point in range(POINTS):
@@ -78,6 +79,8 @@ def town() -> tuple[list[tuple], list[tuple]]:
                 incidents.append((len(incidents), point, time, None, time, "accident", None))
             if (point, day) == (CLOSED_POINT, CLOSED_DAY):
                 share = 0.05
+            if (point, hour) == (2, 100):
+                share = 9
             if rng.random() < 0.95:
                 speed = round(free_flow * share + rng.gauss(0, 2))
                 readings.append(reading(len(readings), time, speed, point, free_flow))
@@ -139,7 +142,8 @@ def test_congestion_risk(spark, town_dir, tampered_dir):
     result = learning.congestion_risk_forecast(spark, town_dir)
     rows = result.toPandas()
     assert rows.risk.between(0, 1).all()
-    assert error(rows.risk, rows.congested, 2) < 0.4 * error(rows.congested.mean(), rows.congested, 2)
+    truth = rows.congested
+    assert error(rows.risk, truth, 2) < 0.4 * error(truth.mean(), truth, 2)
     other = learning.congestion_risk_forecast(spark, tampered_dir)
     assert tuples(other.drop("congested")) == tuples(result.drop("congested"))
 
@@ -175,7 +179,8 @@ def test_speed_imputation(spark, town_dir, tmp_path):
 def test_with_nothing_to_learn_from(spark, tmp_path):
     folder = write_tables(tmp_path, [reading(1, at(8), 50), reading(2, at(9), 20)], [])
     assert values(learning.speed_forecast(spark, folder), "predicted_speed") == [50]
-    assert all(0 <= r <= 1 for r in values(learning.congestion_risk_forecast(spark, folder), "risk"))
+    risks = values(learning.congestion_risk_forecast(spark, folder), "risk")
+    assert [0 <= risk <= 1 for risk in risks] == [True, True]
     assert values(learning.incident_classifier(spark, folder), "score") == [0.5, 0.5]
     assert learning.profile_clusters(spark, folder).isEmpty()
     assert learning.unusual_days(spark, folder).isEmpty()

@@ -31,7 +31,9 @@ def test_average_speed_reads_four_columns_and_shuffles_twice(spark, awkward_dir,
     assert not re.search("Python|Arrow|SortAggregate|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("query", [ingest.project_readings, ingest.split_rejects, ingest.load_audit])
+@pytest.mark.parametrize(
+    "query", [ingest.project_readings, ingest.split_rejects, ingest.load_audit]
+)
 def test_a_body_is_parsed_once_and_only_if_answered(spark, awkward_dir, final_plan, query):
     plan = final_plan(query(spark, awkward_dir))
     assert plan.count("parseJson") == 1

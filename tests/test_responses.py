@@ -143,7 +143,8 @@ def test_coordinates_are_the_shortest_plain_decimals(spark):
     degrees = [0.0, -0.0, 20.0, -180.0, 0.001, 0.0005, -0.00012345, 1e-10, 1.0203e-4, 0.1 + 0.2]
     degrees += [round(rng.uniform(-180, 180), rng.randrange(17)) for _ in range(20_000)]
     degrees += [round(rng.uniform(-0.002, 0.002), rng.randrange(20)) for _ in range(5_000)]
-    labelled = steps.label_coordinates(points(spark, [(n, "", 1.5, d) for n, d in enumerate(degrees)]))
+    places = points(spark, [(number, "", 1.5, lon) for number, lon in enumerate(degrees)])
+    labelled = steps.label_coordinates(places)
     assert tuples(labelled, "location_id", "coordinates") == [
         (number, f"1.5, {Decimal(repr(value)):f}") for number, value in enumerate(degrees)
     ]
@@ -167,7 +168,9 @@ def test_bad_time_text_fails_unless_lenient(spark):
 def test_locations_come_from_rows_or_files(spark, tmp_path):
     listing = tmp_path / "points.csv"
     listing.write_text(
-        'location_id,location_name,lat,lon\n1,Mill Lane,-33.5,20\n2," Quay, ""Old"" N\\S ",-33.25,20.125'
+        "location_id,location_name,lat,lon\n"
+        "1,Mill Lane,-33.5,20\n"
+        '2," Quay, ""Old"" N\\S ",-33.25,20.125\n'
     )
     assert tuples(location_table(spark, POINTS)) == POINTS
     assert tuples(location_table(spark, listing, "csv")) == POINTS

@@ -49,14 +49,16 @@ def test_csv_keeps_any_name_and_earlier_rows(spark, tmp_path):
 def test_csv_from_other_writers_is_read(spark, tmp_path):
     lines = [",".join(schemas.READING_COLUMNS), '2025-03-03 08:00:00,Mill Lane,"1.0, 2.0",41.0,29']
     (tmp_path / "old.csv").write_text("\r\n".join(lines) + "\r\n", newline="")
-    assert tuples(read_csv_history(spark, str(tmp_path))) == [(at(8), "Mill Lane", "1.0, 2.0", 41, 29)]
+    found = tuples(read_csv_history(spark, str(tmp_path)))
+    assert found == [(at(8), "Mill Lane", "1.0, 2.0", 41, 29)]
 
 
 def test_an_empty_batch_creates_nothing(spark, tmp_path):
     nothing = frame(spark, [], schemas.READING)
     append_csv(nothing, str(tmp_path / "csv"))
     BatchLog(spark, tmp_path / "log", schemas.READING).append(nothing, 0)
-    lake = Lake(spark, tmp_path / "lake", f"{schemas.READING}, poll_date date", "speed", "timestamp")
+    dated = f"{schemas.READING}, poll_date date"
+    lake = Lake(spark, tmp_path / "lake", dated, "speed", "timestamp")
     lake.append(nothing)
     assert list(tmp_path.iterdir()) == []
     assert lake.read().isEmpty()

@@ -37,7 +37,10 @@ def test_the_sample_represents_every_point(spark, awkward_dir):
 
 def test_the_sample_is_uniform_and_repeatable(spark):
     readings = spark.range(20_003).selectExpr(
-        "id response_id", "id div 10 location_id", "timestamp_seconds(id) polled_at", "id % 10 speed"
+        "id response_id",
+        "id div 10 location_id",
+        "timestamp_seconds(id) polled_at",
+        "id % 10 speed",
     )
     sample = tuples(speeds.dashboard_sample(readings, size=4))
     assert sample == tuples(speeds.dashboard_sample(readings.repartition(5), size=4))
@@ -76,7 +79,8 @@ def test_equally_good_splits_go_to_the_earliest(spark):
 
 def test_cooldown_over_a_month_of_unbroken_congestion(spark):
     starts = [at(minute=5 * window) for window in range(30 * 288 + 2)]
-    alerts = frame(spark, [("", start) for start in starts], "location_name string, window_start timestamp")
+    schema = "location_name string, window_start timestamp"
+    alerts = frame(spark, [("", start) for start in starts], schema)
     assert tuples(congestion.alert_cooldown(alerts), "window_start", "n_suppressed") == [
         *[(start, 5) for start in starts[:-2:6]],
         (starts[-2], 1),

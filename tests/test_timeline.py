@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kerbflow.operators.timeline import Timeline, as_of
+from kerbflow.operators.timeline import Timeline, as_of, with_place
 from tests.compare import assert_same_rows
 from tests.rows import frame, tuples
 
@@ -37,13 +37,15 @@ def timeline(request, rows):
 
 
 def test_previous_and_next(rows, timeline, plain):
-    assert_same_rows(timeline.with_previous("id"), rows.withColumn("prev_id", F.lag("id").over(plain)))
+    lagged = rows.withColumn("prev_id", F.lag("id").over(plain))
+    assert_same_rows(timeline.with_previous("id"), lagged)
     assert_same_rows(timeline.with_next("id"), rows.withColumn("next_id", F.lead("id").over(plain)))
 
 
 def test_trail(rows, timeline, plain):
     trail = F.array(*[F.lag("id", back).over(plain) for back in reversed(range(16))])
-    assert tuples(timeline.with_trail(16, "id"), "id", "trail_id") == tuples(rows.select("id", trail))
+    found = tuples(timeline.with_trail(16, "id"), "id", "trail_id")
+    assert found == tuples(rows.select("id", trail))
     with pytest.raises(ValueError, match="at most"):
         timeline.with_trail(17, "id")
 
@@ -51,7 +53,9 @@ def test_trail(rows, timeline, plain):
 def test_running_aggregates(rows, timeline, plain):
     before = F.sum("value").over(plain.rowsBetween(Window.unboundedPreceding, -1))
     after = F.min("value").over(plain.rowsBetween(1, Window.unboundedFollowing))
-    assert_same_rows(timeline.with_running({"value": F.sum}), rows.withColumn("earlier_value", before))
+    assert_same_rows(
+        timeline.with_running(earlier={"value": F.sum}), rows.withColumn("earlier_value", before)
+    )
     assert_same_rows(
         timeline.with_running(later={"value": F.min}), rows.withColumn("later_value", after)
     )
@@ -72,6 +76,11 @@ def test_runs(rows, timeline, plain):
     assert_same_rows(timeline.with_runs("id", same, "value"), expected)
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_places_count_through_all_slices(rows):
+    assert tuples(with_place(rows, "id"), "id", "place") == [(n, n + 1) for n in range(1500)]
+
+
 @pytest.mark.usefixtures("tiny_slices")
 def test_as_of_equals_a_search_through_all_facts(spark):
     rng = random.Random(5)
