@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow import schemas
 from kerbflow.operators.csv_lines import first_occurrences, is_filler, parse_csv_lines
-from kerbflow.operators.timeline import stack
+from kerbflow.operators.frames import stack
 from kerbflow.session import cached, concurrently
 from kerbflow.sinks.batch_log import BatchLog
 from kerbflow.sinks.lake import Lake

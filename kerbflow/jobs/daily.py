@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions import clock
-from kerbflow.operators.readings import drop_copies, sums
+from kerbflow.operators.frames import sums
+from kerbflow.operators.readings import drop_copies
 from kerbflow.sinks.versioned import VersionedTable
 
 # The table holds a sum in place of the mean, so that loads merge exactly.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kerbflow.folder import Folder
 from kerbflow.functions import clock, traffic
 from kerbflow.operators import congestion, incidents, maps
+from kerbflow.operators.frames import stack
 from kerbflow.operators.readings import drop_copies
-from kerbflow.operators.timeline import stack
 from kerbflow.session import cached, concurrently
 from kerbflow.sinks.batch_log import BatchFolders, write_parquet
 from kerbflow.sinks.versioned import VersionedTable

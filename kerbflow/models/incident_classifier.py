@@ -7,9 +7,10 @@ from kerbflow.functions import clock
 from kerbflow.functions.traffic import has_free_flow
 from kerbflow.models.fitting import band, fit_scorecard, scorecard_chance
 from kerbflow.models.profile import Profile, load_model, save_model
+from kerbflow.operators.frames import stack
 from kerbflow.operators.incidents import incident_end
 from kerbflow.operators.readings import IDENTITY, hourly_speeds
-from kerbflow.operators.timeline import Timeline, stack
+from kerbflow.operators.timeline import Timeline
 
 _TENTHS = [tenths / 10 for tenths in range(1, 10)]
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from kerbflow.functions import clock
 from kerbflow.functions.clock import MINUTE, SECOND
 from kerbflow.functions.traffic import has_free_flow, is_congested
+from kerbflow.operators.frames import sums
 from kerbflow.operators.readings import (
     flow_totals,
     join_locations,
     point_timeline,
     poll_hour,
     speed_ratio,
-    sums,
 )
 
 

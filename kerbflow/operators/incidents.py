@@ -7,9 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions import traffic
-from kerbflow.functions.clock import DAY, HOUR, MICROSECOND, MINUTE, period_number, shift
+from kerbflow.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    elapsed,
+    period_number,
+    shift,
+)
+from kerbflow.operators.frames import stack
 from kerbflow.operators.readings import point_timeline
-from kerbflow.operators.timeline import as_of, stack
+from kerbflow.operators.timeline import Timeline, as_of
 from kerbflow.session import checkpoint
 
 ALERT_COLUMNS = ("response_id", "location_id", "polled_at", "speed", "prev_polled_at", "prev_speed")
@@ -17,6 +27,10 @@ ALERT_COLUMNS = ("response_id", "location_id", "polled_at", "speed", "prev_polle
 # How long an incident is taken to last if its report has no usable end.
 DEFAULT_DURATION = 30 * MINUTE
 
+# An alert from this long before an incident's start to this long after it matches the incident.
+MATCH_BEFORE = 2 * MINUTE
+MATCH_AFTER = 10 * MINUTE
+
 # Readings from this long before a report to this long after it can confirm it.
 EVIDENCE_BEFORE = 15 * MINUTE
 EVIDENCE_AFTER = 5 * MINUTE
@@ -42,8 +56,8 @@ def alert_threshold_sweep(
     incidents: DataFrame,
     min_prevs: Sequence[int] = (20, 30, 40),
     keep_pcts: Sequence[int] = (30, 40, 50, 60),
-    early: int = 2 * MINUTE,
-    late: int = 10 * MINUTE,
+    early: int = MATCH_BEFORE,
+    late: int = MATCH_AFTER,
 ) -> DataFrame:
     """Precision and recall of the accident alert for each pair of thresholds.
 
@@ -137,6 +151,46 @@ def incident_impact(readings: DataFrame, incidents: DataFrame, margin: int = HOU
     )
 
 
+def incident_events(incidents: DataFrame) -> DataFrame:
+    """Merge a point's reports that overlap in time, directly or through others, into events."""
+    reports = incidents.where(F.col("location_id").isNotNull()).select(
+        "location_id", "started_at", "incident_id", "reported_at", incident_end().alias("end")
+    )
+    order = ["started_at", "incident_id"]
+    with_ends = Timeline(reports, ["location_id"], order).with_running(earlier={"end": F.max})
+    return (
+        Timeline(checkpoint(with_ends), ["location_id"], order)
+        .with_runs("incident_id", F.col("started_at") < F.col("earlier_end"))
+        .groupBy(F.col("run_id").alias("first_incident_id"), "location_id")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("end").alias("ended_at"),
+            F.min("reported_at").alias("first_reported_at"),
+            F.count("*").alias("n_reports"),
+        )
+    )
+
+
+def alert_lead_times(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
+    """For each incident, the first alert that matches it and how long before the report it came."""
+    probes = incidents.select(
+        "location_id",
+        "started_at",
+        "reported_at",
+        F.col("incident_id").alias("row_id"),
+        shift("started_at", -MATCH_BEFORE - MICROSECOND).alias("at"),
+    )
+    following = as_of(probes, _as_facts(alerts), ["location_id"], later={"polled_at": F.min})
+    matches = F.col("later_polled_at") <= shift("started_at", MATCH_AFTER)
+    alerted_at = F.when(matches, F.col("later_polled_at"))
+    return following.select(
+        F.col("row_id").alias("incident_id"),
+        "location_id",
+        alerted_at.alias("alerted_at"),
+        (elapsed(alerted_at, "reported_at") / SECOND).alias("lead_seconds"),
+    )
+
+
 def is_evidence() -> Column:
     """Whether a reading shows a slowdown and arrived in time to confirm a report."""
     slow = traffic.has_free_flow() & traffic.is_congested()
@@ -170,7 +224,7 @@ def _on_days_of(readings: DataFrame, spans: DataFrame, start: Column, end: Colum
     first = F.greatest(period_number(start, DAY), F.lit(earliest or 0))
     last = F.least(period_number(end, DAY), F.lit(latest or 0))
     days = F.explode(F.when(first <= last, F.sequence(first, last))).alias("day")
-    touched = spans.select("location_id", days).distinct()
+    touched = spans.select("location_id", days)
     return readings.withColumn("day", day).join(touched, ["location_id", "day"], "semi")
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions import geo, json_values
+from kerbflow.operators.frames import stack, with_group_totals
 from kerbflow.operators.proximity import linked_groups, nearest_points
-from kerbflow.operators.timeline import as_of, stack
+from kerbflow.operators.timeline import as_of
 from kerbflow.session import checkpoint
 
 
@@ -82,7 +83,6 @@ def message_location_matching(
 def duplicate_locations(locations: DataFrame, radius_m: float = 50) -> DataFrame:
     """Group the points that chains of short hops connect, under the group's smallest id."""
     grouped = linked_groups(locations.select("location_id", "lat", "lon"), radius_m)
-    groups = grouped.groupBy("component").agg(
-        F.min("location_id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return grouped.join(groups, "component").select("location_id", "group_id", "group_size")
+    totals = F.min("location_id").alias("group_id"), F.count("*").alias("group_size")
+    named = with_group_totals(grouped, "component", *totals)
+    return named.select("location_id", "group_id", "group_size")

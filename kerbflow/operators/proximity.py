@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions import geo
 from kerbflow.operators.components import number_nodes, with_components
-from kerbflow.operators.timeline import stack
+from kerbflow.operators.frames import stack
 from kerbflow.session import checkpoint
 
 AXES = ("x", "y", "z")

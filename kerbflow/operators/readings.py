@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import HOUR, period_start
 from kerbflow.functions.traffic import has_free_flow
+from kerbflow.operators.frames import sums
 from kerbflow.operators.timeline import Timeline
 
 IDENTITY = ("response_id", "location_id", "polled_at")
@@ -66,8 +67,3 @@ def merge_flow_totals(totals: DataFrame, *keys: Column | str) -> DataFrame:
 def speed_ratio() -> Column:
     """Speed as a share of the free-flow speed, as ``speed_ratio``."""
     return (F.col("speed") / F.col("free_flow_speed")).alias("speed_ratio")
-
-
-def sums(*columns: str) -> list[Column]:
-    """The sum of each column, under the column's own name."""
-    return [F.sum(column).alias(column) for column in columns]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions import clock
 from kerbflow.functions.clock import HOUR, MINUTE, SECOND
+from kerbflow.operators.frames import stack
 from kerbflow.operators.readings import IDENTITY, point_timeline
-from kerbflow.operators.timeline import Timeline, as_of, stack
+from kerbflow.operators.timeline import Timeline, as_of
 
 # A double holds 2 ** 256 with ease, and nothing is left of a value after as many halvings.
 _HALF_LIVES_PER_ERA = 256

@@ -8,15 +8,10 @@ from kerbflow.functions.clock import HOUR, SECOND
 from kerbflow.functions.traffic import is_congested
 from kerbflow.operators.components import number_nodes, with_components
 from kerbflow.operators.congestion import congestion_onsets
+from kerbflow.operators.frames import stack, sums, with_group_totals
 from kerbflow.operators.proximity import clique_cell, linked_groups, near_join
-from kerbflow.operators.readings import (
-    flow_totals,
-    join_locations,
-    poll_hour,
-    speed_ratio,
-    sums,
-)
-from kerbflow.operators.timeline import as_of, stack
+from kerbflow.operators.readings import flow_totals, join_locations, poll_hour, speed_ratio
+from kerbflow.operators.timeline import as_of
 from kerbflow.session import checkpoint
 
 # Four of a cell's eight neighbours, as (dy, dx). The other four find the cell in turn.
@@ -162,18 +157,18 @@ def incident_hotspots(
     """
     reports = incidents.groupBy("location_id").agg(F.count("*").alias("n_reports"))
     points = checkpoint(join_locations(reports, _positions(locations)))
-    in_cells = points.withColumn("cell", clique_cell(radius_m))
-    cell_totals = in_cells.groupBy("cell").agg(F.sum("n_reports").alias("around"))
-    in_cells = in_cells.join(cell_totals, "cell").drop("cell")
+    in_cells = with_group_totals(
+        points.withColumn("cell", clique_cell(radius_m)), "cell", F.sum("n_reports").alias("around")
+    )
 
     is_core = F.col("around") >= min_reports
-    searches = checkpoint(near_join(in_cells.where(~is_core).drop("around"), points, radius_m))
+    searches = checkpoint(near_join(_positions(in_cells.where(~is_core)), points, radius_m))
     searched = searches.groupBy("a").agg(F.sum("b.n_reports").alias("around"))
     cores = stack(in_cells, searched.select("a.*", "around")).where(is_core)
 
     grouped = linked_groups(_positions(cores), radius_m)
-    names = grouped.groupBy("component").agg(F.min("location_id").alias("hotspot_id"))
-    members = checkpoint(grouped.join(names, "component").select("location_id", "hotspot_id"))
+    named = with_group_totals(grouped, "component", F.min("location_id").alias("hotspot_id"))
+    members = checkpoint(named.select("location_id", "hotspot_id"))
     adjoining = searches.join(members, F.col("b.location_id") == F.col("location_id"))
     claims = stack(
         points.select("location_id", "n_reports"),

@@ -11,11 +11,11 @@ rows of one instant. Keys of ordinary size are not cut and pay for one window, a
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbflow.operators.frames import stack
 from kerbflow.session import cached
 
 # An aggregate that also merges its own partial results: F.sum, F.min or F.max.
@@ -26,8 +26,9 @@ SLICES_PER_PARTITION_SETTING = "spark.kerbflow.timeline.slicesPerPartition"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 DEFAULT_SLICES_PER_PARTITION = 4
 
-# Cuts are broadcast. There are never more than this, whatever the size of the input.
-MAX_CUTS = 100_000
+# However large the input, no more slices are aimed at. This bounds what is broadcast, which is
+# one cut or one open run per slice, at a few megabytes.
+MAX_SLICES = 100_000
 
 # Cuts are chosen from a thin spread of candidate rows, with this many candidates to a slice.
 _CANDIDATES_PER_SLICE = 16
@@ -160,7 +161,7 @@ class Timeline:
         setting = spark.conf.get
         min_rows = int(setting(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         slices = int(setting(SLICES_PER_PARTITION_SETTING, str(DEFAULT_SLICES_PER_PARTITION)))
-        slices = min(slices * int(setting("spark.sql.shuffle.partitions")), MAX_CUTS)
+        slices = min(slices * int(setting("spark.sql.shuffle.partitions")), MAX_SLICES)
 
         # A filter on a hash, unlike DataFrame.sample, is pushed below aggregations to the scan.
         lot = F.shiftrightunsigned(F.xxhash64(*self.key, *self.order), 11) / float(2**53)
@@ -287,8 +288,3 @@ def with_place(rows: DataFrame, *order: str) -> DataFrame:
     queue = Timeline(rows.withColumns({"_all": F.lit(0), "_one": F.lit(1)}), ["_all"], order)
     place = F.zeroifnull("earlier__one") + 1
     return queue.with_running(earlier={"_one": F.sum}).select(*rows.columns, place.alias("place"))
-
-
-def stack(*frames: DataFrame) -> DataFrame:
-    """Union frames by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators import baselines, incidents
-from kerbflow.plans.shared_sql import WITH_READINGS, seconds, utc
+from kerbflow.plans.shared_sql import COMPONENTS, WITH_READINGS, seconds, utc
+from kerbflow.session import checkpoint
 from kerbflow.sources.tables import Tables
 
 INCIDENT_ALERTS_SQL = f"""{WITH_READINGS}
@@ -39,12 +40,46 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.alert_threshold_sweep(tables.readings, tables.incidents)
 
 
-INCIDENT_IMPACT_SQL = f"""{WITH_READINGS},
+ALERT_LEAD_TIMES_SQL = f"""
+SELECT incident_id, i.location_id, min(polled_at) AS alerted_at,
+    {seconds("alerted_at", "reported_at")} AS lead_seconds
+FROM incidents i LEFT JOIN ({INCIDENT_ALERTS_SQL}) a
+    ON a.location_id = i.location_id AND {seconds("started_at", "polled_at")} BETWEEN -120 AND 600
+GROUP BY incident_id, i.location_id, reported_at"""
+
+
+def alert_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much sooner than the operator's report the accident alert knew of each incident."""
+    alerts = checkpoint(incident_alerts(spark, data_dir))
+    return incidents.alert_lead_times(alerts, Tables(spark, data_dir).incidents)
+
+
+_SPANS = f"""
 spans AS (
-    SELECT incident_id, location_id, {utc("started_at")} AS t0,
+    SELECT incident_id, location_id, {utc("reported_at")} AS reported_at,
+        {utc("started_at")} AS t0,
         {utc("if(cleared_at > started_at, cleared_at, started_at + INTERVAL 30 MINUTE)")} AS t1,
         coalesce(nullif(lower(trim(incident_kind, ' ')), ''), 'unknown') AS incident_kind
-    FROM incidents)
+    FROM incidents)"""
+
+INCIDENT_EVENTS_SQL = f"""WITH RECURSIVE {_SPANS},
+nodes AS (SELECT *, row_number() OVER (ORDER BY t0, incident_id) AS node FROM spans),
+links AS (
+    SELECT p.node AS a, q.node AS b FROM nodes p JOIN nodes q USING (location_id)
+    WHERE p.t0 < q.t1 AND q.t0 < p.t1),
+{COMPONENTS}
+SELECT arg_min(incident_id, node) AS first_incident_id, location_id, min(t0) AS started_at,
+    max(t1) AS ended_at, min(reported_at) AS first_reported_at, count(*) AS n_reports
+FROM nodes JOIN components USING (node) WHERE location_id IS NOT NULL
+GROUP BY location_id, component"""
+
+
+def incident_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident reports merged into events, so that second reports are not counted again."""
+    return incidents.incident_events(Tables(spark, data_dir).incidents)
+
+
+INCIDENT_IMPACT_SQL = f"""{WITH_READINGS}, {_SPANS}
 SELECT incident_id, incident_kind,
     count(*) FILTER (polled_at >= t0 AND polled_at < t1) AS n_during,
     avg(speed) FILTER (polled_at >= t0 - INTERVAL 1 HOUR AND polled_at < t0) AS speed_before,

@@ -60,6 +60,18 @@ def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.poll_gaps(Tables(spark, data_dir).history)
 
 
+POLL_DRIFT_SQL = f"""{WITH_READINGS}
+SELECT location_id, poll_date, count(*) AS n_steps, avg(step) - 60 AS avg_drift_seconds,
+    max(step) AS longest_step_seconds, sum(greatest(floor(step / 60) - 1, 0))::BIGINT AS n_skipped
+FROM (SELECT *, {seconds("prev_polled_at", "polled_at")} AS step FROM steps)
+WHERE step > 0 AND step <= 300 GROUP BY ALL"""
+
+
+def poll_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the once-a-minute polls of each road point drift, and how many are skipped."""
+    return feed_health.poll_drift(Tables(spark, data_dir).history)
+
+
 STUCK_FEEDS_SQL = f"""{WITH_READINGS},
 runs AS (SELECT *, count(*) FILTER (speed <> prev_speed) OVER {POLL_ORDER} AS run FROM steps)
 SELECT location_id, first(response_id ORDER BY polled_at, response_id) AS first_response_id,

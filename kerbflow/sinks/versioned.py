@@ -84,10 +84,12 @@ class VersionedTable:
         progress: dict | None = None,
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``."""
-        with cached(conform(changes, self.schema)) as changes:
-            if not self.partition_by:
-                self.replace(combine(self.read(), changes), progress=progress)
-            elif touched := distinct_values(changes, self.partition_by[0]):
+        changes = conform(changes, self.schema)
+        if not self.partition_by:
+            self.replace(combine(self.read(), changes), progress=progress)
+            return
+        with cached(changes):
+            if touched := distinct_values(changes, self.partition_by[0]):
                 self.replace(combine(self.read(touched), changes), touched, progress)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions import clock, traffic
 from kerbflow.operators import incidents
-from kerbflow.operators.timeline import stack
+from kerbflow.operators.frames import stack
 from kerbflow.session import cached
 from kerbflow.sinks.batch_log import BatchLog
 from kerbflow.streaming.job import CarriedState, Stage, StreamJob, append_to

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions import clock, traffic
 from kerbflow.operators.feed_health import silences
+from kerbflow.operators.frames import stack
 from kerbflow.operators.readings import IDENTITY, point_timeline
 from kerbflow.operators.responses import filter_status
-from kerbflow.operators.timeline import Timeline, stack
+from kerbflow.operators.timeline import Timeline
 from kerbflow.session import cached
 from kerbflow.sinks.batch_log import BatchLog
 from kerbflow.sinks.versioned import VersionedTable

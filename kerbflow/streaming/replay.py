@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import within
-from kerbflow.operators.timeline import stack
+from kerbflow.operators.frames import stack
 from kerbflow.session import concurrently
 from kerbflow.sources.landing import scan
 from kerbflow.streaming.job import StreamJob, state_partitions
