@@ -23,12 +23,12 @@ BAND_EDGES = {
 }
 
 
-def label_readings(readings: DataFrame, incidents: DataFrame) -> DataFrame:
+def label_readings(history: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add ``in_incident``, and the ``previous`` reading that the features need, in one sort.
 
     A reading is in an incident if the latest end among those begun by then still lies ahead.
     """
-    polls = readings.select(*IDENTITY, "speed", "free_flow_speed")
+    polls = history.select(*IDENTITY, "speed", "free_flow_speed")
     # A start has no response_id, which sorts it before the readings of the same instant.
     starts = (
         incidents.where(F.col("location_id").isNotNull())

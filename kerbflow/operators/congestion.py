@@ -68,11 +68,11 @@ def alert_cooldown(alerts: DataFrame, cooldown: int = 30 * MINUTE) -> DataFrame:
 
 
 def congestion_episodes(
-    readings: DataFrame, max_gap_s: int = 300, min_length: int = 5 * MINUTE
+    history: DataFrame, max_gap_s: int = 300, min_length: int = 5 * MINUTE
 ) -> DataFrame:
     """Unbroken runs of congested readings per point that last at least ``min_length``."""
     timeline = point_timeline(
-        readings.where(has_free_flow()),
+        history.where(has_free_flow()),
         "speed",
         "free_flow_speed",
         is_congested().alias("congested"),
@@ -94,9 +94,9 @@ def congestion_episodes(
     )
 
 
-def congestion_onsets(readings: DataFrame, max_gap_s: int = 300) -> DataFrame:
+def congestion_onsets(history: DataFrame, max_gap_s: int = 300) -> DataFrame:
     """The congested readings that follow an uncongested one within ``max_gap_s``."""
-    timeline = point_timeline(readings.where(has_free_flow()), is_congested().alias("congested"))
+    timeline = point_timeline(history.where(has_free_flow()), is_congested().alias("congested"))
     soon_after = clock.elapsed("prev_polled_at", "polled_at") <= max_gap_s * SECOND
     return (
         timeline.with_previous("polled_at", "congested")

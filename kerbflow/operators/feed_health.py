@@ -53,7 +53,7 @@ def response_outcomes(responses: DataFrame, locations: DataFrame) -> DataFrame:
 
 def feed_outages(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     """Runs of failed requests per point, with their commonest status and when they ended."""
-    requests = drop_copies(stamp_batch(responses, F.col("landed_at")))
+    requests = stamp_batch(responses, F.col("landed_at"))
     timeline = point_timeline(
         requests, F.zeroifnull("status_code").alias("status"), (~is_answered()).alias("failed")
     )
@@ -108,7 +108,7 @@ def poll_drift(history: DataFrame, cadence_s: int = 60, max_step_s: int = 300) -
     A step is the time between two polls at most ``max_step_s`` apart. ``n_skipped`` is the number
     of further polls that would have fitted into the steps.
     """
-    polls = history.select("location_id", "polled_at").distinct()
+    polls = history.select("location_id", "polled_at")
     step = clock.elapsed("prev_polled_at", "polled_at")
     skipped = F.greatest(clock.floor_div(step, cadence_s * SECOND) - 1, F.lit(0))
     return (
@@ -126,14 +126,14 @@ def poll_drift(history: DataFrame, cadence_s: int = 60, max_step_s: int = 300) -
 
 
 def stuck_feeds(
-    readings: DataFrame, min_readings: int = 10, min_length: int = 30 * MINUTE
+    history: DataFrame, min_readings: int = 10, min_length: int = 30 * MINUTE
 ) -> DataFrame:
     """Long runs in which a point reports the very same speed."""
     # Most readings are runs of one. Keeping only the repeats drops those before the shuffle; the
     # first reading of a longer run is still known, as the predecessor of the second.
     repeats = F.col("speed") == F.col("prev_speed")
     return (
-        point_timeline(readings, "speed")
+        point_timeline(history, "speed")
         .with_runs("response_id", repeats, "polled_at", "speed")
         .where(repeats)
         .groupBy("location_id", F.col("run_id").alias("first_response_id"))
@@ -149,7 +149,7 @@ def stuck_feeds(
 
 
 def speed_spikes(
-    readings: DataFrame,
+    history: DataFrame,
     reach: int = 2,
     max_span_s: int = 600,
     min_jump: int = 15,
@@ -165,7 +165,7 @@ def speed_spikes(
 
     # Each row judges the reading in the middle of its trail.
     length = 2 * reach + 1
-    trails = point_timeline(readings, "speed").with_trail(
+    trails = point_timeline(history, "speed").with_trail(
         length, "response_id", "polled_at", "speed"
     )
     speeds, middle = F.col("trail_speed"), F.col("median_speed")

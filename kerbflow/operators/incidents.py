@@ -37,14 +37,14 @@ EVIDENCE_AFTER = 5 * MINUTE
 
 
 def incident_alerts(
-    readings: DataFrame,
+    history: DataFrame,
     min_prev: int = traffic.DROP_MIN_SPEED,
     keep_pct: int = traffic.DROP_KEEP_PCT,
     max_gap_s: int = traffic.DROP_MAX_GAP_S,
 ) -> DataFrame:
     """Readings at most ``keep_pct`` percent as fast as a recent predecessor of ``min_prev`` up."""
     return (
-        point_timeline(readings, "speed")
+        point_timeline(history, "speed")
         .with_previous("polled_at", "speed")
         .where(traffic.is_sudden_drop(min_prev, keep_pct, max_gap_s))
         .select(*ALERT_COLUMNS)
@@ -52,7 +52,7 @@ def incident_alerts(
 
 
 def alert_threshold_sweep(
-    readings: DataFrame,
+    history: DataFrame,
     incidents: DataFrame,
     min_prevs: Sequence[int] = (20, 30, 40),
     keep_pcts: Sequence[int] = (30, 40, 50, 60),
@@ -65,7 +65,7 @@ def alert_threshold_sweep(
     The readings are sorted once, for the loosest thresholds; stricter ones filter that result.
     """
     settings = list(product(min_prevs, keep_pcts))
-    drops = checkpoint(incident_alerts(readings, min(min_prevs), max(keep_pcts)))
+    drops = checkpoint(incident_alerts(history, min(min_prevs), max(keep_pcts)))
     drops = drops.withColumnRenamed("response_id", "row_id")
     reports = incidents.where(F.col("location_id").isNotNull()).select(
         "location_id", "started_at", F.col("incident_id").alias("row_id")
@@ -118,7 +118,7 @@ def incident_end() -> Column:
     return as_reported.otherwise(shift("started_at", DEFAULT_DURATION))
 
 
-def incident_impact(readings: DataFrame, incidents: DataFrame, margin: int = HOUR) -> DataFrame:
+def incident_impact(history: DataFrame, incidents: DataFrame, margin: int = HOUR) -> DataFrame:
     """The mean speed at each incident's point in the hour before, during and in the hour after.
 
     Running totals are read off at the four bounds and subtracted. The work is the same for long
@@ -137,7 +137,7 @@ def incident_impact(readings: DataFrame, incidents: DataFrame, margin: int = HOU
         kind.alias("incident_kind"),
         F.posexplode(F.array(*[shift(at, -MICROSECOND) for at in bounds])).alias("bound", "at"),
     )
-    facts = _as_facts(_on_days_of(readings, incidents, bounds[0], bounds[-1]))
+    facts = _as_facts(_on_days_of(history, incidents, bounds[0], bounds[-1]))
     totals = as_of(probes, facts, ["location_id"], earlier={"speed": F.sum, "n": F.sum})
 
     def mean_speed(period: int) -> Column:
@@ -217,15 +217,15 @@ def confirm_reports(reports: DataFrame, evidence: DataFrame, min_evidence: int =
     )
 
 
-def _on_days_of(readings: DataFrame, spans: DataFrame, start: Column, end: Column) -> DataFrame:
+def _on_days_of(history: DataFrame, spans: DataFrame, start: Column, end: Column) -> DataFrame:
     """The readings of the points and days that the spans touch; usually a small share."""
     day = period_number("polled_at", DAY)
-    earliest, latest = readings.agg(F.min(day), F.max(day)).first()
+    earliest, latest = history.agg(F.min(day), F.max(day)).first()
     first = F.greatest(period_number(start, DAY), F.lit(earliest or 0))
     last = F.least(period_number(end, DAY), F.lit(latest or 0))
     days = F.explode(F.when(first <= last, F.sequence(first, last))).alias("day")
     touched = spans.select("location_id", days)
-    return readings.withColumn("day", day).join(touched, ["location_id", "day"], "semi")
+    return history.withColumn("day", day).join(touched, ["location_id", "day"], "semi")
 
 
 def _as_facts(readings: DataFrame) -> DataFrame:

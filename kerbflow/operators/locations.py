@@ -29,7 +29,7 @@ def deciding_entries(entries: DataFrame) -> DataFrame:
 
 
 def readings_location_asof(
-    readings: DataFrame, locations: DataFrame, edits: DataFrame
+    history: DataFrame, locations: DataFrame, edits: DataFrame
 ) -> DataFrame:
     """Label each reading with the name and position that its point had when it was polled."""
     retired = F.col("retired")
@@ -40,13 +40,13 @@ def readings_location_asof(
     entry = F.struct(
         state.alias("state"), *[F.when(~retired, F.col(name)).alias(name) for name in details]
     )
-    entries = stack(as_entries(locations), edits.distinct()).select(
+    entries = stack(as_entries(locations), edits).select(
         "location_id",
         F.col("edited_at").alias("at"),
         F.col("edit_id").alias("row_id"),
         entry.alias("entry"),
     )
-    polls = readings.select(
+    polls = history.select(
         "location_id", F.col("polled_at").alias("at"), F.col("response_id").alias("row_id")
     )
     # Entries compare by their place in time, so the running maximum is the one in force.

@@ -33,9 +33,9 @@ def join_locations(rows: DataFrame, locations: DataFrame, how: str = "inner") ->
     return rows.join(locations, "location_id", how)
 
 
-def point_timeline(readings: DataFrame, *columns: Column | str) -> Timeline:
-    """Each point's readings, cut down to ``columns``, in poll order with ties broken by id."""
-    narrow = readings.select(*IDENTITY, *columns)
+def point_timeline(history: DataFrame, *columns: Column | str) -> Timeline:
+    """Each point's readings once, with only ``columns``, in poll order with ties broken by id."""
+    narrow = history.select(*IDENTITY, *columns)
     return Timeline(narrow, ["location_id"], ["polled_at", "response_id"])
 
 

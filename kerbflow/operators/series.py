@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from kerbflow.functions import clock
 from kerbflow.functions.clock import HOUR, MINUTE, SECOND
 from kerbflow.operators.frames import stack
-from kerbflow.operators.readings import IDENTITY, point_timeline
+from kerbflow.operators.readings import point_timeline
 from kerbflow.operators.timeline import Timeline, as_of
 
 # A double holds 2 ** 256 with ease, and nothing is left of a value after as many halvings.
 _HALF_LIVES_PER_ERA = 256
 
 
-def time_weighted_speed(readings: DataFrame) -> DataFrame:
+def time_weighted_speed(history: DataFrame) -> DataFrame:
     """Hourly speed per point, each reading weighted by how long it held (an hour at most)."""
     expiry = clock.shift("polled_at", HOUR)
     own_hour = clock.period_start("polled_at", HOUR)
@@ -25,7 +25,7 @@ def time_weighted_speed(readings: DataFrame) -> DataFrame:
     )
     distance = F.sum(F.col("speed").cast("double") * F.col("held"))
     return (
-        point_timeline(readings, "speed")
+        point_timeline(history, "speed")
         .with_next("polled_at")
         .withColumn("hour_start", F.explode(F.array(own_hour, clock.shift(own_hour, HOUR))))
         .withColumn("held", held)
@@ -52,9 +52,7 @@ def rolling_speed(history: DataFrame, span: int = 15 * MINUTE) -> DataFrame:
         "weight": weight,
         "weighted": weight * F.col("speed"),
     }
-    # Unlike drop_copies, this keeps the same columns in all three uses, so they share a shuffle.
-    readings = history.select(*IDENTITY, "speed", "confidence").distinct()
-    placed = readings.withColumns(
+    placed = history.withColumns(
         {
             "block": clock.period_number("polled_at", span),
             "at": clock.period_offset("polled_at", span),
@@ -153,4 +151,4 @@ def smoothed_speed(readings: DataFrame, half_life_s: int = 300) -> DataFrame:
 def _observations(readings: DataFrame) -> Timeline:
     """The mean speed of each point at each instant, in time order."""
     means = readings.groupBy("location_id", "polled_at").agg(F.avg("speed").alias("speed"))
-    return Timeline(means, ["location_id"], ["polled_at"])
+    return Timeline(means, ["location_id"], ["polled_at"], aggregated=True)

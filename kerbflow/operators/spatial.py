@@ -65,16 +65,16 @@ def neighbour_correlation(
 
 
 def congestion_spillover(
-    readings: DataFrame, locations: DataFrame, radius_m: float = 1000, max_lag_s: int = 600
+    history: DataFrame, locations: DataFrame, radius_m: float = 1000, max_lag_s: int = 600
 ) -> DataFrame:
     """How often, and how soon, congestion at one point is followed by congestion at one nearby.
 
     Each onset asks each neighbour for its next onset; onsets are never paired with each other.
     """
-    onsets = checkpoint(congestion_onsets(readings))
+    onsets = checkpoint(congestion_onsets(history))
     counts = onsets.groupBy("location_id").agg(F.count("*").alias("n_onsets"))
     points = join_locations(counts, _positions(locations))
-    pairs = (
+    pairs = checkpoint(
         near_join(points, points, radius_m)
         .select("a.location_id", "b.location_id", "a.n_onsets")
         .toDF("source_id", "target_id", "n_onsets")

@@ -1,12 +1,16 @@
-"""Ordered work per key that stays balanced when one key holds much of the data.
+"""Ordered work per key that stays balanced when one key, or one row's copies, hold much data.
 
 ``Window.partitionBy(key)`` sends all of a key's rows through one task. A :class:`Timeline` first
 picks *cuts*, evenly spaced rows of each busy key, and partitions by key and *slice*, the stretch
-between two cuts. The little that a slice must know about its neighbours is added to it as *guest*
+that ends with a cut. The little that a slice must know about the others is added to it as *guest*
 rows, which take part in the window and are dropped afterwards.
 
+Copies of a row lie next to each other once a slice is sorted, so dropping them takes no shuffle of
+its own. A row with very many copies is bound to be picked as a cut; the scan skips all rows that
+equal a cut, and the cut itself stands in for them.
+
 Cuts decide only how the work is shared out. Results are exact wherever they fall, even between
-rows of one instant. Keys of ordinary size are not cut and pay for one window, as usual.
+rows of one instant. Keys of ordinary size are not cut.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbflow.operators.frames import stack
+from kerbflow.schemas import conform
 from kerbflow.session import cached
 
 # An aggregate that also merges its own partial results: F.sum, F.min or F.max.
@@ -26,8 +31,8 @@ SLICES_PER_PARTITION_SETTING = "spark.kerbflow.timeline.slicesPerPartition"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 DEFAULT_SLICES_PER_PARTITION = 4
 
-# However large the input, no more slices are aimed at. This bounds what is broadcast, which is
-# one cut or one open run per slice, at a few megabytes.
+# However large the input, no more slices are aimed at. This bounds all that is collected and
+# broadcast, which is one row per slice, at a few megabytes.
 MAX_SLICES = 100_000
 
 # Cuts are chosen from a thin spread of candidate rows, with this many candidates to a slice.
@@ -38,27 +43,34 @@ _CUTS, _SLICE, _ON_CUT, _GUEST = "_cuts", "_slice", "_on_cut", "_guest"
 
 @dataclass(frozen=True)
 class _Cuts:
-    """A row per busy key with the sorted array of its cuts, of which the longest has ``most``.
+    """The cuts of the busy keys.
 
-    ``covers`` is a filter, simple enough to reach the scan, that all rows of those keys pass.
+    ``rows`` are the cuts with their slice numbers. ``positions`` has the sorted array of their
+    order columns for each key, none longer than ``most``. ``covers`` is a filter that all rows of
+    those keys pass, simple enough to reach the scan.
     """
 
-    table: DataFrame
+    rows: DataFrame
+    positions: DataFrame
     most: int
     covers: Column
 
 
 class Timeline:
-    """The rows of each ``key``, sorted by the ``order`` columns.
+    """The rows of each ``key``, sorted by the ``order`` columns, which must not all be null.
 
-    ``rows`` must be deterministic, and no two rows of a key may be equal in ``order``. Creating
-    a timeline scans the key and order columns once to find the cuts.
+    Rows that are equal in key and order must be copies, and count once. Creating a timeline
+    evaluates ``rows`` to find the cuts. If they come out of an aggregation by key and order, say
+    ``aggregated``: the search is then pushed below it, and there are no copies to look for.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregated: bool = False
+    ):
         self.rows = rows
         self.key = list(key)
         self.order = list(order)
+        self.aggregated = aggregated
         self._cuts = self._find_cuts()
 
     def with_previous(self, *columns: str, slice_column: str | None = None) -> DataFrame:
@@ -74,21 +86,26 @@ class Timeline:
     def with_next(self, *columns: str) -> DataFrame:
         """Add ``next_<column>`` from the row after; null on a key's last row."""
         following = {f"next_{column}": F.lead(column).over(self._window()) for column in columns}
-        rows = self._overlapping(self._sliced(), guest_opens=False)
-        return self._own_rows(rows.withColumns(following))
+        rows = self._overlapping(self._sliced()).withColumns(following)
+        # A cut finds its successor as a guest of the next slice, so its two copies swap roles.
+        return self._own_rows(rows.withColumn(_GUEST, F.col(_ON_CUT) & ~F.col(_GUEST)))
 
     def with_trail(self, length: int, *columns: str) -> DataFrame:
         """Add ``trail_<column>``, an array of the last ``length`` values up to the row's own.
 
         Places before a key's first row hold null.
         """
-        if length > _CANDIDATES_PER_SLICE:
-            raise ValueError(f"a trail can span at most {_CANDIDATES_PER_SLICE} rows")
-        guests = []
-        if self._cuts is not None:
-            from_end = F.row_number().over(self._window(backwards=True))
-            tails = self._busy_rows().withColumn("_place", from_end).where(F.col("_place") < length)
-            guests.append(tails.drop("_place").withColumn(_SLICE, F.col(_SLICE) + 1))
+        guests = None
+        if self._cuts and length > 1:
+            # A slice may consist of its cut alone, so a tail can be needed several slices on.
+            onward = F.explode(F.sequence(F.col(_SLICE) + 1, F.col(_SLICE) + (length - 1)))
+            guests = (
+                self._sliced(only_busy=True)
+                .withColumn("_from_end", F.dense_rank().over(self._window(backwards=True)))
+                .where(F.col("_from_end") < length)
+                .drop("_from_end")
+                .withColumn(_SLICE, onward)
+            )
         window = self._window()
         trails = {
             f"trail_{column}": F.array(
@@ -96,7 +113,7 @@ class Timeline:
             )
             for column in columns
         }
-        return self._own_rows(self._with_guests(guests).withColumns(trails))
+        return self._own_rows(self._gathered(self._sliced(), guests).withColumns(trails))
 
     def with_running(
         self,
@@ -107,27 +124,21 @@ class Timeline:
 
         They aggregate the column over all of the key's rows before, or after, the row itself.
         """
-        roles = [*self.key, *self.order, *(earlier or ()), *(later or ())]
+        earlier, later = dict(earlier or {}), dict(later or {})
+        roles = [*self.key, *self.order, *earlier, *later]
         if len(set(roles)) < len(roles):
             raise ValueError("a running column can play no other part; run on a copy of it")
-        sides = [
-            (name, aggregates, backwards)
-            for name, aggregates, backwards in (("earlier", earlier, False), ("later", later, True))
-            if aggregates
-        ]
-        guests = []
-        if self._cuts is not None:
-            guests = [self._carried_in(aggregates, backwards) for _, aggregates, backwards in sides]
-        rows = self._with_guests(guests)
-        for name, aggregates, backwards in sides:
-            # A frame that grows is computed in one pass. One that shrinks, up to "unbounded
-            # following", is recomputed for each row, so "later" sorts backwards instead.
-            window = self._window(backwards, guests_first=True)
-            frame = window.rowsBetween(Window.unboundedPreceding, -1)
-            rows = rows.withColumns(
-                {f"{name}_{column}": of(column).over(frame) for column, of in aggregates.items()}
-            )
-        return self._own_rows(rows)
+        guests = self._other_slices(earlier, later) if self._cuts else None
+        # A frame that grows is computed in one pass. One that shrinks, up to "unbounded
+        # following", is recomputed for each row, so "later" sorts backwards instead.
+        backwards = Window.partitionBy(*self.key, _SLICE).orderBy(
+            *map(F.desc, [_GUEST, *self.order])
+        )
+        return self._own_rows(
+            self._gathered(self._sliced(), guests)
+            .withColumns(_preceding(earlier, self._window(), "earlier_"))
+            .withColumns(_preceding(later, backwards, "later_"))
+        )
 
     def with_runs(self, label: str, continues: Column, *columns: str) -> DataFrame:
         """Group consecutive rows into runs: ``run_id`` is the ``label`` of the run's first row.
@@ -139,12 +150,12 @@ class Timeline:
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         run_id = F.last(opener, ignorenulls=True).over(so_far)
         rows = self._lagged(self._sliced(), columns).withColumn("run_id", run_id)
-        if self._cuts is None:
+        if not self._cuts:
             return self._own_rows(rows)
         # Rows before a slice's first opener belong to the run that was open at the last cut.
         across_slices = Window.partitionBy(*self.key).orderBy(_SLICE)
         open_runs = (
-            self._lagged(self._busy_rows(), columns)
+            self._lagged(self._sliced(only_busy=True), columns)
             .withColumn("run_id", run_id)
             .where(F.col(_ON_CUT) & ~F.col(_GUEST))
             .withColumn("_open_run", F.last("run_id", ignorenulls=True).over(across_slices))
@@ -163,98 +174,110 @@ class Timeline:
         slices = int(setting(SLICES_PER_PARTITION_SETTING, str(DEFAULT_SLICES_PER_PARTITION)))
         slices = min(slices * int(setting("spark.sql.shuffle.partitions")), MAX_SLICES)
 
-        # A filter on a hash, unlike DataFrame.sample, is pushed below aggregations to the scan.
-        lot = F.shiftrightunsigned(F.xxhash64(*self.key, *self.order), 11) / float(2**53)
-        rate = min(1.0, _CANDIDATES_PER_SLICE / min_rows)
-        with cached(self.rows.select(*self.key, *self.order).where(lot < rate)) as candidates:
+        with cached(self._candidates(min(1.0, _CANDIDATES_PER_SLICE / min_rows))) as candidates:
             found = candidates.count()
             if found < 2 * _CANDIDATES_PER_SLICE:
                 return None
-            rate *= min(1.0, slices * _CANDIDATES_PER_SLICE / found)
-            cuts = self._space_evenly(candidates.where(lot < rate))
-            collected = cuts.toArrow()
+            needed = min(1.0, slices * _CANDIDATES_PER_SLICE / found)
+            per_key = self._space_evenly(candidates.sample(needed, seed=1))
+            # Arrow refuses a required field inside a struct that is null.
+            per_key = conform(per_key, per_key.schema.toNullable().toDDL())
+            collected = per_key.toArrow()
         if collected.num_rows == 0:
             return None
+
+        per_key = spark.createDataFrame(collected, per_key.schema)
+        positions = F.transform(_CUTS, lambda cut: F.struct(*[cut[c].alias(c) for c in self.order]))
+        numbered = per_key.select(*self.key, F.posexplode(_CUTS).alias(_SLICE, "cut"))
         return _Cuts(
-            spark.createDataFrame(collected, cuts.schema),
+            rows=numbered.select(*self.key, "cut.*", _SLICE, F.lit(True).alias(_ON_CUT)),
+            positions=per_key.withColumn(_CUTS, positions),
             most=max(len(of_key) for of_key in collected[_CUTS]),
             covers=F.col(self.key[0]).isin(collected[self.key[0]].unique().to_pylist()),
         )
 
+    def _candidates(self, share: float) -> DataFrame:
+        """A random share of the rows. A null key joins nothing, so it cannot be cut."""
+        rows = self.rows.dropna(subset=self.key)
+        if not self.aggregated:
+            return rows.sample(share, seed=0)
+        lot = F.shiftrightunsigned(F.xxhash64(*self.key, *self.order), 11) / float(2**53)
+        return rows.where(lot < share)
+
     def _space_evenly(self, candidates: DataFrame) -> DataFrame:
         """Cut after each full slice's worth of candidates, as long as another one follows."""
         in_order = Window.partitionBy(*self.key).orderBy(*self.order)
         ends_slice = F.pmod(F.row_number().over(in_order), F.lit(_CANDIDATES_PER_SLICE)) == 0
         slice_follows = F.lead(F.lit(True), _CANDIDATES_PER_SLICE).over(in_order)
+        others = [column for column in self.rows.columns if column not in self.key + self.order]
+        cuts = F.sort_array(F.collect_list(F.struct(*self.order, *others)))
         return (
             candidates.withColumn(_ON_CUT, ends_slice & slice_follows)
             .where(_ON_CUT)
+            .dropDuplicates(self.key + self.order)
             .groupBy(*self.key)
-            .agg(F.sort_array(F.collect_list(F.struct(*self.order))).alias(_CUTS))
+            .agg(cuts.alias(_CUTS))
         )
 
-    def _sliced(self) -> DataFrame:
-        """The rows with their slice number, and with a mark on the row that ends a slice."""
-        if self._cuts is None:
-            return self.rows.withColumns({_SLICE: F.lit(0), _ON_CUT: F.lit(False)})
-        return self._search(self.rows, "left")
-
-    def _busy_rows(self) -> DataFrame:
-        """The part of the sliced rows that belongs to keys with cuts."""
-        return self._search(self.rows.where(self._cuts.covers), "inner")
-
-    def _search(self, rows: DataFrame, how: str) -> DataFrame:
-        """Count the cuts before each row by binary search, unrolled into projections."""
-        rows = rows.join(F.broadcast(self._cuts.table), self.key, how).withColumn(_SLICE, F.lit(0))
+    def _sliced(self, only_busy: bool = False) -> DataFrame:
+        """The rows with their slice number: the cuts before them, counted by binary search."""
+        rows = self.rows.withColumns({_SLICE: F.lit(0), _ON_CUT: F.lit(False)})
+        if not self._cuts:
+            return rows
+        if only_busy:
+            rows = rows.where(self._cuts.covers)
+        rows = rows.join(
+            F.broadcast(self._cuts.positions), self.key, "inner" if only_busy else "left"
+        )
         position, passed = F.struct(*self.order), F.col(_SLICE)
         for power in reversed(range(self._cuts.most.bit_length())):
             step = 2**power
             beyond = F.get(_CUTS, passed + (step - 1)) < position
             rows = rows.withColumn(_SLICE, passed + F.when(beyond, step).otherwise(0))
-        on_cut = F.coalesce(F.get(_CUTS, passed) == position, F.lit(False))
-        return rows.withColumn(_ON_CUT, on_cut).drop(_CUTS)
-
-    def _overlapping(self, rows: DataFrame, guest_opens: bool) -> DataFrame:
-        """Put each cut row into both slices that meet at it, in one of them as a guest."""
-        if self._cuts is None:
-            return rows.withColumn(_GUEST, F.lit(False))
-        copies = F.when(F.col(_ON_CUT), F.lit([0, 1])).otherwise(F.lit([0]))
-        return (
-            rows.withColumn("_copy", F.explode(copies))
-            .withColumn(_SLICE, F.col(_SLICE) + F.col("_copy"))
-            .withColumn(_GUEST, F.col(_ON_CUT) & (F.col("_copy") == int(guest_opens)))
-            .drop("_copy")
-        )
-
-    def _lagged(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        # An explode drops the rows on a cut. A filter would be pushed below the search, with the
+        # search inlined into it at a size that triples with each step.
+        unless_on_cut = F.when(~F.get(_CUTS, passed).eqNullSafe(position), F.array(passed))
+        between_cuts = rows.withColumn(_SLICE, F.explode(unless_on_cut)).drop(_CUTS)
+        return between_cuts.unionByName(self._cuts.rows)
+
+    def _gathered(self, sliced: DataFrame, guests: DataFrame | None) -> DataFrame:
+        """Each slice's own rows and its guests, without copies."""
+        rows = sliced.withColumn(_GUEST, F.lit(False))
+        if guests is not None:
+            rows = stack(rows, guests.withColumn(_GUEST, F.lit(True)))
+        if self.aggregated:
+            return rows
+        position = F.struct(*self.order)
+        is_copy = F.lag(position).over(self._window()).eqNullSafe(position)
+        return rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
+
+    def _overlapping(self, sliced: DataFrame) -> DataFrame:
+        """Each slice with the cut before it as a guest."""
+        guests = self._cuts.rows.withColumn(_SLICE, F.col(_SLICE) + 1) if self._cuts else None
+        return self._gathered(sliced, guests)
+
+    def _lagged(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
         previous = {f"prev_{column}": F.lag(column).over(self._window()) for column in columns}
-        return self._overlapping(rows, guest_opens=True).withColumns(previous)
-
-    def _carried_in(self, aggregates: Mapping[str, Aggregate], backwards: bool) -> DataFrame:
-        """A row per slice that stands for all slices on one side of it."""
-        totals = (
-            self._busy_rows()
-            .groupBy(*self.key, _SLICE)
-            .agg(*[of(column).alias(column) for column, of in aggregates.items()])
-        )
-        other_slices = (
-            Window.partitionBy(*self.key)
-            .orderBy(F.desc(_SLICE) if backwards else F.asc(_SLICE))
-            .rowsBetween(Window.unboundedPreceding, -1)
+        return self._overlapping(sliced).withColumns(previous)
+
+    def _other_slices(self, earlier: dict, later: dict) -> DataFrame:
+        """A guest per slice with the aggregates of the slices before it and after it."""
+        aggregates = earlier | later
+        rows = self._sliced(only_busy=True)
+        if F.sum in aggregates.values():
+            rows = rows.select(*self.key, _SLICE, *self.order, *aggregates).distinct()
+        totals = rows.groupBy(*self.key, _SLICE).agg(
+            *[of(column).alias(column) for column, of in aggregates.items()]
         )
+        of_key = Window.partitionBy(*self.key)
         return totals.withColumns(
-            {column: of(column).over(other_slices) for column, of in aggregates.items()}
+            _preceding(earlier, of_key.orderBy(_SLICE))
+            | _preceding(later, of_key.orderBy(F.desc(_SLICE)))
         )
 
-    def _with_guests(self, guests: Sequence[DataFrame]) -> DataFrame:
-        parts = [guest.withColumn(_GUEST, F.lit(True)) for guest in guests]
-        return stack(self._sliced().withColumn(_GUEST, F.lit(False)), *parts)
-
-    def _window(self, backwards: bool = False, guests_first: bool = False) -> WindowSpec:
-        order = [F.desc(column) if backwards else F.asc(column) for column in self.order]
-        if guests_first:
-            order.insert(0, F.desc(_GUEST))
-        return Window.partitionBy(*self.key, _SLICE).orderBy(*order)
+    def _window(self, backwards: bool = False) -> WindowSpec:
+        direction = F.desc if backwards else F.asc
+        return Window.partitionBy(*self.key, _SLICE).orderBy(*map(direction, self.order))
 
     @staticmethod
     def _own_rows(rows: DataFrame) -> DataFrame:
@@ -270,8 +293,8 @@ def as_of(
 ) -> DataFrame:
     """Give each probe aggregates over the facts of its key up to, and after, its instant.
 
-    Both frames need the ``key`` columns, an instant ``at`` and a ``row_id`` that tells rows of one
-    instant apart. A fact at the probe's own instant counts as earlier. This does the work of an
+    Both frames need the ``key`` columns, an instant ``at`` and a ``row_id``; rows equal in all of
+    these are copies. A fact at the probe's own instant counts as earlier. This does the work of an
     as-of or range join in one sort, without ever pairing a key's probes with its facts.
     """
     values = [*(earlier or {}), *(later or {})]
@@ -288,3 +311,10 @@ def with_place(rows: DataFrame, *order: str) -> DataFrame:
     queue = Timeline(rows.withColumns({"_all": F.lit(0), "_one": F.lit(1)}), ["_all"], order)
     place = F.zeroifnull("earlier__one") + 1
     return queue.with_running(earlier={"_one": F.sum}).select(*rows.columns, place.alias("place"))
+
+
+def _preceding(
+    aggregates: Mapping[str, Aggregate], window: WindowSpec, prefix: str = ""
+) -> dict[str, Column]:
+    frame = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {prefix + column: of(column).over(frame) for column, of in aggregates.items()}

@@ -15,7 +15,7 @@ WHERE prev_speed >= 30 AND speed * 100 <= prev_speed * 40
 
 def incident_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible accidents: sudden drops in speed between consecutive readings of a road point."""
-    return incidents.incident_alerts(Tables(spark, data_dir).readings)
+    return incidents.incident_alerts(Tables(spark, data_dir).history)
 
 
 ALERT_THRESHOLD_SWEEP_SQL = f"""{WITH_READINGS},
@@ -37,7 +37,7 @@ GROUP BY min_prev, keep_pct"""
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of twelve settings of the accident alert against reported incidents."""
     tables = Tables(spark, data_dir)
-    return incidents.alert_threshold_sweep(tables.readings, tables.incidents)
+    return incidents.alert_threshold_sweep(tables.history, tables.incidents)
 
 
 ALERT_LEAD_TIMES_SQL = f"""
@@ -91,7 +91,7 @@ FROM spans LEFT JOIN readings USING (location_id) GROUP BY ALL"""
 def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed before, during and after each reported incident."""
     tables = Tables(spark, data_dir)
-    return incidents.incident_impact(tables.readings, tables.incidents)
+    return incidents.incident_impact(tables.history, tables.incidents)
 
 
 BASELINE_ANOMALIES_SQL = f"""{WITH_READINGS},

@@ -57,7 +57,7 @@ HAVING {seconds("started_at", "ended_at")} >= 300"""
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congested readings joined into episodes with a start, an end and a severity."""
-    return congestion.congestion_episodes(Tables(spark, data_dir).readings)
+    return congestion.congestion_episodes(Tables(spark, data_dir).history)
 
 
 CONGESTION_LEVEL_ROLLUP_SQL = f"""{WITH_READINGS},

@@ -82,7 +82,7 @@ HAVING n_readings >= 10 AND {seconds("started_at", "ended_at")} >= 1800"""
 
 def stuck_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frozen feeds: ten or more equal speeds in a row, over at least half an hour."""
-    return feed_health.stuck_feeds(Tables(spark, data_dir).readings)
+    return feed_health.stuck_feeds(Tables(spark, data_dir).history)
 
 
 SPEED_SPIKES_SQL = f"""{WITH_READINGS},
@@ -101,7 +101,7 @@ FROM judged WHERE abs(speed - median_speed) > greatest(15, 5 * mad)"""
 
 def speed_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-off speed glitches that would raise false accident alerts, with a replacement value."""
-    return feed_health.speed_spikes(Tables(spark, data_dir).readings)
+    return feed_health.speed_spikes(Tables(spark, data_dir).history)
 
 
 ARRIVAL_LATENESS_SQL = f"""{WITH_READINGS},

@@ -29,7 +29,7 @@ def congestion_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each reading was taken during an incident, beside whether it was."""
     tables, model = Tables(spark, data_dir), new_workspace(spark, "incident-classifier")
-    labelled = checkpoint(classifier.label_readings(tables.readings, tables.incidents))
+    labelled = checkpoint(classifier.label_readings(tables.history, tables.incidents))
     is_held_out = F.col("polled_at") >= holdout_start(tables.history)
     classifier.train_incident_classifier(labelled.where(~is_held_out), model)
     return classifier.score_readings(labelled.where(is_held_out), model)

@@ -43,7 +43,7 @@ QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY edited_at DESC, edi
 def readings_location_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored reading with the name and position that its point had at the time."""
     t = Tables(spark, data_dir)
-    return locations.readings_location_asof(t.readings, t.locations, t.location_edits)
+    return locations.readings_location_asof(t.history, t.locations, t.location_edits)
 
 
 MESSAGE_LOCATION_MATCHING_SQL = f"""{WITH_MESSAGES},

@@ -48,7 +48,7 @@ FROM followed GROUP BY p, q"""
 def congestion_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where jams spread: how often congestion at a point is soon followed by congestion nearby."""
     tables = Tables(spark, data_dir)
-    return spatial.congestion_spillover(tables.readings, tables.locations)
+    return spatial.congestion_spillover(tables.history, tables.locations)
 
 
 CONGESTION_ZONES_SQL = f"""{WITH_READINGS},

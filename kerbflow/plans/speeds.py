@@ -143,7 +143,7 @@ FROM held WHERE micros > 0 GROUP BY ALL"""
 
 def time_weighted_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly speed per road point, weighted by time so that uneven polling does not bias it."""
-    return series.time_weighted_speed(Tables(spark, data_dir).readings)
+    return series.time_weighted_speed(Tables(spark, data_dir).history)
 
 
 ROLLING_SPEED_SQL = f"""{WITH_READINGS},

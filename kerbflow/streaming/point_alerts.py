@@ -26,7 +26,7 @@ def accept_in_order(arrivals: DataFrame, newest: DataFrame) -> DataFrame:
     accepted last. Copies and overtaken readings drop out.
     """
     # Rows of earlier batches have no landed_at here, which sorts them first.
-    rows = stack(arrivals.distinct(), newest.select(*IDENTITY, "speed"))
+    rows = stack(arrivals, newest.select(*IDENTITY, "speed"))
     rows = rows.withColumn("reading", F.struct("polled_at", "response_id", "speed"))
     timeline = Timeline(rows, ["location_id"], ["landed_at", "polled_at", "response_id"])
     before = F.col("earlier_reading")

@@ -45,11 +45,18 @@ def test_outages_are_found_without_reading_bodies(spark, awkward_dir, final_plan
 
 
 @pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("query", [anomalies.incident_alerts, speeds.smoothed_speed])
-def test_slices_share_their_neighbours_without_a_second_scan(spark, awkward_dir, final_plan, query):
-    plan = final_plan(query(spark, awkward_dir))
-    assert re.search(r"hashpartitioning\(location_id#\w+, _slice#", plan)
-    assert plan.count("FileScan") == 1
+def test_accident_alerts_take_one_sliced_shuffle(spark, awkward_dir, final_plan):
+    plan = final_plan(anomalies.incident_alerts(spark, awkward_dir))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)", plan) == [
+        ("location_id", "_slice")
+    ]
+    assert plan.count("FileScan") == plan.count("Sort [") == 1
+
+
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("query", [speeds.smoothed_speed, speeds.dashboard_sample])
+def test_two_branches_share_one_scan(spark, awkward_dir, final_plan, query):
+    assert final_plan(query(spark, awkward_dir)).count("FileScan") == 1
 
 
 @pytest.mark.usefixtures("tiny_slices")

@@ -29,11 +29,17 @@ def rows(spark):
     return frame(spark, records, "key bigint, time bigint, id bigint, value bigint")
 
 
-@pytest.fixture(params=["whole", "sliced"])
+@pytest.fixture(params=["whole", "sliced", "aggregated"])
 def timeline(request, rows):
-    if request.param == "sliced":
+    if request.param != "whole":
         request.getfixturevalue("tiny_slices")
-    return Timeline(rows, ["key"], ["time", "id"])
+    if request.param == "aggregated":
+        return Timeline(rows, ["key"], ["time", "id"], aggregated=True)
+    # Many rows have a copy, and several neighbours have enough to fill slices of their own.
+    storm = (F.col("time") == 500) & F.col("id").between(700, 760)
+    times = F.when(storm, 50).when(F.col("value") == 1, 2).otherwise(1)
+    copied = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).drop("copy")
+    return Timeline(copied, ["key"], ["time", "id"])
 
 
 def test_previous_and_next(rows, timeline, plain):
@@ -43,11 +49,9 @@ def test_previous_and_next(rows, timeline, plain):
 
 
 def test_trail(rows, timeline, plain):
-    trail = F.array(*[F.lag("id", back).over(plain) for back in reversed(range(16))])
-    found = tuples(timeline.with_trail(16, "id"), "id", "trail_id")
+    trail = F.array(*[F.lag("id", back).over(plain) for back in reversed(range(20))])
+    found = tuples(timeline.with_trail(20, "id"), "id", "trail_id")
     assert found == tuples(rows.select("id", trail))
-    with pytest.raises(ValueError, match="at most"):
-        timeline.with_trail(17, "id")
 
 
 def test_running_aggregates(rows, timeline, plain):
@@ -110,3 +114,18 @@ def test_a_key_with_a_third_of_all_rows_is_shared_out(spark, time):
     sliced = Timeline(rows, ["key"], ["time", "id"]).with_previous("id", slice_column="slice")
     largest = sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0]
     assert largest < total / 16
+
+
+def test_a_storm_of_copies_is_not_shuffled(spark):
+    ids = spark.range(900_000).selectExpr("greatest(id, 300000) id")
+    rows = ids.selectExpr("id div 50 key", "id")
+    assert Timeline(rows, ["key"], ["id"])._sliced().count() == 600_000
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_thousands_of_cuts_in_one_key(spark):
+    rows = spark.range(100_000).selectExpr("1 key", "id", "id div 30000 value")
+    timeline = Timeline(rows, ["key"], ["id"])
+    runs = timeline.with_runs("id", F.col("value") == F.col("prev_value"), "value")
+    assert runs.where("run_id = value * 30000").count() == 100_000
+    assert timeline.with_trail(2, "id").where("trail_id[0] = id - 1").count() == 99_999
