@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions import clock
 from kerbflow.functions.clock import HOUR, MINUTE, SECOND
-from kerbflow.operators.frames import stack
 from kerbflow.operators.readings import point_timeline
-from kerbflow.operators.timeline import Timeline, as_of
+from kerbflow.operators.timeline import Timeline
 
 # A double holds 2 ** 256 with ease, and nothing is left of a value after as many halvings.
 _HALF_LIVES_PER_ERA = 256
@@ -52,20 +51,19 @@ def rolling_speed(history: DataFrame, span: int = 15 * MINUTE) -> DataFrame:
         "weight": weight,
         "weighted": weight * F.col("speed"),
     }
-    placed = history.withColumns(
-        {
-            "block": clock.period_number("polled_at", span),
-            "at": clock.period_offset("polled_at", span),
-            "row_id": F.col("response_id"),
-        }
+    # A reading plays three parts. It asks last, when all readings of its instant have been added.
+    head, tail, asking = (F.col("part") == part for part in range(3))
+    parts = history.withColumn("part", F.explode(F.lit([0, 1, 2]))).select(
+        "response_id",
+        "location_id",
+        (clock.period_number("polled_at", span) + tail.cast("int")).alias("block"),
+        clock.period_offset("polled_at", span).alias("offset"),
+        "part",
+        *[F.when(head, term).alias(f"head_{name}") for name, term in terms.items()],
+        *[F.when(tail, term).alias(f"tail_{name}") for name, term in terms.items()],
     )
-    position = ["location_id", "block", "at", "row_id"]
-    heads = placed.select(*position, *[term.alias(f"head_{n}") for n, term in terms.items()])
-    tails = placed.select(*position, *[term.alias(f"tail_{n}") for n, term in terms.items()])
-    summed = as_of(
-        placed.select(*position),
-        stack(heads, tails.withColumn("block", F.col("block") + 1)),
-        ["location_id", "block"],
+    timeline = Timeline(parts, ["location_id", "block"], ["offset", "part", "response_id"])
+    summed = timeline.with_running(
         earlier={f"head_{name}": F.sum for name in terms},
         later={f"tail_{name}": F.sum for name in terms},
     )
@@ -73,10 +71,10 @@ def rolling_speed(history: DataFrame, span: int = 15 * MINUTE) -> DataFrame:
         name: F.zeroifnull(f"earlier_head_{name}") + F.zeroifnull(f"later_tail_{name}")
         for name in terms
     }
-    return summed.select(
-        F.col("row_id").alias("response_id"),
+    return summed.where(asking).select(
+        "response_id",
         "location_id",
-        F.timestamp_micros(F.col("block") * span + F.col("at")).alias("polled_at"),
+        F.timestamp_micros(F.col("block") * span + F.col("offset")).alias("polled_at"),
         total["count"].alias("n_readings"),
         (total["speed"] / total["count"]).alias("avg_speed"),
         F.try_divide(total["weighted"], total["weight"]).alias("weighted_speed"),
