@@ -199,6 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
         pace = stream.add_mutually_exclusive_group()
         pace.add_argument("--every", default=DEFAULT_CADENCE, help="default: %(default)s")
         pace.add_argument("--drain", action="store_true", help="stop when the input is used up")
+        stream.add_argument("--batch-bytes", type=int, help="read about this much input per batch")
     return parser
 
 
@@ -219,7 +220,10 @@ def _run_query(options: argparse.Namespace) -> None:
 
 def _run_stream(job: type[StreamJob], options: argparse.Namespace) -> None:
     running = _call(job, options)
-    streams = [_argument(name, options, streaming=True) for name in _parameters(job.stages)]
+    reading = {"streaming": True}
+    if options.batch_bytes:
+        reading["maxBytesPerTrigger"] = options.batch_bytes
+    streams = [_argument(name, options, **reading) for name in _parameters(job.stages)]
     if options.drain:
         running.drain(*streams)
     else:
@@ -230,7 +234,7 @@ def _call(job: Callable, options: argparse.Namespace):
     return job(**{name: _argument(name, options) for name in _parameters(job)})
 
 
-def _argument(name: str, options: argparse.Namespace, streaming: bool = False):
+def _argument(name: str, options: argparse.Namespace, **reading):
     spark = session_builder().getOrCreate()
     if name == "spark":
         return spark
@@ -240,7 +244,7 @@ def _argument(name: str, options: argparse.Namespace, streaming: bool = False):
     format, _, path = value.partition("=")
     if not (path and format in FORMATS):
         format, path = "json" if name == "responses" else "parquet", value
-    return scan(spark, path, INPUTS[name], format, streaming)
+    return scan(spark, path, INPUTS[name], format, **reading)
 
 
 def _parameters(function: Callable) -> list[str]:

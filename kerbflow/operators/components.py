@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbflow.session import checkpoint
 
 TASK_EDGES_SETTING = "spark.kerbflow.components.edgesPerTask"
-DEFAULT_TASK_EDGES = 2_000_000
+DEFAULT_TASK_EDGES = 250_000
 
 
 def number_nodes(rows: DataFrame, *order: str) -> DataFrame:

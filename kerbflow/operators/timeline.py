@@ -205,14 +205,15 @@ class Timeline:
         return rows.where(lot < share)
 
     def _space_evenly(self, candidates: DataFrame) -> DataFrame:
-        """Cut after each full slice's worth of candidates, as long as another one follows."""
-        in_order = Window.partitionBy(*self.key).orderBy(*self.order)
-        ends_slice = F.pmod(F.row_number().over(in_order), F.lit(_CANDIDATES_PER_SLICE)) == 0
-        slice_follows = F.lead(F.lit(True), _CANDIDATES_PER_SLICE).over(in_order)
+        """Cut after each slice's worth of candidates, in the keys that fill two slices or more."""
+        of_key = Window.partitionBy(*self.key)
+        place = F.row_number().over(of_key.orderBy(*self.order))
+        ends_slice = F.pmod(place, F.lit(_CANDIDATES_PER_SLICE)) == 0
+        is_busy = F.count("*").over(of_key) >= 2 * _CANDIDATES_PER_SLICE
         others = [column for column in self.rows.columns if column not in self.key + self.order]
         cuts = F.sort_array(F.collect_list(F.struct(*self.order, *others)))
         return (
-            candidates.withColumn(_ON_CUT, ends_slice & slice_follows)
+            candidates.withColumn(_ON_CUT, ends_slice & is_busy)
             .where(_ON_CUT)
             .dropDuplicates(self.key + self.order)
             .groupBy(*self.key)

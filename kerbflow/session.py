@@ -117,12 +117,17 @@ def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 spark.conf.set(name, value)
 
 
+def activate(spark: SparkSession) -> SparkSession:
+    """Make a new thread use the session's settings. Without them it overlooks cached plans."""
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+    return spark
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side, and raise the first failure once all end."""
 
     def run(action: Callable[[], object]) -> None:
-        # A new thread would see default settings, and so fail to recognise cached plans.
-        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        activate(spark)
         action()
 
     with ThreadPoolExecutor(len(actions)) as pool:

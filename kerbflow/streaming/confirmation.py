@@ -51,7 +51,7 @@ class IncidentConfirmationStream(StreamJob):
                 "landed_at",
             ),
         )
-        return [Stage("verdicts", arrivals, self._judge)]
+        return [Stage("verdicts", arrivals, self._process)]
 
     def provisional(self) -> DataFrame:
         """Verdicts on the evidence so far for the reports that are still waiting."""
@@ -61,7 +61,7 @@ class IncidentConfirmationStream(StreamJob):
         """The final verdicts and the provisional ones."""
         return self.verdicts.read().unionByName(self.provisional())
 
-    def _judge(self, arrivals: DataFrame, number: int) -> None:
+    def _process(self, arrivals: DataFrame, number: int) -> None:
         latest = arrivals.agg(F.max(F.unix_micros("landed_at"))).first()[0]
         if latest is None or self.pending.includes(number):
             return

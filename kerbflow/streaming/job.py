@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a trigger, and ways to start and stop."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,6 +17,9 @@ from kerbflow.sinks.versioned import VersionedTable
 
 DEFAULT_CADENCE = "60 seconds"
 
+# A query copies the session's settings as it starts, so queries start one at a time.
+_STARTING = threading.Lock()
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -81,8 +85,8 @@ class StreamJob(ABC):
     def open_state(self, stage: str, key: str, value: str) -> DataFrame:
         """What a stage's last aggregation still holds, as structs ``key`` and ``value``.
 
-        These are the windows that no watermark has closed yet. Reading them leaves the job free
-        to resume. The two schemas name the stored fields by position.
+        These are the windows that no watermark had closed by the last finished batch. Reading
+        them leaves the job free to resume. The two schemas name the stored fields by position.
         """
         checkpoint = Folder(self.spark, self._checkpoint(stage))
         if not (checkpoint / "commits").names():
@@ -107,7 +111,7 @@ class StreamJob(ABC):
             # A batch without input can close windows, but has nothing to report in update mode.
             "spark.sql.streaming.noDataMicroBatches.enabled": stage.output_mode == "append",
         }
-        with overridden(self.spark, settings):
+        with _STARTING, overridden(self.spark, settings):
             return writer.start()
 
 

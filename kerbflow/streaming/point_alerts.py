@@ -64,12 +64,12 @@ class IncidentAlertStream(StreamJob):
         )
 
     def stages(self, history: DataFrame) -> list[Stage]:
-        return [Stage("alerts", history.select(*IDENTITY, "speed", "landed_at"), self._judge)]
+        return [Stage("alerts", history.select(*IDENTITY, "speed", "landed_at"), self._process)]
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _judge(self, arrivals: DataFrame, number: int) -> None:
+    def _process(self, arrivals: DataFrame, number: int) -> None:
         if self.newest.includes(number):
             return
         newest = self.newest.rows()
@@ -96,12 +96,12 @@ class CongestionAlarmStream(StreamJob):
         signals = history.where(traffic.has_free_flow()).select(
             *IDENTITY, "speed", "landed_at", signal.alias("raised")
         )
-        return [Stage("alarms", signals, self._judge)]
+        return [Stage("alarms", signals, self._process)]
 
     def result(self) -> DataFrame:
         return self.transitions.read()
 
-    def _judge(self, arrivals: DataFrame, number: int) -> None:
+    def _process(self, arrivals: DataFrame, number: int) -> None:
         if self.alarms.includes(number):
             return
         alarms = self.alarms.rows()

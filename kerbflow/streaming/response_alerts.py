@@ -89,12 +89,12 @@ class BaselineAnomalyStream(StreamJob):
     def stages(self, responses: DataFrame) -> list[Stage]:
         if not self.usual_speeds.exists():
             raise FileNotFoundError(f"no usual speeds have been learned in {self.folder}")
-        return [Stage("anomalies", responses, self._judge)]
+        return [Stage("anomalies", responses, self._process)]
 
     def result(self) -> DataFrame:
         return self.anomalies.read()
 
-    def _judge(self, responses: DataFrame, number: int) -> None:
+    def _process(self, responses: DataFrame, number: int) -> None:
         valid, _ = split_rejects(self.journal.admit(responses, number))
         anomalies = baselines.slower_than_usual(measure(valid), self.usual_speeds.read())
         append_to(self.anomalies)(anomalies, number)

@@ -8,10 +8,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from kerbflow import schemas
+from kerbflow.operators import timeline
 from tests.rows import arrow_table, at, body, message
 
 TICK = 1e-6
 
+# Settings that cut every timeline into slices of 16 rows, so that small inputs cross many cuts.
+TINY_SLICES = {timeline.MIN_SLICE_SETTING: 1, timeline.SLICES_PER_PARTITION_SETTING: 1000}
+
 # Point 1 is polled far more often than the rest, 12 never, and 99 is not listed.
 LOCATIONS = [
     (1, "Grand Junction", -33.1, -140.0),

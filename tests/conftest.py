@@ -4,9 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from kerbflow.operators import timeline
 from kerbflow.session import configure, overridden, session_builder
-from tests.awkward import write_awkward_tables
+from tests.awkward import TINY_SLICES, write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +43,5 @@ def settings(spark):
 
 @pytest.fixture
 def tiny_slices(settings):
-    """Cut every timeline into slices of 16 rows, so that small inputs cross many cuts."""
-    settings(timeline.MIN_SLICE_SETTING, 1)
-    settings(timeline.SLICES_PER_PARTITION_SETTING, 1000)
+    for name, value in TINY_SLICES.items():
+        settings(name, value)
