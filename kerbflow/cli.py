@@ -149,6 +149,8 @@ BATCH_JOBS = (
 )
 STREAM_JOBS = {
     "stream-csv": loads.CsvLoadStream,
+    "stream-lake": loads.LakeLoadStream,
+    "stream-sql": loads.SqlLoadStream,
     "stream-publish": loads.PublishMessages,
     "stream-consume": loads.ConsumeMessages,
     "stream-avg-speed": windows.AverageSpeedStream,

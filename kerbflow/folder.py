@@ -52,6 +52,10 @@ class Folder:
         if target.exists() or not self._fs.rename(self._handle, target._handle):
             raise FileExistsError(f"could not publish {target.path}; is another writer running?")
 
+    def remove(self) -> None:
+        """Delete this folder. Only for a folder that the caller has itself created in this run."""
+        self._fs.delete(self._handle, True)
+
     def read_json(self, name: str) -> dict:
         """Read a small JSON file inside."""
         stream = self._fs.open((self / name)._handle)

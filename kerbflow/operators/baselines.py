@@ -2,6 +2,7 @@
 
 import math
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,10 +75,14 @@ def robust_baseline(readings: DataFrame, deviations: int = 3) -> DataFrame:
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("speed", "frequency")).alias("bars"))
     )
-    result_type = "n_kept bigint, n_discarded bigint, avg_speed double, sd_speed double"
-    clip = F.udf(clip_outliers, result_type, useArrow=True)
-    clipped = clip("bars.speed", "bars.frequency", F.lit(deviations))
-    return histograms.withColumn("clipped", clipped).select(*keys, "clipped.*")
+
+    @F.pandas_udf("n_kept bigint, n_discarded bigint, avg_speed double, sd_speed double")
+    def clip(speeds: pd.Series, frequencies: pd.Series) -> pd.DataFrame:
+        groups = zip(speeds, frequencies, strict=True)
+        return pd.DataFrame(clip_outliers(a.tolist(), b.tolist(), deviations) for a, b in groups)
+
+    clipped = histograms.withColumn("clipped", clip("bars.speed", "bars.frequency"))
+    return clipped.select(*keys, "clipped.*")
 
 
 def clip_outliers(
@@ -87,7 +92,7 @@ def clip_outliers(
 
     Python's unbounded integers make the comparison exact for a value right on the limit.
     """
-    kept = [(int(value), int(times)) for value, times in zip(values, frequencies, strict=True)]
+    kept = list(zip(values, frequencies, strict=True))
     while True:
         count = sum(times for _, times in kept)
         total = sum(value * times for value, times in kept)

@@ -236,4 +236,5 @@ def top_congested(history: DataFrame, places: int = 20) -> DataFrame:
         .orderBy(*ranking)
         .limit(places)
     )
+    # The window sees only the leaders.
     return leaders.select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "*")

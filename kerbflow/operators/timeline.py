@@ -13,8 +13,10 @@ Cuts decide only how the work is shared out. Results are exact wherever they fal
 rows of one instant. Keys of ordinary size are not cut.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -299,12 +301,15 @@ def as_of(
     as-of or range join in one sort, without ever pairing a key's probes with its facts.
     """
     values = [*(earlier or {}), *(later or {})]
+    # As in a join, a null key matches nothing. Such probes go around the sort, however many.
+    lacks_key = reduce(operator.or_, map(F.isnull, key))
     merged = stack(
         facts.select(*key, "at", "row_id", *values, F.lit(False).alias("_probe")),
         probes.withColumn("_probe", F.lit(True)),
     )
-    timeline = Timeline(merged, key, ["at", "_probe", "row_id"])
-    return timeline.with_running(earlier, later).where("_probe").drop("_probe", *values)
+    timeline = Timeline(merged.where(~lacks_key), key, ["at", "_probe", "row_id"])
+    answered = timeline.with_running(earlier, later).where("_probe").drop("_probe", *values)
+    return stack(answered, probes.where(lacks_key))
 
 
 def with_place(rows: DataFrame, *order: str) -> DataFrame:

@@ -1 +1 @@
-"""Writers that are safe to retry. None of them overwrites or deletes existing files."""
+"""Writers that are safe to retry. None overwrites or deletes the files of an earlier run."""

@@ -3,6 +3,9 @@
 A change writes the partitions that it touches to a new folder under ``data``, and then adds one
 small file under ``versions`` that says which folder holds each partition. Until that file exists,
 readers see the table as it was; so do readers that started earlier. One writer at a time.
+
+A long-running writer clears up after itself: it removes the folders that it wrote, once they have
+been out of use for ``KEPT_VERSIONS`` changes. It never removes what an earlier run wrote.
 """
 
 import uuid
@@ -15,6 +18,9 @@ from kerbflow.schemas import conform, no_rows
 from kerbflow.session import cached
 from kerbflow.sinks.lake import distinct_values, write_partitioned
 
+# Half an hour for readers to finish, if a stream makes a change every minute.
+KEPT_VERSIONS = 30
+
 _WHOLE_TABLE = ""
 
 
@@ -33,6 +39,8 @@ class VersionedTable:
         self.partition_by = list(partition_by)
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
+        # The folders that this object wrote, each with the last version that used it.
+        self._own_homes: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -76,6 +84,7 @@ class VersionedTable:
             "progress": current["progress"] | (progress or {}),
         }
         self._versions.write_json(f"{version['number']:010d}.json", version)
+        self._expire_own_homes(set(written.values()), version)
 
     def merge(
         self,
@@ -108,6 +117,14 @@ class VersionedTable:
         used = set(self._current()["homes"].values())
         return [(self._data / home).path for home in self._data.names() if home not in used]
 
+    def _expire_own_homes(self, new_homes: set[str], version: dict) -> None:
+        still_used = self._own_homes.keys() & version["homes"].values()
+        self._own_homes |= dict.fromkeys(new_homes | still_used, version["number"])
+        for home, last_used in list(self._own_homes.items()):
+            if version["number"] - last_used > KEPT_VERSIONS:
+                (self._data / home).remove()
+                del self._own_homes[home]
+
     def _current(self) -> dict:
         if versions := self._versions.names():
             return self._versions.read_json(versions[-1])

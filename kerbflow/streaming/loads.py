@@ -1,4 +1,4 @@
-"""Continuous loads: responses to CSV or to the message buffer, and messages to the lake."""
+"""Continuous loads: responses to CSV, lake, SQL or the message buffer; messages to a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from kerbflow import schemas
 from kerbflow.functions.traffic import NOISE_SEED
 from kerbflow.jobs.journal import REJECTS, ResponseJournal
-from kerbflow.jobs.loads import CsvLoad
+from kerbflow.jobs.loads import CsvLoad, load_readings, reading_lake, reject_lake
 from kerbflow.operators import responses as steps
 from kerbflow.operators.messages import decode_messages, encode_messages, payload_digest
 from kerbflow.session import cached, concurrently
 from kerbflow.sinks.batch_log import BatchLog
 from kerbflow.sinks.lake import Lake
+from kerbflow.sinks.sql import SqlTable
 from kerbflow.streaming.job import Stage, StreamJob
 
 STORED_MESSAGES = f"message_id bigint, digest binary, poll_date date, {schemas.READING}"
@@ -37,6 +38,35 @@ class CsvLoadStream(StreamJob):
         return self.load.readings()
 
 
+class LakeLoadStream(StreamJob):
+    """Keeps adding new responses to ``folder/lake``; bad bodies go to ``folder/rejects``."""
+
+    def __init__(self, spark: SparkSession, folder: str, locations: DataFrame):
+        super().__init__(spark, folder)
+        self.locations = locations
+        self.target: Lake | SqlTable = reading_lake(spark, f"{folder}/lake")
+        self.rejects = reject_lake(spark, f"{folder}/rejects")
+
+    def stages(self, responses: DataFrame) -> list[Stage]:
+        return [Stage("load", responses, self._load)]
+
+    def result(self) -> DataFrame:
+        return self.target.read()
+
+    def _load(self, responses: DataFrame, _number: int) -> None:
+        load_readings(responses, self.locations, self.target, self.rejects)
+
+
+class SqlLoadStream(LakeLoadStream):
+    """Keeps adding new responses to a SQL table; bad bodies go to ``folder/rejects``."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, locations: DataFrame, url: str, table: str
+    ):
+        super().__init__(spark, folder, locations)
+        self.target = SqlTable(spark, url, table)
+
+
 class PublishMessages(StreamJob):
     """Publishes each reading, without noise, to ``folder/buffer`` as a JSON message keyed by road.
 

@@ -1,4 +1,5 @@
 import os
+import uuid
 from contextlib import ExitStack
 from pathlib import Path
 
@@ -34,6 +35,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def database_url(spark) -> str:
+    """A new database on the Derby engine that ships with Spark, embedded in the tests' own JVM."""
+    spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def settings(spark):
     """Change settings of the session until the test ends."""

@@ -1,7 +1,6 @@
 """The writers: round trips, empty batches, repeats and failures half-way."""
 
 import csv
-import uuid
 from datetime import date
 
 import pytest
@@ -126,6 +125,16 @@ class TestVersionedTable:
         assert (tuples(table.read()), table.progress()) == (list(self.ROWS), {"load": 1})
         assert len(table.unused_folders()) == 1
 
+    def test_a_writer_clears_up_only_after_itself(self, spark, tmp_path, table, monkeypatch):
+        monkeypatch.setattr("kerbflow.sinks.versioned.KEPT_VERSIONS", 1)
+        of_earlier_run = files(tmp_path)
+        writer = VersionedTable(spark, tmp_path, self.SCHEMA, ["day"])
+        for number, day in enumerate([self.MON, self.TUE, self.TUE, self.TUE, self.TUE]):
+            writer.replace(frame(spark, [(number, day, "")], self.SCHEMA), [day])
+        assert values(table.read(), "id") == [0, 4]
+        assert of_earlier_run < files(tmp_path)
+        assert len(files(tmp_path) - of_earlier_run) == 3
+
     def test_a_partition_can_be_emptied(self, spark, table):
         table.replace(frame(spark, [], self.SCHEMA), [self.TUE])
         assert values(table.read(), "id") == [1]
@@ -136,13 +145,9 @@ class TestVersionedTable:
 
 
 class TestSqlTable:
-    """On the Derby engine that ships with Spark, embedded in the test's own JVM."""
-
     @pytest.fixture
-    def table(self, spark):
-        spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
-        url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-        return SqlTable(spark, url, "readings", connections=2)
+    def table(self, spark, database_url):
+        return SqlTable(spark, database_url, "readings", connections=2)
 
     def test_values_survive_and_retries_add_nothing(self, spark, table):
         names = [*NAMES, "Long " * 2000]
