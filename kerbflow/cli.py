@@ -6,6 +6,7 @@ name before the path: --locations csv=points.csv
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -170,6 +171,8 @@ STREAM_JOBS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command on the command line."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.run(options)
 
 

@@ -56,6 +56,9 @@ class MergedHistory:
     def merge(self, responses: DataFrame) -> None:
         """Insert new readings and replace those that landed again later. Safe to repeat."""
         with cached(steps.screen(responses)) as screened:
+            # Counting fills the cache, which tells Spark the size of the batch.
+            if screened.count() == 0:
+                return
             valid, rejects = steps.split_rejects(screened)
             concurrently(
                 self.spark,
@@ -65,15 +68,16 @@ class MergedHistory:
 
     def _upsert(self, incoming: DataFrame) -> None:
         # A revision may carry another poll time, so its id is looked for under every date.
-        stored = self.table.read().select(
+        # The semi join lets Spark broadcast a small batch rather than shuffle all stored ids.
+        known = self.table.read().join(incoming, "response_id", "semi")
+        stored = known.select(
             "response_id",
             F.col("landed_at").alias("stored_landed_at"),
             F.col("poll_date").alias("stored_date"),
         )
         is_new = F.col("stored_landed_at").isNull()
-        # The history is the larger side, however small its compressed id column looks.
         changes = (
-            incoming.join(stored.hint("merge"), "response_id", "left")
+            incoming.join(stored, "response_id", "left")
             .where(is_new | (F.col("landed_at") > F.col("stored_landed_at")))
             .withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
         )

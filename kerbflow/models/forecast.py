@@ -7,6 +7,7 @@ from kerbflow.functions import clock
 from kerbflow.functions.traffic import is_congested
 from kerbflow.models.fitting import fit_linear, linear_score
 from kerbflow.models.profile import Profile, load_model, save_model
+from kerbflow.operators.frames import stack
 from kerbflow.operators.readings import flow_totals, poll_hour
 
 _FEATURES = ("to_usual", "last_surprise", "recent_surprise")
@@ -40,21 +41,29 @@ def forecast_speed(hourly: DataFrame, path: str) -> DataFrame:
     )
 
 
-def congestion_risk(readings: DataFrame, forecast_from: Column) -> DataFrame:
-    """The chance of congestion for each point-hour from ``forecast_from`` on, beside the outcome.
+def forecast_next_hour(hourly: DataFrame, path: str) -> DataFrame:
+    """Predict the hour after each point's last, which has not been measured yet."""
+    upcoming = hourly.groupBy("location_id").agg(
+        clock.shift(F.max("hour_start"), clock.HOUR).alias("hour_start")
+    )
+    forecasts = forecast_speed(stack(hourly, upcoming), path)
+    return forecasts.where(F.col("actual_speed").isNull()).drop("actual_speed")
 
-    It is the share of congested hours that the point had in the same slot before then.
-    """
 
-    def point_hours(period: Column) -> DataFrame:
-        totals = flow_totals(readings.where(period), "location_id", poll_hour())
-        return totals.select("location_id", "hour_start", is_congested().alias("congested"))
+def congested_hours(readings: DataFrame) -> DataFrame:
+    """Whether each point was ``congested`` in each hour in which that can be told."""
+    totals = flow_totals(readings, "location_id", poll_hour())
+    return totals.select("location_id", "hour_start", is_congested().alias("congested"))
+
 
-    is_past = F.col("polled_at") < forecast_from
-    profile = Profile.learn(point_hours(is_past), F.col("congested").cast("double"))
+def with_congestion_risk(point_hours: DataFrame, past_readings: DataFrame) -> DataFrame:
+    """Add ``risk``, the chance of congestion, to any pairs of ``location_id`` and ``hour_start``.
+
+    It is the share of congested hours that the point has had in the same slot.
+    """
+    profile = Profile.learn(congested_hours(past_readings), F.col("congested").cast("double"))
     risk = F.least(F.coalesce("usual", profile.network_usual("hour_start")), F.lit(1.0))
-    coming = profile.with_usual(point_hours(~is_past), "hour_start")
-    return coming.withColumn("risk", risk).drop("usual")
+    return profile.with_usual(point_hours, "hour_start").withColumn("risk", risk).drop("usual")
 
 
 def _with_features(hourly: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Models learned from the stored history. Forecasts are shown on its last week, held out."""
+"""Models learned from the stored history. Where they are checked, its last week is held out."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +20,20 @@ def speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_speed(hourly, model).where(is_held_out)
 
 
+def next_hour_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each road point's speed in the hour after its last reading, learned from all history."""
+    model = new_workspace(spark, "speed-forecast")
+    hourly = checkpoint(hourly_speeds(Tables(spark, data_dir).readings))
+    forecast.train_speed_forecast(hourly, model)
+    return forecast.forecast_next_hour(hourly, model)
+
+
 def congestion_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each road point is congested in each hour of the coming week."""
+    """The chance of congestion for each road point and hour of a week, beside the outcome."""
     tables = Tables(spark, data_dir)
-    return forecast.congestion_risk(tables.readings, holdout_start(tables.history))
+    is_held_out = F.col("polled_at") >= holdout_start(tables.history)
+    outcomes = forecast.congested_hours(tables.readings.where(is_held_out))
+    return forecast.with_congestion_risk(outcomes, tables.readings.where(~is_held_out))
 
 
 def incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """An append-only output in which each numbered batch appears once, whole or not at all."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ Writer = Callable[[DataFrame, str], None]
 
 _PREFIX = "batch-"
 
+_log = logging.getLogger(__name__)
+
 
 def skip_empty(writer: Writer) -> Writer:
     """Wrap a writer so that a frame without rows leaves no file. Spark would write an empty one."""
@@ -62,6 +65,7 @@ class BatchFolders:
         fill(draft)
         if draft.exists():
             draft.publish_as(target)
+            _log.info("published %s", target.path)
 
 
 class BatchLog(BatchFolders):

@@ -1,5 +1,6 @@
 """A plain Parquet lake, partitioned by UTC date, to which a row is never added twice."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from kerbflow.functions.clock import utc_date, within
 from kerbflow.schemas import conform, no_rows
 from kerbflow.session import cached
 
+_log = logging.getLogger(__name__)
+
 
 def write_partitioned(
     rows: DataFrame, path: str, partition_by: Sequence[str], mode: str = "errorifexists"
@@ -61,8 +64,11 @@ class Lake:
             if not dates:
                 return
             stored = self._read_dates(dates).where(within(self.arrival_column, first, last))
-            fresh = dated.join(stored.select(self.key), self.key, "anti")
+            # In two steps, a small batch is broadcast and the stored keys need not be shuffled.
+            known = stored.select(self.key).join(dated, self.key, "semi")
+            fresh = dated.join(known, self.key, "anti")
             write_partitioned(fresh, self.root.path, ["poll_date"], "append")
+            _log.info("brought %d dates of %s up to date", len(dates), self.root.path)
 
     def read(self) -> DataFrame:
         """All stored rows."""

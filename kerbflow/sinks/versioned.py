@@ -1,13 +1,15 @@
 """A Parquet table whose rows can be changed atomically, for clusters without a table format.
 
 A change writes the partitions that it touches to a new folder under ``data``, and then adds one
-small file under ``versions`` that says which folder holds each partition. Until that file exists,
-readers see the table as it was; so do readers that started earlier. One writer at a time.
+small file under ``versions`` that names each partition's *home*, the folder that holds it. Until
+that file exists, readers see the table as it was; so do readers that started earlier. One writer
+at a time.
 
 A long-running writer clears up after itself: it removes the folders that it wrote, once they have
 been out of use for ``KEPT_VERSIONS`` changes. It never removes what an earlier run wrote.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -23,6 +25,8 @@ KEPT_VERSIONS = 30
 
 _WHOLE_TABLE = ""
 
+_log = logging.getLogger(__name__)
+
 
 class VersionedTable:
     """The table at ``path``. Changes replace whole values of the first ``partition_by`` column.
@@ -84,6 +88,7 @@ class VersionedTable:
             "progress": current["progress"] | (progress or {}),
         }
         self._versions.write_json(f"{version['number']:010d}.json", version)
+        _log.info("committed version %d of %s", version["number"], self._data.path)
         self._expire_own_homes(set(written.values()), version)
 
     def merge(

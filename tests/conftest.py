@@ -38,7 +38,7 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def database_url(spark) -> str:
     """A new database on the Derby engine that ships with Spark, embedded in the tests' own JVM."""
-    spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 

@@ -138,6 +138,16 @@ def test_speed_forecast(spark, town_dir, tampered_dir):
     )
 
 
+def test_the_next_hour_forecast_sees_the_rush_hour_coming(spark, tmp_path):
+    until_seven = [row for row in town()[0] if row[2] < at(7, day=14)]
+    forecasts = learning.next_hour_speed(spark, write_tables(tmp_path, until_seven, []))
+    rows = tuples(forecasts, "location_id", "hour_start", "predicted_speed")
+    assert [point for point, _, _ in rows] == list(range(POINTS))
+    for point, hour_start, speed in rows:
+        share = 0.4 if hour_start.hour in RUSH_HOURS[point % 4] else 0.9
+        assert speed / (50 + 3 * point) == pytest.approx(share, abs=0.12)
+
+
 def test_congestion_risk(spark, town_dir, tampered_dir):
     result = learning.congestion_risk_forecast(spark, town_dir)
     rows = result.toPandas()
