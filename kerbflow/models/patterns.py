@@ -20,7 +20,7 @@ from kerbflow.session import cached, checkpoint
 
 HOURS = range(24)
 
-_CURVES_PER_TASK = 10_000
+_CURVES_PER_TASK = 2_000
 _MAX_TASKS = 4_000
 _DIGITS = 10
 

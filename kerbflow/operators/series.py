@@ -121,7 +121,7 @@ def smoothed_speed(readings: DataFrame, half_life_s: int = 300) -> DataFrame:
     # branches are equal and share their shuffles.
     intakes = (
         _observations(readings.where(F.isnotnull("location_id") & F.isnotnull("polled_at")))
-        .with_previous("polled_at", slice_column="slice")
+        .with_previous("polled_at")
         .withColumn("era", clock.period_number("polled_at", era))
         .withColumn("intake", uptake * F.col("speed") * scale)
     )
@@ -149,4 +149,4 @@ def smoothed_speed(readings: DataFrame, half_life_s: int = 300) -> DataFrame:
 def _observations(readings: DataFrame) -> Timeline:
     """The mean speed of each point at each instant, in time order."""
     means = readings.groupBy("location_id", "polled_at").agg(F.avg("speed").alias("speed"))
-    return Timeline(means, ["location_id"], ["polled_at"], aggregated=True)
+    return Timeline(means, ["location_id"], ["polled_at"], aggregated=True, slice_column="slice")

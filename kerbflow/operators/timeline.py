@@ -64,26 +64,28 @@ class Timeline:
     Rows that are equal in key and order must be copies, and count once. Creating a timeline
     evaluates ``rows`` to find the cuts. If they come out of an aggregation by key and order, say
     ``aggregated``: the search is then pushed below it, and there are no copies to look for.
+
+    Name a ``slice_column`` to go on working per key and slice without another shuffle.
     """
 
     def __init__(
-        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregated: bool = False
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        aggregated: bool = False,
+        slice_column: str | None = None,
     ):
         self.rows = rows
         self.key = list(key)
         self.order = list(order)
         self.aggregated = aggregated
+        self.slice_column = slice_column
         self._cuts = self._find_cuts()
 
-    def with_previous(self, *columns: str, slice_column: str | None = None) -> DataFrame:
-        """Add ``prev_<column>`` from the row before; null on a key's first row.
-
-        Name a ``slice_column`` to go on working per key and slice without another shuffle.
-        """
-        rows = self._lagged(self._sliced(), columns)
-        if slice_column:
-            rows = rows.withColumn(slice_column, F.col(_SLICE))
-        return self._own_rows(rows)
+    def with_previous(self, *columns: str) -> DataFrame:
+        """Add ``prev_<column>`` from the row before; null on a key's first row."""
+        return self._own_rows(self._lagged(self._sliced(), columns))
 
     def with_next(self, *columns: str) -> DataFrame:
         """Add ``next_<column>`` from the row after; null on a key's last row."""
@@ -282,8 +284,9 @@ class Timeline:
         direction = F.desc if backwards else F.asc
         return Window.partitionBy(*self.key, _SLICE).orderBy(*map(direction, self.order))
 
-    @staticmethod
-    def _own_rows(rows: DataFrame) -> DataFrame:
+    def _own_rows(self, rows: DataFrame) -> DataFrame:
+        if self.slice_column:
+            rows = rows.withColumn(self.slice_column, F.col(_SLICE))
         return rows.where(~F.col(_GUEST)).drop(_SLICE, _ON_CUT, _GUEST)
 
 

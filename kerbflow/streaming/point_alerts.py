@@ -1,6 +1,6 @@
 """Live alerts that follow each road point: sudden drops, congestion alarms and silent feeds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions import clock, traffic
@@ -14,6 +14,7 @@ from kerbflow.sinks.batch_log import BatchLog
 from kerbflow.sinks.versioned import VersionedTable
 from kerbflow.streaming.job import CarriedState, Stage, StreamJob, append_to
 
+ARRIVAL_ORDER = ("landed_at", "polled_at", "response_id")
 READING = "response_id bigint, location_id bigint, polled_at timestamp, speed bigint"
 SILENCES = "location_id bigint, last_seen_at timestamp, resumed_at timestamp, seen_date date"
 
@@ -23,12 +24,12 @@ def accept_in_order(arrivals: DataFrame, newest: DataFrame) -> DataFrame:
 
     ``newest`` holds each point's newest reading from earlier batches. An accepted row gets
     ``prev_polled_at`` and ``prev_speed`` from the newest reading before it, which is the one
-    accepted last. Copies and overtaken readings drop out.
+    accepted last, and its timeline ``slice``. Copies and overtaken readings drop out.
     """
     # Rows of earlier batches have no landed_at here, which sorts them first.
     rows = stack(arrivals, newest.select(*IDENTITY, "speed"))
     rows = rows.withColumn("reading", F.struct("polled_at", "response_id", "speed"))
-    timeline = Timeline(rows, ["location_id"], ["landed_at", "polled_at", "response_id"])
+    timeline = Timeline(rows, ["location_id"], ARRIVAL_ORDER, slice_column="slice")
     before = F.col("earlier_reading")
     return (
         timeline.with_running(earlier={"reading": F.max})
@@ -105,12 +106,20 @@ class CongestionAlarmStream(StreamJob):
         if self.alarms.includes(number):
             return
         alarms = self.alarms.rows()
-        accepted = accept_in_order(arrivals, alarms).select(*arrivals.columns)
         raised = F.col("raised")
-        with cached(stack(alarms, accepted)) as readings:
-            # The alarm always equals the last signal, so it changes where two signals differ.
+        # The alarm always equals the last signal, so it changes where two signals differ. Repeats
+        # are dropped within each slice first, which leaves few rows to compare across slices.
+        in_slice = Window.partitionBy("location_id", "slice").orderBy(*ARRIVAL_ORDER)
+        flips = (
+            accept_in_order(arrivals, alarms)
+            .where(raised.isNotNull())
+            .withColumn("repeats", F.lag(raised).over(in_slice).eqNullSafe(raised))
+            .where(~F.col("repeats"))
+            .select(*arrivals.columns)
+        )
+        with cached(stack(alarms, flips)) as signals:
             changes = (
-                point_timeline(readings.where(raised.isNotNull()), "speed", "landed_at", "raised")
+                point_timeline(signals, "speed", "landed_at", "raised")
                 .with_previous("raised")
                 .where(F.col("landed_at").isNotNull())
                 .where(raised != F.coalesce("prev_raised", F.lit(False)))
@@ -119,7 +128,8 @@ class CongestionAlarmStream(StreamJob):
             append_to(self.transitions)(changes, number)
 
             signal = F.when(raised.isNotNull(), F.struct("polled_at", "response_id", "raised"))
-            latest = readings.groupBy("location_id").agg(
+            seen = stack(signals, arrivals.drop("raised"))
+            latest = seen.groupBy("location_id").agg(
                 F.max(F.struct("polled_at", "response_id", "speed")).alias("newest"),
                 F.max(signal)["raised"].alias("raised"),
             )

@@ -111,7 +111,7 @@ def test_as_of_equals_a_search_through_all_facts(spark):
 def test_a_key_with_a_third_of_all_rows_is_shared_out(spark, time):
     total = 900_000
     rows = spark.range(total).selectExpr("id", "if(id < 300000, -1, id div 50) key", f"{time} time")
-    sliced = Timeline(rows, ["key"], ["time", "id"]).with_previous("id", slice_column="slice")
+    sliced = Timeline(rows, ["key"], ["time", "id"], slice_column="slice").with_previous("id")
     largest = sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0]
     assert largest < total / 16
 
