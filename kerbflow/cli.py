@@ -1,7 +1,8 @@
 """Road telemetry on Spark: run a ready-made query, a batch job or a streaming job.
 
 Inputs are Parquet, except for responses, which are JSON lines. To read another format, put its
-name before the path: --locations csv=points.csv
+name before the path: --locations csv=points.csv. The folders of compact and edit-locations are read
+with --history compacted=FOLDER and --locations edited=FOLDER.
 """
 
 import argparse
@@ -247,6 +248,10 @@ def _argument(name: str, options: argparse.Namespace, **reading):
     if name not in INPUTS:
         return value
     format, _, path = value.partition("=")
+    if (name, format) == ("history", "compacted"):
+        return upkeep.dated_history_table(spark, path).read()
+    if (name, format) == ("locations", "edited"):
+        return LocationList(spark, path).read().drop("edit_id")
     if not (path and format in FORMATS):
         format, path = "json" if name == "responses" else "parquet", value
     return scan(spark, path, INPUTS[name], format, **reading)

@@ -39,11 +39,11 @@ def accept_in_order(arrivals: DataFrame, newest: DataFrame) -> DataFrame:
     )
 
 
-def newest_readings(readings: DataFrame) -> DataFrame:
-    """Each point's reading with the greatest poll time, and then id, with all its columns."""
-    others = [column for column in readings.columns if column not in IDENTITY]
-    newest = F.max(F.struct("polled_at", "response_id", *others)).alias("newest")
-    return readings.groupBy("location_id").agg(newest).select("location_id", "newest.*")
+def newest_readings(readings: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each point's reading with the greatest poll time, and then id, beside other aggregates."""
+    newest = F.max(F.struct("polled_at", "response_id", "speed")).alias("newest")
+    per_point = readings.groupBy("location_id").agg(newest, *aggregates)
+    return per_point.select("*", "newest.*").drop("newest")
 
 
 class IncidentAlertStream(StreamJob):
@@ -75,7 +75,7 @@ class IncidentAlertStream(StreamJob):
             return
         newest = self.newest.rows()
         append_to(self.alerts)(accept_in_order(arrivals, newest).where(self.is_drop), number)
-        self.newest.save(newest_readings(stack(newest, arrivals.drop("landed_at"))), number)
+        self.newest.save(newest_readings(stack(newest, arrivals)), number)
 
 
 class CongestionAlarmStream(StreamJob):
@@ -129,18 +129,14 @@ class CongestionAlarmStream(StreamJob):
 
             signal = F.when(raised.isNotNull(), F.struct("polled_at", "response_id", "raised"))
             seen = stack(signals, arrivals.drop("raised"))
-            latest = seen.groupBy("location_id").agg(
-                F.max(F.struct("polled_at", "response_id", "speed")).alias("newest"),
-                F.max(signal)["raised"].alias("raised"),
-            )
-            self.alarms.save(latest.select("location_id", "newest.*", "raised"), number)
+            self.alarms.save(newest_readings(seen, F.max(signal)["raised"].alias("raised")), number)
 
 
 class SilentFeedStream(StreamJob):
-    """Warns in ``folder/warnings`` when a point has had no successful response for ``patience``.
+    """Warns in ``folder/warnings`` when a point stops delivering successful responses.
 
-    A warning is written as soon as the stream's clock, its latest arrival, shows the silence.
-    It gets its ``resumed_at`` when the point delivers again.
+    A warning is written as soon as the stream's clock, its latest arrival, shows a silence longer
+    than ``patience``. It gets its ``resumed_at`` when the point delivers again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, patience: int = 2 * clock.HOUR):

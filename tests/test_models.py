@@ -186,6 +186,21 @@ def test_speed_imputation(spark, town_dir, tmp_path):
     assert other.filled_speed.sort_index().equals(rows.filled_speed.sort_index())
 
 
+def test_models_beat_the_obvious_guess_on_typical_tables(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    hours = learning.speed_forecast(spark, data_dir).toPandas()
+    actual = hours.actual_speed
+    assert error(hours.predicted_speed, actual) < 0.9 * error(hours.previous_speed, actual)
+
+    for chance, outcome, model in [
+        ("risk", "congested", learning.congestion_risk_forecast),
+        ("score", "in_incident", learning.incident_classifier),
+    ]:
+        rows = model(spark, data_dir).toPandas()
+        truth = rows[outcome]
+        assert error(rows[chance], truth, 2) < 0.7 * error(truth.mean(), truth, 2)
+
+
 def test_with_nothing_to_learn_from(spark, tmp_path):
     folder = write_tables(tmp_path, [reading(1, at(8), 50), reading(2, at(9), 20)], [])
     assert values(learning.speed_forecast(spark, folder), "predicted_speed") == [50]
