@@ -1,6 +1,6 @@
 """Live alerts that follow each road point: sudden drops, congestion alarms and silent feeds."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions import clock, traffic
