@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for libraries that do not know Hadoop's."""
+        return self._fs.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._fs.exists(self._handle)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.session import checkpoint
 
+BROADCAST_SETTING = "spark.kerbflow.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """Union frames by column name; a column that a frame lacks is null in its rows."""
@@ -25,3 +28,23 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     keeps it from reusing the partitions of the aggregation instead.
     """
     return rows.join(checkpoint(rows.groupBy(key).agg(*totals)), key)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` of numbers, strings and bytes, and broadcast them if they measure small.
+
+    Adaptive execution learns a side's size only after it has begun to shuffle the other side as
+    well. Measuring first spares a wide table that shuffle. Larger rows get an ordinary join.
+    """
+    rows = checkpoint(rows)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    lengths = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(map(F.zeroifnull, lengths), F.lit(8 + 8 * len(rows.columns)))
+    total = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if total <= limit else rows.hint("merge")
+
+
+def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in a way that keeps the optimizer from copying them into each use."""
+    named = [column.alias(name) for name, column in columns.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*named))))
