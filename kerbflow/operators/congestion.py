@@ -17,6 +17,11 @@ from kerbflow.operators.readings import (
     poll_hour,
     speed_ratio,
 )
+from kerbflow.session import checkpoint
+
+# The time of the notification before a road's first.
+_NEVER = -(2**62)
+_CROSSING = "struct<day: bigint, before: bigint, after: bigint>"
 
 
 def congestion_alerts(
@@ -37,36 +42,61 @@ def alerts_among(window_totals: DataFrame, ratio: float, key: str = "location_na
 def alert_cooldown(alerts: DataFrame, cooldown: int = 30 * MINUTE) -> DataFrame:
     """Thin congestion alerts to notifications that are at least ``cooldown`` apart per road.
 
-    Whether an alert is sent depends on the last one sent, so this takes a fold. An alert after a
-    quiet cooldown is always sent, which splits a road's alerts into independent bursts. A burst
-    has at most one entry per window, however many readings lie behind it.
+    Whether an alert is sent depends on the last one sent, so this takes a fold. But a day can
+    only be entered at one of its first few alerts. Each day is folded once for each of those, and
+    chaining the outcomes tells how every day is entered, without a road's alerts ever meeting.
     """
-    in_order = Window.partitionBy("location_name").orderBy("window_start")
-    after_quiet = clock.elapsed(F.lag("window_start").over(in_order), "window_start") >= cooldown
-    bursts = (
-        alerts.withColumn("after_quiet", after_quiet)
-        .withColumn("burst", F.count_if("after_quiet").over(in_order))
-        .groupBy("location_name", "burst")
-        .agg(F.sort_array(F.collect_list("window_start")).alias("starts"))
-    )
-    starts = F.col("starts")
-
-    def consider(sent: Column, index: Column) -> Column:
-        is_due = clock.elapsed(starts[F.element_at(sent, -1)], starts[index]) >= cooldown
-        return F.when(is_due, F.array_append(sent, index)).otherwise(sent)
-
-    def notification(index: Column, place: Column) -> Column:
-        next_sent = F.coalesce(F.get("sent", place + 1), F.size(starts))
-        suppressed = (next_sent - index - 1).cast("long")
-        return F.struct(starts[index].alias("window_start"), suppressed.alias("n_suppressed"))
-
-    later_indexes = F.array_remove(F.sequence(F.lit(0), F.size(starts) - 1), 0)
-    sent = F.aggregate(later_indexes, F.lit([0]).cast("array<int>"), consider)
-    return bursts.withColumn("sent", sent).select(
-        "location_name", F.inline(F.transform("sent", notification))
+    day_start = F.unix_micros(clock.period_start("window_start", max(clock.DAY, cooldown)))
+    starts = F.sort_array(F.collect_list(F.unix_micros("window_start"))).alias("starts")
+    days = checkpoint(alerts.groupBy("location_name", day_start.alias("day")).agg(starts))
+
+    def send(sent: Column, start: Column) -> Column:
+        is_due = start >= F.element_at(sent, -1) + cooldown
+        return F.when(is_due, F.array_append(sent, start)).otherwise(sent)
+
+    # The last notification before a day is listed with the day's own, for what it suppresses there.
+    return (
+        days.join(_chain_days(days, cooldown), ["location_name", "day"])
+        .withColumn("sent", F.explode(F.aggregate("starts", F.array("before"), send)))
+        .where(F.col("sent") > _NEVER)
+        .groupBy("location_name", F.timestamp_micros("sent").alias("window_start"))
+        .agg((F.sum(_alerts_within(F.col("sent"), cooldown)) - 1).alias("n_suppressed"))
+    )
+
+
+def _chain_days(days: DataFrame, cooldown: int) -> DataFrame:
+    """For each road and day, the last notification ``before`` it and the last by its end."""
+
+    def last_sent(last: Column, start: Column) -> Column:
+        return F.when(start >= last + cooldown, start).otherwise(last)
+
+    def way_through(first: Column) -> Column:
+        return F.struct(first.alias("first"), F.aggregate("starts", first, last_sent).alias("last"))
+
+    def cross(crossed: Column, day: Column) -> Column:
+        before = F.coalesce(F.try_element_at(crossed, F.lit(-1))["after"], F.lit(_NEVER))
+        way = F.get(F.filter(day["ways"], lambda way: way["first"] >= before + cooldown), 0)
+        crossing = F.struct(day["day"], before, F.coalesce(way["last"], before))
+        return F.array_append(crossed, crossing.cast(_CROSSING))
+
+    in_order = Window.partitionBy("location_name").orderBy("day")
+    entries = F.slice("starts", 1, _alerts_within(F.col("day"), cooldown) + 1)
+    after_quiet = F.col("ways")[0]["first"] >= F.lag("end").over(in_order) + cooldown
+    crossings = F.aggregate("days", F.array().cast(f"array<{_CROSSING}>"), cross)
+    return (
+        days.withColumns({"ways": F.transform(entries, way_through), "end": F.array_max("starts")})
+        .withColumn("after_quiet", after_quiet)
+        .withColumn("chain", F.count_if("after_quiet").over(in_order))
+        .groupBy("location_name", "chain")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "ways"))).alias("days"))
+        .select("location_name", F.inline(crossings))
     )
 
 
+def _alerts_within(start: Column, length: int) -> Column:
+    return F.size(F.filter("starts", lambda other: (start <= other) & (other < start + length)))
+
+
 def congestion_episodes(
     history: DataFrame, max_gap_s: int = 300, min_length: int = 5 * MINUTE
 ) -> DataFrame:

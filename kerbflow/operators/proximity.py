@@ -32,7 +32,7 @@ _SLACK_M = 1e-3
 def near_join(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
     """The rows within ``radius_m`` of each other, as structs ``a`` and ``b`` with ``distance_m``.
 
-    For use where the pairs themselves are wanted, or where one side is known to be sparse.
+    For use where one side is known to be sparse. Otherwise see :func:`near_pairs`.
     """
     side = 2 * (radius_m + _SLACK_M)
     seekers = left.select(F.struct("*").alias("a"), geo.in_space().alias("spot"))
@@ -45,6 +45,49 @@ def near_join(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
     )
 
 
+def near_pairs(points: DataFrame, radius_m: float, period: Column | None = None) -> DataFrame:
+    """Each two rows within ``radius_m`` once, as structs ``a`` and ``b`` with ``distance_m``.
+
+    Given a whole number ``period``, only rows whose periods differ by at most one are paired. A
+    ``location_id`` may occur once in each period. Crowded cells are dealt into blocks of about
+    ``CROWD`` rows, so their pairs are made by many tasks, and two blocks meet only once.
+    """
+    side = 2 * (radius_m + _SLACK_M)
+
+    def home(period: Column, cell: Column) -> Column:
+        return F.struct(period.cast("bigint").alias("period"), cell.alias("cell"))
+
+    spot = geo.in_space()
+    own_home = home(F.lit(0) if period is None else period, _cell(spot, side))
+    rows = checkpoint(points.select(F.struct("*"), spot, own_home).toDF("row", "spot", "home"))
+    blocks = checkpoint(rows.groupBy("home").agg(F.ceil(F.count("*") / CROWD).alias("blocks")))
+    block = F.pmod(F.xxhash64("row.location_id"), "blocks").alias("block")
+    placed = rows.join(blocks, "home").select(
+        "row", "spot", F.struct("home", block, "row.location_id").alias("place")
+    )
+    targets = placed.select("place.*", F.col("row").alias("b"))
+    seekers = (
+        _cells_around(placed, side)
+        .withColumn("ahead", F.explode(F.lit([0] if period is None else [0, 1])))
+        .withColumn("home", home(F.col("place.home.period") + F.col("ahead"), F.col("cell")))
+        .where(F.col("place.home") <= F.col("home"))
+        .join(blocks, "home")
+    )
+    first_block = F.when(F.col("place.home") == F.col("home"), F.col("place.block")).otherwise(0)
+    visits = seekers.withColumn("block", F.explode(F.sequence(first_block, F.col("blocks") - 1)))
+
+    # Adaptive execution would merge these partitions by their few bytes, not by their many pairs.
+    spread = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "home", "block"
+    return (
+        visits.select("home", "block", "place", F.col("row").alias("a"))
+        .repartition(*spread)
+        .join(targets.repartition(*spread).hint("merge"), ["home", "block"])
+        .where(F.col("place") < F.struct("home", "block", "location_id"))
+        .select("a", "b", geo.distance_m(F.col("a"), F.col("b")).alias("distance_m"))
+        .where(F.col("distance_m") <= radius_m)
+    )
+
+
 def clique_cell(radius_m: float) -> Column:
     """A grid cell so small that any two positions in it are within ``radius_m``."""
     return _cell(geo.in_space(), (geo.chord_m(radius_m) - _SLACK_M) / math.sqrt(3))

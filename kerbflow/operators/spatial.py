@@ -9,7 +9,7 @@ from kerbflow.functions.traffic import is_congested
 from kerbflow.operators.components import number_nodes, with_components
 from kerbflow.operators.congestion import congestion_onsets
 from kerbflow.operators.frames import stack, sums, with_group_totals
-from kerbflow.operators.proximity import clique_cell, linked_groups, near_join
+from kerbflow.operators.proximity import clique_cell, linked_groups, near_join, near_pairs
 from kerbflow.operators.readings import flow_totals, join_locations, poll_hour, speed_ratio
 from kerbflow.operators.timeline import as_of
 from kerbflow.session import checkpoint
@@ -38,11 +38,9 @@ def neighbour_correlation(
         .where(F.col("hours") >= min_hours)
     )
     points = _positions(locations).join(well_covered, "location_id", "semi")
-    pairs = (
-        near_join(points, points, radius_m)
-        .select("a.location_id", "b.location_id", "distance_m")
-        .toDF("location_a", "location_b", "distance_m")
-        .where(F.col("location_a") < F.col("location_b"))
+    ids = "a.location_id", "b.location_id"
+    pairs = near_pairs(points, radius_m).select(
+        F.least(*ids).alias("location_a"), F.greatest(*ids).alias("location_b"), "distance_m"
     )
 
     def varies(side: str) -> Column:
@@ -69,25 +67,36 @@ def congestion_spillover(
 ) -> DataFrame:
     """How often, and how soon, congestion at one point is followed by congestion at one nearby.
 
-    Each onset asks each neighbour for its next onset; onsets are never paired with each other.
+    Points meet only in the periods of ``max_lag_s`` in or after which both have an onset. There,
+    each onset asks the neighbour for its next one; onsets are never paired with each other.
     """
+    max_lag = max_lag_s * SECOND
     onsets = checkpoint(congestion_onsets(history))
-    counts = onsets.groupBy("location_id").agg(F.count("*").alias("n_onsets"))
-    points = join_locations(counts, _positions(locations))
-    pairs = checkpoint(
-        near_join(points, points, radius_m)
-        .select("a.location_id", "b.location_id", "a.n_onsets")
-        .toDF("source_id", "target_id", "n_onsets")
-        .where(F.col("source_id") != F.col("target_id"))
+    period = clock.period_number("polled_at", max_lag).alias("period")
+    spans = onsets.groupBy("location_id", period).agg(
+        F.min("polled_at").alias("first"), F.max("polled_at").alias("last")
     )
-    questions = onsets.toDF("row_id", "source_id", "at").join(pairs, "source_id")
+    meetings = (
+        near_pairs(join_locations(spans, _positions(locations)), radius_m, F.col("period"))
+        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "target"))
+        .where("source.location_id != target.location_id and source.first < target.last")
+        .where(clock.elapsed("source.last", "target.first") <= max_lag)
+        .select("source.location_id", "source.period", "target.location_id")
+        .toDF("source_id", "period", "target_id")
+    )
+    sources = onsets.toDF("row_id", "source_id", "at")
+    counts = sources.groupBy("source_id").agg(F.count("*").alias("n_onsets"))
+    questions = sources.withColumn("period", clock.period_number("at", max_lag))
+    questions = checkpoint(questions.join(meetings, ["source_id", "period"]).drop("period"))
     answers = onsets.toDF("row_id", "target_id", "at").withColumn("onset", F.col("at"))
     lag = clock.elapsed("at", "later_onset")
     return (
         as_of(questions, answers, ["target_id"], later={"onset": F.min})
-        .where(lag <= max_lag_s * SECOND)
-        .groupBy("source_id", "target_id", "n_onsets")
+        .where(lag <= max_lag)
+        .groupBy("source_id", "target_id")
         .agg(F.count("*").alias("n_followed"), (F.avg(lag) / SECOND).alias("avg_lag_seconds"))
+        .join(counts, "source_id")
+        .select("source_id", "target_id", "n_onsets", "n_followed", "avg_lag_seconds")
     )
 
 

@@ -80,6 +80,22 @@ def test_near_join(spark, places):
     assert tuples(pairs.toDF("a", "b")) == list(map(tuple, expected))
 
 
+def test_near_pairs_come_once_and_a_crowd_is_shared_among_tasks(spark, places):
+    crowded = places + scatter(random.Random(1), 10, 10, 20, 600)
+    pairs = proximity.near_pairs(numbered(spark, crowded), 80)
+    ids = "a.location_id", "b.location_id"
+    found = pairs.select(F.least(*ids), F.greatest(*ids), F.spark_partition_id()).toPandas().values
+    expected = np.argwhere(np.triu(distances(crowded, crowded) <= 80, 1))
+    assert sorted(found[:, :2].tolist()) == expected.tolist()
+    assert np.bincount(found[:, 2]).max() < len(found) / 2
+
+
+def test_near_pairs_stay_within_adjacent_periods(spark):
+    rows = numbered(spark, [(1.0, 2.0)] * 200)
+    pairs = proximity.near_pairs(rows, 80, period=F.col("location_id"))
+    assert tuples(pairs, "a.location_id", "b.location_id") == [(n, n + 1) for n in range(199)]
+
+
 def test_linked_groups(spark, places):
     found = proximity.linked_groups(numbered(spark, places), 50)
     assert groups_of(found) == least_reachable(distances(places, places) <= 50)
