@@ -98,37 +98,35 @@ def profile_clusters(readings: DataFrame, kinds: int = 4, seed: int = 42) -> Dat
 
 
 def unusual_days(
-    located: DataFrame,
-    n_patterns: int = 8,
-    min_share: float = 0.03,
-    min_hours: int = 12,
-    seed: int = 42,
+    located: DataFrame, n_patterns: int = 8, min_share: float = 0.03, seed: int = 42
 ) -> DataFrame:
-    """Rank every road-day with ``min_hours`` of readings by how badly the normal patterns fit it.
+    """Rank every road-day by how badly the normal patterns fit the ``n_hours`` that it has.
 
     A pattern is normal if at least ``min_share`` of the days follow it, so a few closures that
     resemble each other stay unusual.
 
-    ``score`` is the root mean square difference from the nearest normal pattern. It leaves out
-    ``oddest_hour``, the hour that fits worst, because one glitch does not make a day unusual.
-    ``place`` ranks the scores from 1, and ``is_unusual`` marks those three deviations above their
-    mean. ``relative_speed`` is the day's mean speed as a share of the open road's.
+    ``untrimmed_score`` is the root mean square difference from the nearest normal pattern, and
+    shows events of a single hour. ``score`` leaves out ``oddest_hour``, the hour that fits worst,
+    because one glitch does not make a day unusual; a day's only hour stays in. ``place`` ranks
+    the scores from 1, and ``is_unusual`` marks those three deviations above their mean.
+    ``relative_speed`` is the day's mean speed as a share of the open road's.
     """
     key = ["location_name", "poll_date"]
-    days = checkpoint(_day_curves(located).where(F.col("n_hours") >= min_hours))
+    days = checkpoint(_day_curves(located))
     padded = F.transform("curve", lambda value: F.coalesce(value, "relative_speed"))
     complete = days.withColumn("curve", padded)
     patterns = find_patterns(complete, key, n_patterns, seed, tolerance=0.02)
     enough = min_share * sum(pattern.size for pattern in patterns)
     normal = [pattern.mean for pattern in patterns if pattern.size >= enough]
 
-    worst = F.array_max("misfits")
+    total, worst, hours = _total(F.col("misfits")), F.array_max("misfits"), F.col("n_hours")
     scored = checkpoint(
         _with_nearest(days, normal)
         .withColumn("misfits", _squared_differences(_curves(normal)[F.col("pattern")]))
         .select(
             *key,
-            F.sqrt((_total(F.col("misfits")) - worst) / (F.col("n_hours") - 1)).alias("score"),
+            F.sqrt(F.coalesce(F.try_divide(total - worst, hours - 1), total)).alias("score"),
+            F.sqrt(total / hours).alias("untrimmed_score"),
             F.col("pattern").alias("pattern_id"),
             "n_hours",
             "relative_speed",
