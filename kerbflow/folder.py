@@ -13,7 +13,7 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
-        self._handle = self._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._handle = getattr(self._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -37,16 +37,15 @@ class Folder:
         if not self.exists():
             return []
         entries = self._fs.listStatus(self._handle)
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # One string crosses from the JVM, not several calls for each entry.
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def extent(self) -> tuple[int, int]:
-        """How many files lie at or under this path, and how many bytes they hold."""
-        summary = self._fs.getContentSummary(self._handle)
-        return summary.getFileCount(), summary.getLength()
+    def size(self) -> int:
+        """How many bytes the file at this path holds."""
+        return self._fs.getFileStatus(self._handle).getLen()
 
     def staging(self) -> "Folder":
         """An unused hidden path inside, to be filled and then published."""

@@ -9,15 +9,86 @@ from kerbflow.operators.frames import stack
 from kerbflow.session import cached, concurrently
 from kerbflow.sinks.batch_log import BatchLog
 from kerbflow.sinks.lake import Lake
+from kerbflow.sinks.versioned import VersionedTable
+from kerbflow.sources.text_files import TextFolder
 
-IMPORTED = """
-    line_id bigint, file_name string, poll_date date, timestamp timestamp, location_name string,
-    lat double, lon double, speed double, vehicle_count bigint
+FIELDS = """
+    poll_date date, timestamp timestamp, location_name string, lat double, lon double,
+    speed double, vehicle_count bigint
 """
+IMPORTED = f"line_id bigint, file_name string, {FIELDS}"
+PLACE = "file_name string, line_number bigint"
+FILE_LEDGER = """
+    file_name string, file_size bigint, n_lines bigint, n_skipped bigint, n_bad bigint,
+    first_bad_line bigint
+"""
+
+
+class CsvFolderImport:
+    """Imports a folder of CSV history files, to which lines may still be appended.
+
+    ``folder`` gets the ``lake``, the ``quarantine`` of bad lines and a ``ledger`` of the files. A
+    file whose size the ledger knows is not opened. The ledger is written last, so a run that
+    stops is repeated, and the other two refuse the lines that they hold already.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        key = ["file_name", "line_number"]
+        self.lake = Lake(spark, f"{folder}/lake", f"{PLACE}, {FIELDS}", key, "timestamp")
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"{PLACE}, line_text string")
+        self.ledger = VersionedTable(spark, f"{folder}/ledger", FILE_LEDGER)
+
+    def run(self, csv_folder: str) -> None:
+        """Import the lines that are new since the last run, from all subfolders too."""
+        source, ledger = TextFolder(self.spark, csv_folder), self.ledger.read()
+        changed = source.files().join(ledger, ["file_name", "file_size"], "anti")
+        # One number for each file, which is less than Spark's own listing of them.
+        if not (file_ids := changed.select("file_id").toArrow()[0].to_pylist()):
+            return
+        done = ledger.select("file_name", F.col("n_lines").alias("done"))
+
+        def new(rows: DataFrame) -> DataFrame:
+            is_new = F.col("line_number") > F.zeroifnull("done")
+            return rows.join(done, "file_name", "left").where(is_new)
+
+        # A file that has grown is read whole, because a new line may repeat an old one.
+        is_bad = F.col("kind") == "bad"
+        with (
+            cached(parse_csv_lines(source.lines(file_ids))) as parsed,
+            cached(new(first_occurrences(parsed, "line_number"))) as imported,
+        ):
+            concurrently(
+                self.spark,
+                lambda: self.lake.append(imported),
+                lambda: self.quarantine.append_unseen(new(parsed.where(is_bad))),
+            )
+            entries = parsed.groupBy("file_name", "file_size").agg(
+                F.count("*").alias("n_lines"),
+                F.count_if(F.col("kind") == "skipped").alias("n_skipped"),
+                F.count_if(is_bad).alias("n_bad"),
+                F.min(F.when(is_bad, F.col("line_number"))).alias("first_bad_line"),
+            )
+            self.ledger.upsert(entries, ["file_name"])
+
+    def account(self) -> DataFrame:
+        """Per file, what became of its lines, and the span and mean speed of those imported."""
+        stored = self.lake.read().groupBy("file_name").agg(
+            F.count("*").alias("n_imported"),
+            F.min("timestamp").alias("first_timestamp"),
+            F.max("timestamp").alias("last_timestamp"),
+            F.avg("speed").alias("avg_speed"),
+        )
+        files = self.ledger.read().join(stored, "file_name", "left").fillna(0, ["n_imported"])
+        return files.select(
+            *("file_name", "n_lines", "n_skipped", "n_bad"),
+            F.expr("n_lines - n_skipped - n_bad - n_imported").alias("n_repeat"),
+            *("n_imported", "first_bad_line", "first_timestamp", "last_timestamp", "avg_speed"),
+        )
 
 
 class CsvImport:
-    """Imports sound lines to ``folder/lake`` and keeps broken ones in ``folder/quarantine``."""
+    """Imports numbered lines to ``folder/lake``, and broken ones to ``folder/quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -26,13 +97,11 @@ class CsvImport:
 
     def run(self, lines: DataFrame) -> None:
         """Import whole files. Lines that an earlier run has dealt with are left alone."""
-        with cached(parse_csv_lines(lines)) as parsed:
-            bad = parsed.where(F.col("kind") == "bad")
-            newly_bad = bad.join(self.quarantine.read(), "line_id", "anti")
+        with cached(parse_csv_lines(lines)) as parsed, cached(first_occurrences(parsed)) as sound:
             concurrently(
                 self.spark,
-                lambda: self.lake.append(first_occurrences(parsed)),
-                lambda: self.quarantine.append(newly_bad, self.quarantine.next_number()),
+                lambda: self.lake.append(sound),
+                lambda: self.quarantine.append_unseen(parsed.where(F.col("kind") == "bad")),
             )
 
     def outcomes(self, lines: DataFrame) -> DataFrame:

@@ -1,72 +1,77 @@
 """Daily speed statistics that are kept current load by load."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions import clock
+from kerbflow.jobs.journal import Journal
 from kerbflow.operators.frames import sums
-from kerbflow.operators.readings import drop_copies
+from kerbflow.schemas import conform
 from kerbflow.sinks.versioned import VersionedTable
 
-# The table holds a sum in place of the mean, so that loads merge exactly.
+# The table holds a sum in place of the mean, and the Mondays of its loads, so they merge exactly.
 DAILY_TOTALS = """
-    location_id bigint, poll_date date, n_readings bigint, speed_sum bigint, min_speed bigint,
-    max_speed bigint, n_loads bigint, last_load date
+    location_id bigint, poll_date date, n_readings bigint, speed_sum double, min_speed double,
+    max_speed double, loads array<date>
+"""
+APPLIED = """
+    response_id bigint, location_id bigint, polled_at timestamp, speed double, landed_at timestamp
 """
 _KEY = ("location_id", "poll_date")
 
 
 class DailyStatistics:
-    """Speed statistics per point and poll date, fed in the order in which readings landed.
+    """Speed statistics per point and poll date, which late readings correct.
 
     A *load* is what landed in one UTC week, Monday to Sunday. It rewrites only the dates that it
-    touches. The table records the last arrival that it includes, in the same commit as the rows,
-    so a load can be offered again, or in parts as its week goes on, and still counts once.
+    touches. A journal tracks what has been applied, so loads may come again, in parts and in any
+    order, and every reading counts once. It is consulted only where arrivals overlap.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, DAILY_TOTALS, ["poll_date"])
+        self.journal = Journal(spark, f"{path}/journal", APPLIED)
 
     def catch_up(self, history: DataFrame) -> None:
-        """Apply the readings that landed after those in the table, load by load.
-
-        ``history`` may be a single load or everything. It has to be complete up to its last
-        arrival: what lands earlier than that but is offered later will be taken as applied.
-        """
+        """Apply the readings that the table lacks, load by load."""
+        start = self.journal.next_number()
+        self._apply(start - 1)
         arrival = F.unix_micros("landed_at")
-        if (applied_until := self.table.progress().get("landed_until")) is not None:
-            history = history.where(F.col("landed_at") > clock.instant(applied_until))
         weeks = history.groupBy(clock.week_start("landed_at")).agg(F.min(arrival), F.max(arrival))
-        for monday, first, last in sorted(weeks.collect()):
-            load = history.where(clock.within("landed_at", first, last))
-            self.table.merge(_totals(load, monday), _add_up, progress={"landed_until": last})
+        for number, (_, first, last) in enumerate(sorted(weeks.collect()), start):
+            load = conform(history.where(clock.within("landed_at", first, last)), APPLIED)
+            self.journal.admit(load.distinct(), number)
+            self._apply(number)
 
     def read(self) -> DataFrame:
         """The statistics after the loads so far."""
-        mean = (F.col("speed_sum") / F.col("n_readings")).alias("avg_speed")
         return self.table.read().select(
-            *_KEY, "n_readings", mean, "min_speed", "max_speed", "n_loads", "last_load"
+            *_KEY,
+            "n_readings",
+            (F.col("speed_sum") / F.col("n_readings")).alias("avg_speed"),
+            "min_speed",
+            "max_speed",
+            F.size("loads").cast("bigint").alias("n_loads"),
+            F.array_max("loads").alias("last_load"),
         )
 
+    def _apply(self, number: int) -> None:
+        """Add a journalled batch, unless the table records that it holds it already."""
+        if number > self.table.progress().get("batch", -1):
+            self.table.merge(_totals(self.journal.batches([number])), _add_up, {"batch": number})
 
-def _totals(load: DataFrame, monday: date) -> DataFrame:
-    return (
-        drop_copies(load)
-        .groupBy("location_id", clock.utc_date("polled_at").alias("poll_date"))
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.sum("speed").alias("speed_sum"),
-            F.min("speed").alias("min_speed"),
-            F.max("speed").alias("max_speed"),
-        )
-        .withColumns({"n_loads": F.lit(1), "last_load": F.lit(monday)})
+
+def _totals(load: DataFrame) -> DataFrame:
+    return load.groupBy("location_id", clock.utc_date("polled_at").alias("poll_date")).agg(
+        F.count("*").alias("n_readings"),
+        F.sum("speed").alias("speed_sum"),
+        F.min("speed").alias("min_speed"),
+        F.max("speed").alias("max_speed"),
+        F.array(clock.week_start(F.max("landed_at"))).alias("loads"),
     )
 
 
 def _add_up(stored: DataFrame, load: DataFrame) -> DataFrame:
-    continues_load = (F.count("*") == 2) & (F.min("last_load") == F.max("last_load"))
     return (
         stored.unionByName(load)
         .groupBy(*_KEY)
@@ -74,7 +79,6 @@ def _add_up(stored: DataFrame, load: DataFrame) -> DataFrame:
             *sums("n_readings", "speed_sum"),
             F.min("min_speed").alias("min_speed"),
             F.max("max_speed").alias("max_speed"),
-            (F.sum("n_loads") - continues_load.cast("int")).alias("n_loads"),
-            F.max("last_load").alias("last_load"),
+            F.array_distinct(F.flatten(F.collect_list("loads"))).alias("loads"),
         )
     )

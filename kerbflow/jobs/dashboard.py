@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from kerbflow.folder import Folder
 from kerbflow.functions import clock, traffic
-from kerbflow.operators import congestion, incidents, maps
+from kerbflow.jobs.loads import load_lake
+from kerbflow.operators import congestion, incidents, maps, speeds, travel_times
 from kerbflow.operators.frames import stack
+from kerbflow.operators.locations import POINT_DETAILS
 from kerbflow.operators.readings import drop_copies
 from kerbflow.session import cached, concurrently
 from kerbflow.sinks.batch_log import BatchFolders, write_parquet
 from kerbflow.sinks.versioned import VersionedTable
+from kerbflow.sources.landing import location_table, scan_responses
 
 ZOOM_TILES = """
     cell_size int, cell_y bigint, cell_x bigint, hour_of_day int, n_points bigint,
@@ -21,9 +24,9 @@ ZOOM_TILES = """
 
 
 class Dashboard:
-    """The tables ``tiles``, ``heatmap``, ``congestion_alerts`` and ``incident_alerts``.
+    """``tiles``, ``heatmap``, ``congestion_alerts``, ``incident_alerts`` and ``reliability``.
 
-    Each refresh is a numbered folder that appears with all four tables at once. The dashboard
+    Each refresh is a numbered folder that appears with all five tables at once. The dashboard
     reads the newest, so a refresh that stops half-way leaves the previous one in use.
     """
 
@@ -33,7 +36,10 @@ class Dashboard:
         self.recent_span = recent_span
 
     def refresh(self, history: DataFrame, locations: DataFrame) -> None:
-        """Rebuild all tables for the ``recent_span`` up to the newest poll in ``history``."""
+        """Rebuild all tables for the ``recent_span`` up to the newest poll in ``history``.
+
+        Travel times are taken from the whole history.
+        """
         number = self.refreshes.next_number()
         self.refreshes.publish(number, partial(self._write, history, locations))
 
@@ -54,6 +60,7 @@ class Dashboard:
                 "heatmap": maps.heatmap(recent, locations),
                 "congestion_alerts": congestion.congestion_alerts(recent, key="location_id"),
                 "incident_alerts": incidents.incident_alerts(with_lead_in).where(is_recent),
+                "reliability": speeds.travel_time_reliability(drop_copies(history)),
             }
             tables["tiles"] = _tiles(
                 history, locations, recent, tables["congestion_alerts"], tables["incident_alerts"]
@@ -62,6 +69,19 @@ class Dashboard:
             concurrently(self.spark, *writes)
 
 
+def run_dashboard_load(
+    spark: SparkSession,
+    locations_path: str,
+    response_folder: str,
+    lake_folder: str,
+    dashboard_folder: str,
+) -> None:
+    """Load the JSON-lines responses in a folder into a lake, and rebuild the dashboard from it."""
+    locations = location_table(spark, locations_path)
+    lake = load_lake(scan_responses(spark, response_folder), locations, lake_folder)
+    Dashboard(spark, dashboard_folder).refresh(lake.read().drop(*POINT_DETAILS), locations)
+
+
 def write_zoom_tiles(readings: DataFrame, locations: DataFrame, path: str) -> VersionedTable:
     """Store heatmap tiles with a partition per cell size, so that a zoom level is read alone."""
     table = VersionedTable(readings.sparkSession, path, ZOOM_TILES, ["cell_size"])
@@ -91,5 +111,6 @@ def _tiles(
     return (
         locations.join(newest, "location_id", "left")
         .join(counts, "location_id", "left")
-        .fillna(0, ["n_recent", "n_congested", "n_drops"])
+        .join(travel_times.travel_time_summary(drop_copies(history)), "location_id", "left")
+        .fillna(0, ["n_recent", "n_congested", "n_drops", "n_timed"])
     )

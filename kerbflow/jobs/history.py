@@ -8,23 +8,25 @@ from pyspark.sql import functions as F
 from kerbflow import schemas
 from kerbflow.functions import clock
 from kerbflow.functions.clock import DAY, HOUR, MINUTE
+from kerbflow.jobs.journal import damaged_line_log, screening
 from kerbflow.jobs.loads import reject_lake
 from kerbflow.operators import responses as steps
 from kerbflow.operators.feed_health import with_broken_rules
 from kerbflow.operators.readings import drop_copies
+from kerbflow.operators.travel_times import delay_report
 from kerbflow.session import cached, checkpoint, concurrently
 from kerbflow.sinks.lake import distinct_values
 from kerbflow.sinks.versioned import VersionedTable
 
-MERGED = """
-    response_id bigint, location_id bigint, polled_at timestamp, speed double,
-    free_flow_speed double, vehicle_count bigint, landed_at timestamp, merge_action string,
-    poll_date date
+MERGED = f"{schemas.FRACTIONAL_HISTORY}, merge_action string, poll_date date"
+DATED_HISTORY = f"{schemas.FRACTIONAL_HISTORY}, poll_date date"
+DELAYS = """
+    location_id bigint, poll_date date, n_readings bigint, n_usable bigint, n_hours bigint,
+    avg_delay_seconds double, avg_vehicle_seconds double
 """
-DATED_HISTORY = f"{schemas.READING_HISTORY}, poll_date date"
 THINNED = """
     location_id bigint, period_start timestamp, grain string, n_readings bigint, avg_speed double,
-    min_speed bigint, max_speed bigint, avg_vehicle_count double, poll_date date
+    min_speed double, max_speed double, avg_vehicle_count double, poll_date date
 """
 VALIDATED = f"{DATED_HISTORY}, broken_rules array<string>, verdict string"
 
@@ -47,6 +49,7 @@ class MergedHistory:
         self.spark = spark
         self.table = VersionedTable(spark, f"{folder}/history", MERGED, ["poll_date"])
         self.quarantine = reject_lake(spark, f"{folder}/rejects")
+        self.damaged_lines = damaged_line_log(spark, folder)
 
     def initialise(self, readings: DataFrame) -> None:
         """Store the readings to start from, unless the table exists already."""
@@ -55,7 +58,7 @@ class MergedHistory:
 
     def merge(self, responses: DataFrame) -> None:
         """Insert new readings and replace those that landed again later. Safe to repeat."""
-        with cached(steps.screen(responses)) as screened:
+        with screening(responses, self.damaged_lines) as screened:
             # Counting fills the cache, which tells Spark the size of the batch.
             if screened.count() == 0:
                 return
@@ -101,7 +104,7 @@ def compact(history: DataFrame, table: VersionedTable) -> DataFrame:
     up to the expected totals. Returns an account of the rows removed from each date.
     """
     poll = ["location_id", "polled_at"]
-    history = schemas.conform(history, schemas.READING_HISTORY)
+    history = schemas.conform(history, schemas.FRACTIONAL_HISTORY)
     reading = F.struct(*[column for column in history.columns if column not in poll])
     polls = _dated(
         history.groupBy(*history.columns)
@@ -110,7 +113,9 @@ def compact(history: DataFrame, table: VersionedTable) -> DataFrame:
         .agg(F.max(reading).alias("kept"), F.sum("rows").alias("rows"), F.count("*").alias("ids"))
         .select(*poll, "kept.*", "rows", "ids")
     )
-    totals = [F.count("*").alias("rows_after"), F.sum("speed").alias("speed_sum")]
+    # Unlike doubles, decimals add up to the same total in any order.
+    speed_sum = F.sum(F.col("speed").try_cast("decimal(28, 6)"))
+    totals = [F.count("*").alias("rows_after"), speed_sum.alias("speed_sum")]
     with cached(polls):
         account = checkpoint(
             polls.groupBy("poll_date").agg(
@@ -172,9 +177,16 @@ def validate(readings: DataFrame, locations: DataFrame, path: str) -> tuple[Data
     return clean.drop("broken_rules", "verdict"), quarantined.drop("verdict")
 
 
+def report_delays(readings: DataFrame, path: str) -> VersionedTable:
+    """Store the time lost to congestion per point and day, in place of any earlier report."""
+    table = VersionedTable(readings.sparkSession, path, DELAYS, ["poll_date"])
+    table.replace(delay_report(readings))
+    return table
+
+
 def _dated(readings: DataFrame) -> DataFrame:
     return readings.withColumn("poll_date", clock.utc_date("polled_at"))
 
 
-def _totals_by_date(daily: DataFrame) -> dict[date, tuple[int, int]]:
+def _totals_by_date(daily: DataFrame) -> dict[date, tuple]:
     return {day.poll_date: (day.rows_after, day.speed_sum) for day in daily.collect()}

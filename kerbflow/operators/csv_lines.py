@@ -67,11 +67,11 @@ def is_filler() -> Column:
     return F.coalesce("line_text", F.lit("")).isin("", "\r", HEADER, HEADER + "\r")
 
 
-def first_occurrences(parsed: DataFrame) -> DataFrame:
+def first_occurrences(parsed: DataFrame, order: str = "line_id") -> DataFrame:
     """The sound lines, without those that repeat an earlier line of the same file."""
     return (
         parsed.where(F.col("kind") == "reading")
         .groupBy("file_name", "text", *FIELD_TYPES)
-        .agg(F.min("line_id").alias("line_id"))
+        .agg(F.min(order).alias(order))
         .drop("text")
     )

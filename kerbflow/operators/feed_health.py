@@ -16,7 +16,6 @@ from kerbflow.operators.responses import (
     parse_flow,
     stamp_batch,
 )
-from kerbflow.operators.timeline import Timeline
 
 ALLOWED_LATENESS_S = (30, 120, 600, 3600, 86400)
 
@@ -102,29 +101,6 @@ def silences(events: DataFrame, time_column: str, longer_than: int) -> DataFrame
     )
 
 
-def poll_drift(history: DataFrame, cadence_s: int = 60, max_step_s: int = 300) -> DataFrame:
-    """Per point and day, how closely the polls of watch runs keep to their cadence.
-
-    A step is the time between two polls at most ``max_step_s`` apart. ``n_skipped`` is the number
-    of further polls that would have fitted into the steps.
-    """
-    polls = history.select("location_id", "polled_at")
-    step = clock.elapsed("prev_polled_at", "polled_at")
-    skipped = F.greatest(clock.floor_div(step, cadence_s * SECOND) - 1, F.lit(0))
-    return (
-        Timeline(polls, ["location_id"], ["polled_at"])
-        .with_previous("polled_at")
-        .where(step <= max_step_s * SECOND)
-        .groupBy("location_id", clock.utc_date("polled_at").alias("poll_date"))
-        .agg(
-            F.count("*").alias("n_steps"),
-            (F.avg(step) / SECOND - cadence_s).alias("avg_drift_seconds"),
-            (F.max(step) / SECOND).alias("longest_step_seconds"),
-            F.sum(skipped).alias("n_skipped"),
-        )
-    )
-
-
 def stuck_feeds(
     history: DataFrame, min_readings: int = 10, min_length: int = 30 * MINUTE
 ) -> DataFrame:

@@ -152,7 +152,10 @@ def incident_impact(history: DataFrame, incidents: DataFrame, margin: int = HOUR
 
 
 def incident_events(incidents: DataFrame) -> DataFrame:
-    """Merge a point's reports that overlap in time, directly or through others, into events."""
+    """Merge a point's reports that overlap in time, directly or through others, into events.
+
+    A report without a point overlaps nothing and is no event.
+    """
     reports = incidents.where(F.col("location_id").isNotNull()).select(
         "location_id", "started_at", "incident_id", "reported_at", incident_end().alias("end")
     )

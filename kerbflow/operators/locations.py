@@ -1,14 +1,16 @@
 """The list of road points: its edits over time, and which points lie at the same place."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions import geo, json_values
 from kerbflow.operators.frames import stack, with_group_totals
 from kerbflow.operators.proximity import linked_groups, nearest_points
-from kerbflow.operators.timeline import as_of
+from kerbflow.operators.timeline import Timeline, as_of
 from kerbflow.session import checkpoint
 
+POINT_DETAILS = ("location_name", "lat", "lon")
+
 
 def as_entries(locations: DataFrame) -> DataFrame:
     """The original list in the shape of edits. Null times and ids sort before any real edit."""
@@ -36,10 +38,7 @@ def readings_location_asof(
     state = (
         F.when(retired, "retired").when(F.col("edit_id").isNull(), "original").otherwise("edited")
     )
-    details = ("location_name", "lat", "lon")
-    entry = F.struct(
-        state.alias("state"), *[F.when(~retired, F.col(name)).alias(name) for name in details]
-    )
+    entry = F.struct(state.alias("state"), *_details_unless_retired())
     entries = stack(as_entries(locations), edits).select(
         "location_id",
         F.col("edited_at").alias("at"),
@@ -56,7 +55,68 @@ def readings_location_asof(
         "location_id",
         F.col("at").alias("polled_at"),
         F.coalesce("earlier_entry.state", F.lit("unlisted")).alias("entry_state"),
-        *[f"earlier_entry.{name}" for name in details],
+        *[f"earlier_entry.{name}" for name in POINT_DETAILS],
+    )
+
+
+def location_versions(point_ids: DataFrame, locations: DataFrame, edits: DataFrame) -> DataFrame:
+    """The longest periods in which each point's entry stayed the same. They cover all time.
+
+    Points are those of all three inputs; one that ``locations`` lacks starts with ``listed``
+    false. ``valid_from`` is inclusive, ``valid_to`` exclusive, and null means without limit.
+    ``point_key`` names a version by its start, so a late edit leaves other versions their keys.
+    """
+    never_listed = (
+        stack(point_ids.select("location_id"), edits.select("location_id"))
+        .distinct()
+        .join(locations, "location_id", "anti")
+        .withColumn("retired", F.lit(True))
+    )
+    entry = F.struct((~F.col("retired")).alias("listed"), *_details_unless_retired())
+    entries = checkpoint(
+        stack(as_entries(locations), never_listed, edits)
+        .groupBy("location_id", F.col("edited_at").alias("valid_from"))
+        .agg(F.max_by(entry, F.zeroifnull("edit_id")).alias("entry"))
+        .withColumn("is_edit", F.col("valid_from").isNotNull())
+    )
+
+    def in_order(rows: DataFrame) -> Timeline:
+        return Timeline(rows, ["location_id"], ["is_edit", "valid_from"], aggregated=True)
+
+    changes = checkpoint(
+        in_order(entries)
+        .with_previous("entry")
+        .where(~F.col("entry").eqNullSafe(F.col("prev_entry")))
+        .select(*entries.columns, F.lit(1).alias("count"), F.col("valid_from").alias("start"))
+    )
+    start = F.coalesce(F.unix_micros("valid_from").cast("string"), F.lit("first"))
+    return (
+        in_order(changes)
+        .with_running(earlier={"count": F.sum}, later={"start": F.min})
+        .select(
+            F.concat_ws("@", "location_id", start).alias("point_key"),
+            "location_id",
+            (F.zeroifnull("earlier_count") + 1).cast("int").alias("version_no"),
+            "valid_from",
+            F.col("later_start").alias("valid_to"),
+            "entry.*",
+        )
+    )
+
+
+def with_point_keys(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each reading once, with the ``point_key`` of the version in force when it was polled."""
+    starts = versions.select(
+        "location_id",
+        F.col("valid_from").alias("at"),
+        F.col("version_no").alias("row_id"),
+        F.struct("version_no", "point_key").alias("version"),
+    )
+    polls = history.withColumnsRenamed({"polled_at": "at", "response_id": "row_id"})
+    return (
+        as_of(polls, starts, ["location_id"], earlier={"version": F.max})
+        .withColumnsRenamed({"at": "polled_at", "row_id": "response_id"})
+        .select(*history.columns, "earlier_version.point_key")
     )
 
 
@@ -86,3 +146,7 @@ def duplicate_locations(locations: DataFrame, radius_m: float = 50) -> DataFrame
     totals = F.min("location_id").alias("group_id"), F.count("*").alias("group_size")
     named = with_group_totals(grouped, "component", *totals)
     return named.select("location_id", "group_id", "group_size")
+
+
+def _details_unless_retired() -> list[Column]:
+    return [F.when(~F.col("retired"), F.col(name)).alias(name) for name in POINT_DETAILS]

@@ -14,11 +14,16 @@ from kerbflow.functions.geo import coordinates_label
 from kerbflow.operators.readings import join_locations
 from kerbflow.schemas import READING_COLUMNS
 
-# The service's answer: its success status, the object of measurements and the two speeds in it.
+# The service's answer: its success status, the object of measurements and the keys in it.
 OK_STATUS = 200
 SEGMENT_KEY = "flowSegmentData"
 SPEED_KEY = "currentSpeed"
 FREE_FLOW_KEY = "freeFlowSpeed"
+TRAVEL_TIME_KEY = "travelTime"
+CONFIDENCE_KEY = "confidence"
+
+# Responses that were read from text have this column. It is null unless the line was no response.
+DAMAGED_LINE = "damaged_line"
 
 _SPEED_READERS = {"double": json_values.number, "bigint": json_values.integer}
 
@@ -52,9 +57,9 @@ def cast_timestamp(rows: DataFrame, column: str, strict: bool = True) -> DataFra
 
 
 def parse_flow(responses: DataFrame, speed_type: str = "double") -> DataFrame:
-    """Replace ``body`` by ``raw_speed``, ``free_flow_speed`` and ``reason``.
+    """Replace ``body`` by ``raw_speed``, ``free_flow_speed``, ``travel_time``, ``confidence``.
 
-    ``reason`` is null for a usable body, and otherwise the first of:
+    Each is null if it is unusable. ``reason`` is null for a usable body, else the first of:
 
     * ``malformed_json``: the body is null, empty or not JSON;
     * ``missing_field``: one of the two speed keys is absent;
@@ -70,6 +75,8 @@ def parse_flow(responses: DataFrame, speed_type: str = "double") -> DataFrame:
         "body",
         raw_speed=read_speed(SEGMENT_KEY, SPEED_KEY),
         free_flow_speed=read_speed(SEGMENT_KEY, FREE_FLOW_KEY),
+        travel_time=json_values.integer(SEGMENT_KEY, TRAVEL_TIME_KEY),
+        confidence=json_values.number(SEGMENT_KEY, CONFIDENCE_KEY),
         is_json=json_values.is_valid(),
         has_speed=json_values.has(SEGMENT_KEY, SPEED_KEY),
         has_free_flow=json_values.has(SEGMENT_KEY, FREE_FLOW_KEY),
@@ -84,7 +91,9 @@ def parse_flow(responses: DataFrame, speed_type: str = "double") -> DataFrame:
 
 
 def flow_metrics(
-    responses: DataFrame, travel_time_key: str = "travelTime", confidence_key: str = "confidence"
+    responses: DataFrame,
+    travel_time_key: str = TRAVEL_TIME_KEY,
+    confidence_key: str = CONFIDENCE_KEY,
 ) -> DataFrame:
     """All four measurements of each successful response; one that is unusable is null."""
     metrics = {
@@ -98,8 +107,14 @@ def flow_metrics(
 
 
 def screen(responses: DataFrame) -> DataFrame:
-    """Each successful response once, parsed. Its arrival stands in for a missing poll time."""
-    stamped = stamp_batch(filter_status(responses), F.col("landed_at"))
+    """Each successful response once, parsed. Its arrival stands in for a missing poll time.
+
+    Damaged lines stay, as ``malformed_json`` without an id.
+    """
+    wanted = is_answered()
+    if DAMAGED_LINE in responses.columns:
+        wanted |= F.col(DAMAGED_LINE).isNotNull()
+    stamped = stamp_batch(responses.where(wanted), F.col("landed_at"))
     return parse_flow(stamped).drop("status_code").distinct()
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.operators import feed_health
+from kerbflow.operators import collectors, feed_health
 from kerbflow.plans.shared_sql import POLL_ORDER, WITH_READINGS, WITH_RESPONSES, seconds
 from kerbflow.sources.tables import Tables
 
@@ -60,16 +60,60 @@ def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.poll_gaps(Tables(spark, data_dir).history)
 
 
-POLL_DRIFT_SQL = f"""{WITH_READINGS}
-SELECT location_id, poll_date, count(*) AS n_steps, avg(step) - 60 AS avg_drift_seconds,
-    max(step) AS longest_step_seconds, sum(greatest(floor(step / 60) - 1, 0))::BIGINT AS n_skipped
-FROM (SELECT *, {seconds("prev_polled_at", "polled_at")} AS step FROM steps)
-WHERE step > 0 AND step <= 300 GROUP BY ALL"""
+_SENDERS = "senders AS (SELECT DISTINCT * FROM request_log JOIN poll_loops USING (loop_id))"
+
+POLL_DRIFT_SQL = f"""{WITH_READINGS}, {_SENDERS},
+polls AS (
+    SELECT DISTINCT location_id, poll_date, polled_at, loop_id, cadence_seconds
+    FROM readings LEFT JOIN (FROM senders WHERE cadence_seconds > 0) USING (response_id)),
+paced AS (
+    SELECT *, lag(polled_at) OVER (PARTITION BY location_id, loop_id ORDER BY polled_at) AS before,
+        if(loop_id IS NULL, NULL, {seconds("before", "polled_at")}) AS step,
+        if(step > 0, greatest(floor(step / cadence_seconds + 0.5), 1), NULL) AS periods
+    FROM polls),
+spans AS (
+    SELECT location_id, poll_date, cadence_seconds, loop_id, min(polled_at) AS began,
+        max(polled_at) AS ended
+    FROM polls GROUP BY ALL),
+shared AS (
+    SELECT DISTINCT location_id, poll_date, cadence_seconds, true AS overlap
+    FROM spans a JOIN spans b USING (location_id, poll_date, cadence_seconds)
+    WHERE a.loop_id <> b.loop_id AND b.began BETWEEN a.began AND a.ended)
+SELECT location_id, poll_date, cadence_seconds, count(*) AS n_polls,
+    coalesce(sum(periods - 1), 0)::BIGINT AS n_skipped,
+    count(*) FILTER (periods > 5) AS n_long_gaps,
+    sum(step) FILTER (periods <= 5) / sum(periods) FILTER (periods <= 5) - cadence_seconds
+        AS avg_drift_seconds,
+    max(step) AS longest_step_seconds, count(overlap) > 0 AS interleaved
+FROM paced LEFT JOIN shared USING (location_id, poll_date, cadence_seconds)
+GROUP BY location_id, poll_date, cadence_seconds"""
 
 
 def poll_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the once-a-minute polls of each road point drift, and how many are skipped."""
-    return feed_health.poll_drift(Tables(spark, data_dir).history)
+    """How far each road point's polls drift from their cadence, and how many are skipped."""
+    tables = Tables(spark, data_dir)
+    return collectors.poll_drift(tables.history, tables.request_log, tables.poll_loops)
+
+
+FAILURE_CAUSES_SQL = f"""{WITH_RESPONSES}, {_SENDERS},
+traced AS (
+    SELECT response_id, location_id, polled_at, status_code, collector_id,
+        status_code IS DISTINCT FROM 200 AS failed,
+        bool_and(failed) OVER poll AND count(DISTINCT location_id) OVER poll > 1 AS lost
+    FROM requests LEFT JOIN senders USING (response_id)
+    WINDOW poll AS (PARTITION BY collector_id, polled_at))
+SELECT * EXCLUDE (failed, lost), CASE WHEN collector_id IS NULL THEN 'untraced'
+    WHEN lost THEN 'collector' WHEN lag(failed) OVER w OR lead(failed) OVER w THEN 'point'
+    ELSE 'sporadic' END AS cause
+FROM traced
+WINDOW w AS (PARTITION BY collector_id, location_id, lost ORDER BY polled_at, response_id)
+QUALIFY failed"""
+
+
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed request, traced to its collector, and whether that or the point was at fault."""
+    tables = Tables(spark, data_dir)
+    return collectors.failure_causes(tables.responses, tables.request_log, tables.poll_loops)
 
 
 STUCK_FEEDS_SQL = f"""{WITH_READINGS},

@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.jobs.combined import CombinedHistory
 from kerbflow.jobs.csv_import import CsvImport
 from kerbflow.jobs.loads import CsvLoad, run_csv_load
+from kerbflow.operators.combining import recover_free_flow
+from kerbflow.operators.csv_lines import first_occurrences, parse_csv_lines
+from kerbflow.operators.frames import stack
+from kerbflow.operators.messages import decode_messages, first_sent
 from kerbflow.plans import shared_sql as sql
 from kerbflow.plans.ingest import PROJECT_READINGS_SQL, project_readings
 from kerbflow.plans.shared_sql import WITH_MESSAGES, WITH_RESPONSES
@@ -63,10 +68,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, Feed(tables.responses, "landed_at"))
 
 
-CONSUME_MESSAGES_SQL = f"""{WITH_MESSAGES},
-firsts AS (
-    SELECT * FROM good
-    QUALIFY row_number() OVER (PARTITION BY payload ORDER BY enqueued_at, message_id) = 1)
+CONSUME_MESSAGES_SQL = f"""{WITH_MESSAGES}
 SELECT message_id,
     CASE WHEN speed IS NOT NULL THEN 'stored'
         WHEN message_id IN (SELECT message_id FROM good) THEN 'repeat' ELSE 'bad' END AS outcome,
@@ -80,32 +82,8 @@ def consume_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, Feed(Tables(spark, data_dir).messages, "enqueued_at"))
 
 
-_CSV_FIELDS = ",".join([r'("(?:[^"]|"")*"|[^",\r\n]*)'] * 5)
-CSV_HISTORY_IMPORT_SQL = rf"""WITH
-matched AS (
-    SELECT line_id, file_name, regexp_replace(line_text, '\r$', '') AS line,
-        regexp_extract(line, '^{_CSV_FIELDS}$', ['t', 'n', 'c', 's', 'v']) AS raw
-    FROM csv_lines),
-split AS (
-    SELECT *, [if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
-        FOR field IN [raw.t, raw.n, raw.c, raw.s, raw.v]] AS f
-    FROM matched),
-judged AS (
-    SELECT line_id, f, CASE
-        WHEN coalesce(line, '') IN ('', 'timestamp,location_name,coordinates,speed,vehicle_count')
-            THEN 'skipped'
-        WHEN NOT coalesce(regexp_full_match(f[1], '{sql.TIMESTAMP}')
-            AND try_cast(f[1] AS TIMESTAMP) IS NOT NULL AND f[2] <> ''
-            AND regexp_full_match(f[3], '{sql.DECIMAL}, {sql.DECIMAL}')
-            AND regexp_full_match(f[4], '{sql.DECIMAL}')
-            AND regexp_full_match(f[5], '\d{{1,18}}'), false) THEN 'bad'
-        WHEN line_id > min(line_id) OVER (PARTITION BY file_name, line) THEN 'repeat'
-        ELSE 'imported' END AS outcome
-    FROM split),
-kept AS (SELECT line_id, outcome, CASE WHEN outcome = 'imported' THEN f END AS f FROM judged)
-SELECT line_id, outcome, f[1]::TIMESTAMP AS "timestamp", f[2] AS location_name,
-    {sql.position("f[3]")}, f[4]::DOUBLE AS speed, f[5]::BIGINT AS vehicle_count
-FROM kept"""
+_IMPORTED_LINES = f"lines AS (FROM csv_lines), {sql.IMPORTS}"
+CSV_HISTORY_IMPORT_SQL = f"WITH {_IMPORTED_LINES} SELECT * EXCLUDE (file_name) FROM imports"
 
 
 def csv_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +92,48 @@ def csv_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
     job = CsvImport(spark, new_workspace(spark, "csv-import"))
     job.run(lines)
     return job.outcomes(lines)
+
+
+COMBINED_HISTORY_SQL = f"""{sql.WITH_MERGED}, {sql.DECODED_MESSAGES}, {_IMPORTED_LINES},
+placed AS (SELECT *, {sql.position("coordinates")} FROM firsts),
+candidates AS (
+    SELECT 0 AS rank, if(merge_action = 'kept', 'history', 'response') AS source,
+        response_id AS source_id, location_name, polled_at, location_id, lat, lon, speed,
+        free_flow_speed, vehicle_count
+    FROM merged LEFT JOIN locations USING (location_id)
+    UNION ALL SELECT 1, 'message', message_id, location_name, "timestamp", NULL,
+        if({sql.ON_GLOBE}, lat, NULL), if({sql.ON_GLOBE}, lon, NULL), speed, NULL, vehicle_count
+    FROM placed
+    UNION ALL SELECT 2, 'csv', line_id, location_name, "timestamp", NULL, lat, lon, speed, NULL,
+        vehicle_count
+    FROM imports WHERE outcome = 'imported'),
+standing AS (FROM candidates QUALIFY rank = min(rank) OVER (PARTITION BY location_name, polled_at))
+SELECT * EXCLUDE (rank) FROM standing QUALIFY row_number() OVER (
+    PARTITION BY location_id, location_name, lat, lon, polled_at ORDER BY source_id DESC) = 1"""
+
+
+def combined_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV lines, stored history, responses and messages as one series, each reading once."""
+    tables, job = Tables(spark, data_dir), CombinedHistory(spark, new_workspace(spark, "combined"))
+    job.build(tables.csv_lines, tables.history, tables.responses, tables.messages, tables.locations)
+    return job.read().drop("travel_time", "confidence", "poll_date")
+
+
+FREE_FLOW_RECOVERY_SQL = f"""{WITH_MESSAGES}, {_IMPORTED_LINES},
+pooled AS (
+    SELECT location_name, speed, vehicle_count FROM firsts
+    UNION ALL SELECT location_name, speed, vehicle_count FROM imports WHERE outcome = 'imported'),
+roads AS (
+    SELECT location_name, count(*) AS n_readings, count(*) FILTER (speed > 0) AS n_moving,
+        median(speed * (vehicle_count + 0.5::DOUBLE)) FILTER (speed > 0) / 20 AS free_flow_speed
+    FROM pooled GROUP BY ALL)
+SELECT roads.*,
+    sum(if(free_flow_speed > 0, (speed < free_flow_speed / 2)::INT, NULL))::BIGINT AS n_congested
+FROM roads JOIN pooled USING (location_name) GROUP BY ALL"""
+
+
+def free_flow_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each road's free-flow speed, which CSV lines and messages lack, from their vehicle counts."""
+    tables = Tables(spark, data_dir)
+    lines = first_occurrences(parse_csv_lines(tables.csv_lines))
+    return recover_free_flow(stack(lines, first_sent(decode_messages(tables.messages))))

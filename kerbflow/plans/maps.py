@@ -2,11 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.jobs.dashboard import Dashboard, write_zoom_tiles
+from kerbflow.jobs.dashboard import Dashboard, run_dashboard_load, write_zoom_tiles
 from kerbflow.operators import maps
-from kerbflow.plans.shared_sql import WITH_READINGS, cell, seconds
+from kerbflow.plans.shared_sql import (
+    IS_TRUSTED,
+    POLL_ORDER,
+    WITH_READINGS,
+    WITH_RESPONSES,
+    cell,
+    seconds,
+)
 from kerbflow.session import new_workspace
 from kerbflow.sources.tables import Tables
+from kerbflow.streaming.replay import Feed, deliveries, land
 
 HEATMAP_SQL = f"""{WITH_READINGS}
 SELECT hour_start AS window_start, {cell("lat", 100_000)} AS cell_y,
@@ -67,18 +75,23 @@ def map_playback(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.map_playback(Tables(spark, data_dir).history)
 
 
-DASHBOARD_REFRESH_SQL = f"""{WITH_READINGS},
+# The tile of each listed point, from a table of ``steps``.
+_TILES = f"""
 marked AS (SELECT *, polled_at > max(polled_at) OVER () - INTERVAL 24 HOUR AS recent FROM steps),
 jams AS (
     SELECT location_id FROM marked WHERE recent AND free_flow_speed > 0
-    GROUP BY location_id, window_start HAVING sum(speed) * 2 < sum(free_flow_speed))
-SELECT l.location_id, location_name, max(polled_at) AS last_polled_at,
-    last(speed ORDER BY polled_at, response_id) AS last_speed,
-    count(*) FILTER (recent) AS n_recent, avg(speed) FILTER (recent) AS avg_speed,
-    (SELECT count(*) FROM jams WHERE jams.location_id = l.location_id) AS n_congested,
-    count(*) FILTER (recent AND prev_speed >= 30 AND speed * 100 <= prev_speed * 40
-        AND {seconds("prev_polled_at", "polled_at")} <= 300) AS n_drops
-FROM locations l LEFT JOIN marked USING (location_id) GROUP BY l.location_id, location_name"""
+    GROUP BY location_id, window_start HAVING sum(speed) * 2 < sum(free_flow_speed)),
+tiles AS (
+    SELECT l.location_id, location_name, max(polled_at) AS last_polled_at,
+        last(speed ORDER BY polled_at, response_id) AS last_speed,
+        count(*) FILTER (recent) AS n_recent, avg(speed) FILTER (recent) AS avg_speed,
+        (SELECT count(*) FROM jams WHERE jams.location_id = l.location_id) AS n_congested,
+        count(*) FILTER (recent AND prev_speed >= 30 AND speed * 100 <= prev_speed * 40
+            AND {seconds("prev_polled_at", "polled_at")} <= 300) AS n_drops
+    FROM locations l LEFT JOIN marked USING (location_id) GROUP BY l.location_id, location_name)"""
+_TRAVEL_TIME_COLUMNS = ("n_timed", "avg_travel_time", "avg_confidence", "p95_travel_time")
+
+DASHBOARD_REFRESH_SQL = f"{WITH_READINGS}, {_TILES} FROM tiles"
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +99,31 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     dashboard = Dashboard(spark, new_workspace(spark, "dashboard"))
     dashboard.refresh(tables.history, tables.locations)
-    return dashboard.read("tiles").drop("lat", "lon")
+    return dashboard.read("tiles").drop("lat", "lon", *_TRAVEL_TIME_COLUMNS)
+
+
+RESPONSES_TO_DASHBOARD_SQL = f"""{WITH_RESPONSES},
+steps AS (
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, polled_at) AS window_start,
+        lag(polled_at) OVER polls AS prev_polled_at, lag(speed) OVER polls AS prev_speed
+    FROM exact SEMI JOIN locations USING (location_id) WINDOW polls AS {POLL_ORDER}),
+{_TILES},
+timed AS (
+    SELECT location_id, travel_time, confidence,
+        100 * count(*) OVER (PARTITION BY location_id ORDER BY travel_time)
+            >= 95 * count(*) OVER (PARTITION BY location_id) AS is_high
+    FROM steps WHERE {IS_TRUSTED})
+SELECT tiles.*, count(travel_time) AS n_timed, avg(travel_time) AS avg_travel_time,
+    avg(confidence) AS avg_confidence, min(travel_time) FILTER (is_high) AS p95_travel_time
+FROM tiles LEFT JOIN timed USING (location_id) GROUP BY ALL"""
+
+
+def responses_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's tiles after each delivery of raw responses has gone through the lake."""
+    tables, folder = Tables(spark, data_dir), new_workspace(spark, "lake-dashboard")
+    batches = list(deliveries([Feed(tables.responses, "landed_at")])) or [[tables.responses]]
+    for number, (responses,) in enumerate(batches):
+        landing = f"{folder}/landing/{number}"
+        land(responses, landing, "json")
+        run_dashboard_load(spark, tables.path("locations"), landing, folder, f"{folder}/dashboard")
+    return Dashboard(spark, f"{folder}/dashboard").read("tiles").drop("lat", "lon")

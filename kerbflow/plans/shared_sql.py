@@ -61,6 +61,7 @@ def position(label: str) -> str:
 DECIMAL = r"-?\d+(?:\.\d+)?"
 TIMESTAMP = r"\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 ON_GLOBE = "abs(lat) <= 90 AND abs(lon) <= 180"
+IS_TRUSTED = "travel_time > 0 AND confidence BETWEEN 0.5 AND 1"
 POLL_ORDER = "(PARTITION BY location_id ORDER BY polled_at, response_id)"
 ARRIVED_BEFORE = """(PARTITION BY location_id ORDER BY landed_at, polled_at, response_id
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
@@ -89,6 +90,8 @@ requests AS (
 parsed AS (
     SELECT *, {json_number("doc", "$.flowSegmentData.currentSpeed")} AS raw_speed,
         {json_number("doc", "$.flowSegmentData.freeFlowSpeed")} AS free_flow_speed,
+        {json_integer("doc", "$.flowSegmentData.travelTime")} AS travel_time,
+        {json_number("doc", "$.flowSegmentData.confidence")} AS confidence,
         CASE WHEN doc IS NULL THEN 'malformed_json'
             WHEN json_type(doc, '$.flowSegmentData.currentSpeed') IS NULL
                 OR json_type(doc, '$.flowSegmentData.freeFlowSpeed') IS NULL THEN 'missing_field'
@@ -107,7 +110,20 @@ WITH_READINGS = f"WITH RECURSIVE {_READINGS}"
 WITH_RESPONSES = f"WITH {_RESPONSES}"
 WITH_READINGS_AND_RESPONSES = f"WITH {_READINGS}, {_RESPONSES}"
 
-WITH_MESSAGES = f"""WITH
+_MERGED_COLUMNS = """response_id, location_id, polled_at, speed::DOUBLE AS speed,
+    free_flow_speed::DOUBLE AS free_flow_speed, vehicle_count, travel_time, confidence, landed_at"""
+WITH_MERGED = f"""{WITH_READINGS_AND_RESPONSES},
+versions AS (
+    SELECT {_MERGED_COLUMNS}, false AS incoming FROM readings
+    UNION ALL SELECT {_MERGED_COLUMNS}, true FROM exact),
+merged AS (
+    SELECT * EXCLUDE (incoming), CASE WHEN NOT incoming THEN 'kept'
+        WHEN count(*) OVER (PARTITION BY response_id) = 1 THEN 'inserted' ELSE 'updated'
+        END AS merge_action
+    FROM versions
+    QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY landed_at DESC, incoming) = 1)"""
+
+DECODED_MESSAGES = f"""
 fields AS (
     SELECT message_id, {utc("enqueued_at")} AS enqueued_at, payload,
         CASE WHEN json_valid(payload) THEN payload END AS doc,
@@ -123,9 +139,41 @@ good AS (
     SELECT * FROM fields
     WHERE "timestamp" IS NOT NULL AND location_name IS NOT NULL AND coordinates IS NOT NULL
         AND speed IS NOT NULL AND vehicle_count IS NOT NULL),
+firsts AS (
+    SELECT * FROM good
+    QUALIFY row_number() OVER (PARTITION BY payload ORDER BY enqueued_at, message_id) = 1),
 counted AS (
     SELECT DISTINCT payload, "timestamp", location_name, coordinates, speed, vehicle_count
     FROM good WHERE {seconds('"timestamp"', "enqueued_at")} BETWEEN 0 AND 120)"""
+WITH_MESSAGES = f"WITH {DECODED_MESSAGES}"
+
+# Gives each row of ``lines(line_id, file_name, line_text)`` its outcome and fields in ``imports``.
+_CSV_FIELDS = ",".join([r'("(?:[^"]|"")*"|[^",\r\n]*)'] * 5)
+IMPORTS = rf"""
+matched AS (
+    SELECT line_id, file_name, regexp_replace(line_text, '\r$', '') AS line,
+        regexp_extract(line, '^{_CSV_FIELDS}$', ['t', 'n', 'c', 's', 'v']) AS raw
+    FROM lines),
+split AS (
+    SELECT *, [if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
+        FOR field IN [raw.t, raw.n, raw.c, raw.s, raw.v]] AS f
+    FROM matched),
+judged AS (
+    SELECT line_id, file_name, CASE
+        WHEN coalesce(line, '') IN ('', 'timestamp,location_name,coordinates,speed,vehicle_count')
+            THEN 'skipped'
+        WHEN NOT coalesce(regexp_full_match(f[1], '{TIMESTAMP}')
+            AND try_cast(f[1] AS TIMESTAMP) IS NOT NULL AND f[2] <> ''
+            AND regexp_full_match(f[3], '{DECIMAL}, {DECIMAL}')
+            AND regexp_full_match(f[4], '{DECIMAL}')
+            AND regexp_full_match(f[5], '\d{{1,18}}'), false) THEN 'bad'
+        WHEN line_id > min(line_id) OVER (PARTITION BY file_name, line) THEN 'repeat'
+        ELSE 'imported' END AS outcome, f
+    FROM split),
+imports AS (
+    SELECT line_id, file_name, outcome, f[1]::TIMESTAMP AS "timestamp", f[2] AS location_name,
+        {position("f[3]")}, f[4]::DOUBLE AS speed, f[5]::BIGINT AS vehicle_count
+    FROM (SELECT * REPLACE (CASE WHEN outcome = 'imported' THEN f END AS f) FROM judged))"""
 
 # Follows ``links(a, b)``, which must hold both directions, from every row of ``nodes(node)``.
 COMPONENTS = """

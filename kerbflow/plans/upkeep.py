@@ -5,31 +5,74 @@ from pyspark.sql import functions as F
 
 from kerbflow.jobs import history
 from kerbflow.jobs.daily import DailyStatistics
+from kerbflow.jobs.warehouse import Warehouse
 from kerbflow.plans import shared_sql as sql
-from kerbflow.plans.shared_sql import WITH_READINGS, WITH_READINGS_AND_RESPONSES
+from kerbflow.plans.shared_sql import WITH_MERGED, WITH_READINGS
+from kerbflow.schemas import as_whole_numbers
 from kerbflow.session import new_workspace
 from kerbflow.sources.tables import Tables
 
-_MERGED_COLUMNS = """response_id, location_id, polled_at, speed::DOUBLE AS speed,
-    free_flow_speed::DOUBLE AS free_flow_speed, vehicle_count, landed_at"""
-HISTORY_UPSERT_SQL = f"""{WITH_READINGS_AND_RESPONSES},
-versions AS (
-    SELECT {_MERGED_COLUMNS}, false AS incoming FROM readings
-    UNION ALL SELECT {_MERGED_COLUMNS}, true FROM exact)
-SELECT * EXCLUDE (incoming), CASE WHEN NOT incoming THEN 'kept'
-    WHEN count(*) OVER (PARTITION BY response_id) = 1 THEN 'inserted' ELSE 'updated'
-    END AS merge_action
-FROM versions
-QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY landed_at DESC, incoming) = 1"""
+HISTORY_UPSERT_SQL = f"""{WITH_MERGED}
+SELECT * EXCLUDE (travel_time, confidence) FROM merged"""
 
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading history after newly landed and revised responses have been merged into it."""
-    tables = Tables(spark, data_dir)
-    merged = history.MergedHistory(spark, new_workspace(spark, "merged-history"))
-    merged.initialise(tables.readings)
-    merged.merge(tables.responses)
-    return merged.table.read().drop("poll_date")
+    return _merged_history(spark, data_dir).drop("travel_time", "confidence", "poll_date")
+
+
+DELAY_REPORT_SQL = f"""{WITH_MERGED},
+delays AS (
+    SELECT *, CASE WHEN speed > 0 AND free_flow_speed > 0 AND {sql.IS_TRUSTED}
+        THEN greatest(travel_time * (free_flow_speed - speed) / free_flow_speed, 0) END AS delay
+    FROM merged),
+hours AS (
+    SELECT location_id, polled_at::DATE AS poll_date, hour(polled_at), count(*) AS n_readings,
+        count(delay) AS n_usable, avg(delay) AS one, avg(delay * vehicle_count) AS everyone
+    FROM delays GROUP BY ALL)
+SELECT location_id, poll_date, sum(n_readings)::BIGINT AS n_readings,
+    sum(n_usable)::BIGINT AS n_usable, count(one) AS n_hours, avg(one) AS avg_delay_seconds,
+    avg(everyone) AS avg_vehicle_seconds
+FROM hours GROUP BY ALL"""
+
+
+def delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time lost to congestion per road point and day, newly merged responses included."""
+    merged = _merged_history(spark, data_dir)
+    return history.report_delays(merged, new_workspace(spark, "delay-report")).read()
+
+
+STAR_SCHEMA_LOAD_SQL = f"""{WITH_READINGS},
+ids AS (
+    SELECT location_id FROM readings UNION SELECT location_id FROM locations
+    UNION SELECT location_id FROM location_edits),
+entries AS (
+    SELECT location_id, NULL::TIMESTAMP AS valid_from,
+        {{'listed': lat IS NOT NULL, 'location_name': location_name, 'lat': lat, 'lon': lon}}
+            AS entry
+    FROM ids LEFT JOIN locations USING (location_id)
+    UNION ALL SELECT location_id, {sql.utc("edited_at")},
+        arg_max({{'listed': NOT retired, 'location_name': if(retired, NULL, location_name),
+            'lat': if(retired, NULL, lat), 'lon': if(retired, NULL, lon)}}, edit_id)
+    FROM location_edits GROUP BY ALL),
+changes AS (
+    FROM entries QUALIFY entry IS DISTINCT FROM
+        lag(entry) OVER (PARTITION BY location_id ORDER BY valid_from NULLS FIRST)),
+versions AS (
+    SELECT location_id, (row_number() OVER w)::INT AS version_no, valid_from,
+        lead(valid_from) OVER w AS valid_to, entry.*
+    FROM changes WINDOW w AS (PARTITION BY location_id ORDER BY valid_from NULLS FIRST))
+SELECT v.*, count(speed) AS n_readings, avg(speed) AS avg_speed
+FROM versions v LEFT JOIN readings r ON r.location_id = v.location_id
+    AND coalesce(valid_from <= polled_at, true) AND coalesce(polled_at < valid_to, true)
+GROUP BY ALL"""
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of each road point in the reporting warehouse, with a summary of its facts."""
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, new_workspace(spark, "warehouse"))
+    warehouse.load(tables.history, tables.locations, tables.location_edits)
+    return warehouse.version_summary().drop("point_key")
 
 
 DAILY_HISTORY_INCREMENTAL_SQL = f"""{WITH_READINGS}
@@ -45,7 +88,7 @@ def daily_history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = Tables(spark, data_dir).history
     daily = DailyStatistics(spark, new_workspace(spark, "daily-statistics"))
     daily.catch_up(stored)
-    return daily.read()
+    return as_whole_numbers(daily.read(), "min_speed", "max_speed")
 
 
 LAKE_COMPACTION_SQL = f"""{WITH_READINGS},
@@ -63,7 +106,7 @@ FROM marked GROUP BY ALL"""
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each date loses when it is rewritten with one reading per point and poll."""
     lake = history.dated_history_table(spark, new_workspace(spark, "compacted-history"))
-    return history.compact(Tables(spark, data_dir).history, lake)
+    return as_whole_numbers(history.compact(Tables(spark, data_dir).history, lake), "speed_sum")
 
 
 HISTORY_RETENTION_SQL = f"""{WITH_READINGS},
@@ -80,7 +123,7 @@ FROM aged GROUP BY ALL"""
 def history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history thinned out: the last week by 5 minutes, the one before by hour, then by day."""
     thinned = history.thin_out(Tables(spark, data_dir).history, new_workspace(spark, "thinned"))
-    return thinned.read().drop("poll_date")
+    return as_whole_numbers(thinned.read().drop("poll_date"), "min_speed", "max_speed")
 
 
 HISTORY_VALIDATION_SQL = f"""{WITH_READINGS},
@@ -105,3 +148,11 @@ def history_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     _, quarantined = history.validate(tables.readings, tables.locations, path)
     rule = F.explode("broken_rules").alias("rule_name")
     return quarantined.select("response_id", rule, "location_id")
+
+
+def _merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    merged = history.MergedHistory(spark, new_workspace(spark, "merged-history"))
+    merged.initialise(tables.readings)
+    merged.merge(tables.responses)
+    return merged.table.read()

@@ -22,6 +22,13 @@ READING_HISTORY = """
     landed_at timestamp
 """
 
+# Loads keep the fractions of speeds, and so does every table that a job derives from a history.
+FRACTIONAL_HISTORY = READING_HISTORY.replace("speed bigint", "speed double")
+
+POLL_LOOPS = "loop_id bigint, collector_id bigint, cadence_seconds int"
+
+REQUEST_LOG = "response_id bigint, loop_id bigint"
+
 MESSAGES = "message_id bigint, enqueued_at timestamp, message_key string, payload string"
 
 CSV_LINES = "line_id bigint, file_name string, line_text string"
@@ -45,6 +52,11 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
 
 
+def as_whole_numbers(rows: DataFrame, *columns: str) -> DataFrame:
+    """Give stored speeds their integer type back, where all that went in were whole."""
+    return rows.withColumns({column: F.col(column).cast("bigint") for column in columns})
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it vanish."""
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.folder import Folder
 from kerbflow.schemas import conform, no_rows
+from kerbflow.session import cached
 
 Writer = Callable[[DataFrame, str], None]
 
@@ -80,6 +81,11 @@ class BatchLog(BatchFolders):
         write = skip_empty(write_parquet)
         self.publish(number, lambda draft: write(conform(rows, self.schema), draft.path))
 
+    def append_unseen(self, rows: DataFrame) -> None:
+        """Add, as the next batch, the rows that the log lacks. This reads all of it."""
+        with cached(conform(rows, self.schema).subtract(self.read())) as unseen:
+            self.append(unseen, self.next_number())
+
     def read(self) -> DataFrame:
         """All published rows."""
         if not self.root.exists():

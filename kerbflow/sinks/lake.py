@@ -1,6 +1,7 @@
 """A plain Parquet lake, partitioned by UTC date, to which a row is never added twice."""
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from kerbflow.folder import Folder
 from kerbflow.functions.clock import utc_date, within
 from kerbflow.schemas import conform, no_rows
-from kerbflow.session import cached
+
+# The name of a file tells the first and last arrival, in microseconds, of the batch that wrote it.
+_ARRIVALS_IN_NAME = re.compile(r"part-(-?\d+)_(-?\d+)-")
 
 _log = logging.getLogger(__name__)
 
@@ -33,8 +36,8 @@ class Lake:
     """Rows with a unique ``key``, in folders ``poll_date=...`` by the date of ``time_column``.
 
     Rows with the same key must agree in ``time_column`` and in ``arrival_column``, a timestamp
-    that roughly follows the order of loading. Only stored files whose statistics overlap a batch
-    in that column are searched for its keys. One writer at a time.
+    that roughly follows the order of loading. Only the files that overlap a batch in that column
+    are searched for its keys, and usually there are none. One writer at a time.
     """
 
     def __init__(
@@ -42,42 +45,59 @@ class Lake:
         spark: SparkSession,
         path: str,
         schema: str,
-        key: str,
+        key: str | Sequence[str],
         time_column: str,
         arrival_column: str | None = None,
     ):
         self.spark = spark
         self.root = Folder(spark, path)
         self.schema = schema
-        self.key = key
+        self.key = [key] if isinstance(key, str) else list(key)
         self.time_column = time_column
         self.arrival_column = arrival_column or time_column
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows whose key is new. Repeating a batch that failed half-way completes it."""
+        """Add the rows whose key is new. ``rows`` is read several times, so cache it if costly.
+
+        Files are written aside and moved in once all are complete, so a write that dies leaves
+        nothing that a later one could publish. Repeating a batch completes a move cut short.
+        """
         dated = conform(rows.withColumn("poll_date", utc_date(self.time_column)), self.schema)
-        with cached(dated):
-            arrival = F.unix_micros(self.arrival_column)
-            dates, first, last = dated.agg(
-                F.collect_set("poll_date"), F.min(arrival), F.max(arrival)
-            ).first()
-            if not dates:
-                return
-            stored = self._read_dates(dates).where(within(self.arrival_column, first, last))
+        arrival = F.unix_micros(self.arrival_column)
+        dates, first, last = dated.agg(
+            F.collect_set("poll_date"), F.min(arrival), F.max(arrival)
+        ).first()
+        if not dates:
+            return
+        if overlapping := self._files(dates, first, last):
+            stored = self._load(overlapping).where(within(self.arrival_column, first, last))
             # In two steps, a small batch is broadcast and the stored keys need not be shuffled.
-            known = stored.select(self.key).join(dated, self.key, "semi")
-            fresh = dated.join(known, self.key, "anti")
-            write_partitioned(fresh, self.root.path, ["poll_date"], "append")
-            _log.info("brought %d dates of %s up to date", len(dates), self.root.path)
+            known = stored.select(*self.key).join(dated, self.key, "semi")
+            dated = dated.join(known, self.key, "anti")
+
+        draft = self.root.staging()
+        write_partitioned(dated, draft.path, ["poll_date"])
+        for partition in draft.names():
+            written, home = draft / partition, self.root / partition
+            home.create()
+            for name in written.names():
+                (written / name).publish_as(home / name.replace("-", f"-{first}_{last}-", 1))
+        draft.remove()
+        _log.info("brought %d dates of %s up to date", len(dates), self.root.path)
 
     def read(self) -> DataFrame:
         """All stored rows."""
         return self._load([self.root.path] if self.root.exists() else [])
 
-    def _read_dates(self, dates: Sequence) -> DataFrame:
-        """Read some dates without listing the files of all the others."""
-        names = {f"poll_date={date}" for date in dates} & set(self.root.names())
-        return self._load([f"{self.root.path}/{name}" for name in names])
+    def _files(self, dates: Sequence, first: int, last: int) -> list[str]:
+        """The files of some dates that may hold arrivals from ``first`` to ``last``."""
+
+        def may_overlap(name: str) -> bool:
+            arrivals = _ARRIVALS_IN_NAME.match(name)
+            return not arrivals or (int(arrivals[1]) <= last and first <= int(arrivals[2]))
+
+        homes = [self.root / f"poll_date={date}" for date in dates]
+        return [f"{h.path}/{name}" for h in homes for name in h.names() if may_overlap(name)]
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         if not paths:

@@ -24,6 +24,7 @@ from kerbflow.sinks.lake import distinct_values, write_partitioned
 KEPT_VERSIONS = 30
 
 _WHOLE_TABLE = ""
+_NO_VERSION = {"number": 0, "homes": {}, "progress": {}}
 
 _log = logging.getLogger(__name__)
 
@@ -45,10 +46,11 @@ class VersionedTable:
         self._versions = Folder(spark, f"{path}/versions")
         # The folders that this object wrote, each with the last version that used it.
         self._own_homes: dict[str, int] = {}
+        self._newest_seen: dict | None = None
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._versions.names())
+        return self._current()["number"] > 0
 
     def progress(self) -> dict:
         """What the changes so far have recorded."""
@@ -87,7 +89,8 @@ class VersionedTable:
             "homes": kept | written,
             "progress": current["progress"] | (progress or {}),
         }
-        self._versions.write_json(f"{version['number']:010d}.json", version)
+        self._versions.write_json(_version_file(version["number"]), version)
+        self._newest_seen = version
         _log.info("committed version %d of %s", version["number"], self._data.path)
         self._expire_own_homes(set(written.values()), version)
 
@@ -131,9 +134,15 @@ class VersionedTable:
                 del self._own_homes[home]
 
     def _current(self) -> dict:
-        if versions := self._versions.names():
-            return self._versions.read_json(versions[-1])
-        return {"number": 0, "homes": {}, "progress": {}}
+        """The newest version. They are listed once; after that only the next one is looked for."""
+        version = self._newest_seen
+        if version is None:
+            names = self._versions.names()
+            version = self._versions.read_json(names[-1]) if names else _NO_VERSION
+        while (self._versions / (name := _version_file(version["number"] + 1))).exists():
+            version = self._versions.read_json(name)
+        self._newest_seen = version
+        return version
 
     def _names(self, partitions: Iterable) -> set[str]:
         return {f"{self.partition_by[0]}={value}" for value in partitions}
@@ -151,3 +160,7 @@ class VersionedTable:
         paths = [f"{self._data.path}/{home}/{name}" for name, home in homes.items()]
         reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
         return conform(reader.parquet(*paths), self.schema)
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"

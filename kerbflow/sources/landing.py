@@ -3,14 +3,18 @@
 from collections.abc import Iterable
 from os import PathLike, fspath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow import schemas
+from kerbflow.operators.frames import evaluated_once
+from kerbflow.operators.responses import DAMAGED_LINE
 from kerbflow.session import configure
 
-# A damaged record stops the read. Spark's default would turn it into a row of nulls, which the
-# status filter would then drop without a trace.
+# In a curated table, a damaged record stops the read. Spark's default would turn it into a row of
+# nulls, which would vanish without a trace. Landed responses have a quarantine instead.
 _READ_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},
@@ -33,17 +37,42 @@ def scan(
     """
     if format not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
-    configure(spark)
-    reader = spark.readStream if streaming else spark.read
-    options = {"recursiveFileLookup": True, **_READ_OPTIONS[format], **options}
-    return reader.load(fspath(path), format, schema, **options)
+    return _load(spark, path, schema, format, streaming, _READ_OPTIONS[format] | options)
 
 
 def scan_responses(
-    spark: SparkSession, path: str, format: str = "json", streaming: bool = False
+    spark: SparkSession, path: str | PathLike, format: str = "json", streaming: bool = False
 ) -> DataFrame:
-    """The raw responses that collectors have landed, one per point and poll."""
-    return scan(spark, path, schemas.RESPONSES, format, streaming)
+    """The raw responses that collectors have landed, one per point and poll.
+
+    A JSON line that is cut off, or lacks an id or its arrival, gives a row that has nothing but
+    ``damaged_line``: the file and the text. The loads quarantine these and go on.
+    """
+    if format != "json":
+        return scan(spark, path, schemas.RESPONSES, format, streaming)
+    lines = _load(spark, path, "value string", "text", streaming, {}).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")
+    )
+    record = F.from_json(
+        "line_text", f"{schemas.RESPONSES}, damage string", {"columnNameOfCorruptRecord": "damage"}
+    )
+    parsed = evaluated_once(lines.where(F.trim("line_text") != ""), record=record)
+    is_sound = F.col("record.damage").isNull()
+    for required in ("response_id", "location_id", "landed_at"):
+        is_sound &= F.col("record")[required].isNotNull()
+    return parsed.select(
+        F.when(is_sound, F.col("record").dropFields("damage")).alias("response"),
+        F.when(~is_sound, F.struct(*lines.columns)).alias(DAMAGED_LINE),
+    ).select("response.*", DAMAGED_LINE)
+
+
+def scan_history(
+    spark: SparkSession, path: str | PathLike, format: str = "parquet", streaming: bool = False
+) -> DataFrame:
+    """Stored readings with their speeds as they were stored: whole, or fractional as in a lake."""
+    whole = format == "parquet" and ("speed", "double") not in _stored_types(spark, path)
+    schema = schemas.READING_HISTORY if whole else schemas.FRACTIONAL_HISTORY
+    return scan(spark, path, schema, format, streaming)
 
 
 def location_table(
@@ -53,3 +82,26 @@ def location_table(
     if isinstance(rows_or_path, str | PathLike):
         return scan(spark, rows_or_path, schemas.LOCATIONS, format)
     return configure(spark).createDataFrame(rows_or_path, schemas.LOCATIONS)
+
+
+def _load(
+    spark: SparkSession,
+    path: str | PathLike,
+    schema: str | StructType,
+    format: str,
+    streaming: bool,
+    options: dict,
+) -> DataFrame:
+    configure(spark)
+    reader = spark.readStream if streaming else spark.read
+    return reader.load(fspath(path), format, schema, **{"recursiveFileLookup": True, **options})
+
+
+def _stored_types(spark: SparkSession, path: str | PathLike) -> list[tuple[str, str]]:
+    """The columns of the Parquet files under ``path``; none while there are no files."""
+    try:
+        return spark.read.parquet(fspath(path), recursiveFileLookup=True).dtypes
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []

@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow import schemas
-from kerbflow.folder import Folder
 from kerbflow.operators.readings import drop_copies, join_locations
 from kerbflow.session import configure
 
-# A Parquet row group is read by one task, and is commonly at least this large.
-_ROW_GROUP_BYTES = 16 * 2**20
-
 
 class Tables:
     """Lazy access to the tables under ``folder``."""
@@ -35,7 +31,7 @@ class Tables:
     @property
     def responses(self) -> DataFrame:
         """The traffic service's raw answers. Rows that share ``response_id`` are copies."""
-        return self._read_texts("responses", schemas.RESPONSES)
+        return self._read("responses", schemas.RESPONSES)
 
     @property
     def history(self) -> DataFrame:
@@ -55,26 +51,27 @@ class Tables:
     @property
     def messages(self) -> DataFrame:
         """Readings as JSON messages from the stream buffer."""
-        return self._read_texts("messages", schemas.MESSAGES)
+        return self._read("messages", schemas.MESSAGES)
 
     @property
     def csv_lines(self) -> DataFrame:
         """The numbered lines of old CSV history files."""
-        return self._read_texts("csv_lines", schemas.CSV_LINES)
+        return self._read("csv_lines", schemas.CSV_LINES)
 
     @property
     def incidents(self) -> DataFrame:
         """Road operators' incident reports."""
         return self._read("incidents", schemas.INCIDENTS)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+    @property
+    def poll_loops(self) -> DataFrame:
+        """The collectors' polling loops, each with its intended cadence."""
+        return self._read("poll_loops", schemas.POLL_LOOPS)
 
-    def _read_texts(self, name: str, schema: str) -> DataFrame:
-        """Parsing costs far more than reading, so share out a table too small to occupy the cores.
+    @property
+    def request_log(self) -> DataFrame:
+        """The loop that sent each request. Rows that share ``response_id`` are copies."""
+        return self._read("request_log", schemas.REQUEST_LOG)
 
-        Any larger table is parsed where it is read.
-        """
-        rows, cores = self._read(name, schema), self.spark.sparkContext.defaultParallelism
-        files, size = Folder(self.spark, self.path(name)).extent()
-        return rows.repartition(cores) if max(files, size // _ROW_GROUP_BYTES) < cores else rows
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(name))

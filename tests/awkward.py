@@ -32,6 +32,7 @@ LOCATIONS = [
     (12, "Nowhere", -90.0, 180.0),
 ]
 POLLED = [*range(1, 12), 99]
+POLL_LOOPS = [(0, 1, 60), (1, 1, 3600), (2, 2, 60), (3, 2, None), (4, 3, 0), (5, 4, 60)]
 
 # Damaged on purpose.
 ODD_BODIES = [
@@ -109,7 +110,7 @@ _SPEEDS = [-2, 0, 5, 6, 12, 12, 14, 15, 24, 29, 30, 30, 42, 45, 60, 60, 60, 200]
 
 
 def write_awkward_tables(folder: Path, seed: int) -> None:
-    """Write all seven tables to ``folder``."""
+    """Write all nine tables to ``folder``."""
     rng = random.Random(seed)
     history = _history(rng)
     tables = {
@@ -120,7 +121,9 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         "messages": (_messages(rng), schemas.MESSAGES),
         "csv_lines": (_csv_lines(rng), schemas.CSV_LINES),
         "incidents": (_incidents(rng, history), schemas.INCIDENTS),
+        "poll_loops": (POLL_LOOPS, schemas.POLL_LOOPS),
     }
+    tables["request_log"] = (_request_log(history + tables["responses"][0]), schemas.REQUEST_LOG)
     for name, (rows, schema) in tables.items():
         shuffled = rng.sample(rows, len(rows))
         pq.write_table(arrow_table(shuffled, schema), folder / f"{name}.parquet")
@@ -190,6 +193,13 @@ def _responses(rng: random.Random, history: list[tuple]) -> list[tuple]:
     return rows
 
 
+def _request_log(requests: list[tuple]) -> list[tuple]:
+    """Most requests come from loop 0. Some are not logged, or have no loop or an unknown one."""
+    rng, loops = random.Random(0), [0] * 12 + [1, 2, 2, 3, 4, 77, None]
+    numbers = sorted({number for number, *_ in requests} | {-999})
+    return _with_copies(rng, [(n, rng.choice(loops)) for n in numbers if rng.random() < 0.95])
+
+
 def _messages(rng: random.Random) -> list[tuple]:
     places = {point: (name, f"{lat}, {lon}") for point, name, lat, lon in LOCATIONS}
     rows = []

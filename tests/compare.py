@@ -1,6 +1,7 @@
 """Comparison of Spark results with DuckDB's."""
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -15,13 +16,15 @@ TABLES = (
     "messages",
     "csv_lines",
     "incidents",
+    "poll_loops",
+    "request_log",
 )
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, tables: Sequence[str] = TABLES) -> pa.Table:
     """Run a statement with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")

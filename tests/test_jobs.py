@@ -6,6 +6,8 @@ import pytest
 
 from kerbflow import schemas
 from kerbflow.jobs import history as upkeep
+from kerbflow.jobs import warehouse
+from kerbflow.jobs.combined import CombinedHistory
 from kerbflow.jobs.csv_import import CsvImport
 from kerbflow.jobs.daily import DailyStatistics
 from kerbflow.jobs.dashboard import Dashboard, write_zoom_tiles
@@ -19,6 +21,7 @@ from tests.rows import (
     body,
     frame,
     history,
+    message,
     points,
     reading,
     response,
@@ -134,6 +137,80 @@ def test_daily_statistics_count_each_load_once(spark, tmp_path, monkeypatch):
     ]
 
 
+def test_daily_statistics_take_parts_of_loads_in_any_order(spark, tmp_path, monkeypatch):
+    late, first = reading(1, at(7), 10, delay=8 * 86_400), reading(2, at(8), 20)
+    same_arrival = reading(3, at(8), 60)
+    daily = DailyStatistics(spark, tmp_path)
+    daily.catch_up(history(spark, [late]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(daily.table, "merge", interrupt)
+        daily.catch_up(history(spark, [first]))
+    daily.catch_up(history(spark, [same_arrival, late]))
+    assert tuples(daily.read()) == [(1, MON, 3, 30, 10, 60, 2, date(2025, 3, 10))]
+
+
+class TestWarehouse:
+    RENAME = (1, 1, at(12, day=1), False, "Weir", 1.0, 2.0)
+
+    @pytest.fixture
+    def loaded(self, spark, tmp_path):
+        job = warehouse.Warehouse(spark, tmp_path)
+        self.load(job, [reading(day, at(8, day=day), 10 * day) for day in range(3)], [])
+        return job
+
+    @staticmethod
+    def load(job, readings: list[tuple], edits: list[tuple]) -> list[tuple]:
+        changes = frame(job.spark, edits, schemas.LOCATION_EDITS)
+        job.load(history(job.spark, readings), points(job.spark), changes)
+        facts = job.facts.read().join(job.dimension(), "point_key")
+        return tuples(facts, "response_id", "version_no", "location_name")
+
+    def test_a_late_edit_corrects_only_the_facts_after_it(self, loaded):
+        untouched = set(loaded.facts.read([MON, TUE]).inputFiles())
+        renamed = [(0, 1, "Mill Lane"), (1, 1, "Mill Lane"), (2, 2, "Weir")]
+        assert self.load(loaded, [], [self.RENAME]) == renamed
+        assert self.load(loaded, [reading(2, at(8, day=2), 20)], []) == renamed
+        undone = (2, 1, at(12, day=1), False, "Mill Lane", -33.5, 20.0)
+        assert self.load(loaded, [], [undone]) == [(day, 1, "Mill Lane") for day in range(3)]
+        assert untouched < set(loaded.facts.read().inputFiles())
+
+    def test_facts_without_their_version_are_not_published(self, loaded, monkeypatch):
+        before, label = tuples(loaded.version_summary()), warehouse.with_point_keys
+        outdated = loaded.dimension()
+        monkeypatch.setattr(warehouse, "with_point_keys", lambda rows, _: label(rows, outdated))
+        with pytest.raises(warehouse.WarehouseError):
+            self.load(loaded, [], [self.RENAME])
+        assert tuples(loaded.version_summary()) == before
+
+
+def test_the_combined_history_prefers_sources_that_know_the_point(spark, tmp_path):
+    stored = history(spark, [reading(1, at(8), 10), reading(2, at(8), 11), reading(3, at(9), 12)])
+    incoming = responses(spark, [response(3, body(20.5), at(9), delay=6), response(4, "{")] * 2)
+    sent = [message(hour, at(hour), 30) for hour in (9, 10)] + [(0, at(), None, "ping")]
+    texts = [f'2025-03-03 {hour}:00:00,Mill Lane,"1, 2",40,4' for hour in (10, 11)] + ["cut"]
+    lines = frame(spark, [(n, "a.csv", text) for n, text in enumerate(texts)], schemas.CSV_LINES)
+    job = CombinedHistory(spark, tmp_path)
+    for _ in range(2):
+        job.build(lines, stored, incoming, frame(spark, sent, schemas.MESSAGES), points(spark))
+    assert tuples(job.read(), "polled_at", "source", "speed", "travel_time", "poll_date") == [
+        (at(8), "history", 11, 90, MON),
+        (at(9), "response", 20.5, None, MON),
+        (at(10), "message", 30, None, MON),
+        (at(11), "csv", 40, None, MON),
+    ]
+    assert tuples(job.read("account")) == [
+        ("csv", 1, 1),
+        ("history", 1, 1),
+        ("message", 1, 1),
+        ("response", 1, 0),
+    ]
+    assert tuples(job.read("quarantine"), "source", "source_id", "text") == [
+        ("csv", 2, "cut"),
+        ("message", 0, "ping"),
+        ("response", 4, "{"),
+    ]
+
+
 class TestCompaction:
     @pytest.fixture
     def table(self, spark, tmp_path):
