@@ -1,8 +1,8 @@
 """Road telemetry on Spark: run a ready-made query, a batch job or a streaming job.
 
 Inputs are Parquet, except for responses, which are JSON lines. To read another format, put its
-name before the path: --locations csv=points.csv. The folders of compact and edit-locations are read
-with --history compacted=FOLDER and --locations edited=FOLDER.
+name before the path: --locations csv=points.csv. The folders of other jobs are read with
+--history loaded=FOLDER, merged=FOLDER or compacted=FOLDER, and --locations edited=FOLDER.
 """
 
 import argparse
@@ -15,17 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow import schemas
 from kerbflow.jobs import history as upkeep
-from kerbflow.jobs.csv_import import CsvImport
+from kerbflow.jobs.combined import CombinedHistory
+from kerbflow.jobs.csv_import import CsvFolderImport, CsvImport
 from kerbflow.jobs.daily import DailyStatistics
 from kerbflow.jobs.dashboard import Dashboard, write_zoom_tiles
-from kerbflow.jobs.loads import CsvLoad, load_readings, reading_lake, reject_lake
+from kerbflow.jobs.loads import CsvLoad, load_lake, load_readings
 from kerbflow.jobs.location_list import LocationList
+from kerbflow.jobs.warehouse import Warehouse
 from kerbflow.operators.readings import drop_copies, join_locations
 from kerbflow.plans.catalog import all_queries
 from kerbflow.session import session_builder
 from kerbflow.sinks.sql import SqlTable
-from kerbflow.sources.landing import FORMATS, scan
+from kerbflow.sources.landing import FORMATS, scan, scan_history, scan_responses
 from kerbflow.streaming import loads, point_alerts, response_alerts, windows
+from kerbflow.streaming.arrivals import InPieces
 from kerbflow.streaming.confirmation import IncidentConfirmationStream
 from kerbflow.streaming.job import DEFAULT_CADENCE, StreamJob
 from kerbflow.streaming.online_anomalies import OnlineAnomalyStream
@@ -35,13 +38,14 @@ INPUTS = {
     "locations": schemas.LOCATIONS,
     "edits": schemas.LOCATION_EDITS,
     "responses": schemas.RESPONSES,
-    "history": schemas.READING_HISTORY,
+    "history": schemas.FRACTIONAL_HISTORY,
     "messages": schemas.MESSAGES,
     "lines": schemas.CSV_LINES,
     "reports": schemas.INCIDENTS,
 }
 OTHER_OPTIONS = {
     "folder": "where the job keeps its outputs; use the same folder to resume",
+    "files": "the folder of CSV history files",
     "url": "JDBC address of the database",
     "table": "name of the table in the database",
 }
@@ -52,12 +56,6 @@ def load_csv(responses: DataFrame, locations: DataFrame, folder: str) -> None:
     CsvLoad(locations, folder).run(responses)
 
 
-def load_lake(spark: SparkSession, responses: DataFrame, locations: DataFrame, folder: str) -> None:
-    """Add the readings of new responses to a Parquet lake partitioned by date."""
-    lake, rejects = reading_lake(spark, f"{folder}/lake"), reject_lake(spark, f"{folder}/rejects")
-    load_readings(responses, locations, lake, rejects)
-
-
 def load_sql(
     spark: SparkSession, responses: DataFrame, locations: DataFrame, url: str, table: str
 ) -> None:
@@ -65,11 +63,41 @@ def load_sql(
     load_readings(responses, locations, SqlTable(spark, url, table))
 
 
-def import_csv(spark: SparkSession, lines: DataFrame, folder: str) -> None:
-    """Move the lines of old CSV history files into a typed lake."""
+def import_csv(spark: SparkSession, files: str, folder: str) -> None:
+    """Move the new lines of a folder of CSV history files into a typed lake."""
+    CsvFolderImport(spark, folder).run(files)
+
+
+def import_lines(spark: SparkSession, lines: DataFrame, folder: str) -> None:
+    """Move a table of numbered CSV lines into a typed lake."""
     CsvImport(spark, folder).run(lines)
 
 
+def combine(
+    lines: DataFrame,
+    history: DataFrame,
+    responses: DataFrame,
+    messages: DataFrame,
+    locations: DataFrame,
+    folder: str,
+) -> None:
+    """Join CSV lines, history, responses and messages into one series, each reading once."""
+    job = CombinedHistory(locations.sparkSession, folder)
+    job.build(lines, history, responses, messages, locations)
+
+
+def load_warehouse(
+    spark: SparkSession, history: DataFrame, locations: DataFrame, edits: DataFrame, folder: str
+) -> None:
+    """Add readings and edits to a star schema with versions of the road points."""
+    Warehouse(spark, folder).load(history, locations, edits)
+
+
+def report_delays(history: DataFrame, folder: str) -> None:
+    """Store the time lost to congestion per road point and day."""
+    upkeep.report_delays(drop_copies(history), folder)
+
+
 def merge_history(
     spark: SparkSession, history: DataFrame, responses: DataFrame, folder: str
 ) -> None:
@@ -112,7 +140,7 @@ def edit_locations(
 def refresh_dashboard(
     spark: SparkSession, history: DataFrame, locations: DataFrame, folder: str
 ) -> None:
-    """Rebuild the dashboard's tile, heatmap and alert tables."""
+    """Rebuild the dashboard's tile, heatmap, alert and reliability tables."""
     Dashboard(spark, folder).refresh(history, locations)
 
 
@@ -138,6 +166,10 @@ BATCH_JOBS = (
     load_lake,
     load_sql,
     import_csv,
+    import_lines,
+    combine,
+    load_warehouse,
+    report_delays,
     merge_history,
     update_daily,
     compact,
@@ -205,7 +237,11 @@ def build_parser() -> argparse.ArgumentParser:
         pace = stream.add_mutually_exclusive_group()
         pace.add_argument("--every", default=DEFAULT_CADENCE, help="default: %(default)s")
         pace.add_argument("--drain", action="store_true", help="stop when the input is used up")
-        stream.add_argument("--batch-bytes", type=int, help="read about this much input per batch")
+        stream.add_argument(
+            "--batch-bytes",
+            type=int,
+            help="cut input by arrival time into batches of this size; use always or never",
+        )
     return parser
 
 
@@ -225,22 +261,25 @@ def _run_query(options: argparse.Namespace) -> None:
 
 
 def _run_stream(job: type[StreamJob], options: argparse.Namespace) -> None:
-    running = _call(job, options)
-    reading = {"streaming": True}
+    arguments = {name: _argument(name, options) for name in _parameters(job)}
+    if "locations" in arguments:
+        # Read anew for each batch, so that edits reach a running job.
+        arguments["locations"] = partial(_argument, "locations", options)
+    running = job(**arguments)
     if options.batch_bytes:
-        reading["maxBytesPerTrigger"] = options.batch_bytes
-    streams = [_argument(name, options, **reading) for name in _parameters(job.stages)]
+        running = InPieces(running, options.batch_bytes)
+    streams = [_argument(name, options, streaming=True) for name in _parameters(job.stages)]
     if options.drain:
         running.drain(*streams)
     else:
         running.run(*streams, every=options.every)
 
 
-def _call(job: Callable, options: argparse.Namespace):
-    return job(**{name: _argument(name, options) for name in _parameters(job)})
+def _call(job: Callable, options: argparse.Namespace) -> None:
+    job(**{name: _argument(name, options) for name in _parameters(job)})
 
 
-def _argument(name: str, options: argparse.Namespace, **reading):
+def _argument(name: str, options: argparse.Namespace, streaming: bool = False):
     spark = session_builder().getOrCreate()
     if name == "spark":
         return spark
@@ -248,13 +287,20 @@ def _argument(name: str, options: argparse.Namespace, **reading):
     if name not in INPUTS:
         return value
     format, _, path = value.partition("=")
-    if (name, format) == ("history", "compacted"):
-        return upkeep.dated_history_table(spark, path).read()
-    if (name, format) == ("locations", "edited"):
-        return LocationList(spark, path).read().drop("edit_id")
+    match name, format:
+        case "history", "loaded":
+            return scan(spark, f"{path}/lake", INPUTS[name], streaming=streaming)
+        case "history", "merged":
+            return upkeep.MergedHistory(spark, path).table.read()
+        case "history", "compacted":
+            return upkeep.dated_history_table(spark, path).read()
+        case "locations", "edited":
+            return LocationList(spark, path).read().drop("edit_id")
     if not (path and format in FORMATS):
         format, path = "json" if name == "responses" else "parquet", value
-    return scan(spark, path, INPUTS[name], format, **reading)
+    if reader := {"responses": scan_responses, "history": scan_history}.get(name):
+        return reader(spark, path, format, streaming)
+    return scan(spark, path, INPUTS[name], format, streaming)
 
 
 def _parameters(function: Callable) -> list[str]:

@@ -8,6 +8,7 @@ from kerbflow.operators import incidents
 from kerbflow.operators.frames import stack
 from kerbflow.session import cached
 from kerbflow.sinks.batch_log import BatchLog
+from kerbflow.streaming.arrivals import DISORDER_S
 from kerbflow.streaming.job import CarriedState, Stage, StreamJob, append_to
 
 VERDICTS = """
@@ -23,20 +24,27 @@ PENDING = """
 # After this long, no more evidence for a report can arrive.
 WAIT = incidents.EVIDENCE_AFTER + traffic.MAX_DELAY_S * clock.SECOND
 
+# The progress of a stream that has not delivered anything yet.
+_NOT_BEGUN = -(2**55)
+
 
 class IncidentConfirmationStream(StreamJob):
     """Writes one verdict per report to ``folder/verdicts``, once all its evidence must be in.
 
-    The clock is the latest arrival on either stream, so verdicts keep coming when reports pause.
-    One stream may trail the other by up to ``max_skew``. Only the reports and slow readings of
-    the last half hour or so are carried on, and they are never paired up, as a join would.
+    Verdicts wait for the readings, however far those trail the reports. Slow readings are kept
+    until the reports have passed them too, or trail by ``max_skew``, so the state stays bounded
+    when reports pause. Reports and readings are never paired up, as a join would.
+
+    ``folder/stragglers`` lists the reports that came after their evidence was let go, and the
+    evidence that came after verdicts that it might have changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_skew: int = 5 * clock.MINUTE):
+    def __init__(self, spark: SparkSession, folder: str, max_skew: int = clock.DAY):
         super().__init__(spark, folder)
         self.max_skew = max_skew
         self.pending = CarriedState(spark, f"{folder}/pending", PENDING)
         self.verdicts = BatchLog(spark, f"{folder}/verdicts", VERDICTS)
+        self.stragglers = BatchLog(spark, f"{folder}/stragglers", PENDING)
 
     def stages(self, reports: DataFrame, history: DataFrame) -> list[Stage]:
         arrivals = stack(
@@ -62,19 +70,39 @@ class IncidentConfirmationStream(StreamJob):
         return self.verdicts.read().unionByName(self.provisional())
 
     def _process(self, arrivals: DataFrame, number: int) -> None:
-        latest = arrivals.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-        if latest is None or self.pending.includes(number):
+        if self.pending.includes(number):
             return
-        now = max(latest, self.pending.clock() or latest)
-        due_before = clock.instant(now - self.max_skew - WAIT)
-        is_waiting = F.col("reported_at") >= due_before
-        is_needed = F.col("polled_at") >= clock.shift(due_before, -incidents.EVIDENCE_BEFORE)
+        of_reading = F.when(F.col("incident_id").isNull(), F.col("landed_at"))
+        latest = arrivals.agg(*[F.max(F.unix_micros(at)) for at in ("reported_at", of_reading)])
+        before = [self.pending.clock(stream) for stream in ("reports", "readings")]
+        reports, readings = map(_furthest, before, latest.first())
 
         news = arrivals.drop("landed_at").dropna("all", subset=["reported_at", "polled_at"])
+        if None not in before:
+            judged_before, served_from = self._horizons(*before)
+            too_late = (F.col("reported_at") < clock.instant(served_from)) | (
+                F.col("polled_at") < clock.instant(judged_before + incidents.EVIDENCE_AFTER)
+            )
+            self.stragglers.append(news.where(too_late), number)
+
+        judged_before, served_from = self._horizons(reports, readings)
+        is_waiting = F.col("reported_at") >= clock.instant(judged_before)
+        is_needed = F.col("polled_at") >= clock.instant(served_from - incidents.EVIDENCE_BEFORE)
         with cached(stack(self.pending.rows(), news).distinct()) as known:
             due = known.where(F.col("reported_at").isNull() | ~is_waiting)
             append_to(self.verdicts)(_verdicts(due), number)
-            self.pending.save(known.where(is_waiting | is_needed), number, now)
+            kept = known.where(is_waiting | is_needed)
+            self.pending.save(kept, number, reports=reports, readings=readings)
+
+    def _horizons(self, reports: int, readings: int) -> tuple[int, int]:
+        """Before when reports have all their evidence, and from when on it has to be kept."""
+        disorder = DISORDER_S * clock.SECOND
+        complete = readings - disorder - WAIT
+        return complete, min(complete, max(reports - disorder, readings - self.max_skew))
+
+
+def _furthest(*arrivals: int | None) -> int:
+    return max({_NOT_BEGUN, *arrivals} - {None})
 
 
 def _verdicts(rows: DataFrame) -> DataFrame:

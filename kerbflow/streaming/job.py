@@ -156,13 +156,13 @@ class CarriedState:
         """The state after the last finished batch."""
         return self.table.read()
 
-    def clock(self) -> int | None:
-        """The event time, in microseconds, that was saved with the state."""
-        return self.table.progress().get("clock")
+    def clock(self, name: str = "clock") -> int | None:
+        """An event time, in microseconds, that was saved with the state."""
+        return self.table.progress().get(name)
 
-    def save(self, rows: DataFrame, number: int, clock: int | None = None) -> None:
+    def save(self, rows: DataFrame, number: int, **clocks: int) -> None:
         """Make ``rows`` the state after batch ``number``."""
-        self.table.replace(rows, progress={"batch": number, "clock": clock})
+        self.table.replace(rows, progress={"batch": number, **clocks})
 
 
 def _stop(queries: list[StreamingQuery]) -> None:

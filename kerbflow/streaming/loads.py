@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from kerbflow import schemas
 from kerbflow.functions.traffic import NOISE_SEED
-from kerbflow.jobs.journal import REJECTS, ResponseJournal
-from kerbflow.jobs.loads import CsvLoad, load_readings, reading_lake, reject_lake
+from kerbflow.jobs.journal import REJECTS, ResponseJournal, damaged_line_log
+from kerbflow.jobs.loads import (
+    CsvLoad,
+    Locations,
+    current,
+    load_readings,
+    reading_lake,
+    reject_lake,
+)
 from kerbflow.operators import responses as steps
-from kerbflow.operators.messages import decode_messages, encode_messages, payload_digest
+from kerbflow.operators.messages import decode_messages, encode_messages, first_sent
 from kerbflow.session import cached, concurrently
 from kerbflow.sinks.batch_log import BatchLog
 from kerbflow.sinks.lake import Lake
@@ -25,7 +32,7 @@ class CsvLoadStream(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        locations: DataFrame,
+        locations: Locations,
         noise_seed: int | None = NOISE_SEED,
     ):
         super().__init__(spark, folder)
@@ -41,11 +48,12 @@ class CsvLoadStream(StreamJob):
 class LakeLoadStream(StreamJob):
     """Keeps adding new responses to ``folder/lake``; bad bodies go to ``folder/rejects``."""
 
-    def __init__(self, spark: SparkSession, folder: str, locations: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, locations: Locations):
         super().__init__(spark, folder)
         self.locations = locations
         self.target: Lake | SqlTable = reading_lake(spark, f"{folder}/lake")
         self.rejects = reject_lake(spark, f"{folder}/rejects")
+        self.damaged_lines = damaged_line_log(spark, folder)
 
     def stages(self, responses: DataFrame) -> list[Stage]:
         return [Stage("load", responses, self._load)]
@@ -54,14 +62,15 @@ class LakeLoadStream(StreamJob):
         return self.target.read()
 
     def _load(self, responses: DataFrame, _number: int) -> None:
-        load_readings(responses, self.locations, self.target, self.rejects)
+        locations = current(self.locations)
+        load_readings(responses, locations, self.target, self.rejects, self.damaged_lines)
 
 
 class SqlLoadStream(LakeLoadStream):
     """Keeps adding new responses to a SQL table; bad bodies go to ``folder/rejects``."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, locations: DataFrame, url: str, table: str
+        self, spark: SparkSession, folder: str, locations: Locations, url: str, table: str
     ):
         super().__init__(spark, folder, locations)
         self.target = SqlTable(spark, url, table)
@@ -77,30 +86,32 @@ class PublishMessages(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        locations: DataFrame,
+        locations: Locations,
         extra_fields: tuple[str, ...] = (),
     ):
         super().__init__(spark, folder)
         self.locations = locations
         self.extra_fields = extra_fields
-        self.journal = ResponseJournal(spark, f"{folder}/journal")
+        self.journal = ResponseJournal(spark, f"{folder}/journal", damaged_line_log(spark, folder))
         self.buffer = BatchLog(spark, f"{folder}/buffer", schemas.MESSAGES)
         self.rejects = BatchLog(spark, f"{folder}/rejects", REJECTS)
 
     def stages(self, responses: DataFrame) -> list[Stage]:
-        return [Stage("publish", responses, self._publish, feeds_later_stages=True)]
+        return [Stage("publish", responses, self.publish, feeds_later_stages=True)]
 
     def result(self) -> DataFrame:
         decoded = decode_messages(self.buffer.read())
         return decoded.select("message_key", "payload", *schemas.READING_COLUMNS)
 
-    def _publish(self, responses: DataFrame, number: int) -> None:
+    def publish(self, responses: DataFrame, number: int) -> None:
+        """Publish one batch. Repeating a number completes it and adds nothing."""
+        locations = current(self.locations)
         valid, rejects = steps.split_rejects(self.journal.admit(responses, number))
-        messages = encode_messages(steps.enrich(valid, self.locations), *self.extra_fields)
+        messages = encode_messages(steps.enrich(valid, locations), *self.extra_fields)
         concurrently(
             self.spark,
             lambda: self.buffer.append(messages, number),
-            lambda: self.rejects.append(steps.describe_rejects(rejects, self.locations), number),
+            lambda: self.rejects.append(steps.describe_rejects(rejects, locations), number),
         )
 
 
@@ -131,15 +142,10 @@ class ConsumeMessages(StreamJob):
         return received.select("message_id", outcome.alias("outcome"), *schemas.READING_COLUMNS)
 
     def _consume(self, messages: DataFrame, number: int) -> None:
-        with cached(decode_messages(messages)) as decoded:
-            first_sent = (
-                decoded.where("is_good")
-                .groupBy(payload_digest().alias("digest"), *schemas.READING_COLUMNS)
-                .agg(F.min(F.struct("enqueued_at", "message_id"))["message_id"].alias("message_id"))
-            )
+        with cached(decode_messages(messages)) as decoded, cached(first_sent(decoded)) as readings:
             concurrently(
                 self.spark,
-                lambda: self.lake.append(first_sent),
+                lambda: self.lake.append(readings),
                 lambda: self.dead_letters.append(decoded.where(~F.col("is_good")), number),
             )
             self.receipts.append(decoded, number)

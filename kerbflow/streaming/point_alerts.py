@@ -1,4 +1,7 @@
-"""Live alerts that follow each road point: sudden drops, congestion alarms and silent feeds."""
+"""Live alerts that follow each road point: sudden drops, congestion alarms and silent feeds.
+
+Each job lists in ``folder/stragglers`` any rows whose file came out of the order of arrival.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,13 +12,15 @@ from kerbflow.operators.frames import stack
 from kerbflow.operators.readings import IDENTITY, point_timeline
 from kerbflow.operators.responses import filter_status
 from kerbflow.operators.timeline import Timeline
-from kerbflow.session import cached
+from kerbflow.session import cached, concurrently
 from kerbflow.sinks.batch_log import BatchLog
 from kerbflow.sinks.versioned import VersionedTable
+from kerbflow.streaming.arrivals import Stragglers
 from kerbflow.streaming.job import CarriedState, Stage, StreamJob, append_to
 
 ARRIVAL_ORDER = ("landed_at", "polled_at", "response_id")
-READING = "response_id bigint, location_id bigint, polled_at timestamp, speed bigint"
+READING = "response_id bigint, location_id bigint, polled_at timestamp, speed double"
+ARRIVAL = "response_id bigint, location_id bigint, landed_at timestamp"
 SILENCES = "location_id bigint, last_seen_at timestamp, resumed_at timestamp, seen_date date"
 
 
@@ -61,8 +66,9 @@ class IncidentAlertStream(StreamJob):
         self.is_drop = traffic.is_sudden_drop(min_prev, keep_pct, max_gap_s)
         self.newest = CarriedState(spark, f"{folder}/newest", READING)
         self.alerts = BatchLog(
-            spark, f"{folder}/alerts", f"{READING}, prev_polled_at timestamp, prev_speed bigint"
+            spark, f"{folder}/alerts", f"{READING}, prev_polled_at timestamp, prev_speed double"
         )
+        self.stragglers = Stragglers(spark, folder, ARRIVAL)
 
     def stages(self, history: DataFrame) -> list[Stage]:
         return [Stage("alerts", history.select(*IDENTITY, "speed", "landed_at"), self._process)]
@@ -74,8 +80,13 @@ class IncidentAlertStream(StreamJob):
         if self.newest.includes(number):
             return
         newest = self.newest.rows()
-        append_to(self.alerts)(accept_in_order(arrivals, newest).where(self.is_drop), number)
-        self.newest.save(newest_readings(stack(newest, arrivals)), number)
+
+        def alert() -> None:
+            append_to(self.alerts)(accept_in_order(arrivals, newest).where(self.is_drop), number)
+
+        with cached(arrivals):
+            concurrently(self.spark, alert, lambda: self.stragglers.watch(arrivals, number))
+            self.newest.save(newest_readings(stack(newest, arrivals)), number)
 
 
 class CongestionAlarmStream(StreamJob):
@@ -90,6 +101,7 @@ class CongestionAlarmStream(StreamJob):
         self.clear_pct = clear_pct
         self.alarms = CarriedState(spark, f"{folder}/alarms", f"{READING}, raised boolean")
         self.transitions = BatchLog(spark, f"{folder}/transitions", f"{READING}, transition string")
+        self.stragglers = Stragglers(spark, folder, ARRIVAL)
 
     def stages(self, history: DataFrame) -> list[Stage]:
         recovered = F.col("speed") * 100 >= F.col("free_flow_speed") * self.clear_pct
@@ -105,6 +117,7 @@ class CongestionAlarmStream(StreamJob):
     def _process(self, arrivals: DataFrame, number: int) -> None:
         if self.alarms.includes(number):
             return
+        self.stragglers.watch(arrivals, number)
         alarms = self.alarms.rows()
         raised = F.col("raised")
         # The alarm always equals the last signal, so it changes where two signals differ. Repeats
@@ -146,16 +159,17 @@ class SilentFeedStream(StreamJob):
             spark, f"{folder}/last_seen", "location_id bigint, landed_at timestamp"
         )
         self.warnings = VersionedTable(spark, f"{folder}/warnings", SILENCES, ["seen_date"])
+        self.stragglers = Stragglers(spark, folder, ARRIVAL)
 
     def stages(self, responses: DataFrame) -> list[Stage]:
-        arrivals = responses.select("location_id", "status_code", "landed_at")
+        arrivals = responses.select("response_id", "location_id", "status_code", "landed_at")
         return [Stage("warnings", arrivals, self._watch)]
 
     def result(self) -> DataFrame:
         return self.warnings.read().drop("seen_date")
 
     def _watch(self, arrivals: DataFrame, number: int) -> None:
-        latest = arrivals.agg(F.max(F.unix_micros("landed_at"))).first()[0]
+        latest = self.stragglers.watch(arrivals, number)
         if latest is None or self.last_seen.includes(number):
             return
         before = self.last_seen.clock()
@@ -175,4 +189,4 @@ class SilentFeedStream(StreamJob):
             )
             self.warnings.upsert(news, ["location_id", "last_seen_at"])
             last_signs = gaps.where(still_silent).withColumnRenamed("gap_start", "landed_at")
-            self.last_seen.save(last_signs, number, now)
+            self.last_seen.save(last_signs, number, clock=now)

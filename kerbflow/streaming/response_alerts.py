@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions import geo, json_values, traffic
-from kerbflow.jobs.journal import ResponseJournal
-from kerbflow.jobs.loads import reading_lake
+from kerbflow.functions import clock, geo, json_values, traffic
+from kerbflow.jobs.journal import SCREENED, ResponseJournal, damaged_line_log
+from kerbflow.jobs.loads import Locations, reading_lake
 from kerbflow.operators import baselines, congestion
 from kerbflow.operators.messages import decode_messages
 from kerbflow.operators.responses import measure, split_rejects
+from kerbflow.session import cached
 from kerbflow.sinks.batch_log import BatchLog
 from kerbflow.sinks.versioned import VersionedTable
+from kerbflow.streaming.arrivals import DISORDER_S, Stragglers
 from kerbflow.streaming.job import Stage, StreamJob, append_to
 from kerbflow.streaming.loads import PublishMessages
 from kerbflow.streaming.windows import WINDOW, with_safe_watermark
@@ -28,24 +30,26 @@ class ResponsesToAlerts(StreamJob):
     """All phases in one job: responses pass through the buffer into the lake and raise alerts.
 
     Every reading reaches ``folder/lake``. Timely ones also count towards congestion alerts, each
-    of which is written to ``folder/alerts`` once, when its window has closed.
+    of which is written to ``folder/alerts`` once, when its window has closed. Any that may have
+    missed their window, because their file came out of order, are listed in ``folder/stragglers``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        locations: DataFrame,
+        locations: Locations,
         ratio: float = 0.5,
         duration: str = "5 minutes",
     ):
         super().__init__(spark, folder)
         self.ratio = ratio
         self.duration = duration
-        extra_fields = ("location_id", "free_flow_speed")
+        extra_fields = ("location_id", "free_flow_speed", "travel_time", "confidence")
         self.publisher = PublishMessages(spark, folder, locations, extra_fields)
         self.lake = reading_lake(spark, f"{folder}/lake")
         self.alerts = BatchLog(spark, f"{folder}/alerts", CONGESTION_ALERTS)
+        self.stragglers = Stragglers(spark, folder, SCREENED, DISORDER_S * clock.SECOND)
 
     def stages(self, responses: DataFrame) -> list[Stage]:
         readings = _as_readings(self.publisher.buffer.read_stream())
@@ -53,8 +57,8 @@ class ResponsesToAlerts(StreamJob):
         watermarked = with_safe_watermark(timely, "polled_at", traffic.MAX_DELAY_S)
         alerts = congestion.congestion_alerts(watermarked, self.ratio, self.duration)
         return [
-            *self.publisher.stages(responses),
-            Stage("lake", readings, lambda batch, _number: self.lake.append(batch)),
+            Stage("publish", responses, self._publish, feeds_later_stages=True),
+            Stage("lake", readings, self._store),
             Stage("alerts", alerts, append_to(self.alerts)),
         ]
 
@@ -68,6 +72,15 @@ class ResponsesToAlerts(StreamJob):
         """The alerts raised and those pending."""
         return self.alerts.read().unionByName(self.pending())
 
+    def _publish(self, responses: DataFrame, number: int) -> None:
+        self.publisher.publish(responses, number)
+        admitted = self.publisher.journal.batches([number])
+        self.stragglers.watch(admitted.where(traffic.is_timely("polled_at", "landed_at")), number)
+
+    def _store(self, readings: DataFrame, _number: int) -> None:
+        with cached(readings):
+            self.lake.append(readings)
+
 
 class BaselineAnomalyStream(StreamJob):
     """Logs in ``folder/anomalies`` the responses below half their point's usual speed.
@@ -79,7 +92,7 @@ class BaselineAnomalyStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.usual_speeds = VersionedTable(spark, f"{folder}/usual_speeds", USUAL_SPEEDS)
-        self.journal = ResponseJournal(spark, f"{folder}/journal")
+        self.journal = ResponseJournal(spark, f"{folder}/journal", damaged_line_log(spark, folder))
         self.anomalies = BatchLog(spark, f"{folder}/anomalies", ANOMALIES)
 
     def learn(self, readings: DataFrame) -> None:
@@ -106,6 +119,8 @@ def _as_readings(messages: DataFrame) -> DataFrame:
         messages,
         location_id=json_values.integer("location_id"),
         free_flow_speed=json_values.number("free_flow_speed"),
+        travel_time=json_values.integer("travel_time"),
+        confidence=json_values.number("confidence"),
     )
     position = geo.parse_coordinates(F.col("coordinates"))
     return decoded.select(
@@ -115,4 +130,5 @@ def _as_readings(messages: DataFrame) -> DataFrame:
         position["lat"].alias("lat"),
         position["lon"].alias("lon"),
         *("location_id", "location_name", "speed", "free_flow_speed", "vehicle_count"),
+        *("travel_time", "confidence"),
     )

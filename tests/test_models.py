@@ -221,6 +221,27 @@ def test_profile_clusters_find_the_four_kinds(spark, town_dir, settings):
     assert tuples(learning.profile_clusters(spark, town_dir)) == rows
 
 
+def test_profile_clusters_are_tight_on_typical_tables(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    medians = f"""{WITH_READINGS},
+        ratios AS (
+            SELECT location_id, hour_of_day, sum(speed) / sum(free_flow_speed) AS ratio
+            FROM readings WHERE working_day AND free_flow_speed > 0
+            GROUP BY location_id, hour_of_day, hour_start)
+        SELECT location_id, hour_of_day, median(ratio) AS ratio FROM ratios GROUP BY ALL"""
+    hours = run_sql(medians, data_dir).to_pandas()
+    profiles = hours.pivot(index="location_id", columns="hour_of_day").dropna()
+    found = learning.profile_clusters(spark, data_dir).toPandas().set_index("location_id")
+    found = found.sort_index()
+    means = profiles.groupby(found.cluster_id).mean().to_numpy()
+    squared = ((profiles.to_numpy()[:, None] - means) ** 2).sum(axis=2)
+    own = squared[np.arange(len(found)), found.cluster_id]
+    assert found.index.equals(profiles.index)
+    assert np.allclose(found.distance**2, own)
+    assert (own <= squared.min(axis=1)).mean() >= 0.98
+    assert own.sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+
+
 def test_four_different_curves_give_four_patterns(spark):
     levels = [0.5] * 200 + [0.500001, 0.500002, 90.0]
     curves = frame(spark, enumerate(levels), "id bigint, level double")
@@ -239,6 +260,19 @@ def test_the_closure_is_the_most_unusual_day(spark, town_dir):
     assert days.is_unusual.mean() < 0.03
 
 
+def test_a_closure_that_stops_the_feed_is_ranked_and_a_glitch_still_shows(spark, tmp_path):
+    stopped = at(1, day=CLOSED_DAY), at(day=CLOSED_DAY + 1)
+    readings = [
+        row for row in town()[0] if row[1] != CLOSED_POINT or not stopped[0] <= row[2] < stopped[1]
+    ]
+    days = learning.unusual_days(spark, write_tables(tmp_path, readings, [])).toPandas()
+    first = days.sort_values("place").iloc[0]
+    assert len(days) == POINTS * DAYS
+    assert (first.location_name, first.n_hours) == ("Road 5", 1)
+    assert (days.untrimmed_score >= days.score).all()
+    assert (days.untrimmed_score > 2 * days.score).any()
+
+
 class TestOnlineAnomalies:
     @staticmethod
     def run(spark, folder, speeds: list[tuple], count: int):
@@ -262,3 +296,19 @@ class TestOnlineAnomalies:
             (at(20, day=10), "congestion"),
         ]
         assert_same_rows(self.run(spark, tmp_path / "parts", speeds, count=3), at_once)
+
+    def test_unknown_slots_unknown_roads_and_late_messages_are_judged(self, spark, tmp_path):
+        speeds = [
+            (at(11, day=5), 10),
+            (at(12, day=7), 5, "Unlisted Road"),
+            (at(13, day=7), 55, "Unlisted Road"),
+            (at(14, day=7), 10, "Mill Lane", 3600),
+        ]
+        alerts = self.run(spark, tmp_path, speeds, count=1)
+        assert tuples(alerts, "window_start", "scope", "is_late") == [
+            (at(11, day=5), "road", False),
+            (at(12, day=7), "network", False),
+            (at(14, day=7), "slot", True),
+        ]
+        set_aside = OnlineAnomalyStream(spark, tmp_path).set_aside.read()
+        assert tuples(set_aside, "message_id", "reason") == [(3, "untimely")]
