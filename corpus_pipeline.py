@@ -29,6 +29,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rewrite the texts that hold personal data, and correct their ``n_chars``. No row goes."""
     prepare(spark)
+    # Longer than every name in the table, so it replaces none of its columns.
     spans = "spans".ljust(max(map(len, docs.columns)) + 1, "_")
     clean = sanitise(docs, spans=spans)
     if "n_chars" in docs.columns:

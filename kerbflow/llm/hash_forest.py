@@ -25,7 +25,8 @@ HASH_BITS = 32
 
 # Given a shard's vectors, a block's vectors, each query's own row (or -1) and k, a search gives
 # for each query the rows that it considered and their inner products.
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray, int], Iterator[tuple[np.ndarray, np.ndarray]]]
+Scored = tuple[np.ndarray, np.ndarray]
+Search = Callable[[np.ndarray, np.ndarray, np.ndarray, int], Iterator[Scored]]
 
 
 @dataclass(frozen=True)
@@ -107,17 +108,18 @@ class Forest:
 
     def search(
         self, query: np.ndarray, keys: np.ndarray, own_row: int, k: int, recall: float
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> Scored:
         """The rows met on the way up, and their inner products with ``query``."""
         low = high = self.keys.searchsorted(keys)
         beside = self.keys.take([low - 1, low], mode="clip")
         unmatched = min(int((beside ^ keys).min()).bit_length(), HASH_BITS)
         met, scored = np.zeros((2, len(self.vectors) + 1), bool)
         met[own_row] = scored[own_row] = True
-        rows, scores, scale = np.empty(0, np.int64), np.empty(0), self.longest * np.linalg.norm(query)
+        rows, scores = np.empty(0, np.int64), np.empty(0)
+        scale = self.longest * np.linalg.norm(query)
         for ignored in range(unmatched, HASH_BITS + 1):
-            prefixes = keys >> ignored
-            wider_low, wider_high = self.keys.searchsorted([prefixes << ignored, prefixes + 1 << ignored])
+            prefixes = keys >> ignored << ignored
+            wider_low, wider_high = self.keys.searchsorted([prefixes, prefixes + (1 << ignored)])
             met[self.rows[_ranges(np.append(wider_low, high), np.append(low, wider_high))]] = True
             low, high = wider_low, wider_high
             fresh = np.flatnonzero(met != scored)

@@ -25,7 +25,7 @@ def find_identifiers(text: str) -> list[tuple[str, int, int]]:
     if _DIGIT.search(text):
         found["ip"] = [match for match in _IP.finditer(text) if match[1] and _is_ip(match[0])]
         found["card"] = [match for match in _CARD.finditer(text) if _is_card(_digits(match[0]))]
-        found["phone"] = [match for match in _PHONE.finditer(text) if 9 <= len(_digits(match[0])) <= 15]
+        found["phone"] = [match for match in _PHONE.finditer(text) if _is_phone(match[0])]
     return [(kind, *match.span()) for kind, matches in found.items() for match in matches]
 
 
@@ -43,6 +43,10 @@ def _is_ip(written: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
+def _is_phone(written: str) -> bool:
+    return 9 <= len(_digits(written)) <= 15
+
+
 def _is_card(digits: str) -> bool:
     if not 13 <= len(digits) <= 19:
         return False

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 
 class Priority(IntEnum):
-    """How specific a signature is. A detection suppresses those of lower priority that it touches."""
+    """How specific a signature is. A detection suppresses the lower ones that it touches."""
 
     NAME = 1
     VERSION = 2
@@ -27,7 +27,12 @@ class Signature(NamedTuple):
     priority: Priority
 
 
-CONFIDENCE = {Priority.NAME: 0.6, Priority.VERSION: 0.9, Priority.WORDING: 0.95, Priority.DENIAL: 0.0}
+CONFIDENCE = {
+    Priority.NAME: 0.6,
+    Priority.VERSION: 0.9,
+    Priority.WORDING: 0.95,
+    Priority.DENIAL: 0.0,
+}
 
 # Phrases that are always reported, whatever overlaps them: label, keyword, words.
 BASE_PHRASES = (
@@ -158,11 +163,19 @@ _VERSIONS = (
     ("agpl-3.0", "affero", f"affero {GPL} (?:{FSF})?{V}3(?: 0)?"),
     ("agpl-3.0", "agpl", f"agpl {V}3(?: 0)?"),
     ("agpl-3.0", "agplv3", "agplv3"),
-    ("agpl-3.0-or-later", "affero", f"affero {GPL} (?:{FSF})?{V}3(?: 0)? (?:of the license )?{LATER}"),
+    (
+        "agpl-3.0-or-later",
+        "affero",
+        f"affero {GPL} (?:{FSF})?{V}3(?: 0)? (?:of the license )?{LATER}",
+    ),
     ("agpl-3.0-or-later", "agpl", f"agpl {V}3(?: 0)? {LATER}"),
     ("apache-1.1", "apache", f"apache (?:software )?(?:{LICENSE} )?{V}1 1"),
     ("apache-2.0", "apache", f"apache (?:software )?{LICENSE} {V}2(?: 0)?"),
-    ("apache-2.0", "apache", f"(?:identifier|under|under the) apache {V}2 0|apache {V}2 0 {LICENSE}d?"),
+    (
+        "apache-2.0",
+        "apache",
+        f"(?:identifier|under|under the) apache {V}2 0|apache {V}2 0 {LICENSE}d?",
+    ),
     ("apache-2.0", "apache", "apache org licenses license 2 0"),
     ("apsl-2.0", "apsl", "apsl 2 0"),
     ("artistic-1.0", "artistic", f"artistic (?:{LICENSE} )?{V}1 0"),
@@ -229,7 +242,11 @@ _VERSIONS = (
     ("gpl-3.0", "gplv3", "gplv3"),
     ("gpl-3.0-or-later", "general", f"{GPL} (?:{FSF})?{V}3(?: 0)? (?:of the license )?{LATER}"),
     ("gpl-3.0-or-later", "later", f"(?:gplv3|gpl {V}3(?: 0)?) {LATER}"),
-    ("lgpl-2.0", "library", f"library {GPL} (?:{FSF})?{V}2(?: 0)?(?: (?:of the license )?{LATER})?"),
+    (
+        "lgpl-2.0",
+        "library",
+        f"library {GPL} (?:{FSF})?{V}2(?: 0)?(?: (?:of the license )?{LATER})?",
+    ),
     ("lgpl-2.1", "lesser", f"lesser {GPL} (?:{FSF})?{V}2 1"),
     ("lgpl-2.1", "lgpl", f"lgpl {V}2 1"),
     ("lgpl-2.1", "lgplv2", "lgplv2 1"),
@@ -238,7 +255,11 @@ _VERSIONS = (
     ("lgpl-3.0", "lesser", f"lesser {GPL} (?:{FSF})?{V}3(?: 0)?"),
     ("lgpl-3.0", "lgpl", f"lgpl {V}3(?: 0)?"),
     ("lgpl-3.0", "lgplv3", "lgplv3"),
-    ("lgpl-3.0-or-later", "lesser", f"lesser {GPL} (?:{FSF})?{V}3(?: 0)? (?:of the license )?{LATER}"),
+    (
+        "lgpl-3.0-or-later",
+        "lesser",
+        f"lesser {GPL} (?:{FSF})?{V}3(?: 0)? (?:of the license )?{LATER}",
+    ),
     ("lgpl-3.0-or-later", "lgpl", f"lgpl {V}3(?: 0)? {LATER}"),
     ("lppl-1.3c", "lppl", f"lppl {V}1 3c"),
     ("mit", "mit", "(?:spdx license identifier|opensource org licenses?) mit"),
@@ -265,39 +286,105 @@ _VERSIONS = (
 
 # Sentences by which the public texts of licenses are known, even where they go unnamed.
 _WORDINGS = (
-    ("apache-2.0", "contributor", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge"),
+    (
+        "apache-2.0",
+        "contributor",
+        "each contributor hereby grants to you a perpetual worldwide non exclusive no charge",
+    ),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
     ("artistic", "perl", "under the same terms as perl itself"),
     ("beerware", "beer", "you can buy me a beer in return"),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
-    ("bsd-3-clause", "endorse", "neither the name of (?:[^ ]+ ){1,16}may be used to endorse or promote"),
-    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
-    ("bsl-1.0", "organization", "free of charge to any person or organization obtaining a copy of the software"),
+    (
+        "bsd",
+        "redistribution",
+        "redistribution and use in source and binary forms with or without modification",
+    ),
+    (
+        "bsd-3-clause",
+        "endorse",
+        "neither the name of (?:[^ ]+ ){1,16}may be used to endorse or promote",
+    ),
+    (
+        "bsd-4-clause",
+        "advertising",
+        "all advertising materials mentioning features or use of this software",
+    ),
+    (
+        "bsl-1.0",
+        "organization",
+        "free of charge to any person or organization obtaining a copy of the software",
+    ),
     ("cc0-1.0", "waived", "has waived all copyright and related or neighbou?ring rights"),
-    ("classpath-exception", "independent", "permission to link this library with independent modules"),
-    ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
+    (
+        "classpath-exception",
+        "independent",
+        "permission to link this library with independent modules",
+    ),
+    (
+        "fsfap",
+        "royalty",
+        "are permitted in any medium without royalty provided the copyright notice",
+    ),
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
     ("hpnd", "sell", "permission to use copy modify distribute and sell this software"),
-    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted"),
+    (
+        "isc",
+        "fee",
+        "distribute this software for any purpose with or without fee is hereby granted",
+    ),
     ("json", "evil", "the software shall be used for good not evil"),
     ("llvm-exception", "llvm", "with llvm exceptions?"),
-    ("mit", "obtaining", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    (
+        "mit",
+        "obtaining",
+        "permission is hereby granted free of charge to any person obtaining "
+        "a copy of this software",
+    ),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
-    ("no-ai-training", "training", "may not be used for (?:the )?training (?:of )?(?:ai|artificial intelligence|machine learning)"),
+    (
+        "no-ai-training",
+        "training",
+        "may not be used for (?:the )?training (?:of )?(?:ai|artificial "
+        "intelligence|machine learning)",
+    ),
     ("no-ai-training", "mining", "including those for text and data mining"),
     ("ofl", "font", "to any person obtaining a copy of the font software"),
-    ("postgresql", "written", "for any purpose without fee and without a written agreement is hereby granted"),
-    ("proprietary", "copying", "unauthori[sz]ed copying of this file via any medium is strictly prohibited"),
-    ("proprietary", "reproduced", "no part of this (?:publication|book|work|document) may be reproduced"),
-    ("public-domain", "government", "is a work of the (?:u s|united states) government and is not subject to copyright"),
+    (
+        "postgresql",
+        "written",
+        "for any purpose without fee and without a written agreement is hereby granted",
+    ),
+    (
+        "proprietary",
+        "copying",
+        "unauthori[sz]ed copying of this file via any medium is strictly prohibited",
+    ),
+    (
+        "proprietary",
+        "reproduced",
+        "no part of this (?:publication|book|work|document) may be reproduced",
+    ),
+    (
+        "public-domain",
+        "government",
+        "is a work of the (?:u s|united states) government and is not subject to copyright",
+    ),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
 )
 
 # Phrases that name a license without granting it. Each reaches into the name that it cancels.
 _DENIALS = (
-    (None, "not", f"not (?:{LICENSE}d|released|available|distributed) under (?:the |an? )?(?:gnu )?[^ ]+"),
-    (None, "longer", f"no longer (?:{LICENSE}d|available|distributed) under (?:the |an? )?(?:gnu )?[^ ]+"),
+    (
+        None,
+        "not",
+        f"not (?:{LICENSE}d|released|available|distributed) under (?:the |an? )?(?:gnu )?[^ ]+",
+    ),
+    (
+        None,
+        "longer",
+        f"no longer (?:{LICENSE}d|available|distributed) under (?:the |an? )?(?:gnu )?[^ ]+",
+    ),
     (None, "compatible", "compatible with (?:the )?(?:gnu )?[^ ]+"),
     (None, "incompatible", "incompatible with (?:the )?(?:gnu )?[^ ]+"),
     (None, "unlike", "unlike (?:the )?(?:gnu )?[^ ]+"),

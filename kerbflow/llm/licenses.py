@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.corpus import digest, texts
-from kerbflow.llm.license_signatures import BASE_PHRASES, CONFIDENCE, SIGNATURES, Priority, Signature
+from kerbflow.llm.license_signatures import (
+    BASE_PHRASES,
+    CONFIDENCE,
+    SIGNATURES,
+    Priority,
+    Signature,
+)
 from kerbflow.operators.frames import evaluated_once
 
 # Every ASCII character but the letters and digits separates words.
@@ -60,7 +66,9 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
     )
 
 
-def find_signatures(documents: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
+def find_signatures(
+    documents: DataFrame, signatures: Sequence[Signature] = SIGNATURES
+) -> DataFrame:
     """Every match of a rule, with ``start``, ``end`` and whether another has ``suppressed`` it.
 
     A match is suppressed if it overlaps one of higher priority, or lies within one of its own
@@ -77,19 +85,21 @@ def find_signatures(documents: DataFrame, signatures: Sequence[Signature] = SIGN
         keywords=F.array_intersect("words", F.lit(keywords)),
     )
     exact_words = _words(F.translate("text", ascii_uppercase, ascii_lowercase))
-    normalised = F.when(F.size("keywords") > 0, F.concat(F.array_join(exact_words, " "), F.lit(" ")))
-    gated = evaluated_once(rows, normalised=normalised).select(
+    normalised = F.concat(F.array_join(exact_words, " "), F.lit(" "))
+    gated = evaluated_once(rows, normalised=F.when(F.size("keywords") > 0, normalised)).select(
         *_DOCUMENT, "normalised", F.explode(F.array_append("keywords", "")).alias("keyword")
     )
     # The rules are written in the source, so their size does not depend on the data.
-    tried = gated.join(F.broadcast(_rule_table(documents.sparkSession, signatures)), "keyword", "left")
+    rules = F.broadcast(_rule_table(documents.sparkSession, signatures))
+    tried = gated.join(rules, "keyword", "left")
 
     # Bars around the matches cut the text into gaps and matches in turn; blanks count their words.
     parts = F.split(F.regexp_replace("normalised", F.col("pattern"), F.lit("|$0|")), r"\|")
-    sizes = F.transform(parts, lambda part: F.octet_length(part) - F.octet_length(F.replace(part, F.lit(" "))))
-    steps = F.transform("sizes", lambda size, at: F.struct(F.get("sizes", at - 1).alias("gap"), size.alias("size")))
+    steps = F.transform(
+        "sizes", lambda size, at: F.struct(F.get("sizes", at - 1).alias("gap"), size.alias("size"))
+    )
     matches = (
-        evaluated_once(tried, sizes=sizes)
+        evaluated_once(tried, sizes=F.transform(parts, _count_blanks))
         .select(*_DOCUMENT, "rule", "label", "priority", "confidence", F.posexplode_outer(steps))
         .where(F.col("rule").isNull() | (F.col("pos") % 2 == 1))
     )
@@ -108,6 +118,10 @@ def _words(lowered: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
+def _count_blanks(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+
+
 def _rule_table(spark: SparkSession, signatures: Sequence[Signature]) -> DataFrame:
     rules = [*signatures, *[Signature(*phrase, _BASE_PRIORITY) for phrase in BASE_PHRASES]]
     records = [

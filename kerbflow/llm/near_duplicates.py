@@ -71,7 +71,9 @@ class OrderMinHash:
 DEFAULT_METHOD = OrderMinHash()
 
 
-def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = DEFAULT_METHOD) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, method: OrderMinHash = DEFAULT_METHOD
+) -> DataFrame:
     """``doc_id``, ``class_id`` and ``class_size`` of each row. A class is named by its least id.
 
     Null and empty texts are copies of each other; a text without words links only to its copies.
@@ -102,7 +104,7 @@ def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = DEFAULT_ME
 
 
 def _grouped_texts(documents: DataFrame, method: OrderMinHash) -> DataFrame:
-    """``digest``, ``class_id``, ``class_size`` and ``leads`` of texts in classes of several rows."""
+    """``digest``, ``class_id``, ``class_size`` and ``leads``, for classes of several rows."""
     if not 0 < method.threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     orders = permutations(method.buckets, method.seed)
@@ -121,9 +123,10 @@ def _grouped_texts(documents: DataFrame, method: OrderMinHash) -> DataFrame:
 
     members = _shared_buckets(nodes)
     candidates = nodes.select("node", "digest").join(members, "node", "left_semi")
+    words_of = each_value(lambda text: hash_words(text).tobytes(), "binary")
     words = checkpoint(
         rows.join(broadcast_if_small(candidates), "digest")
-        .select("node", each_value(lambda text: hash_words(text).tobytes(), "binary")("text").alias("words"))
+        .select("node", words_of("text").alias("words"))
         .distinct()
     )
     links = _verified(_star_pairs(members), words, method)
@@ -167,8 +170,8 @@ def _star_pairs(members: DataFrame) -> DataFrame:
     the most members. It also leads most of the group's buckets, and so the pairs repeat.
     """
     standing = checkpoint(members.groupBy("node").agg(F.sum("size").alias("company")))
-    rank = F.struct(-F.col("company"), "first_id", "node")
-    centres = members.join(standing, "node").groupBy("bucket").agg(F.min_by("node", rank).alias("b"))
+    centre = F.min_by("node", F.struct(-F.col("company"), "first_id", "node"))
+    centres = members.join(standing, "node").groupBy("bucket").agg(centre.alias("b"))
     pairs = members.join(checkpoint(centres), "bucket").select(F.col("node").alias("a"), "b")
     return pairs.where(F.col("a") != F.col("b")).distinct()
 
@@ -196,7 +199,10 @@ def _prefix_pairs(crowded: DataFrame, method: OrderMinHash) -> DataFrame:
     part, whole = method.ratio.as_integer_ratio()
     shingles_of = each_value(lambda words: method.shingles(words).view(np.int64), "array<bigint>")
     shingles = crowded.withColumn("all", shingles_of("words")).select(
-        "node", "component", F.size("all").cast("bigint").alias("n"), F.explode("all").alias("shingle")
+        "node",
+        "component",
+        F.size("all").cast("bigint").alias("n"),
+        F.explode("all").alias("shingle"),
     )
     shared = broadcast_if_small(shingles.groupBy("shingle").count().where(F.col("count") > 1))
     common_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
@@ -213,7 +219,9 @@ def _prefix_pairs(crowded: DataFrame, method: OrderMinHash) -> DataFrame:
         return rows.withColumnsRenamed({"node": name, **names})
 
     # Texts of one class and size meet others as one row, so a large class is never paired up.
-    kinds = checkpoint(prefixes.groupBy("shingle", "component", "n").agg(F.max("reach").alias("reach")))
+    kinds = checkpoint(
+        prefixes.groupBy("shingle", "component", "n").agg(F.max("reach").alias("reach"))
+    )
     meetings = (
         side(kinds.where(F.col("reach") >= F.col("n")), "a")
         .join(side(kinds, "b"), "shingle")

@@ -3,7 +3,7 @@
 import numpy as np
 import xxhash
 
-from kerbflow.llm.hashing import mix
+from kerbflow.llm.hashing import mix, random_keys
 
 WORD_TYPE = np.dtype("<u4")
 
@@ -37,7 +37,7 @@ def labelled_shingles(words: np.ndarray, shingle_words: int) -> np.ndarray:
 
 def permutations(count: int, seed: int) -> np.ndarray:
     """Odd multipliers, each of which orders the shingle hashes in a way of its own."""
-    return mix(mix(np.array([seed % 2**64], np.uint64)) + np.arange(1, count + 1, dtype=np.uint64)) | 1
+    return random_keys(count, seed) | 1
 
 
 def sketch(shingles: np.ndarray, orders: np.ndarray, minima: int) -> np.ndarray:

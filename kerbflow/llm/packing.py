@@ -45,7 +45,8 @@ def cut_pieces(
     documents beyond ``capacity`` are cut, into full pieces and a rest. Every row is a document,
     also a repeated one or one with a null id. Other columns are ignored.
     """
-    vocabulary, step = Vocabulary(documents.sparkSession, tokenizer_path), capacity * ID_TYPE.itemsize
+    vocabulary = Vocabulary(documents.sparkSession, tokenizer_path)
+    step = capacity * ID_TYPE.itemsize
 
     def cut(batch):
         encoded = vocabulary.encode(batch, end_id).to_pylist()
@@ -114,9 +115,8 @@ def pack(
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Per ``sequence_id`` its ``ids``, and as ``pieces`` where each document lies in them."""
-    gathered = placed.groupBy("sequence_id").agg(
-        F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids"))).alias("all")
-    )
+    pieces = F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids"))
+    gathered = placed.groupBy("sequence_id").agg(F.sort_array(pieces).alias("all"))
     return gathered.select(
         "sequence_id",
         F.aggregate("all.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),

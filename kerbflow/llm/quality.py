@@ -142,8 +142,8 @@ def ablations(
     ``always_with`` has the bits of the other rules that every such document fails too, any of
     which makes this one redundant; ``ever_with`` has those that at least one does.
     """
-    listed = [F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.bit).alias("bit")) for rule in rules]
-    patterns = _patterns(ledger).select("*", F.inline(F.array(*listed)))
+    listed = F.array(*[F.struct(F.lit(rule.name), F.lit(rule.bit)) for rule in rules])
+    patterns = _patterns(ledger).select("*", F.inline(listed).alias("rule", "bit"))
     others = F.expr("failures & ~shiftleft(1L, bit)")
     fails = F.col("failures") != others
     rescued = policy.keeps(others, F.col("evaluated")) & ~verdict(policy)
@@ -201,10 +201,10 @@ def _with_ledger(rows: DataFrame, rules: Sequence[Rule], insults: Collection[str
         n_bullet_lines=lines_like(lambda line: line.rlike(r"^\s*+[-*•‣◦]\s")),
         n_ellipsis_lines=lines_like(lambda line: line.endswith("...") | line.endswith("…")),
     )
-    failures = sum((F.expr(rule.fails).cast("bigint") * (1 << rule.bit) for rule in rules), F.lit(0))
+    failed = [F.expr(rule.fails).cast("bigint") * (1 << rule.bit) for rule in rules]
     return measured.drop("words", "lines").withColumns(
         {
-            "failures": failures.cast("bigint"),
+            "failures": sum(failed, F.lit(0)).cast("bigint"),
             "evaluated": F.lit(sum(1 << bit for bit in bits)).cast("bigint"),
         }
     )

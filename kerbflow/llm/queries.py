@@ -46,6 +46,45 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+_POLICY = quality.CURRENT_POLICY
+_FAILURES = " + ".join(f"({rule.fails})::BIGINT * {1 << rule.bit}" for rule in quality.RULES)
+QUALITY_VERDICTS_SQL = rf"""WITH
+split AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
+            AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place + ahead) AS covered
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(5) AS t(ahead)
+    GROUP BY doc_id),
+measured AS (
+    SELECT doc_id, len(words) AS n_words,
+        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+        len(regexp_extract_all(body, '!')) AS n_exclamations,
+        len(regexp_extract_all(body, '[\x00-\x08\x0E-\x1F\x{{FFFD}}]')) AS n_broken_chars,
+        len([w FOR w IN words IF w = upper(w) AND w <> lower(w)]) AS n_upper_words,
+        len([w FOR w IN words IF NOT regexp_matches(w, '\pL')]) AS n_letterless_words,
+        len([w FOR w IN words IF trim(lower(w), '.,;:!?"''()') IN {quality.INSULTS}]) AS n_insults,
+        coalesce(covered, 0) AS n_repeat_words, len(lines) AS n_lines,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        len([line FOR line IN lines IF regexp_matches(line, '^\s*[-*•‣◦]\s')]) AS n_bullet_lines,
+        len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)$')]) AS n_ellipsis_lines
+    FROM split LEFT JOIN repeats USING (doc_id))
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+    failures & {_POLICY.hard} = 0 AND bit_count(failures & {_POLICY.soft}) <= {_POLICY.tolerated}
+        AS kept,
+    failures, {_POLICY.version} AS policy_version
+FROM (SELECT *, {_FAILURES} AS failures FROM measured)"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quality ledger, and judge each document from it by the current policy."""
     ledger = quality.build_ledger(read_table(spark, data_dir, "documents"))
@@ -77,9 +116,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
     def listed(spans: Column) -> Column:
-        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-        return F.array_join(each, ",")
+        return F.array_join(F.transform(spans, written), ",")
 
     return sanitise(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",

@@ -101,7 +101,8 @@ def generalise(term: str) -> str | None:
 def _with_identifiers(documents: DataFrame) -> DataFrame:
     # Most texts have neither a digit nor an at sign, and need not be sent to Python.
     suspect = F.when(F.col("text").rlike("[0-9@]"), F.col("text")).otherwise("")
-    return wrap(documents).select("row", each_value(find_identifiers, SPANS)(suspect).alias("spans"))
+    spans = each_value(find_identifiers, SPANS)(suspect)
+    return wrap(documents).select("row", spans.alias("spans"))
 
 
 def _contexts(exposed: DataFrame, limits: DisclosureLimits) -> DataFrame:
@@ -125,19 +126,17 @@ def _disclosures(documents: DataFrame, contexts: DataFrame, limits: DisclosureLi
         "entity", F.col("n_together").alias("n_entity")
     )
     forms = checkpoint(_document_counts(documents, pairs.select("form").distinct()))
-    n_documents = F.lit(documents.count())
-    # A term that touches an identifier is a word of its own only once that is cut out.
-    n_form = F.greatest("n_form", "n_together")
-    counted = pairs.join(entities, "entity").join(forms, "form", "left").withColumn("n_form", n_form)
-    measured = counted.withColumns(
-        {
-            "disclosure": F.log2(n_documents / F.col("n_entity") * (F.col("n_together") / F.col("n_form"))),
-            "information": F.log2(n_documents / F.col("n_entity")),
-        }
+    rarity = F.lit(documents.count()) / F.col("n_entity")
+    disclosure, information = F.col("disclosure"), F.col("information")
+    return (
+        pairs.join(entities, "entity")
+        .join(forms, "form", "left")
+        # A term that touches an identifier is a word of its own only once that is cut out.
+        .withColumn("n_form", F.greatest("n_form", "n_together"))
+        .withColumn("disclosure", F.log2(rarity * (F.col("n_together") / F.col("n_form"))))
+        .withColumn("information", F.log2(rarity))
+        .withColumn("risky", (disclosure > 0) & (disclosure * limits.strictness >= information))
     )
-    disclosure = F.col("disclosure")
-    risky = (disclosure > 0) & (disclosure * limits.strictness >= F.col("information"))
-    return measured.withColumn("risky", risky)
 
 
 def _document_counts(documents: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.corpus import batch_udf, unwrap
-from kerbflow.llm.hashing import mix
+from kerbflow.llm.hashing import mix, random_keys
 
 FEISTEL_STEPS = 8
 RANGES_PER_PARTITION = 8
@@ -37,8 +37,7 @@ class Shuffle:
         return self._walk(np.asarray(slots) * self.n_shards + shards, self._keys()[::-1])
 
     def _keys(self) -> np.ndarray:
-        seed = mix(np.array([self.seed % 2**64], np.uint64))
-        return mix(seed + np.arange(1, FEISTEL_STEPS + 1, dtype=np.uint64))
+        return random_keys(FEISTEL_STEPS, self.seed)
 
     def _walk(self, numbers: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Encipher within the next power of four, again and again until back among the rows."""
@@ -89,7 +88,7 @@ def assign_shards(documents: DataFrame, n_shards: int, seed: int = 0) -> DataFra
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Store rows in a folder per shard. Many tasks share a shard; file names keep the slot order."""
+    """Store rows in a folder per shard. Many tasks share a shard; file names keep slot order."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(str(folder))
 

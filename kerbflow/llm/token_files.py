@@ -82,7 +82,8 @@ def write_token_files(
     before = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
     start = F.col("start") + F.lit(np.fromiter(before, np.int64))[F.col("part").cast("int")]
     draft = home.staging()
-    listed.select("file", start.alias("start"), "n_tokens").hint("rebalance").write.parquet(draft.path)
+    manifest = listed.select("file", start.alias("start"), "n_tokens")
+    manifest.hint("rebalance").write.parquet(draft.path)
     draft.publish_as(home / MANIFEST)
 
 
@@ -129,7 +130,8 @@ class TokenFile:
         """The file's documents in order, in batches of bounded size."""
         doc_ids, is_null, counts = self._documents.T
         starts = counts.cumsum() - counts
-        for rows in np.split(np.arange(len(counts)), np.diff(starts // _CHUNK_IDS).nonzero()[0] + 1):
+        cuts = np.flatnonzero(np.diff(starts // _CHUNK_IDS)) + 1
+        for rows in np.split(np.arange(len(counts)), cuts):
             first, ends = starts[rows[0]], starts[rows] + counts[rows]
             ids = np.split(self.ids(first, ends[-1]).astype(ID_TYPE, copy=False), ends[:-1] - first)
             yield pa.record_batch(

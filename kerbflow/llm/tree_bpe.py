@@ -35,7 +35,7 @@ class Encoded(NamedTuple):
 def encode_documents(
     documents: DataFrame, tokenizer_path: str, leaf_chars: int = 32_768, decode: bool = False
 ) -> DataFrame:
-    """``doc_id`` and ``ids`` of each row; with ``decode`` also the text they decode to, ``decoded``.
+    """``doc_id`` and ``ids`` of each row; with ``decode`` also their text, ``decoded``.
 
     The result does not depend on ``leaf_chars``. Texts up to that length are encoded where they
     are read. A null or empty text has no ids. Null ids pass through, repeated rows stay repeated,

@@ -115,11 +115,12 @@ def evaluate_captures(
     precedence = F.struct(
         F.length(listed_host), F.length("pattern"), F.col("action") == "block", "list_name"
     )
+    deciding = F.max_by(F.struct(*intervals.columns), precedence)
     decisions = (
         probes.join(in_period, ["pattern", "period"])
         .where(in_force)
         .groupBy(*visit)
-        .agg(F.max_by(F.struct(*intervals.columns), precedence).alias("entry"), F.count("*").alias("n"))
+        .agg(deciding.alias("entry"), F.count("*").alias("n"))
     )
     verdict = (
         F.when(F.col("host").isNull(), "bad_url")
@@ -134,33 +135,31 @@ def evaluate_captures(
         verdict=verdict,
         kept=verdict.isin("allowed", "unlisted"),
         n_active=F.zeroifnull("n"),
-        **{name: F.col("entry")[name] for name in ("list_name", "pattern", "valid_from", "valid_to")},
+        **{name: F.col("entry")[name] for name in intervals.columns if name != "action"},
     )
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:
     """The host in lower case without user, port or last dot, else null; and the tidied path."""
     authority = F.lower(F.substring_index(F.regexp_extract(url, _AUTHORITY_AND_PATH, 1), "@", -1))
-    host = F.regexp_substr(F.regexp_replace(authority, r"\.?(?::[0-9]*+)?$", ""), F.lit(_SOUND_HOST))
+    host = F.regexp_replace(authority, r"\.?(?::[0-9]*+)?$", "")
     path = F.regexp_replace(F.regexp_extract(url, _AUTHORITY_AND_PATH, 2), r"[/\\]+", "/")
-    return host, F.rtrim(path, F.lit("/"))
+    return F.regexp_substr(host, F.lit(_SOUND_HOST)), F.rtrim(path, F.lit("/"))
 
 
 def _covering_patterns(labels: int, segments: int) -> Column:
     """Each parent domain of ``host`` with each leading part of ``path``, up to the given depths."""
 
     def cuts(column: str, separator: str, first: int, last: int) -> Column:
-        counts = F.sequence(F.lit(first), F.lit(last))
-        return F.array_distinct(
-            F.transform(
-                counts, lambda n: F.call_function("substring_index", F.col(column), F.lit(separator), n)
-            )
-        )
+        def cut(count: Column) -> Column:
+            return F.call_function("substring_index", F.col(column), F.lit(separator), count)
 
-    domains, prefixes = cuts("host", ".", -labels, -1), cuts("path", "/", 1, segments + 1)
-    return F.flatten(
-        F.transform(domains, lambda domain: F.transform(prefixes, lambda path: F.concat(domain, path)))
-    )
+        return F.array_distinct(F.transform(F.sequence(F.lit(first), F.lit(last)), cut))
+
+    def with_paths(domain: Column) -> Column:
+        return F.transform(cuts("path", "/", 1, segments + 1), lambda path: F.concat(domain, path))
+
+    return F.flatten(F.transform(cuts("host", ".", -labels, -1), with_paths))
 
 
 def _period(instant: str, days: int) -> Column:

@@ -3,8 +3,9 @@
 import random
 import re
 
-from kerbflow.llm.license_signatures import BASE_PHRASES, SIGNATURES
+from kerbflow.llm.license_signatures import SIGNATURES
 from kerbflow.llm.licenses import scan_licenses
+from tests.llm.brute_force import base_findings, words_of
 from tests.llm.samples import documents, in_order, odd_rows, prose, runs_python
 from tests.rows import tuples
 
@@ -28,24 +29,6 @@ NOTICES = {
 }
 
 
-def words_of(text: str | None) -> list[str]:
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
-
-
-def base_findings(text: str | None) -> tuple:
-    words = words_of(text)
-    phrases = [(label, phrase.split()) for label, _, phrase in BASE_PHRASES]
-    places = [
-        (at, label)
-        for at in range(len(words))
-        for label, phrase in phrases
-        if words[at : at + len(phrase)] == phrase
-    ]
-    starts = [at for at, _ in places] or [None]
-    return len(words), len(places), starts[0], starts[-1], sorted({label for _, label in places})
-
-
 def detections_by_brute_force(text: str) -> list[tuple]:
     """Every rule without its keyword gate, and every two matches compared."""
     line = " ".join(words_of(text)) + " "
@@ -82,7 +65,8 @@ def test_the_most_specific_detection_wins(spark):
 
 def test_gates_and_sweeps_equal_brute_force(spark):
     rng = random.Random(8)
-    parts = [*NOTICES, "unlike the", "compatible with", "or later", "mit", "license", "gpl 2", "cc by"]
+    fragments = ["unlike the", "compatible with", "or later", "mit", "license", "gpl 2", "cc by"]
+    parts = [*NOTICES, *fragments]
     texts = [" ".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(150)]
     found = [list(map(tuple, own)) for own in detections(spark, texts)]
     assert found == list(map(detections_by_brute_force, texts))

@@ -1,8 +1,6 @@
 """Near-duplicate classes against comparing every two texts."""
 
 import random
-from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,35 +9,13 @@ from hypothesis import strategies as st
 
 from kerbflow.llm import near_duplicates, order_minhash
 from kerbflow.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes
+from tests.llm.brute_force import classes_by_brute_force, edit_distance
 from tests.llm.samples import documents, edited, in_order, odd_rows, prose
 from tests.rows import tuples, values
 
 sequences = st.lists(st.integers(0, 3), max_size=25)
 
 
-def edit_distance(a: list, b: list) -> int:
-    above = list(range(len(b) + 1))
-    for row, left in enumerate(a, 1):
-        current = [row]
-        for at, right in enumerate(b):
-            current.append(min(above[at] + (left != right), above[at + 1] + 1, current[-1] + 1))
-        above = current
-    return above[-1]
-
-
-def classes_by_brute_force(texts: list[str]) -> list[tuple[int, int]]:
-    words = [text.lower().split() for text in texts]
-    shingles = [Counter(zip(*(own[at:] for at in range(5)), strict=False)) for own in words]
-    classes = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        common, either = (shingles[a] & shingles[b]).total(), (shingles[a] | shingles[b]).total()
-        if classes[a] != classes[b] and 5 * common >= 4 * either:
-            if 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b])):
-                kept, merged = sorted((classes[a], classes[b]))
-                classes = [kept if name == merged else name for name in classes]
-    return list(enumerate(classes))
-
-
 def buckets(text: str, count: int = 400) -> np.ndarray:
     shingles = order_minhash.labelled_shingles(order_minhash.hash_words(text), 5)
     return order_minhash.sketch(shingles, order_minhash.permutations(count, 0), 3)

@@ -2,7 +2,6 @@
 
 import random
 from collections import defaultdict
-from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -10,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbflow.llm import packing
+from tests.llm.brute_force import count_sequences
 from tests.llm.samples import as_ids, documents, in_order, odd_rows, prose
 from tests.rows import frame, tuples
 
@@ -31,18 +31,6 @@ def fewest_bins(lengths: list[int], capacity: int, loads: tuple[int, ...] = ())
     return min(fewest_bins(rest, capacity, option) for option in options)
 
 
-def count_sequences(placed, capacity: int) -> int:
-    """The number of sequences, after checking that each is gapless and not overfull."""
-    sequences = defaultdict(list)
-    for sequence, offset, length in tuples(placed, "sequence_id", "offset", "length"):
-        sequences[sequence].append((offset, length))
-    for pieces in sequences.values():
-        offsets, lengths = zip(*pieces, strict=True)
-        assert list(offsets) == list(accumulate(lengths, initial=0))[:-1]
-        assert sum(lengths) <= capacity
-    return len(sequences)
-
-
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=60))
 def test_best_fit_equals_the_textbook_loop(lengths):
     loads = []

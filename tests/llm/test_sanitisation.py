@@ -4,7 +4,6 @@ Every name, address and number here is made up for the tests.
 """
 
 import math
-import re
 import time
 
 import pytest
@@ -13,41 +12,13 @@ from hypothesis import strategies as st
 
 from kerbflow.llm.identifiers import find_identifiers
 from kerbflow.llm.sanitisation import DisclosureLimits, disclosures, sanitise
+from tests.llm.brute_force import plain_identifiers
 from tests.llm.samples import documents, in_order, odd_rows, prose
 from tests.rows import tuples
 
 FRAGMENTS = [*"019a.-+ ()@_\U0001f6a6٣", "255", "256", "1.2.3", "x@y.zz", "4111 1111 ", "+44 20"]
 
 
-def digits(written: str) -> list[int]:
-    return [int(character) for character in written if character in "0123456789"]
-
-
-def passes_luhn(number: list[int]) -> bool:
-    weighted = [digit * (1 + place % 2) for place, digit in enumerate(reversed(number))]
-    return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
-
-
-PLAIN_RULES = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda _: True),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-    "card": (
-        r"[0-9]([\x20-]?[0-9])+",
-        lambda found: 13 <= len(digits(found)) <= 19 and passes_luhn(digits(found)),
-    ),
-    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
-}
-
-
-def plain_identifiers(text: str) -> list[tuple[str, int, int]]:
-    return [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in PLAIN_RULES.items()
-        for match in re.finditer(pattern, text)
-        if is_valid(match[0])
-    ]
-
-
 @pytest.fixture(scope="module")
 def clinic(spark):
     """One address always stands beside a rare name, a rare postcode and common words."""
@@ -82,7 +53,9 @@ def test_disclosure_follows_from_the_counts(clinic):
 def test_telling_terms_are_generalised_or_removed(clinic):
     before = dict(tuples(clinic, "doc_id", "text"))
     result = {row.doc_id: row for row in sanitise(clinic).collect()}
-    assert result[3].text == "Write to [REMOVED] at [EMAIL] in 941* today a b c d e f g h i [REMOVED]"
+    assert result[3].text == (
+        "Write to [REMOVED] at [EMAIL] in 941* today a b c d e f g h i [REMOVED]"
+    )
     assert [(kind, before[3][start:end]) for kind, start, end in result[3].spans] == [
         ("email", "Z@MAIL.EXAMPLE"),
         ("generalised", "94117"),

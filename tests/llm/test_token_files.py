@@ -13,7 +13,7 @@ from kerbflow.llm.token_files import TokenFile, read_token_files, write_token_fi
 from tests.llm.samples import as_ids, documents, in_order, odd_rows, prose
 from tests.rows import tuples
 
-near_powers = st.builds(lambda bits, less: max(0, 2**bits - less), st.integers(0, 32), st.integers(1, 3))
+near_powers = st.sampled_from([max(0, 2**bits - less) for bits in range(33) for less in (1, 2, 3)])
 runs = st.lists(st.tuples(near_powers, st.sampled_from([1, 1, 2, 7, 130, 500])), min_size=1)
 
 

@@ -70,7 +70,9 @@ def test_verdicts_equal_replaying_the_log(spark, period_days):
         )
         for _ in range(80)
     ]
-    visits = [(rng.choice(hosts), rng.choice(paths), at(day=rng.randrange(120))) for _ in range(600)]
+    visits = [
+        (rng.choice(hosts), rng.choice(paths), at(day=rng.randrange(120))) for _ in range(600)
+    ]
     expected = [replayed_verdict(*visit, entries) for visit in visits]
     captures = [(f"https://{host}{path}?q=1", when) for host, path, when in visits]
     assert set(expected) == {"allowed", "blocked", "unlisted"}
