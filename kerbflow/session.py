@@ -1,5 +1,7 @@
 """Session settings, and the shared folder that holds checkpoints and intermediate tables."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
@@ -67,7 +69,8 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder,
+    which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -75,6 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="kerbflow-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
