@@ -41,9 +41,10 @@ def find_patterns(
 
     The search ends when no centre moves by more than ``tolerance``.
     """
-    total = curves.count()
-    if total == 0:
-        return []
+    total, least, greatest = curves.agg(F.count("*"), F.min("curve"), F.max("curve")).first()
+    # K-means needs two different curves.
+    if least == greatest:
+        return [Pattern(least, least, total)] if total else []
     # The seeded start of k-means depends on how rows are laid out, so fix that by the data alone.
     tasks = min(math.ceil(total / _CURVES_PER_TASK), _MAX_TASKS)
     laid_out = curves.repartition(tasks, *key).sortWithinPartitions(*key)

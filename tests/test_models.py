@@ -208,7 +208,7 @@ def test_with_nothing_to_learn_from(spark, tmp_path):
     assert [0 <= risk <= 1 for risk in risks] == [True, True]
     assert values(learning.incident_classifier(spark, folder), "score") == [0.5, 0.5]
     assert learning.profile_clusters(spark, folder).isEmpty()
-    assert learning.unusual_days(spark, folder).isEmpty()
+    assert tuples(learning.unusual_days(spark, folder), "n_hours", "score") == [(2, 0)]
 
 
 def test_profile_clusters_find_the_four_kinds(spark, town_dir, settings):
