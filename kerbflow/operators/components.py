@@ -13,6 +13,8 @@ from kerbflow.session import checkpoint
 TASK_EDGES_SETTING = "spark.kerbflow.components.edgesPerTask"
 DEFAULT_TASK_EDGES = 250_000
 
+_LABELS = "node bigint, component bigint"
+
 
 def number_nodes(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``node``, a lasting id that rises with ``order``.
@@ -41,14 +43,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     task_edges = int(spark.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES)))
     edges = checkpoint(edges.select("a", "b").where(F.col("a") != F.col("b")))
-    tasks = max(1, math.ceil(edges.count() / task_edges))
+    tasks = math.ceil(edges.count() / task_edges)
+    if tasks <= 1:
+        return checkpoint(edges.coalesce(1).mapInArrow(_contract, _LABELS))
 
     reverse = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
     shares = edges.union(reverse).repartitionByRange(tasks, "a", "b")
-    parts = checkpoint(shares.mapInArrow(_contract, "node bigint, component bigint"))
-    if tasks == 1:
-        return parts
-
+    parts = checkpoint(shares.mapInArrow(_contract, _LABELS))
     homes = checkpoint(parts.groupBy("node").agg(F.min("component").alias("home")))
     ties = parts.join(homes, "node").select("component", "home").distinct().toDF("a", "b")
     members = homes.select(F.col("node").alias("member"), F.col("home").alias("node"))
