@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.corpus import batch_udf, texts, unwrap
 from kerbflow.llm.tokens import END_ID, ID_TYPE, Vocabulary, count_ids
+from kerbflow.operators.frames import broadcast_if_small
 from kerbflow.session import checkpoint
 
 CAPACITY = 4096
@@ -31,9 +32,14 @@ _PLACEMENT = ("part", "bin", "offset", "n_bins", "bound")
 def pack_documents(
     documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID
 ) -> DataFrame:
-    """Training sequences of at most ``capacity`` tokens: cut, pack and assemble in one call."""
+    """Training sequences of at most ``capacity`` tokens: cut, pack and assemble in one call.
+
+    Only the lengths take part in the packing and its exchanges. The ids join them afterwards.
+    """
     pieces = cut_pieces(documents, tokenizer_path, capacity, end_id)
-    return assemble_sequences(pack(pieces, capacity))
+    pieces = checkpoint(pieces.withColumn("number", F.monotonically_increasing_id()))
+    places = pack(pieces.drop("ids"), capacity).select("number", "sequence_id", "offset")
+    return assemble_sequences(pieces.join(broadcast_if_small(places), "number"))
 
 
 def cut_pieces(
