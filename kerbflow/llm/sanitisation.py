@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.corpus import digest, each_value, texts, unwrap, wrap
 from kerbflow.llm.identifiers import entity, find_identifiers
-from kerbflow.operators.frames import broadcast_if_small, evaluated_once
+from kerbflow.operators.frames import evaluated_once
 from kerbflow.session import checkpoint
 
 STEM_CHARS = 3
@@ -39,13 +39,14 @@ class DisclosureLimits:
     """When a term counts as giving an entity away.
 
     ``strictness`` 1 hides only terms that identify it outright; 2 those that give half of its
-    information. A term is near if it is among the ``window`` terms before or after. Fewer than
-    ``min_documents`` co-occurrences are no evidence, since every rare word is near something.
+    information. A term is near if it is among the ``window`` terms before or after. Once is
+    enough, since a rare name leads straight to the one document with the address. Raise
+    ``min_documents`` to hide only the terms that accompany an entity again and again.
     """
 
     strictness: float = 1.25
     window: int = 8
-    min_documents: int = 3
+    min_documents: int = 1
 
 
 DEFAULT_LIMITS = DisclosureLimits()
@@ -68,7 +69,7 @@ def sanitise(
     contexts = _contexts(exposed, limits)
     risky = _disclosures(documents, contexts, limits).where("risky").select("entity", "form")
     to_hide = (
-        contexts.join(broadcast_if_small(risky), ["entity", "form"], "left_semi")
+        contexts.join(checkpoint(risky), ["entity", "form"], "left_semi")
         .groupBy("digest")
         .agg(F.collect_set("form").alias("forms"))
     )
@@ -149,8 +150,9 @@ def _document_counts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     forms = evaluated_once(texts(documents), terms=terms).select(
         F.explode(F.concat("terms", F.array_distinct(stems))).alias("form")
     )
-    found = forms.join(broadcast_if_small(wanted), "form", "left_semi")
-    return found.groupBy("form").agg(F.count("*").alias("n_form"))
+    # The wanted forms grow with the corpus. Counting first shuffles each form once per task.
+    counts = forms.groupBy("form").agg(F.count("*").alias("n_form"))
+    return counts.join(wanted, "form", "left_semi")
 
 
 def _terms_outside(text: str, spans: list[dict]) -> list[re.Match]:

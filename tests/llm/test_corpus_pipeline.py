@@ -1,4 +1,4 @@
-"""Each stage's decisions take effect. The address and the abuse are made up for the test."""
+"""Each stage's decisions take effect. The name, address and abuse are made up for the test."""
 
 import zlib
 
@@ -11,16 +11,18 @@ from tests.llm.samples import edited, prose
 from tests.rows import arrow_table, tuples, values
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, spans string"
+FAREWELL = "and if you have any questions write to"
 TEXTS = {
-    1: prose(200, 1),
-    2: prose(200, 1),
-    3: edited(prose(200, 1), 50),
+    1: f"{prose(200, 1)} {FAREWELL}",
+    2: f"{prose(200, 1)} {FAREWELL}",
+    3: edited(f"{prose(200, 1)} {FAREWELL}", 50),
     4: None,
     5: "buy now " * 50,
     6: f"{prose(80, 2)} you worthless moron",
-    7: f"{prose(80, 3)} kim@mail.example",
+    7: f"{prose(80, 3)} {FAREWELL} kim@mail.example Zyxmor",
     8: prose(5000, 4),
 }
+SANITISED = f"{prose(80, 3)} {FAREWELL} [EMAIL] [REMOVED]"
 
 
 @pytest.fixture
@@ -43,7 +45,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, folder):
         "near_duplicates": [1, 7, 8],
         "pii": [1, 7, 8],
     }
-    texts = [TEXTS[1], f"{prose(80, 3)} [EMAIL]", TEXTS[8]]
+    texts = [TEXTS[1], SANITISED, TEXTS[8]]
     assert [row[1:] for row in tuples(docs)] == [
         (text, None, "web", len(text), "mine") for text in texts
     ]
@@ -51,7 +53,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, folder):
 
 def test_the_sanitised_texts_are_what_gets_packed(spark, folder, word_bpe):
     expected = []
-    for number, text in [(1, TEXTS[1]), (7, f"{prose(80, 3)} [EMAIL]"), (8, TEXTS[8])]:
+    for number, text in [(1, TEXTS[1]), (7, SANITISED), (8, TEXTS[8])]:
         ids = np.array(word_bpe.ids(text) + [1], "<u4")
         expected += [(number, at, zlib.crc32(ids[at:][:4096])) for at in range(0, len(ids), 4096)]
     assert tuples(corpus_pipeline.run(spark, folder), "doc_id", "start", "ids_crc32") == expected

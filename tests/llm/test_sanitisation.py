@@ -17,6 +17,7 @@ from tests.llm.samples import documents, in_order, odd_rows, prose
 from tests.rows import tuples
 
 FRAGMENTS = [*"019a.-+ ()@_\U0001f6a6٣", "255", "256", "1.2.3", "x@y.zz", "4111 1111 ", "+44 20"]
+RECURRING = DisclosureLimits(min_documents=3)
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,7 @@ def test_long_runs_take_linear_time():
 
 
 def test_disclosure_follows_from_the_counts(clinic):
-    found = {row.form: row for row in disclosures(clinic).collect()}
+    found = {row.form: row for row in disclosures(clinic, RECURRING).collect()}
     name = found["zyxmor"]
     assert (name.n_together, name.n_entity, name.n_form) == (4, 4, 5)
     assert (name.disclosure, name.information) == pytest.approx((math.log2(64 / 5), 4))
@@ -52,7 +53,7 @@ def test_disclosure_follows_from_the_counts(clinic):
 
 def test_telling_terms_are_generalised_or_removed(clinic):
     before = dict(tuples(clinic, "doc_id", "text"))
-    result = {row.doc_id: row for row in sanitise(clinic).collect()}
+    result = {row.doc_id: row for row in sanitise(clinic, RECURRING).collect()}
     assert result[3].text == (
         "Write to [REMOVED] at [EMAIL] in 941* today a b c d e f g h i [REMOVED]"
     )
@@ -66,6 +67,14 @@ def test_telling_terms_are_generalised_or_removed(clinic):
     assert all((result[n].text, result[n].spans) == (before[n], []) for n in range(5, 64))
 
 
+def test_a_rare_name_gives_away_an_address_that_occurs_once(clinic):
+    result = sanitise(clinic).where("doc_id IN (4, 5)")
+    assert tuples(result, "doc_id", "text") == [
+        (4, "write to [REMOVED] at [EMAIL] today"),
+        (5, "Zyxmor is also a brand of soap"),
+    ]
+
+
 def test_a_laxer_limit_spares_what_also_occurs_elsewhere(clinic):
     lax = sanitise(clinic, DisclosureLimits(strictness=1), spans=None)
     assert lax.columns == clinic.columns
@@ -82,7 +91,7 @@ def test_odd_rows(spark):
         f"{long_text} end@mail.example": f"{long_text} [EMAIL]",
     }
     rows = odd_rows() + [(None, text) for text in exposed] * 2
-    result = sanitise(documents(spark, rows, "row", "forms", "result"))
+    result = sanitise(documents(spark, rows, "row", "forms", "result"), RECURRING)
     assert tuples(result, "doc_id", "text", "forms") == in_order(
         (number, exposed.get(text, text), "forms") for number, text in rows
     )
