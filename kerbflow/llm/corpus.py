@@ -21,7 +21,7 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def prepare(spark: SparkSession) -> SparkSession:
     """Configure the session, and bound the text that a Python worker holds at a time."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, "8m")
+        spark.conf.set(BATCH_BYTES_SETTING, "2m")
     return configure(spark)
 
 

@@ -5,7 +5,6 @@ A column of ids is binary: little-endian unsigned 32-bit integers, ready for ``n
 
 import os
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _PUNCTUATION = "[.,;:!?#$%&*]"
 _PROBE = "The\tÉté,\nof\vWORDS!!\fends\rhere.  Yes#$%&*;:?"
 _LIBRARY_BATCH = 1024
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,7 +47,7 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         # A worker unpacks a broadcast once, so the empty cache beside it lasts from task to task.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, []))
         plain = " ".join(_respell(pa.array(_PROBE.split())).to_pylist()).split()
         whole, *words = _ask(tokenizer, [_PROBE, *plain])
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
@@ -86,20 +86,24 @@ class Vocabulary:
         return join_tokens
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        tokenizer, known = self._shared.value
+        """The ids of distinct words. The cache is Arrow batches, a fifth the size of a dict."""
+        tokenizer, cache = self._shared.value
+        known = pa.Table.from_batches(cache, _KNOWN_WORDS)
+        found = known.filter(pc.is_in(known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, found["word"].combine_chunks())))
+        learned = pa.record_batch([new, _ask(tokenizer, new.to_pylist())], schema=_KNOWN_WORDS)
         if len(known) > CACHED_WORDS:
             # Common words are met first, so the newer half of the cache is the rarer one.
-            for word in list(islice(known, CACHED_WORDS // 2, None)):
-                del known[word]
-        words = words.to_numpy(zero_copy_only=False)
-        ids = list(map(known.get, words))
-        new = [place for place, found in enumerate(ids) if found is None]
-        for place, found in zip(new, _ask(tokenizer, words[new].tolist()), strict=True):
-            ids[place] = known[words[place]] = found
-        return pa.array(ids, pa.binary())
+            cache[:] = known[: CACHED_WORDS // 2].combine_chunks().to_batches()
+        if len(new):
+            cache.append(learned)
+        answers = pa.concat_batches([*found.to_batches(), learned])
+        return answers["ids"].take(pc.index_in(words, answers["word"]))
 
 
 def _ask(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    # A task has one core. The library would start a thread, with its own heap, for every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return [
         np.array(encoding.ids, ID_TYPE).tobytes()
         for first in range(0, len(texts), _LIBRARY_BATCH)
