@@ -31,10 +31,21 @@ Search = Callable[[np.ndarray, np.ndarray, np.ndarray, int], Iterator[Scored]]
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many indexed rows and how many queries one task holds."""
+    """About how many indexed rows one task holds, and how many queries at most and at least."""
 
     shard_rows: int = 65_536
-    block_queries: int = 1024
+    block_queries: int = 32_768
+    least_block_queries: int = 1024
+
+    def cut(self, n_rows: int, n_queries: int, cores: int) -> tuple[int, int]:
+        """The numbers of shards and of blocks.
+
+        Each block gets a copy of every shard, so there are only as many as memory demands or idle
+        cores can use. No result depends on the blocks.
+        """
+        shards = max(1, math.ceil(n_rows / self.shard_rows))
+        useful = math.ceil(min(cores / shards, n_queries / self.least_block_queries))
+        return shards, max(1, useful, math.ceil(n_queries / self.block_queries))
 
 
 DEFAULT_TILING = Tiling()
@@ -152,8 +163,8 @@ def _search_tiles(
     if k < 1:
         raise ValueError("k must be at least 1")
     vectors, queries = checkpoint(_usable(vectors)), checkpoint(_usable(queries))
-    shards = max(1, math.ceil(vectors.count() / tiling.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / tiling.block_queries))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards, blocks = tiling.cut(vectors.count(), queries.count(), cores)
 
     def one_of(count: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")

@@ -63,6 +63,12 @@ def test_a_query_in_a_cluster_meets_few_rows():
     assert max(met) < len(points) / 20
 
 
+def test_shards_are_copied_only_for_memory_or_idle_cores():
+    assert Tiling().cut(60_000, 3000, cores=1000) == (1, 3)
+    assert Tiling().cut(600_000, 30_000, cores=8) == (10, 1)
+    assert Tiling().cut(6_000_000, 300_000, cores=8) == (92, 10)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     sound = [(1, [1, 0]), (2, [2, 0]), (2, [2, 0]), (3, [2, 5]), (4, [-1, 0]), (5, [1, 1, 1])]
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [-math.inf, 1]]
