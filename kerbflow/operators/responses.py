@@ -56,10 +56,22 @@ def cast_timestamp(rows: DataFrame, column: str, strict: bool = True) -> DataFra
     return rows.withColumn(column, value)
 
 
-def parse_flow(responses: DataFrame, speed_type: str = "double") -> DataFrame:
-    """Replace ``body`` by ``raw_speed``, ``free_flow_speed``, ``travel_time``, ``confidence``.
+def travel_fields(
+    travel_time_key: str = TRAVEL_TIME_KEY, confidence_key: str = CONFIDENCE_KEY
+) -> dict[str, Column]:
+    """``travel_time`` and ``confidence``, as extra fields to parse. Each is null if unusable."""
+    return {
+        "travel_time": json_values.integer(SEGMENT_KEY, travel_time_key),
+        "confidence": json_values.number(SEGMENT_KEY, confidence_key),
+    }
+
 
-    Each is null if it is unusable. ``reason`` is null for a usable body, else the first of:
+def parse_flow(
+    responses: DataFrame, speed_type: str = "double", **extra_fields: Column
+) -> DataFrame:
+    """Replace ``body`` by ``raw_speed``, ``free_flow_speed``, ``extra_fields`` and ``reason``.
+
+    ``reason`` is null for a usable body, and otherwise the first of:
 
     * ``malformed_json``: the body is null, empty or not JSON;
     * ``missing_field``: one of the two speed keys is absent;
@@ -75,8 +87,7 @@ def parse_flow(responses: DataFrame, speed_type: str = "double") -> DataFrame:
         "body",
         raw_speed=read_speed(SEGMENT_KEY, SPEED_KEY),
         free_flow_speed=read_speed(SEGMENT_KEY, FREE_FLOW_KEY),
-        travel_time=json_values.integer(SEGMENT_KEY, TRAVEL_TIME_KEY),
-        confidence=json_values.number(SEGMENT_KEY, CONFIDENCE_KEY),
+        **extra_fields,
         is_json=json_values.is_valid(),
         has_speed=json_values.has(SEGMENT_KEY, SPEED_KEY),
         has_free_flow=json_values.has(SEGMENT_KEY, FREE_FLOW_KEY),
@@ -99,14 +110,13 @@ def flow_metrics(
     metrics = {
         "current_speed": json_values.number(SEGMENT_KEY, SPEED_KEY),
         "free_flow_speed": json_values.number(SEGMENT_KEY, FREE_FLOW_KEY),
-        "travel_time": json_values.integer(SEGMENT_KEY, travel_time_key),
-        "confidence": json_values.number(SEGMENT_KEY, confidence_key),
+        **travel_fields(travel_time_key, confidence_key),
     }
     parsed = json_values.extract(filter_status(responses), "body", **metrics)
     return parsed.select("response_id", "location_id", *metrics).distinct()
 
 
-def screen(responses: DataFrame) -> DataFrame:
+def screen(responses: DataFrame, **extra_fields: Column) -> DataFrame:
     """Each successful response once, parsed. Its arrival stands in for a missing poll time.
 
     Damaged lines stay, as ``malformed_json`` without an id.
@@ -115,7 +125,7 @@ def screen(responses: DataFrame) -> DataFrame:
     if DAMAGED_LINE in responses.columns:
         wanted |= F.col(DAMAGED_LINE).isNotNull()
     stamped = stamp_batch(responses.where(wanted), F.col("landed_at"))
-    return parse_flow(stamped).drop("status_code").distinct()
+    return parse_flow(stamped, **extra_fields).drop("status_code").distinct()
 
 
 def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
