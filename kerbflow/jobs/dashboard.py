@@ -10,7 +10,6 @@ from kerbflow.functions import clock, traffic
 from kerbflow.jobs.loads import load_lake
 from kerbflow.operators import congestion, incidents, maps, speeds, travel_times
 from kerbflow.operators.frames import stack
-from kerbflow.operators.locations import POINT_DETAILS
 from kerbflow.operators.readings import drop_copies
 from kerbflow.session import cached, concurrently
 from kerbflow.sinks.batch_log import BatchFolders, write_parquet
@@ -79,7 +78,7 @@ def run_dashboard_load(
     """Load the JSON-lines responses in a folder into a lake, and rebuild the dashboard from it."""
     locations = location_table(spark, locations_path)
     lake = load_lake(scan_responses(spark, response_folder), locations, lake_folder)
-    Dashboard(spark, dashboard_folder).refresh(lake.read().drop(*POINT_DETAILS), locations)
+    Dashboard(spark, dashboard_folder).refresh(lake.read(), locations)
 
 
 def write_zoom_tiles(readings: DataFrame, locations: DataFrame, path: str) -> VersionedTable:

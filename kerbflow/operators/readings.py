@@ -25,12 +25,13 @@ def drop_copies(history: DataFrame) -> DataFrame:
 
 
 def join_locations(rows: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach each point's entry. An inner join drops the rows of unlisted points.
+    """Attach each point's entry, in place of any stored one. An inner join drops unlisted points.
 
     The list grows with the network, so there is no broadcast hint. Spark broadcasts it while its
     measured size allows; beyond that it shuffles, and splits the partitions of busy points.
     """
-    return rows.join(locations, "location_id", how)
+    entry = [column for column in locations.columns if column != "location_id"]
+    return rows.drop(*entry).join(locations, "location_id", how)
 
 
 def point_timeline(history: DataFrame, *columns: Column | str) -> Timeline:
