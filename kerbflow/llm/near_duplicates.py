@@ -81,8 +81,8 @@ def near_duplicate_classes(
     null id; a class of null ids alone has a null name. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    rows = texts(documents).select("doc_id", digest().alias("digest"))
-    classified = rows.join(_grouped_texts(documents, method), "digest", "left")
+    sketches = _sketches(documents, method)
+    classified = sketches.join(_grouped_texts(documents, sketches, method), "digest", "left")
     return classified.select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -95,16 +95,26 @@ def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = DEFAULT_ME
 
     Odd rows are classed as in :func:`near_duplicate_classes`.
     """
-    groups = broadcast_if_small(_grouped_texts(documents, method).drop("class_size"))
+    sketches = _sketches(documents, method)
+    groups = checkpoint(_grouped_texts(documents, sketches, method).drop("class_size"))
+    is_first = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    repeats = sketches.groupBy("digest", "doc_id").count().where(F.col("count") > 1)
+    ties = checkpoint(repeats.join(groups, "digest").where(is_first).select(*groups.columns))
+
     rows = wrap(documents).select("doc_id", "row", digest().alias("digest"))
-    marked = rows.join(groups, "digest", "left")
-    alone = marked.where(F.col("leads").isNull())
-    leaders = marked.where(F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return unwrap(alone.unionByName(leaders.dropDuplicates(["digest"])))
+    verdicts = groups.join(ties.select("digest", F.lit(True).alias("tied")), "digest", "left")
+    kept = rows.join(broadcast_if_small(verdicts), "digest", "left").where(
+        F.col("leads").isNull() | (is_first & F.col("tied").isNull())
+    )
+    if ties.isEmpty():
+        return unwrap(kept)
+    # Only where a class's first row is repeated do its copies have to meet.
+    tied = rows.join(broadcast_if_small(ties), "digest").where(is_first)
+    return unwrap(kept).union(unwrap(tied.dropDuplicates(["digest"])))
 
 
-def _grouped_texts(documents: DataFrame, method: OrderMinHash) -> DataFrame:
-    """``digest``, ``class_id``, ``class_size`` and ``leads``, for classes of several rows."""
+def _sketches(documents: DataFrame, method: OrderMinHash) -> DataFrame:
+    """``doc_id``, ``digest`` and ``buckets`` of each row."""
     if not 0 < method.threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     orders = permutations(method.buckets, method.seed)
@@ -112,20 +122,25 @@ def _grouped_texts(documents: DataFrame, method: OrderMinHash) -> DataFrame:
         lambda text: sketch(method.shingles(hash_words(text).tobytes()), orders, method.minima),
         "array<bigint>",
     )
-    rows = texts(documents).withColumn("digest", digest())
+    rows = texts(documents).withColumns({"digest": digest(), "buckets": buckets_of("text")})
+    return checkpoint(rows.drop("text"))
+
+
+def _grouped_texts(documents: DataFrame, sketches: DataFrame, method: OrderMinHash) -> DataFrame:
+    """``digest``, ``class_id``, ``class_size`` and ``leads``, for classes of several rows."""
+    # The numbers are only ever read from the checkpoint, so a retried task cannot change them.
     nodes = checkpoint(
-        rows.select("doc_id", "digest", buckets_of("text").alias("buckets"))
-        .groupBy("digest", "buckets")
+        sketches.groupBy("digest", "buckets")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    # Numbering reads the checkpoint's files, so a retried task gives the same numbers.
-    nodes = checkpoint(nodes.withColumn("node", F.monotonically_increasing_id()))
-
     members = _shared_buckets(nodes)
     candidates = nodes.select("node", "digest").join(members, "node", "left_semi")
     words_of = each_value(lambda text: hash_words(text).tobytes(), "binary")
     words = checkpoint(
-        rows.join(broadcast_if_small(candidates), "digest")
+        texts(documents)
+        .withColumn("digest", digest())
+        .join(broadcast_if_small(candidates), "digest")
         .select("node", words_of("text").alias("words"))
         .distinct()
     )

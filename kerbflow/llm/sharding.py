@@ -62,7 +62,8 @@ def assign_shards(documents: DataFrame, n_shards: int, seed: int = 0) -> DataFra
     Rows are numbered from 0 by ``doc_id`` and then ``text``, nulls first, so the layout of the
     input plays no part; the input must give the same rows each time it is read. Every row gets
     a slot of its own, also a repeated one, and slots run from 0 without gaps. Texts are not
-    looked at otherwise. An empty table gives an empty result.
+    looked at otherwise. An empty table gives an empty result. The work is shared out by
+    ``doc_id``, so equal texts never gather in one task, but rows with the same id do.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from kerbflow.llm import near_duplicates, order_minhash
 from kerbflow.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes
+from kerbflow.operators.frames import BROADCAST_SETTING
 from tests.llm.brute_force import classes_by_brute_force, edit_distance
 from tests.llm.samples import documents, edited, in_order, odd_rows, prose
 from tests.rows import tuples, values
@@ -92,7 +93,8 @@ def test_large_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(verified) < 3000
 
 
-def test_odd_rows(spark):
+def test_odd_rows_where_nothing_may_be_broadcast(spark, settings):
+    settings(BROADCAST_SETTING, -1)
     rows = [*odd_rows(), (30, edited(prose(30_000, 1), 5, 29_999))]
     table = documents(spark, rows, "digest", "class_id", "leads", "row")
     shared = {0: (0, 3), 1: (0, 3), 20: (20, 2), 21: (21, 2), 30: (20, 2)}
