@@ -28,7 +28,7 @@ TUNING_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The smallest input and shuffle partitions. A reading compresses to a few bytes, so Spark's
     # defaults would leave cores idle on batches of a million rows.
-    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a busy key's join partition even if that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

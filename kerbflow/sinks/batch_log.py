@@ -78,8 +78,11 @@ class BatchLog(BatchFolders):
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add a batch if it has rows. ``rows`` is evaluated twice, so cache it if it is costly."""
-        write = skip_empty(write_parquet)
-        self.publish(number, lambda draft: write(conform(rows, self.schema), draft.path))
+        self.write(rows, number, skip_empty(write_parquet))
+
+    def write(self, rows: DataFrame, number: int, writer: Writer = write_parquet) -> None:
+        """Add a batch in one pass, even an empty one."""
+        self.publish(number, lambda draft: writer(conform(rows, self.schema), draft.path))
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add, as the next batch, the rows that the log lacks. This reads all of it."""

@@ -18,9 +18,13 @@ CSV_OPTIONS = {
 }
 
 
-@skip_empty
 def append_csv(readings: DataFrame, path: str) -> None:
-    """Create the history, or add files to it. Whole speeds are written without a fraction."""
+    """Create the history, or add files to it, unless there are no readings."""
+    skip_empty(write_csv)(readings, path)
+
+
+def write_csv(readings: DataFrame, path: str) -> None:
+    """Add files in one pass, even without readings. Whole speeds get no fraction."""
     speed = F.regexp_replace(F.col("speed").cast("string"), r"\.0\z", "")
     columns = readings.withColumn("speed", speed).select(*schemas.READING_COLUMNS)
     writer = columns.write.options(**CSV_OPTIONS)

@@ -132,7 +132,7 @@ def append_to(log: BatchLog) -> BatchHandler:
             # A stateful operator commits a partition's state when the partition is read to its
             # end. That has to happen even if the log has this batch already.
             if rows.count():
-                log.append(rows, number)
+                log.write(rows, number)
 
     return handle
 

@@ -22,8 +22,12 @@ from kerbflow.streaming.job import StreamJob, state_partitions
 # State is evicted between batches, so a batch must fit in the state store.
 _BATCH_ROWS_PER_PARTITION = 500_000
 
-# Spark's JSON writer would keep only milliseconds.
-_ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_LANDING_OPTIONS = {
+    # Spark's JSON writer would keep only milliseconds.
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # One task reads a row group, and parsing its texts costs far more than their size suggests.
+    "parquet.block.row.count.limit": 20_000,
+}
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,7 @@ def deliveries(feeds: Sequence[Feed], count: int = 2) -> Iterator[list[DataFrame
 
 def land(rows: DataFrame, path: str, format: str) -> None:
     """Add rows to a landing folder, as a collector would."""
-    rows.write.save(path, format, "append", timestampFormat=_ISO_MICROS)
+    rows.write.save(path, format, "append", **_LANDING_OPTIONS)
 
 
 def replay(job: StreamJob, *feeds: Feed, count: int = 2) -> DataFrame:
