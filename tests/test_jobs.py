@@ -64,7 +64,7 @@ def test_csv_load_appends_audits_and_quarantines(spark, tmp_path):
 def test_csv_load_resumes_even_if_more_has_landed(spark, tmp_path, monkeypatch):
     rows = [response(number, body(40), at(number)) for number in range(3)]
     stopped = CsvLoad(points(spark), tmp_path)
-    monkeypatch.setattr(stopped.audit, "append", interrupt)
+    monkeypatch.setattr(stopped.audit, "publish", interrupt)
     with pytest.raises(InterruptedError):
         stopped.run(responses(spark, rows[:2]))
     resumed = CsvLoad(points(spark), tmp_path)
