@@ -1,73 +1,122 @@
-"""Strict, typed access to JSON text that is parsed once per row.
+"""Strict, typed access to the members of a JSON object whose text is parsed once per row.
 
 ``from_json`` cannot tell a missing key from a null, reads numbers as strings and ignores text
 after the first value. Validation needs all three, so the text is parsed to a variant instead::
 
-    extract(rows, "body", speed=number("segment", "speed"), sound=is_valid())
+    extract(rows, "body", "segment", speed=number("speed"), sound=is_valid())
+
+Setting that parser up for each row costs more than the rest of a load. Most machine-written texts
+are *plain*: one compact object of short numbers and unescaped strings. A pattern proves such a text
+valid, and its values are cut straight out of it. Both ways give the same results.
 
 The accessors below have a meaning only as arguments of :func:`extract`.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DOCUMENT = "_document"
+# The object's text if it is plain. Otherwise the whole text and the object, both as variants.
+_PLAIN, _DOCUMENT, _OBJECT = "_plain", "_document", "_object"
+
+_PLAIN_KEY = r"[A-Za-z0-9_]{1,64}+"
+# Every such number is exact in a variant too, and none is a negative zero.
+_PLAIN_NUMBER = r"(?:0|-?[1-9][0-9]{0,17}+)(?:\.[0-9]{1,20}+)?+"
+_PLAIN_STRING = r'"[^"\\\x00-\x1F]*+"'
+_PLAIN_MEMBER = f'"{_PLAIN_KEY}":(?:{_PLAIN_NUMBER}|{_PLAIN_STRING})'
+_PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}"
+
 
+def extract(rows: DataFrame, source: str, /, *within: str, **fields: Column) -> DataFrame:
+    """Add ``fields``, read from the JSON text in the column ``source``.
 
-def extract(rows: DataFrame, source: str, /, **fields: Column) -> DataFrame:
-    """Add ``fields``, read from the JSON text in the column ``source``."""
+    They are members of the text's own object, or of the one nested under the keys ``within``.
+    """
+    text = F.col(source)
+    opening = "".join(rf'\{{"{re.escape(key)}":' for key in within)
+    plain = _leading(text, f"{opening}({_PLAIN_OBJECT})" + r"\}" * len(within) + r"\z")
     # The parser stops after the first complete value. Parsing "[text,seal]" and finding the seal
     # in second place proves that the text was one value with nothing after it.
-    seal = F.crc32(F.col(source).cast("binary"))
-    sealed = F.concat(F.lit("["), F.col(source), F.lit(","), seal.cast("string"), F.lit("]"))
+    seal = F.crc32(text.cast("binary"))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     intact = F.try_variant_get(_DOCUMENT, "$[1]", "bigint") == seal
+    path = "$[0]" + "".join(f'["{key}"]' for key in within)
     # Filters are not pushed through a generator. Behind a plain projection, every filter on a
     # field would parse the text again.
     values = F.inline(F.array(F.struct(*[value.alias(name) for name, value in fields.items()])))
     return (
-        rows.withColumn(_DOCUMENT, F.try_parse_json(sealed))
+        rows.withColumn(_PLAIN, plain)
+        .withColumn(_DOCUMENT, F.try_parse_json(F.when(F.col(_PLAIN).isNull(), sealed)))
         .withColumn(_DOCUMENT, F.when(intact, F.col(_DOCUMENT)))
+        .withColumn(_OBJECT, F.try_variant_get(_DOCUMENT, path, "variant"))
         .select(*rows.columns, values)
     )
 
 
 def is_valid() -> Column:
     """Whether the whole text is one JSON value."""
-    return F.col(_DOCUMENT).isNotNull()
+    return F.col(_PLAIN).isNotNull() | F.col(_DOCUMENT).isNotNull()
 
 
-def has(*keys: str) -> Column:
-    """Whether the nested key exists, if only with a null value."""
-    return _member(keys).isNotNull()
+def has(key: str) -> Column:
+    """Whether the key exists, if only with a null value."""
+    return F.coalesce(F.col(_PLAIN).contains(_label(key)), _member(key).isNotNull())
 
 
-def number(*keys: str) -> Column:
+def number(key: str) -> Column:
     """The value as a double if it is a JSON number in a double's range. Quoted digits are not."""
-    return F.to_json(_member(keys)).try_cast("double")
+    written = F.coalesce(_plain_rest(key), F.to_json(_member(key)))
+    # A cast that fails builds an exception, which costs as much as parsing many rows.
+    return _leading(written, "([-0-9][-+.0-9E]*+)").try_cast("double")
 
 
-def integer(*keys: str) -> Column:
+def integer(key: str) -> Column:
     """The value if it is written as a 64-bit integer, with no fraction or exponent."""
-    return F.when(F.schema_of_variant(_member(keys)) == "BIGINT", _member(keys, "bigint"))
+    digits = _leading(_plain_rest(key), "(-?[0-9]++)[,}]")
+    return F.coalesce(digits.cast("bigint"), _member_of_type(key, "BIGINT"))
 
 
-def string(*keys: str) -> Column:
+def string(key: str) -> Column:
     """The unescaped value if it is a JSON string."""
-    return F.when(F.schema_of_variant(_member(keys)) == "STRING", _member(keys, "string"))
+    opened = F.substring_index(_plain_rest(key), '"', 2)
+    return F.when(opened.startswith('"'), F.substr(opened, F.lit(2))).otherwise(
+        _member_of_type(key, "STRING")
+    )
 
 
-def member_types(*keys: str) -> Column:
-    """An object's keys and the JSON types of their values, as an array of ``key, value`` structs.
+def member_types() -> Column:
+    """The object's keys and the JSON types of their values, as an array of ``key, value`` structs.
 
-    Null unless the value is an object.
+    Null unless there is such an object.
     """
-    members = _member(keys, "map<string, variant>")
+    whole = F.coalesce(_OBJECT, F.try_parse_json(_PLAIN))
+    members = F.try_variant_get(whole, "$", "map<string, variant>")
     return F.map_entries(F.transform_values(members, lambda _, value: _json_type(value)))
 
 
-def _member(keys: tuple[str, ...], data_type: str = "variant") -> Column:
-    path = "$[0]" + "".join(f'["{key}"]' for key in keys)
-    return F.try_variant_get(_DOCUMENT, path, data_type)
+def _label(key: str) -> Column:
+    """What stands before the key's value in a plain object, and nowhere else in it."""
+    # No plain object holds a backslash, just as none holds a key that is not plain.
+    return F.lit(f'"{key}":' if re.fullmatch(_PLAIN_KEY, key) else "\\")
+
+
+def _plain_rest(key: str) -> Column:
+    """A plain object from the key's last value on. Without the key, from its opening brace."""
+    return F.call_function("substring_index", F.col(_PLAIN), _label(key), F.lit(-1))
+
+
+def _leading(text: Column, pattern: str) -> Column:
+    """The pattern's group if it matches at the start of the text, and otherwise null."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{pattern}"), 1), 0)
+
+
+def _member(key: str, data_type: str = "variant") -> Column:
+    return F.try_variant_get(_OBJECT, f'$["{key}"]', data_type)
+
+
+def _member_of_type(key: str, data_type: str) -> Column:
+    return F.when(F.schema_of_variant(_member(key)) == data_type, _member(key, data_type))
 
 
 def _json_type(value: Column) -> Column:

@@ -208,7 +208,7 @@ def arrival_lateness(
 def body_schema_drift(responses: DataFrame) -> DataFrame:
     """Which fields, of which JSON types, the service sent each day, and since when."""
     shapes = json_values.extract(
-        filter_status(responses), "body", shape=json_values.member_types(SEGMENT_KEY)
+        filter_status(responses), "body", SEGMENT_KEY, shape=json_values.member_types()
     )
     daily_shapes = (
         shapes.where(F.col("shape").isNotNull())

@@ -61,8 +61,8 @@ def travel_fields(
 ) -> dict[str, Column]:
     """``travel_time`` and ``confidence``, as extra fields to parse. Each is null if unusable."""
     return {
-        "travel_time": json_values.integer(SEGMENT_KEY, travel_time_key),
-        "confidence": json_values.number(SEGMENT_KEY, confidence_key),
+        "travel_time": json_values.integer(travel_time_key),
+        "confidence": json_values.number(confidence_key),
     }
 
 
@@ -85,12 +85,13 @@ def parse_flow(
     parsed = json_values.extract(
         responses,
         "body",
-        raw_speed=read_speed(SEGMENT_KEY, SPEED_KEY),
-        free_flow_speed=read_speed(SEGMENT_KEY, FREE_FLOW_KEY),
+        SEGMENT_KEY,
+        raw_speed=read_speed(SPEED_KEY),
+        free_flow_speed=read_speed(FREE_FLOW_KEY),
         **extra_fields,
         is_json=json_values.is_valid(),
-        has_speed=json_values.has(SEGMENT_KEY, SPEED_KEY),
-        has_free_flow=json_values.has(SEGMENT_KEY, FREE_FLOW_KEY),
+        has_speed=json_values.has(SPEED_KEY),
+        has_free_flow=json_values.has(FREE_FLOW_KEY),
     )
     speed = F.col("raw_speed")
     reason = (
@@ -108,11 +109,11 @@ def flow_metrics(
 ) -> DataFrame:
     """All four measurements of each successful response; one that is unusable is null."""
     metrics = {
-        "current_speed": json_values.number(SEGMENT_KEY, SPEED_KEY),
-        "free_flow_speed": json_values.number(SEGMENT_KEY, FREE_FLOW_KEY),
+        "current_speed": json_values.number(SPEED_KEY),
+        "free_flow_speed": json_values.number(FREE_FLOW_KEY),
         **travel_fields(travel_time_key, confidence_key),
     }
-    parsed = json_values.extract(filter_status(responses), "body", **metrics)
+    parsed = json_values.extract(filter_status(responses), "body", SEGMENT_KEY, **metrics)
     return parsed.select("response_id", "location_id", *metrics).distinct()
 
 
