@@ -2,15 +2,17 @@
 
 Each tree is a sorted array of long random-hyperplane hashes, so the vectors that share a prefix
 with a query are one range of it. A query descends to its longest match in each tree. All trees
-then ascend together, a bit at a time, and each new candidate is scored exactly. The ascent stops
-once a vector better than the k-th found would have turned up with probability ``recall``; so easy
-queries stop early, and recall holds for any amount and kind of data.
+then ascend together, a bit at a time, and each new candidate is scored. The ascent stops, if need
+be part of the way through a level, once a vector better than the k-th found would have turned up
+with probability ``recall``; so easy queries stop early, and recall holds for any amount and kind
+of data.
 
 The rows are dealt by id into shards, each with a forest of its own, and the queries visit every
 shard in blocks. However alike the vectors are, a task holds one shard and one block.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -23,8 +25,11 @@ from kerbflow.session import checkpoint
 
 HASH_BITS = 32
 
+_CACHED_VALUES = 2**16
+_SINGLE_EPSILON = 2.0**-23
+
 # Given a shard's vectors, a block's vectors, each query's own row (or -1) and k, a search gives
-# for each query the rows that it considered and their inner products.
+# for each query the rows that it considered and their inner products, to single precision.
 Scored = tuple[np.ndarray, np.ndarray]
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, int], Iterator[Scored]]
 
@@ -101,13 +106,13 @@ class Forest:
     """The trees of one shard, as one sorted array of keys: the tree's number, then the hash."""
 
     def __init__(self, vectors: np.ndarray, trees: int, seed: int):
-        self.vectors = vectors
         norms = np.linalg.norm(vectors, axis=1)
         self.longest = norms.max()
+        self.scaled = (vectors / self.longest).astype(np.float32)
         shape = (trees, vectors.shape[1] + 1, HASH_BITS)
         self.planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
         # One more coordinate makes all vectors equally long, and inner products become angles.
-        keys = self._keys(vectors / self.longest, np.sqrt(1 - (norms / self.longest) ** 2))
+        keys = self._keys(self.scaled, np.sqrt(1 - (norms / self.longest) ** 2))
         order = np.argsort(keys, axis=1)
         self.keys = np.take_along_axis(keys, order, axis=1).ravel()
         self.rows = order.astype(np.int32).ravel()
@@ -120,29 +125,40 @@ class Forest:
     def search(
         self, query: np.ndarray, keys: np.ndarray, own_row: int, k: int, recall: float
     ) -> Scored:
-        """The rows met on the way up, and their inner products with ``query``."""
+        """The rows met on the way up, and their single-precision inner products with ``query``."""
         low = high = self.keys.searchsorted(keys)
         beside = self.keys.take([low - 1, low], mode="clip")
         unmatched = min(int((beside ^ keys).min()).bit_length(), HASH_BITS)
-        met, scored = np.zeros((2, len(self.vectors) + 1), bool)
+        met, scored = np.zeros((2, len(self.scaled) + 1), bool)
         met[own_row] = scored[own_row] = True
         rows, scores = np.empty(0, np.int64), np.empty(0)
-        scale = self.longest * np.linalg.norm(query)
+        length = np.linalg.norm(query)
+        direction = (query / length).astype(np.float32)
         for ignored in range(unmatched, HASH_BITS + 1):
+            trees = len(keys)
+            if len(rows) >= k:
+                cosine = float(np.partition(scores, -k)[-k])
+                trees = _trees_to_ascend(len(keys), HASH_BITS - ignored, cosine, recall)
             prefixes = keys >> ignored << ignored
             wider_low, wider_high = self.keys.searchsorted([prefixes, prefixes + (1 << ignored)])
-            met[self.rows[_ranges(np.append(wider_low, high), np.append(low, wider_high))]] = True
+            wider_low[trees:], wider_high[trees:] = low[trees:], high[trees:]
+            places = _ranges(np.append(wider_low, high), np.append(low, wider_high))
+            met[self.rows.take(places).astype(np.intp)] = True
             low, high = wider_low, wider_high
             fresh = np.flatnonzero(met != scored)
-            scored[fresh] = True
+            scored[:] = met
             rows = np.append(rows, fresh)
-            scores = np.append(scores, self.vectors.take(fresh, axis=0) @ query)
-            if len(rows) >= k:
-                cosine = min(1.0, max(-1.0, np.partition(scores, -k)[-k] / scale))
-                same_prefix = (1 - math.acos(cosine) / math.pi) ** (HASH_BITS - ignored)
-                if 1 - (1 - same_prefix) ** len(keys) >= recall:
-                    break
-        return rows, scores
+            scores = np.append(scores, self._cosines(fresh, direction))
+            if trees < len(keys):
+                break
+        return rows, scores * (self.longest * length)
+
+    def _cosines(self, rows: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        """Gathers few enough rows at a time for them to stay in the processor's cache."""
+        cosines, step = np.empty(len(rows), np.float32), max(1, _CACHED_VALUES // len(direction))
+        for at in range(0, len(rows), step):
+            cosines[at : at + step] = self.scaled.take(rows[at : at + step], axis=0) @ direction
+        return cosines
 
     def _keys(self, vectors: np.ndarray, extra: np.ndarray) -> np.ndarray:
         lifted = np.column_stack([vectors.astype(np.float32), extra.astype(np.float32)])
@@ -150,6 +166,16 @@ class Forest:
         return np.stack(hashes, dtype=np.int64) | np.arange(len(hashes))[:, None] << HASH_BITS
 
 
+def _trees_to_ascend(trees: int, depth: int, cosine: float, recall: float) -> int:
+    """How many trees must go up to prefixes of ``depth`` bits while the rest stay one bit below.
+
+    That many meet a vector at ``cosine`` to the query with probability ``recall``, if any do.
+    """
+    same_bit = 1 - math.acos(min(1.0, max(-1.0, cosine))) / math.pi
+    above, below = 1 - same_bit**depth, 1 - same_bit ** (depth + 1)
+    return bisect_left(range(trees), recall, key=lambda up: 1 - above**up * below ** (trees - up))
+
+
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """All numbers from each start up to its stop."""
     lengths = stops - starts
@@ -202,7 +228,8 @@ def _search_tile(shard: pa.Table, block: pa.Table, k: int, search: Search) -> pa
         (ids, vectors), (query_ids, queries) = _matrix(shard.sort_by("vec_id")), _matrix(block)
         own = ids.searchsorted(query_ids)
         own[ids.take(own, mode="clip") != query_ids] = -1
-        rounding = 1e-12 * np.abs(vectors).max()
+        # Whatever single precision could have misplaced is scored again in double precision.
+        rounding = 2 * (vectors.shape[1] + 2) * _SINGLE_EPSILON * np.abs(vectors).max()
         considered = search(vectors, queries, own, k)
         for query_id, query, (rows, scores) in zip(query_ids, queries, considered, strict=True):
             if len(rows) > k:

@@ -63,6 +63,21 @@ def test_a_query_in_a_cluster_meets_few_rows():
     assert max(met) < len(points) / 20
 
 
+def test_the_search_ends_as_soon_as_the_recall_allows():
+    points = cloud("noise", 20_000)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    forest = Forest(points, trees=64, seed=0)
+    (keys,) = forest.hash_queries(points[:1])
+    met = [len(forest.search(points[0], keys, 0, 10, wanted)[0]) for wanted in (0.9, 0.93, 0.95)]
+    assert met[0] < met[1] < met[2]
+
+
+def test_rows_that_single_precision_cannot_tell_apart(spark):
+    rows = [(number, [1, number * 2.0**-40]) for number in range(1, 200)]
+    found = nearest_neighbours(embeddings(spark, rows), embeddings(spark, [(0, [1, 1])]), 3)
+    assert tuples(found) == [(0, rank, 200 - rank, 1 + (200 - rank) / 2**40) for rank in (1, 2, 3)]
+
+
 def test_shards_are_copied_only_for_memory_or_idle_cores():
     assert Tiling().cut(60_000, 3000, cores=1000) == (1, 3)
     assert Tiling().cut(600_000, 30_000, cores=8) == (10, 1)
