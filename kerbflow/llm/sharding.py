@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.corpus import batch_udf, unwrap
 from kerbflow.llm.hashing import mix, random_keys
+from kerbflow.session import checkpoint
 
 FEISTEL_STEPS = 8
 RANGES_PER_PARTITION = 8
@@ -56,24 +57,31 @@ class Shuffle:
         return numbers.astype(np.int64)
 
 
-def assign_shards(documents: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
+def assign_shards(
+    documents: DataFrame, n_shards: int, seed: int = 0, crowd_rows: int = 10_000
+) -> DataFrame:
     """Add ``row_number``, ``shard`` and ``slot``. Shards differ by at most one row.
 
-    Rows are numbered from 0 by ``doc_id`` and then ``text``, nulls first, so the layout of the
-    input plays no part; the input must give the same rows each time it is read. Every row gets
-    a slot of its own, also a repeated one, and slots run from 0 without gaps. Texts are not
-    looked at otherwise. An empty table gives an empty result. The work is shared out by
-    ``doc_id``, so equal texts never gather in one task, but rows with the same id do.
+    Rows are numbered from 0 by ``doc_id``, nulls first, and then by a hash of ``text``, so the
+    layout of the input plays no part; the input must give the same rows each time it is read.
+    Every row gets a slot of its own, also a repeated one, and slots run from 0 without gaps.
+    Texts are not looked at otherwise. An empty table gives an empty result. An id or a repeated
+    row that fills more than ``crowd_rows`` rows and a task's share is spread over several tasks,
+    which changes no result.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    ranged = rows.withColumn("range", _range_of(F.col("doc_id"), _range_bounds(rows)))
-    # One number for each range.
-    counts = dict(ranged.groupBy("range").count().collect())
-    before = accumulate((counts.get(at, 0) for at in range(max(counts, default=0))), initial=0)
-    rank = F.row_number().over(Window.partitionBy("range").orderBy("doc_id", "row.text"))
-    row_number = F.lit(np.fromiter(before, np.int64))[F.col("range")] + rank - 1
+    rows = documents.select(
+        F.col("doc_id").cast("bigint"),
+        # Quantiles are found in double precision, so the hash keeps no more bits than that.
+        F.shiftright(F.xxhash64("text"), 11).alias("content"),
+        F.struct("*").alias("row"),
+    )
+    ranged, counts = _in_ranges(rows, crowd_rows)
+    before = np.fromiter(accumulate(counts.values(), initial=0), np.int64)
+    nth = _range_of(F.col("range"), np.array(list(counts) or [0], np.int64)) - 1
+    rank = F.row_number().over(Window.partitionBy("range").orderBy("doc_id", "content"))
+    row_number = F.lit(before)[nth] + rank - 1
 
     shuffle = Shuffle(sum(counts.values()), n_shards, seed)
     place = batch_udf(
@@ -94,12 +102,38 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(str(folder))
 
 
-def _range_bounds(rows: DataFrame) -> np.ndarray:
-    """Ids that cut the rows into about even ranges. They share out work and change no result."""
+def _in_ranges(rows: DataFrame, crowd_rows: int) -> tuple[DataFrame, dict[int, int]]:
+    """The rows with a ``range`` that rises in their order, and each range's size in that order.
+
+    Ranges are cut by id. One that a single id crowds is cut again by content, and one that the
+    copies of a single row crowd, by numbering them. Each cut adds a bounded number of ranges.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = RANGES_PER_PARTITION * partitions
-    quantiles = F.percentile_approx("doc_id", F.lit(np.arange(ranges) / ranges), 4 * ranges)
-    return np.unique(np.array(rows.agg(quantiles).first()[0] or [0], np.int64))
+    rows = rows.withColumn("range", F.lit(0).cast("bigint"))
+    crowded, uniform = [0], F.lit(True)
+    for key in ("doc_id", "content", "copy"):
+        if key == "copy":
+            # Read from the checkpoint, the numbers are the same in every pass and every retry.
+            rows = checkpoint(rows.withColumn(key, F.monotonically_increasing_id()))
+        is_crowded = F.col("range").isin(crowded)
+        bounds = _range_bounds(rows.where(is_crowded), key, RANGES_PER_PARTITION * partitions)
+        part = F.when(is_crowded, _range_of(F.col(key), bounds)).otherwise(0)
+        rows = rows.withColumn("range", F.col("range") * (len(bounds) + 1) + part)
+        uniform &= F.min(key).eqNullSafe(F.max(key))
+        sizes = sorted(rows.groupBy("range").agg(F.count("*"), uniform).collect())
+        limit = max(crowd_rows, sum(size for _, size, _ in sizes) / partitions)
+        crowded = [number for number, size, is_uniform in sizes if is_uniform and size > limit]
+        if not crowded:
+            break
+    return rows, {number: size for number, size, _ in sizes}
+
+
+def _range_bounds(rows: DataFrame, key: str, ranges: int) -> np.ndarray:
+    """Keys that cut the rows into about even ranges. Null and each frequent key get their own."""
+    quantiles = F.percentile_approx(key, F.lit(np.arange(ranges) / ranges), 4 * ranges)
+    found = np.array(rows.agg(quantiles).first()[0] or [], np.int64)
+    keys, times = np.unique(found, return_counts=True)
+    return np.unique(np.concatenate([[np.iinfo(np.int64).min], keys, keys[times > 1] + 1]))
 
 
 def _range_of(key: Column, bounds: np.ndarray) -> Column:

@@ -5,14 +5,24 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kerbflow.llm.sharding import Shuffle, assign_shards, write_shards
-from tests.llm.samples import documents, in_order, odd_rows
+from tests.llm.samples import documents, odd_rows
 from tests.rows import tuples
 
 
+def in_numbering_order(rows: list[tuple]) -> list[tuple]:
+    def content(text: str | None) -> int:
+        # Spark seeds the hash with 42 and reads it as signed. Null leaves the seed as it is.
+        return (42 if text is None else xxhash.xxh64_intdigest(text.encode(), 42)) ^ 2**63
+
+    return sorted(rows, key=lambda row: (row[0] is not None, row[0], content(row[1])))
+
+
 @settings(deadline=None)
 @given(st.integers(1, 1100), st.integers(1, 30), st.integers(-(2**63), 2**64))
 def test_every_slot_is_taken_once_and_leads_back(n_rows, n_shards, seed):
@@ -40,7 +50,7 @@ def test_neighbours_are_scattered_and_seeds_differ():
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_odd_rows_get_the_computed_places(spark, settings, partitions):
     settings("spark.sql.shuffle.partitions", partitions)
-    rows = in_order(odd_rows() + [(number**3, "same") for number in range(10, 300)])
+    rows = in_numbering_order(odd_rows() + [(number**3, "same") for number in range(10, 300)])
     shards, slots = Shuffle(len(rows), 7, seed=3).place(np.arange(len(rows)))
     assigned = assign_shards(documents(spark, rows[::-1], "range", "place", "slot"), 7, seed=3)
     assert tuples(assigned, "row_number", "doc_id", "text", "shard", "slot", "place") == [
@@ -49,6 +59,17 @@ def test_odd_rows_get_the_computed_places(spark, settings, partitions):
     assert np.ptp(list(Counter(shards).values())) <= 1
 
 
+def test_a_crowded_id_and_the_copies_of_a_row_are_spread_over_tasks(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [row for n in range(600) for row in [(n, "same"), (None, f"text {n}"), (77, "copy")]]
+    assigned = assign_shards(documents(spark, rows), 5, crowd_rows=10)
+    found = tuples(assigned.select("row_number", "doc_id", "text", F.spark_partition_id()))
+    assert [row[:3] for row in found] == [
+        (number, *row) for number, row in enumerate(in_numbering_order(rows))
+    ]
+    assert max(Counter((doc_id, task) for _, doc_id, _, task in found).values()) < 200
+
+
 def test_stored_shards_are_in_slot_order(spark, tmp_path, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     table = documents(spark, [(number, "text") for number in range(101)])
