@@ -72,8 +72,10 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([entry])
             written += n_tokens
 
-    order = ("doc_id", F.xxhash64("text"))
-    ordered = texts(documents).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Copies of one row differ only in where they were read, which lets ranges divide them too.
+    rows = texts(documents).withColumn("origin", F.spark_partition_id())
+    order = ("doc_id", F.xxhash64("text"), "origin")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     listed = checkpoint(
         ordered.mapInArrow(write, "file string, part bigint, start bigint, n_tokens bigint")
     )

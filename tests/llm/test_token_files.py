@@ -71,6 +71,13 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, word_bpe, settings):
     )
 
 
+def test_the_copies_of_a_row_are_written_by_several_tasks(spark, tmp_path, word_bpe, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    write_token_files(documents(spark, [(7, "one")] * 90), tmp_path, word_bpe.path)
+    assert len(list(tmp_path.glob("*.s8b"))) == 3
+    assert tuples(read_token_files(spark, tmp_path), "start") == [(2 * n,) for n in range(90)]
+
+
 def test_a_file_is_read_from_any_place_and_strays_are_ignored(spark, tmp_path, word_bpe):
     table, ids = documents(spark, [(1, prose(3000, 1))]), word_bpe.ids(prose(3000, 1)) + [1]
     write_token_files(table, tmp_path, word_bpe.path)
