@@ -1,5 +1,6 @@
 """Checks on the feed itself: what was lost, late, frozen, changed or stored wrongly."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions import clock, json_values, traffic
 from kerbflow.functions.clock import DAY, HOUR, MINUTE, SECOND
-from kerbflow.operators.frames import sums
+from kerbflow.operators.frames import stack, sums
 from kerbflow.operators.readings import drop_copies, join_locations, point_timeline
 from kerbflow.operators.responses import (
     SEGMENT_KEY,
@@ -295,6 +296,45 @@ def location_coverage(
     )
 
 
+def location_quality(history: DataFrame, responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Score each listed point's feed from 0 to 1, to decide which points to replace.
+
+    Four faults count: the share of its requests that fell into outages, of the time between its
+    first and last reading that was lost to gaps, and of its readings that were frozen or spikes.
+    A share of nothing is 0. ``score`` multiplies what each fault leaves, and is 0 without readings.
+    """
+
+    def per_point(rows: DataFrame, **totals: Column) -> DataFrame:
+        return rows.groupBy("location_id").agg(*[totals[name].alias(name) for name in totals])
+
+    def share(part: str, whole: str) -> Column:
+        return F.zeroifnull(F.try_divide(part, whole))
+
+    span = clock.elapsed(F.min("polled_at"), F.max("polled_at")) / SECOND
+    tallies = stack(
+        per_point(drop_copies(history), n_readings=F.count("*"), span_seconds=span),
+        per_point(responses, n_requests=F.count_distinct("response_id")),
+        per_point(feed_outages(responses), n_failed=F.sum("n_failed")),
+        per_point(poll_gaps(history), gap_seconds=F.sum("gap_seconds")),
+        per_point(stuck_feeds(history), n_frozen=F.sum("n_readings")),
+        per_point(speed_spikes(history), n_spikes=F.count("*")),
+    )
+    totals = tallies.groupBy("location_id").agg(*sums(*tallies.drop("location_id").columns))
+    shares = {
+        "outage_share": share("n_failed", "n_requests"),
+        "gap_share": share("gap_seconds", "span_seconds"),
+        "frozen_share": share("n_frozen", "n_readings"),
+        "spike_share": share("n_spikes", "n_readings"),
+    }
+    sound = F.greatest(math.prod(1 - fault for fault in shares.values()), F.lit(0.0))
+    return locations.join(totals, "location_id", "left").select(
+        "location_id",
+        F.zeroifnull("n_readings").alias("n_readings"),
+        *[fault.alias(name) for name, fault in shares.items()],
+        F.when(F.col("n_readings") > 0, sound).otherwise(0.0).alias("score"),
+    )
+
+
 def _with_listing(rows: DataFrame, locations: DataFrame, how: str) -> DataFrame:
     return join_locations(rows, locations.select("location_id", F.lit(True).alias("listed")), how)
 

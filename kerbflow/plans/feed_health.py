@@ -202,3 +202,31 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which road points are active, silent, never polled or unlisted, and how well covered."""
     tables = Tables(spark, data_dir)
     return feed_health.location_coverage(tables.history, tables.locations)
+
+
+def _per_point(total: str, statement: str) -> str:
+    return f"(SELECT location_id, {total} FROM ({statement}) GROUP BY ALL) USING (location_id)"
+
+
+LOCATION_QUALITY_SCORE_SQL = f"""WITH
+polled AS (
+    SELECT location_id, count(DISTINCT response_id) AS stored,
+        {seconds("min(polled_at)", "max(polled_at)")} AS span
+    FROM reading_history GROUP BY location_id)
+SELECT location_id, coalesce(stored, 0) AS n_readings,
+    coalesce(failed / asked, 0) AS outage_share, coalesce(lost / nullif(span, 0), 0) AS gap_share,
+    coalesce(frozen / stored, 0) AS frozen_share, coalesce(spikes / stored, 0) AS spike_share,
+    if(stored > 0, (1 - outage_share) * (1 - gap_share) * (1 - frozen_share) * (1 - spike_share), 0)
+        AS score
+FROM locations LEFT JOIN polled USING (location_id)
+LEFT JOIN {_per_point("count(DISTINCT response_id) AS asked", "FROM responses")}
+LEFT JOIN {_per_point("sum(n_failed) AS failed", FEED_OUTAGES_SQL)}
+LEFT JOIN {_per_point("sum(gap_seconds) AS lost", POLL_GAPS_SQL)}
+LEFT JOIN {_per_point("sum(n_readings) AS frozen", STUCK_FEEDS_SQL)}
+LEFT JOIN {_per_point("count(*) AS spikes", SPEED_SPIKES_SQL)}"""
+
+
+def location_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One score per listed road point, from its outages, gaps, frozen feeds and spikes."""
+    tables = Tables(spark, data_dir)
+    return feed_health.location_quality(tables.history, tables.responses, tables.locations)
