@@ -60,6 +60,11 @@ def digest(text: Column | str = "text") -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def origin() -> Column:
+    """Where a row was read. As a further key it keeps the repeats of a row out of a single task."""
+    return F.spark_partition_id().alias("origin")
+
+
 def batch_udf(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A function of Arrow arrays as a column function that runs once, however often it is used."""
 

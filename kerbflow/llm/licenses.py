@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.corpus import digest, texts
+from kerbflow.llm.corpus import digest, origin, texts
 from kerbflow.llm.license_signatures import (
     BASE_PHRASES,
     CONFIDENCE,
@@ -25,7 +25,7 @@ from kerbflow.operators.frames import evaluated_once
 # Every ASCII character but the letters and digits separates words.
 WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
-_DOCUMENT = ("doc_id", "digest", "n_words")
+_DOCUMENT = ("doc_id", "digest", "origin", "n_words")
 _RULES = """
     array<struct<rule: int, label: string, keyword: string, pattern: string, priority: int,
     confidence: double>>
@@ -62,7 +62,7 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
             F.sort_array(F.collect_list(F.when(counts, detection))).alias("detections"),
         )
         .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-        .drop("digest", "copies")
+        .drop("digest", "origin", "copies")
     )
 
 
@@ -73,11 +73,11 @@ def find_signatures(
 
     A match is suppressed if it overlaps one of higher priority, or lies within one of its own
     priority that is longer or has an earlier rule. Each document also has one row without a rule.
-    Repeated input rows are merged, and ``copies`` counts them.
+    Repeated rows of one input partition, their ``origin``, are merged, and ``copies`` counts them.
     """
     keywords = sorted({entry[1] for entry in (*BASE_PHRASES, *signatures)})
     # Unicode lower-casing is faster and moves no word boundary. It can only let more texts through.
-    rows = evaluated_once(texts(documents), words=_words(F.lower("text")))
+    rows = evaluated_once(texts(documents).select("*", origin()), words=_words(F.lower("text")))
     rows = evaluated_once(
         rows,
         digest=digest(),

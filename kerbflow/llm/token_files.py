@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.folder import Folder
-from kerbflow.llm.corpus import texts
+from kerbflow.llm.corpus import origin, texts
 from kerbflow.llm.simple8b import decode, encode
 from kerbflow.llm.tokens import END_ID, ID_TYPE, Vocabulary
 from kerbflow.session import checkpoint
@@ -72,8 +72,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([entry])
             written += n_tokens
 
-    # Copies of one row differ only in where they were read, which lets ranges divide them too.
-    rows = texts(documents).withColumn("origin", F.spark_partition_id())
+    rows = texts(documents).select("*", origin())
     order = ("doc_id", F.xxhash64("text"), "origin")
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     listed = checkpoint(

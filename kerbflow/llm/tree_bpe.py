@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.corpus import batch_udf, digest, each_value, texts
+from kerbflow.llm.corpus import batch_udf, digest, each_value, origin, texts
 from kerbflow.llm.tokens import ID_TYPE, Vocabulary
 
 FIRST_RADIUS = 128
@@ -71,12 +71,12 @@ def encode_documents(
     encode_leaf = batch_udf(lambda leaves: vocabulary.encode(leaves), "binary")
     trees = (
         rows.where(is_long)
-        .select("doc_id", digest().alias("digest"), cut("text").alias("leaves"))
-        .select("doc_id", "digest", F.posexplode("leaves").alias("leaf", "text"))
-        .groupBy("doc_id", "digest", "leaf", "text")
+        .select("doc_id", digest().alias("digest"), origin(), cut("text").alias("leaves"))
+        .select("doc_id", "digest", "origin", F.posexplode("leaves").alias("leaf", "text"))
+        .groupBy("doc_id", "digest", "origin", "leaf", "text")
         .count()
         .withColumn("ids", encode_leaf("text"))
-        .groupBy("doc_id", "digest", "count")
+        .groupBy("doc_id", "digest", "origin", "count")
         .agg(F.sort_array(F.collect_list(F.struct("leaf", "text", "ids"))).alias("leaves"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
         .select("doc_id", "leaves")

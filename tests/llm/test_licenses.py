@@ -4,7 +4,7 @@ import random
 import re
 
 from kerbflow.llm.license_signatures import SIGNATURES
-from kerbflow.llm.licenses import scan_licenses
+from kerbflow.llm.licenses import find_signatures, scan_licenses
 from tests.llm.brute_force import base_findings, words_of
 from tests.llm.samples import documents, in_order, odd_rows, prose, runs_python
 from tests.rows import tuples
@@ -94,3 +94,9 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
+
+
+def test_the_repeats_of_a_row_stay_in_as_many_groups_as_they_were_read_in(spark):
+    table = documents(spark, [(7, "no terms here")] * 90)
+    assert tuples(find_signatures(table), "origin") == [(0,), (1,), (2,)]
+    assert tuples(scan_licenses(table), "doc_id", "n_words") == [(7, 3)] * 90
