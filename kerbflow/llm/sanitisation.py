@@ -1,26 +1,25 @@
 """Removal of personal data, and of the terms that would give it away again.
 
 Hiding an address is of little use if the words around it point to it alone. So each direct
-identifier is a protected entity c, and the corpus tells how much a term t near it reveals:
+identifier is a protected entity c, and the corpus tells how much a term t reveals about it:
 
     disclosure  = log2(N * n(c, t) / (n(c) * n(t)))      the pointwise mutual information
     information = log2(N / n(c))                         all there is to know about c
 
-N counts all documents, n(c) and n(t) those that hold c or t, and n(c, t) those with t near c.
+N counts all documents, n(c) and n(t) those that hold c or t, and n(c, t) those that hold both.
 A term that discloses at least ``information / strictness`` is cut down to its first letters. If
 even those disclose that much, it is removed. Documents without an identifier are never changed.
 """
 
 import re
-from bisect import bisect_left
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.corpus import digest, each_value, texts, unwrap, wrap
+from kerbflow.llm.corpus import each_value, texts, unwrap, wrap
 from kerbflow.llm.identifiers import entity, find_identifiers
-from kerbflow.operators.frames import evaluated_once
+from kerbflow.operators.frames import broadcast_if_small, evaluated_once
 from kerbflow.session import checkpoint
 
 STEM_CHARS = 3
@@ -30,8 +29,6 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 # A run of letters and digits, for Python and for Spark.
 _TERM = re.compile(r"[^\W_]+")
 _SPARK_TERM = r"[\p{L}\p{N}]+"
-# The form under which the entity itself is counted.
-_ITSELF = ""
 
 
 @dataclass(frozen=True)
@@ -39,13 +36,12 @@ class DisclosureLimits:
     """When a term counts as giving an entity away.
 
     ``strictness`` 1 hides only terms that identify it outright; 2 those that give half of its
-    information. A term is near if it is among the ``window`` terms before or after. Once is
+    information. A term accompanies an entity wherever it stands in the same document. Once is
     enough, since a rare name leads straight to the one document with the address. Raise
     ``min_documents`` to hide only the terms that accompany an entity again and again.
     """
 
     strictness: float = 1.25
-    window: int = 8
     min_documents: int = 1
 
 
@@ -65,17 +61,23 @@ def sanitise(
     """
     marked = _with_identifiers(documents)
     has_identifiers = F.size("spans") > 0
-    exposed = checkpoint(marked.where(has_identifiers).withColumn("digest", digest("row.text")))
-    contexts = _contexts(exposed, limits)
-    risky = _disclosures(documents, contexts, limits).where("risky").select("entity", "form")
+    exposed, n_documents = _exposed(marked), documents.count()
+    mentions = _mentions(exposed)
+    # Entities in just the same documents score alike, so one stands for a whole address list.
+    alike = _entities(mentions).groupBy("n_entity", "held_by")
+    pairs = _pairs(documents, exposed, mentions, alike.agg(F.min("entity").alias("entity")))
+    # A form that would be safe even if every document with the entity held it needs no count.
+    at_worst = _scored(pairs.withColumn("n_together", F.col("n_entity")), n_documents, limits)
+    suspects = checkpoint(at_worst.where("risky").select(*pairs.columns))
+    risky = _disclosures(suspects, n_documents, limits).where("risky").select("entity", "form")
     to_hide = (
-        contexts.join(checkpoint(risky), ["entity", "form"], "left_semi")
-        .groupBy("digest")
+        suspects.join(checkpoint(risky), ["entity", "form"], "left_semi")
+        .groupBy("number")
         .agg(F.collect_set("form").alias("forms"))
     )
     rewrite = each_value(_rewrite, f"struct<text: string, spans: {SPANS}>")
     changed = (
-        exposed.join(checkpoint(to_hide), "digest", "left")
+        exposed.join(checkpoint(to_hide), "number", "left")
         .select("row", rewrite("row.text", "spans", "forms").alias("result"))
         .select("row", "result.*")
     )
@@ -87,11 +89,13 @@ def sanitise(
 def disclosures(documents: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS) -> DataFrame:
     """The evidence behind :func:`sanitise`, for audits and for choosing its limits.
 
-    One row per ``entity`` (a hash) and ``form`` (a term or a stem) that are near each other often
+    One row per ``entity`` (a hash) and ``form`` (a term or a stem) that share a document often
     enough, with the three counts, ``disclosure``, ``information`` and whether that is ``risky``.
     """
-    exposed = _with_identifiers(documents).withColumn("digest", digest("row.text"))
-    return _disclosures(documents, _contexts(exposed.where(F.size("spans") > 0), limits), limits)
+    exposed = _exposed(_with_identifiers(documents))
+    mentions = _mentions(exposed)
+    pairs = _pairs(documents, exposed, mentions, _entities(mentions))
+    return _disclosures(pairs, documents.count(), limits)
 
 
 def generalise(term: str) -> str | None:
@@ -106,42 +110,70 @@ def _with_identifiers(documents: DataFrame) -> DataFrame:
     return wrap(documents).select("row", spans.alias("spans"))
 
 
-def _contexts(exposed: DataFrame, limits: DisclosureLimits) -> DataFrame:
-    """``digest``, ``entity`` and ``form``, once for each document in which the two are near."""
-    around = each_value(
-        lambda text, spans: _forms_around(text, spans, limits.window),
-        "array<struct<entity: string, forms: array<string>>>",
+def _exposed(marked: DataFrame) -> DataFrame:
+    """The rows with identifiers, each with a ``number`` that the checkpoint keeps fixed."""
+    exposed = marked.where(F.size("spans") > 0)
+    return checkpoint(exposed.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _mentions(exposed: DataFrame) -> DataFrame:
+    """``number`` and ``entity``, once for each document that holds the entity."""
+    names = each_value(_entity_names, "array<string>")("row.text", "spans")
+    return checkpoint(
+        exposed.select("number", names.alias("names"))
+        .select("number", F.explode("names").alias("name"))
+        .select("number", F.xxhash64("name").alias("entity"))
     )
+
+
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Per ``entity`` how many documents hold it, and as ``held_by`` a hash of which ones."""
+    return mentions.groupBy("entity").agg(
+        F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("number")).alias("held_by")
+    )
+
+
+def _pairs(
+    documents: DataFrame, exposed: DataFrame, mentions: DataFrame, entities: DataFrame
+) -> DataFrame:
+    """Every form of a document with each of its ``entities``, and how common the two are."""
+    forms = each_value(_forms, "array<string>")("row.text", "spans")
+    counted = mentions.join(checkpoint(entities.select("entity", "n_entity")), "entity")
     return (
-        exposed.select("digest", around("row.text", "spans").alias("around"))
-        .select("digest", F.inline("around"))
-        .select("digest", F.xxhash64("entity").alias("entity"), F.explode("forms").alias("form"))
+        exposed.select("number", forms.alias("forms"))
+        .select("number", F.explode("forms").alias("form"))
+        .join(_document_counts(documents), "form", "left")
+        .join(broadcast_if_small(counted), "number")
     )
 
 
-def _disclosures(documents: DataFrame, contexts: DataFrame, limits: DisclosureLimits) -> DataFrame:
-    together = contexts.groupBy("entity", "form").agg(F.count("*").alias("n_together"))
-    together = checkpoint(together.where(F.col("n_together") >= limits.min_documents))
-    pairs = together.where(F.col("form") != _ITSELF)
-    entities = together.where(F.col("form") == _ITSELF).select(
-        "entity", F.col("n_together").alias("n_entity")
+def _disclosures(pairs: DataFrame, n_documents: int, limits: DisclosureLimits) -> DataFrame:
+    together = (
+        pairs.groupBy("form", "entity", "n_entity", "n_form")
+        .agg(F.count("*").alias("n_together"))
+        .where(F.col("n_together") >= limits.min_documents)
+        .select("form", "entity", "n_together", "n_entity", _n_form().alias("n_form"))
     )
-    forms = checkpoint(_document_counts(documents, pairs.select("form").distinct()))
-    rarity = F.lit(documents.count()) / F.col("n_entity")
+    return _scored(together, n_documents, limits)
+
+
+def _scored(counts: DataFrame, n_documents: int, limits: DisclosureLimits) -> DataFrame:
+    rarity = F.lit(n_documents) / F.col("n_entity")
     disclosure, information = F.col("disclosure"), F.col("information")
     return (
-        pairs.join(entities, "entity")
-        .join(forms, "form", "left")
-        # A term that touches an identifier is a word of its own only once that is cut out.
-        .withColumn("n_form", F.greatest("n_form", "n_together"))
-        .withColumn("disclosure", F.log2(rarity * (F.col("n_together") / F.col("n_form"))))
+        counts.withColumn("disclosure", F.log2(rarity * (F.col("n_together") / _n_form())))
         .withColumn("information", F.log2(rarity))
         .withColumn("risky", (disclosure > 0) & (disclosure * limits.strictness >= information))
     )
 
 
-def _document_counts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``n_form``: how many of all documents hold each wanted ``form``."""
+def _n_form() -> Column:
+    # A term that touches an identifier is a word of its own only once that is cut out.
+    return F.greatest("n_form", "n_together")
+
+
+def _document_counts(documents: DataFrame) -> DataFrame:
+    """``n_form``: how many of all documents hold each ``form``."""
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_SPARK_TERM), 0))
     stems = F.transform(
         F.filter("terms", lambda term: F.length(term) > STEM_CHARS),
@@ -150,9 +182,7 @@ def _document_counts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     forms = evaluated_once(texts(documents), terms=terms).select(
         F.explode(F.concat("terms", F.array_distinct(stems))).alias("form")
     )
-    # The wanted forms grow with the corpus. Counting first shuffles each form once per task.
-    counts = forms.groupBy("form").agg(F.count("*").alias("n_form"))
-    return counts.join(wanted, "form", "left_semi")
+    return forms.groupBy("form").agg(F.count("*").alias("n_form"))
 
 
 def _terms_outside(text: str, spans: list[dict]) -> list[re.Match]:
@@ -163,15 +193,13 @@ def _terms_outside(text: str, spans: list[dict]) -> list[re.Match]:
     return [*terms, *_TERM.finditer(text, done)]
 
 
-def _forms_around(text: str, spans: list[dict], window: int) -> list[tuple[str, list[str]]]:
-    terms, forms = _terms_outside(text, spans), {}
-    for span in spans:
-        near = forms.setdefault(entity(span["kind"], text[span["start"] : span["end"]]), {_ITSELF})
-        at = bisect_left(terms, span["start"], key=re.Match.start)
-        for match in terms[max(0, at - window) : at + window]:
-            term = match[0].lower()
-            near.update((term, generalise(term) or term))
-    return [(name, sorted(near)) for name, near in forms.items()]
+def _entity_names(text: str, spans: list[dict]) -> list[str]:
+    return sorted({entity(span["kind"], text[span["start"] : span["end"]]) for span in spans})
+
+
+def _forms(text: str, spans: list[dict]) -> list[str]:
+    terms = {match[0].lower() for match in _terms_outside(text, spans)}
+    return sorted(terms | {generalise(term) or term for term in terms})
 
 
 def _rewrite(text: str, identifiers: list[dict], risky_forms: list[str] | None) -> dict:

@@ -1,5 +1,6 @@
 """Each stage's decisions take effect. The name, address and abuse are made up for the test."""
 
+import re
 import zlib
 
 import numpy as np
@@ -22,7 +23,18 @@ TEXTS = {
     7: f"{prose(80, 3)} {FAREWELL} kim@mail.example Zyxmor",
     8: prose(5000, 4),
 }
-SANITISED = f"{prose(80, 3)} {FAREWELL} [EMAIL] [REMOVED]"
+ELSEWHERE = {*TEXTS[1].split(), *TEXTS[8].split()}
+
+
+def harmless(word: re.Match) -> str:
+    """Among three documents, a word or stem gives the address away if no other one holds it."""
+    if word[0] in ELSEWHERE:
+        return word[0]
+    stem = word[0][:3]
+    return f"{stem}*" if stem in {other[:3] for other in ELSEWHERE if other[3:]} else "[REMOVED]"
+
+
+SANITISED = f"{re.sub('[a-z]+', harmless, prose(80, 3))} {FAREWELL} [EMAIL] [REMOVED]"
 
 
 @pytest.fixture

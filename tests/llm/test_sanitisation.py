@@ -75,6 +75,28 @@ def test_a_rare_name_gives_away_an_address_that_occurs_once(clinic):
     ]
 
 
+def test_a_name_far_from_the_address_is_counted_and_hidden(spark):
+    body = prose(200, 1)
+    letters = [f"Dear Zyxmor {body} z@mail.example"] * 2 + [f"Dear {body} Zyxmor z@mail.example"]
+    table = documents(spark, enumerate(letters + [f"Dear {body}"] * 20))
+    name = disclosures(table).where("form = 'zyxmor'").first()
+    assert (name.n_together, name.n_entity, name.n_form) == (3, 3, 3)
+    assert tuples(sanitise(table).where("doc_id < 4"), "doc_id", "text") == [
+        (0, f"Dear [REMOVED] {body} [EMAIL]"),
+        (1, f"Dear [REMOVED] {body} [EMAIL]"),
+        (2, f"Dear {body} [REMOVED] [EMAIL]"),
+        (3, f"Dear {body}"),
+    ]
+
+
+def test_every_name_above_a_long_address_list_is_hidden(spark):
+    names = [f"Quovar{n}" for n in range(3000)]
+    addresses = [f"member{n}@mail.example" for n in range(3000)]
+    table = documents(spark, enumerate([" ".join(names + addresses), prose(30, 1)]))
+    text = sanitise(table).where("doc_id = 0").first().text
+    assert text.split() == ["[REMOVED]"] * 3000 + ["[EMAIL]"] * 3000
+
+
 def test_a_laxer_limit_spares_what_also_occurs_elsewhere(clinic):
     lax = sanitise(clinic, DisclosureLimits(strictness=1), spans=None)
     assert lax.columns == clinic.columns
