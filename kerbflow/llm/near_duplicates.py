@@ -37,9 +37,11 @@ from kerbflow.session import checkpoint
 class OrderMinHash:
     """What counts as a link, and how candidates are found.
 
-    A pair of similarity s in the same order shares one bucket with probability ``s ** minima``.
-    The defaults miss a pair right at the threshold once in 14,000 times, and one at 0.85 once in
-    a million. ``small_bucket`` only chooses between two exact ways to finish a bucket.
+    Long texts of similarity s in the same order share one bucket with probability ``s ** minima``,
+    and shorter ones less often, so short texts also get buckets that miss no link. The defaults
+    find every link among texts of up to 123 words. Just beyond, they miss a pair right at the
+    threshold once in 10,000 times, and among long texts once in 14,000. ``small_bucket`` only
+    chooses between two exact ways to finish a bucket.
     """
 
     threshold: float = 0.8
@@ -58,6 +60,19 @@ class OrderMinHash:
         """The labelled shingles of stored word hashes."""
         return labelled_shingles(np.frombuffer(words, WORD_TYPE), self.shingle_words)
 
+    def keys(self, text: str, orders: np.ndarray) -> np.ndarray:
+        """The buckets of a text: its sketch, and for a short text its least shingles one by one.
+
+        A text has at most ``spare`` shingles that a linked text lacks, so the least one they share
+        is among the ``spare + 1`` least of both. It is short if those at most double its buckets.
+        """
+        shingles = self.shingles(hash_words(text).tobytes())
+        keys = sketch(shingles, orders, self.minima)
+        spare = int((1 - self.ratio) * len(shingles))
+        if spare >= self.buckets:
+            return keys
+        return np.append(keys, np.sort(shingles)[: spare + 1].view(np.int64))
+
     def links(self, words_a: bytes, words_b: bytes) -> bool:
         """Whether two texts, given by their word hashes, are linked."""
         a, b, ratio = self.shingles(words_a), self.shingles(words_b), self.ratio
@@ -118,10 +133,7 @@ def _sketches(documents: DataFrame, method: OrderMinHash) -> DataFrame:
     if not 0 < method.threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     orders = permutations(method.buckets, method.seed)
-    buckets_of = each_value(
-        lambda text: sketch(method.shingles(hash_words(text).tobytes()), orders, method.minima),
-        "array<bigint>",
-    )
+    buckets_of = each_value(lambda text: method.keys(text, orders), "array<bigint>")
     rows = texts(documents).withColumns({"digest": digest(), "buckets": buckets_of("text")})
     return checkpoint(rows.drop("text"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.corpus import batch_udf, texts, unwrap
+from kerbflow.llm.corpus import batch_udf, origin, texts, unwrap
 from kerbflow.llm.tokens import END_ID, ID_TYPE, Vocabulary, count_ids
 from kerbflow.operators.frames import broadcast_if_small
 from kerbflow.session import checkpoint
@@ -92,9 +92,11 @@ def pack(
             .otherwise(F.raise_error(f"the length of a piece must be from 1 to {capacity}"))
             .alias("length"),
             F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id()), "piece").alias("lot"),
+            origin(),
         )
     )
     parts = max(1, math.ceil(rows.count() / partition_pieces))
+    rows = _spread_repeats(rows)
     dealt = rows.withColumns({name: F.pmod("lot", F.lit(parts)) for name in _PLACEMENT})
     packed = checkpoint(
         dealt.groupBy("part").applyInArrow(lambda part: _pack_alone(part, capacity), dealt.schema)
@@ -174,6 +176,24 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
+def _spread_repeats(rows: DataFrame) -> DataFrame:
+    """``row``, ``length`` and a ``lot`` of its own for each piece, also where ids repeat.
+
+    Repeats are numbered where they were read, going on from the count of those read before. So no
+    task ranks them all, and the lots do not depend on the layout of the input.
+    """
+    repeated = broadcast_if_small(rows.groupBy("lot").count().where("count > 1").select("lot"))
+    if repeated.isEmpty():
+        return rows.drop("origin")
+    repeats, keys = rows.join(repeated, "lot", "left_semi"), ["lot", "length", "origin"]
+    so_far = F.sum("count").over(Window.partitionBy("lot", "length").orderBy("origin"))
+    starts = repeats.groupBy(keys).count().select(*keys, (so_far - F.col("count")).alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy(keys).orderBy("origin"))
+    spread = repeats.join(starts, keys).withColumn("lot", F.xxhash64("lot", "length", number))
+    single = rows.join(repeated, "lot", "left_anti")
+    return single.unionByName(spread.drop("before")).select("row", "length", "lot")
+
+
 def _pair_up(packed: DataFrame) -> DataFrame:
     """``part`` and ``pair`` of the partitions with a gap that find a partner."""
     gapped = packed.where(F.col("n_bins") > F.col("bound")).select("part").distinct()

@@ -77,6 +77,16 @@ def test_the_threshold_is_inclusive_and_order_counts(spark):
     assert tuples(found) == [(0, 0, 2), (1, 0, 2), (2, 2, 1), (3, 3, 1), (4, 4, 1)]
 
 
+def test_no_link_between_short_texts_is_missed(spark):
+    sizes = [(8, 9)] * 20 + [(9, 10)] * 300 + [(4 * n + 4, 5 * n + 4) for n in range(2, 26)]
+    texts = []
+    for seed, (fewer, more) in enumerate(sizes):
+        words = prose(more, seed).split()
+        texts += [" ".join(words), " ".join(words[:fewer] if seed % 2 else words[-fewer:])]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert tuples(found) == [(number, number - number % 2, 2) for number in range(len(texts))]
+
+
 def test_large_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
     verified, verify = [], near_duplicates._verified
 

@@ -75,6 +75,18 @@ def test_the_layout_of_the_input_plays_no_part(spark):
     assert tuples(one) == tuples(other)
 
 
+def test_the_repeats_of_a_row_are_spread_whatever_the_layout(spark):
+    rows = [(number, 0, 1 + number % 7) for number in range(600)] + [(7, 0, 3)] * 400
+    pieces = frame(spark, rows, PIECES)
+    one, other = (
+        packing.pack(pieces.repartition(n), 10, partition_pieces=100, exchanges=0) for n in (1, 5)
+    )
+    count_sequences(one, 10)
+    assert tuples(one, *pieces.columns) == sorted(rows)
+    assert max(size for _, size in tuples(one.groupBy("part").count())) < 150
+    assert tuples(one) == tuples(other)
+
+
 def test_odd_rows_are_cut_and_placed(spark, word_bpe):
     table = documents(spark, odd_rows(), "piece", "length", "ids")
     pieces = packing.cut_pieces(table, word_bpe.path, capacity=512)
