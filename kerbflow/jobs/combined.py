@@ -10,10 +10,10 @@ from kerbflow.functions.clock import utc_date
 from kerbflow.jobs.journal import damaged_line_log, screening
 from kerbflow.operators import combining
 from kerbflow.operators.csv_lines import first_occurrences, parse_csv_lines
-from kerbflow.operators.frames import stack
-from kerbflow.operators.messages import decode_messages, first_sent
+from kerbflow.operators.frames import fits_broadcast, lookup, stack
+from kerbflow.operators.messages import decode_messages, first_sent, payload_digest
 from kerbflow.operators.responses import measure, split_rejects
-from kerbflow.session import cached, concurrently
+from kerbflow.session import cached
 from kerbflow.sinks.batch_log import BatchFolders
 from kerbflow.sinks.lake import write_partitioned
 
@@ -45,23 +45,8 @@ class CombinedHistory:
         locations: DataFrame,
     ) -> None:
         """Combine the four sources anew."""
-        with (
-            screening(responses, self.damaged_lines) as screened,
-            cached(decode_messages(messages)) as decoded,
-            cached(parse_csv_lines(lines)) as parsed,
-        ):
-            valid, rejects = split_rejects(screened)
-            offered = combining.candidates(
-                history, measure(valid), first_sent(decoded), first_occurrences(parsed), locations
-            )
-            bodies = rejects.join(responses.select("response_id", "body"), "response_id").distinct()
-            payloads = decoded.where(~F.col("is_good")).withColumn("reason", F.lit("bad"))
-            bad_input = stack(
-                _quarantined("response", bodies, "response_id", "reason", "body"),
-                _quarantined("message", payloads, "message_id", "reason", "payload"),
-                _quarantined("csv", parsed.where("kind = 'bad'"), "line_id", "kind", "line_text"),
-            )
-            self.runs.publish(self.runs.next_number(), partial(self._write, offered, bad_input))
+        write = partial(self._write, lines, history, responses, messages, locations)
+        self.runs.publish(self.runs.next_number(), write)
 
     def read(self, table: str = "series") -> DataFrame:
         """One table of the newest run."""
@@ -70,21 +55,60 @@ class CombinedHistory:
     def _read(self, run: Folder, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet((run / table).path)
 
-    def _write(self, offered: DataFrame, bad_input: DataFrame, draft: Folder) -> None:
-        def write_series() -> None:
+    def _write(
+        self,
+        lines: DataFrame,
+        history: DataFrame,
+        responses: DataFrame,
+        messages: DataFrame,
+        locations: DataFrame,
+        draft: Folder,
+    ) -> None:
+        with screening(responses, self.damaged_lines) as screened:
+            valid, rejects = split_rejects(screened)
+            with cached(_decoded(messages)) as decoded, cached(_parsed(lines)) as parsed:
+                bad_input = _bad_input(responses, rejects, decoded, parsed)
+                bad_input.write.parquet((draft / "quarantine").path)
+                firsts = first_sent(decoded), first_occurrences(parsed)
+                offered = combining.candidates(history, measure(valid), *firsts, locations)
             series = combining.one_series(offered).withColumn("poll_date", utc_date("polled_at"))
-            write_partitioned(series, (draft / "series").path, ["poll_date"])
-
-        with cached(offered):
-            set_aside = partial(bad_input.write.parquet, (draft / "quarantine").path)
-            concurrently(self.spark, write_series, set_aside)
-            survivors = self._read(draft, "series").select("source", F.lit(1).alias("survived"))
-            survived = F.count("survived")
-            account = stack(offered.select("source"), survivors).groupBy("source").agg(
-                survived.alias("n_survived"),
-                (F.count_if(F.isnull("survived")) - survived).alias("n_dropped"),
-            )
-            account.write.parquet((draft / "account").path)
+            by_date = fits_broadcast(locations)
+            write_partitioned(series, (draft / "series").path, ["poll_date"], gathered=by_date)
+        survivors = self._read(draft, "series").groupBy("source").count()
+        survived = F.zeroifnull("count")
+        account = offered.counts.join(survivors, "source", "left").select(
+            "source",
+            survived.alias("n_survived"),
+            (F.col("n_offered") - survived).alias("n_dropped"),
+        )
+        account.write.parquet((draft / "account").path)
+
+
+def _decoded(messages: DataFrame) -> DataFrame:
+    """Decoded messages, slim enough to cache: a digest stands in for a good one's payload."""
+    bad_text = F.when(~F.col("is_good"), F.col("payload"))
+    slim = {"bad_text": bad_text, "payload": payload_digest()}
+    return decode_messages(messages).withColumns(slim).drop("message_key")
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Parsed lines, slim enough to cache: a digest stands in for a sound one's text."""
+    bad_text = F.when(F.col("kind") == "bad", F.col("line_text"))
+    slim = {"bad_text": bad_text, "text": F.unhex(F.sha2("text", 256))}
+    return parse_csv_lines(lines).withColumns(slim).drop("line_text")
+
+
+def _bad_input(
+    responses: DataFrame, rejects: DataFrame, decoded: DataFrame, parsed: DataFrame
+) -> DataFrame:
+    rejected = responses.join(lookup(rejects.select("response_id")), "response_id", "semi")
+    bodies = rejects.join(rejected.select("response_id", "body"), "response_id").distinct()
+    payloads = decoded.where(~F.col("is_good")).withColumn("reason", F.lit("bad"))
+    return stack(
+        _quarantined("response", bodies, "response_id", "reason", "body"),
+        _quarantined("message", payloads, "message_id", "reason", "bad_text"),
+        _quarantined("csv", parsed.where("kind = 'bad'"), "line_id", "kind", "bad_text"),
+    )
 
 
 def _quarantined(source: str, rows: DataFrame, *id_reason_and_text: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Readings from all four places where they end up: history, responses, messages and CSV files."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow import schemas
-from kerbflow.functions import geo, traffic
+from kerbflow.functions import clock, geo, traffic
 from kerbflow.operators import quantiles
-from kerbflow.operators.frames import stack, sums
-from kerbflow.operators.readings import join_locations
+from kerbflow.operators.frames import broadcast_if_small, lookup, stack, sums
+from kerbflow.operators.readings import join_locations, poll_hour
+from kerbflow.operators.spreading import gather
 from kerbflow.operators.timeline import Timeline
 from kerbflow.session import checkpoint
 
@@ -18,58 +22,95 @@ SERIES = """
 """
 
 
+@dataclass(frozen=True)
+class Candidates:
+    """The readings that the sources offer, and as ``counts`` their ``n_offered`` per source.
+
+    ``identified`` ones have a point id and may hold copies. They get name and position from
+    ``locations`` only after their last shuffle. ``named`` ones are the messages and CSV lines.
+    """
+
+    identified: DataFrame
+    named: DataFrame
+    locations: DataFrame
+    counts: DataFrame
+
+
 def candidates(
     history: DataFrame,
     measured: DataFrame,
     messages: DataFrame,
     lines: DataFrame,
     locations: DataFrame,
-) -> DataFrame:
-    """The readings of every source in the shape of ``SERIES``.
+) -> Candidates:
+    """The readings of every source.
 
     The inputs are stored history, measured responses, first-sent messages and first occurrences
-    of CSV lines. A response replaces the stored reading of its id only if it landed later.
+    of CSV lines. The first two are read several times, the others once and at once. A response
+    replaces the stored reading of its id only if it landed later.
     """
-    reading = F.struct("source", *schemas.conform(history, schemas.FRACTIONAL_HISTORY).columns)
-    identified = (
-        stack(_from("history", history), _from("response", measured))
-        .groupBy(F.col("response_id").alias("source_id"))
+    offers = stack(
+        _from("history", schemas.conform(history, schemas.FRACTIONAL_HISTORY)),
+        _from("response", schemas.conform(measured, schemas.FRACTIONAL_HISTORY)),
+    ).withColumnRenamed("response_id", "source_id")
+    census = checkpoint(_census(offers))
+    disputed = lookup(census.where(F.isnull("source")).select("source_id"))
+    reading = F.struct(*offers.drop("source_id").columns)
+    winners = checkpoint(
+        stack(offers.join(disputed, "source_id", "semi"), offers.where(F.isnull("source_id")))
+        .groupBy("source_id")
         .agg(F.max_by(reading, F.struct("landed_at", F.col("source") == "history")).alias("last"))
         .select("source_id", "last.*")
     )
+    undisputed = offers.where(F.isnotnull("source_id")).join(disputed, "source_id", "anti")
+
     position = geo.parse_coordinates(F.col("coordinates"))
     placed = messages.withColumn("position", position).select("*", "position.*")
-    named = stack(
-        _from("message", placed.withColumnRenamed("message_id", "source_id")),
-        _from("csv", lines.withColumnRenamed("line_id", "source_id")),
+    named = checkpoint(
+        stack(
+            _from("message", placed.withColumnRenamed("message_id", "source_id")),
+            _from("csv", lines.withColumnRenamed("line_id", "source_id")),
+        ).select(
+            *("source", "source_id", "location_name", "lat", "lon", "speed", "vehicle_count"),
+            F.col("timestamp").alias("polled_at"),
+        )
     )
-    everything = stack(
-        join_locations(identified, locations, "left"),
-        named.withColumnRenamed("timestamp", "polled_at"),
+    singles = stack(winners, named).select("source", F.lit(1).alias("n_offered"))
+    return Candidates(
+        stack(undisputed, winners).drop("landed_at"),
+        named,
+        broadcast_if_small(schemas.conform(locations, schemas.LOCATIONS).distinct()),
+        stack(census.dropna(subset="source"), singles).groupBy("source").agg(*sums("n_offered")),
     )
-    return schemas.conform(everything, SERIES)
 
 
-def one_series(offered: DataFrame) -> DataFrame:
-    """Each reading of the :func:`candidates` once. They are read several times.
+def one_series(offered: Candidates) -> DataFrame:
+    """Each reading of the :func:`candidates` once, in the shape of ``SERIES``.
 
     Messages and CSV lines carry no point id, so they give way to any better source that has their
-    road and instant. Then the greatest ``source_id`` stands for each place and instant.
+    road and instant. Then the greatest ``source_id`` stands for each place and instant. While the
+    list of points is small enough to broadcast, the rows come out gathered by poll date.
     """
-    source, road_poll = F.col("source"), ["location_name", "polled_at"]
-    ranked = offered.withColumn(
-        "rank", F.when(source == "csv", 2).when(source == "message", 1).otherwise(0)
+    poll_date, rank = clock.utc_date("polled_at"), F.col("rank")
+    point_poll = ["poll_date", "location_id", "polled_at"]
+    polls = gather(offered.identified.withColumn("poll_date", poll_date), point_poll)
+    located = join_locations(_greatest_id(polls, point_poll), offered.locations, "left")
+
+    hours = broadcast_if_small(offered.named.select(poll_hour()).distinct())
+    polled = offered.identified.select("location_id", "polled_at", poll_hour())
+    rivals = join_locations(polled.join(hours, "hour_start", "semi"), offered.locations)
+    ranked = stack(
+        offered.named.withColumn("rank", F.when(F.col("source") == "csv", 2).otherwise(1)),
+        rivals.select("location_name", "polled_at", F.lit(0).alias("rank")),
     )
-    by_name = F.col("rank") > 0
-    contested = ranked.join(ranked.where(by_name).select(*road_poll), road_poll, "semi")
-    best = checkpoint(contested.groupBy(*road_poll).agg(F.min("rank").alias("rank")))
-    standing = stack(
-        ranked.where(~by_name), ranked.where(by_name).join(best, [*road_poll, "rank"], "semi")
+    road_poll = ["poll_date", "location_name", "polled_at"]
+    standing = (
+        gather(ranked.withColumn("poll_date", poll_date), road_poll)
+        .withColumn("best", F.min(rank).over(Window.partitionBy(*road_poll)))
+        .where((rank > 0) & (rank == F.col("best")))
     )
-    place = [*road_poll, "location_id", "lat", "lon"]
-    rest = F.struct(*[column for column in offered.columns if column not in place])
-    survivors = standing.groupBy(*place).agg(F.max_by(rest, "source_id").alias("rest"))
-    return survivors.select(*place, "rest.*").select(*offered.columns)
+    survivors = stack(located, _greatest_id(standing, [*road_poll, "lat", "lon"]))
+    return schemas.conform(survivors, SERIES)
 
 
 def recover_free_flow(readings: DataFrame, scale: int = traffic.FREE_FLOW_VEHICLES) -> DataFrame:
@@ -111,3 +152,29 @@ def recover_free_flow(readings: DataFrame, scale: int = traffic.FREE_FLOW_VEHICL
 
 def _from(source: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("source", F.lit(source))
+
+
+def _census(offers: DataFrame) -> DataFrame:
+    """A row with the ``source_id`` of each id whose offers differ; the others counted by source.
+
+    Only ids and a fingerprint are shuffled. Its last bit tells the source.
+    """
+    is_stored = (F.col("source") == "history").cast("int")
+    fingerprint = F.hash("location_id", "polled_at", "landed_at").cast("bigint") * 2 + is_stored
+    is_disputed = (F.col("least") != F.col("greatest")) | F.isnull("source_id")
+    source = F.when(F.col("least") % 2 == 0, "response").otherwise("history")
+    return (
+        gather(offers.select("source_id", fingerprint.alias("fingerprint")), ["source_id"])
+        .groupBy("source_id")
+        .agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("greatest"))
+        .groupBy(
+            F.when(is_disputed, F.col("source_id")).alias("source_id"),
+            F.when(~is_disputed, source).alias("source"),
+        )
+        .agg(F.count("*").alias("n_offered"))
+    )
+
+
+def _greatest_id(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("source_id")))
+    return rows.withColumn("place", place).where(F.col("place") == 1)
