@@ -12,7 +12,9 @@ from kerbflow.jobs.journal import damaged_line_log, screening
 from kerbflow.jobs.loads import reject_lake
 from kerbflow.operators import responses as steps
 from kerbflow.operators.feed_health import with_broken_rules
-from kerbflow.operators.readings import drop_copies
+from kerbflow.operators.frames import broadcast_if_small, fits_broadcast, stack
+from kerbflow.operators.readings import BY_TIME, drop_copies, readings_once
+from kerbflow.operators.spreading import estimate_load, gather
 from kerbflow.operators.travel_times import delay_report
 from kerbflow.session import cached, checkpoint, concurrently
 from kerbflow.sinks.lake import distinct_values
@@ -51,10 +53,11 @@ class MergedHistory:
         self.quarantine = reject_lake(spark, f"{folder}/rejects")
         self.damaged_lines = damaged_line_log(spark, folder)
 
-    def initialise(self, readings: DataFrame) -> None:
-        """Store the readings to start from, unless the table exists already."""
+    def initialise(self, history: DataFrame) -> None:
+        """Store each reading of the history to start from once, unless the table exists already."""
         if not self.table.exists():
-            self.table.replace(_dated(readings).withColumn("merge_action", F.lit("kept")))
+            readings = _dated(readings_once(history, BY_TIME))
+            self.table.replace(readings.withColumn("merge_action", F.lit("kept")), gathered=True)
 
     def merge(self, responses: DataFrame) -> None:
         """Insert new readings and replace those that landed again later. Safe to repeat."""
@@ -71,8 +74,7 @@ class MergedHistory:
 
     def _upsert(self, incoming: DataFrame) -> None:
         # A revision may carry another poll time, so its id is looked for under every date.
-        # The semi join lets Spark broadcast a small batch rather than shuffle all stored ids.
-        known = self.table.read().join(incoming, "response_id", "semi")
+        known = self.table.read().join(self._ids_to_look_up(incoming), "response_id", "semi")
         stored = known.select(
             "response_id",
             F.col("landed_at").alias("stored_landed_at"),
@@ -80,16 +82,42 @@ class MergedHistory:
         )
         is_new = F.col("stored_landed_at").isNull()
         changes = (
-            incoming.join(stored, "response_id", "left")
+            incoming.join(broadcast_if_small(stored), "response_id", "left")
             .where(is_new | (F.col("landed_at") > F.col("stored_landed_at")))
             .withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
         )
         with cached(changes):
             both_dates = F.explode(F.array_compact(F.array("poll_date", "stored_date")))
             if touched := distinct_values(changes.select(both_dates.alias("date")), "date"):
-                revised = changes.where(~is_new)
-                unchanged = self.table.read(touched).join(revised, "response_id", "anti")
-                self.table.replace(unchanged.unionByName(schemas.conform(changes, MERGED)), touched)
+                revised = changes.where(~is_new).select("response_id")
+                self._rewrite(touched, revised, schemas.conform(changes, MERGED))
+
+    def _ids_to_look_up(self, incoming: DataFrame) -> DataFrame:
+        """A small batch's ids, or those of a large one that are stored. Only ids are shuffled."""
+        ids = incoming.select("response_id")
+        if fits_broadcast(ids):
+            return F.broadcast(ids)
+        sides = stack(
+            self.table.read().select("response_id", F.lit(True).alias("is_stored")),
+            ids.withColumn("is_stored", F.lit(False)),
+        )
+        return broadcast_if_small(
+            gather(sides, ["response_id"])
+            .groupBy("response_id")
+            .agg((F.min("is_stored") != F.max("is_stored")).alias("on_both_sides"))
+            .where("on_both_sides")
+            .select("response_id")
+        )
+
+    def _rewrite(self, dates: list[date], revised: DataFrame, changes: DataFrame) -> None:
+        # While the revised ids can be broadcast, all other rows go straight from file to file.
+        in_place = fits_broadcast(revised)
+        if in_place:
+            revised = F.broadcast(revised)
+            by_time = estimate_load(changes, BY_TIME).shuffle(changes, in_ranges=True)
+            changes = by_time.sortWithinPartitions(*BY_TIME)
+        unchanged = self.table.read(dates).join(revised, "response_id", "anti")
+        self.table.replace(unchanged.unionByName(changes), dates, gathered=in_place)
 
 
 def dated_history_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -153,6 +153,6 @@ def history_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     merged = history.MergedHistory(spark, new_workspace(spark, "merged-history"))
-    merged.initialise(tables.readings)
+    merged.initialise(tables.history)
     merged.merge(tables.responses)
     return merged.table.read()

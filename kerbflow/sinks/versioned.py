@@ -69,13 +69,15 @@ class VersionedTable:
         partitions: Iterable | None = None,
         progress: dict | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        gathered: bool = False,
     ) -> None:
         """Put ``rows`` in the place of the given partitions, by default of the whole table.
 
-        ``check`` gets the new files, read back, and can stop the change by raising.
+        ``check`` gets the new files, read back, and can stop the change by raising. Say
+        ``gathered`` if each task holds rows of few partitions; they are then not shuffled again.
         """
         current = self._current()
-        written = self._write(conform(rows, self.schema))
+        written = self._write(conform(rows, self.schema), gathered)
         kept = {}
         if partitions is not None:
             replaced = self._names(partitions)
@@ -147,11 +149,11 @@ class VersionedTable:
     def _names(self, partitions: Iterable) -> set[str]:
         return {f"{self.partition_by[0]}={value}" for value in partitions}
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, gathered: bool) -> dict[str, str]:
         """Write to a new folder; map the name of each partition in it to that folder."""
         home = f"change=c{uuid.uuid4().hex}"
         folder = self._data / home
-        write_partitioned(rows, folder.path, self.partition_by)
+        write_partitioned(rows, folder.path, self.partition_by, "errorifexists", gathered)
         return dict.fromkeys(folder.names() if self.partition_by else [_WHOLE_TABLE], home)
 
     def _load(self, homes: dict[str, str]) -> DataFrame:

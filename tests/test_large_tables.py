@@ -73,3 +73,15 @@ def test_combined_readings_get_their_names_after_their_only_shuffle(checked, wri
 def test_sources_combine_alike_when_nothing_can_be_broadcast(checked, settings):
     settings(BROADCAST_SETTING, 0)
     checked("combined_history")
+
+
+def test_a_merge_shuffles_the_stored_readings_once(checked, written):
+    checked("history_upsert")
+    stored, rewritten = written("/history/data/")
+    assert shuffles(stored) == ["range polled_at", STORM]
+    assert not re.search("SortMergeJoin|REBALANCE", rewritten)
+
+
+def test_a_merge_takes_more_revisions_than_can_be_broadcast(checked, settings):
+    settings(BROADCAST_SETTING, 0)
+    checked("history_upsert")
