@@ -24,7 +24,7 @@ from kerbflow.jobs.location_list import LocationList
 from kerbflow.jobs.warehouse import Warehouse
 from kerbflow.operators.readings import drop_copies, join_locations
 from kerbflow.plans.catalog import all_queries
-from kerbflow.session import session_builder
+from kerbflow.session import checkpoint, session_builder
 from kerbflow.sinks.sql import SqlTable
 from kerbflow.sources.landing import FORMATS, scan, scan_history, scan_responses
 from kerbflow.streaming import loads, point_alerts, response_alerts, windows
@@ -95,7 +95,7 @@ def load_warehouse(
 
 def report_delays(history: DataFrame, folder: str) -> None:
     """Store the time lost to congestion per road point and day."""
-    upkeep.report_delays(drop_copies(history), folder)
+    upkeep.report_delays(checkpoint(drop_copies(history)), folder)
 
 
 def merge_history(

@@ -8,6 +8,7 @@ from kerbflow.functions.traffic import has_free_flow
 from kerbflow.operators import quantiles
 from kerbflow.operators.frames import sums
 from kerbflow.operators.readings import poll_hour
+from kerbflow.operators.spreading import COPIES, gather
 
 MIN_CONFIDENCE = 0.5
 
@@ -44,14 +45,26 @@ def delay_report(readings: DataFrame, min_confidence: float = MIN_CONFIDENCE) ->
     speed, free_flow = F.col("speed").cast("double"), F.col("free_flow_speed")
     usable = (speed > 0) & has_free_flow() & is_trusted(min_confidence)
     lost = F.greatest(F.col("travel_time") * (free_flow - speed) / free_flow, F.lit(0.0))
+    delays = readings.select(
+        "location_id", poll_hour(), F.when(usable, lost).alias("delay"), "vehicle_count"
+    )
+    delay, copies = F.col("delay"), F.col(COPIES)
+
+    def count(value: Column) -> Column:
+        return F.sum(F.when(value.isNotNull(), copies))
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * copies) / count(value)
+
+    # A point's hours lie side by side, so its days are added up before the second shuffle.
     hours = (
-        readings.withColumn("delay", F.when(usable, lost))
-        .groupBy("location_id", poll_hour())
+        gather(delays, ["location_id", "hour_start"])
+        .groupBy("location_id", "hour_start")
         .agg(
-            F.count("*").alias("n_readings"),
-            F.count("delay").alias("n_usable"),
-            F.avg("delay").alias("delay"),
-            F.avg(F.col("delay") * F.col("vehicle_count")).alias("vehicle_seconds"),
+            F.sum(copies).alias("n_readings"),
+            F.zeroifnull(count(delay)).alias("n_usable"),
+            mean(delay).alias("delay"),
+            mean(delay * F.col("vehicle_count")).alias("vehicle_seconds"),
         )
     )
     return hours.groupBy("location_id", clock.utc_date("hour_start").alias("poll_date")).agg(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.frames import BROADCAST_SETTING
 from kerbflow.operators.spreading import COPIES, ROWS_PER_TASK_SETTING, gather
+from kerbflow.operators.travel_times import delay_report
 from kerbflow.plans.catalog import all_queries, sql_of
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import values
+from tests.rows import at, history, reading, tuples, values
 
 # The awkward history holds a storm of copies, which alone passes through this shuffle.
 STORM = "hash response_id"
@@ -85,3 +86,16 @@ def test_a_merge_shuffles_the_stored_readings_once(checked, written):
 def test_a_merge_takes_more_revisions_than_can_be_broadcast(checked, settings):
     settings(BROADCAST_SETTING, 0)
     checked("history_upsert")
+
+
+def test_delays_are_added_up_to_days_where_the_hours_lie(checked, written):
+    checked("delay_report")
+    (report,) = written("/delay-report-")
+    assert shuffles(report) == ["hash poll_date", "hash location_id", "range location_id"]
+
+
+def test_equal_delays_of_a_crowded_hour_all_count(spark, settings):
+    settings(ROWS_PER_TASK_SETTING, 4)
+    rows = [reading(minute, at(8, minute), 30 if minute else 60) for minute in range(5)]
+    report = delay_report(history(spark, rows))
+    assert tuples(report.drop("location_id", "poll_date")) == [(5, 5, 1, 36, 1440)]
