@@ -22,7 +22,8 @@ from kerbflow.jobs.dashboard import Dashboard, write_zoom_tiles
 from kerbflow.jobs.loads import CsvLoad, load_lake, load_readings
 from kerbflow.jobs.location_list import LocationList
 from kerbflow.jobs.warehouse import Warehouse
-from kerbflow.operators.readings import drop_copies, join_locations
+from kerbflow.operators.frames import lookup
+from kerbflow.operators.readings import BY_POINT, drop_copies, join_locations, readings_once
 from kerbflow.plans.catalog import all_queries
 from kerbflow.session import checkpoint, session_builder
 from kerbflow.sinks.sql import SqlTable
@@ -158,7 +159,8 @@ def learn_road_norms(
     spark: SparkSession, history: DataFrame, locations: DataFrame, folder: str
 ) -> None:
     """Give stream-online-anomalies a model to start from."""
-    OnlineAnomalyStream(spark, folder).initialise(join_locations(drop_copies(history), locations))
+    located = join_locations(readings_once(history, BY_POINT), lookup(locations))
+    OnlineAnomalyStream(spark, folder).initialise(located)
 
 
 BATCH_JOBS = (

@@ -6,10 +6,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from kerbflow.models import online
 from kerbflow.operators.frames import BROADCAST_SETTING
+from kerbflow.operators.speeds import avg_speed
 from kerbflow.operators.spreading import COPIES, ROWS_PER_TASK_SETTING, gather
 from kerbflow.operators.travel_times import delay_report
 from kerbflow.plans.catalog import all_queries, sql_of
+from kerbflow.schemas import conform, no_rows
+from kerbflow.sources.tables import Tables
+from kerbflow.streaming.online_anomalies import OnlineAnomalyStream
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, history, reading, tuples, values
 
@@ -99,3 +104,18 @@ def test_equal_delays_of_a_crowded_hour_all_count(spark, settings):
     rows = [reading(minute, at(8, minute), 30 if minute else 60) for minute in range(5)]
     report = delay_report(history(spark, rows))
     assert tuples(report.drop("location_id", "poll_date")) == [(5, 5, 1, 36, 1440)]
+
+
+def test_the_first_model_takes_one_shuffle_by_road(spark, awkward_dir, tmp_path, written):
+    located, job = Tables(spark, awkward_dir).located, OnlineAnomalyStream(spark, tmp_path)
+    job.initialise(located)
+    (model,) = written("/model/data/")
+    assert not re.search(r"Exchange hashpartitioning\(location_name#\d+, window", model)
+    by_day = online.learn(no_rows(spark, online.MODEL), avg_speed(located), job.half_life_days)
+    assert_same_rows(job.model.read(), conform(by_day.where("is_newest"), online.MODEL))
+
+
+def test_staged_rows_leave_no_files(spark, tmp_path):
+    with OnlineAnomalyStream(spark, tmp_path).staged(spark.range(3)) as rows:
+        assert values(rows.join(rows, "id"), "id") == [0, 1, 2]
+    assert not list(tmp_path.iterdir())
