@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow import schemas
@@ -14,7 +14,7 @@ from kerbflow.operators import responses as steps
 from kerbflow.operators.feed_health import with_broken_rules
 from kerbflow.operators.frames import broadcast_if_small, fits_broadcast, stack
 from kerbflow.operators.readings import BY_TIME, drop_copies, readings_once
-from kerbflow.operators.spreading import estimate_load, gather
+from kerbflow.operators.spreading import COPIES, estimate_load, gather
 from kerbflow.operators.travel_times import delay_report
 from kerbflow.session import cached, checkpoint, concurrently
 from kerbflow.sinks.lake import distinct_values
@@ -35,6 +35,9 @@ VALIDATED = f"{DATED_HISTORY}, broken_rules array<string>, verdict string"
 # Name and length of the grain that history gets from an age in days on, oldest first.
 GRAINS = ((14, "day", DAY), (7, "hour", HOUR), (0, "5min", 5 * MINUTE))
 
+# Compaction only sorts, so its tasks can take more rows than usual and leave larger files.
+_COMPACTION_FILL = 3
+
 
 class CompactionError(RuntimeError):
     """The rewritten files do not hold what they should. The old ones remain in use."""
@@ -131,36 +134,32 @@ def compact(history: DataFrame, table: VersionedTable) -> DataFrame:
     ``history`` may be read from ``table`` itself. The new files replace the old only if they add
     up to the expected totals. Returns an account of the rows removed from each date.
     """
-    poll = ["location_id", "polled_at"]
     history = schemas.conform(history, schemas.FRACTIONAL_HISTORY)
-    reading = F.struct(*[column for column in history.columns if column not in poll])
-    polls = _dated(
-        history.groupBy(*history.columns)
-        .agg(F.count("*").alias("rows"))
-        .groupBy(*poll)
-        .agg(F.max(reading).alias("kept"), F.sum("rows").alias("rows"), F.count("*").alias("ids"))
-        .select(*poll, "kept.*", "rows", "ids")
-    )
     # Unlike doubles, decimals add up to the same total in any order.
-    speed_sum = F.sum(F.col("speed").try_cast("decimal(28, 6)"))
-    totals = [F.count("*").alias("rows_after"), speed_sum.alias("speed_sum")]
-    with cached(polls):
-        account = checkpoint(
-            polls.groupBy("poll_date").agg(
-                F.sum("rows").alias("rows_before"),
-                F.sum(F.col("rows") - F.col("ids")).alias("copies_removed"),
-                F.sum(F.col("ids") - 1).alias("retries_removed"),
-                *totals,
-            )
+    speed = F.col("speed").try_cast("decimal(28, 6)")
+    rows, ids, survivors = F.sum(COPIES), F.count_if("is_first"), F.count_if("survives")
+    # Counting on four columns costs less than keeping all rows between counting and writing.
+    account = checkpoint(
+        _ranked_in_poll(history.select(*BY_TIME, "response_id", "speed"))
+        .groupBy("poll_date")
+        .agg(
+            rows.alias("rows_before"),
+            (rows - ids).alias("copies_removed"),
+            (ids - survivors).alias("retries_removed"),
+            survivors.alias("rows_after"),
+            F.sum(F.when(F.col("survives"), speed)).alias("speed_sum"),
         )
-        expected = _totals_by_date(account)
+    )
+    expected = _totals_by_date(account)
 
-        def verify(written: DataFrame) -> None:
-            found = _totals_by_date(written.groupBy("poll_date").agg(*totals))
-            if wrong := sorted(str(day) for day, _ in found.items() ^ expected.items()):
-                raise CompactionError(f"rewritten totals differ on {', '.join(wrong)}")
+    def verify(written: DataFrame) -> None:
+        totals = [F.count("*").alias("rows_after"), F.sum(speed).alias("speed_sum")]
+        found = _totals_by_date(written.groupBy("poll_date").agg(*totals))
+        if wrong := sorted(str(day) for day, _ in found.items() ^ expected.items()):
+            raise CompactionError(f"rewritten totals differ on {', '.join(wrong)}")
 
-        table.replace(polls, expected.keys(), check=verify)
+    kept = _ranked_in_poll(history).where("survives")
+    table.replace(kept, expected.keys(), check=verify, gathered=True)
     return account
 
 
@@ -216,5 +215,17 @@ def _dated(readings: DataFrame) -> DataFrame:
     return readings.withColumn("poll_date", clock.utc_date("polled_at"))
 
 
+def _ranked_in_poll(history: DataFrame) -> DataFrame:
+    """The rows gathered by time, with the one that ``survives`` of each point and poll.
+
+    ``is_first`` marks one row of each set of copies.
+    """
+    reading = [F.desc(column) for column in history.columns if column not in BY_TIME]
+    poll = Window.partitionBy(*BY_TIME).orderBy(*reading)
+    place = F.row_number().over(poll)
+    marks = {"survives": place == 1, "is_first": place == F.rank().over(poll)}
+    return _dated(gather(history, BY_TIME, _COMPACTION_FILL).withColumns(marks))
+
+
 def _totals_by_date(daily: DataFrame) -> dict[date, tuple]:
     return {day.poll_date: (day.rows_after, day.speed_sum) for day in daily.collect()}

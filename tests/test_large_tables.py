@@ -119,3 +119,10 @@ def test_staged_rows_leave_no_files(spark, tmp_path):
     with OnlineAnomalyStream(spark, tmp_path).staged(spark.range(3)) as rows:
         assert values(rows.join(rows, "id"), "id") == [0, 1, 2]
     assert not list(tmp_path.iterdir())
+
+
+def test_compaction_writes_the_rows_where_it_sorted_them(checked, written):
+    checked("lake_compaction")
+    (lake,) = written("/compacted-history-")
+    assert shuffles(lake)[0] == "range polled_at"
+    assert not re.search("InMemoryRelation|SortAggregate", lake)
