@@ -126,7 +126,7 @@ def thin_out(history: DataFrame, folder: str) -> None:
 
 def validate(history: DataFrame, locations: DataFrame, folder: str) -> None:
     """Sort stored readings into a clean table and a quarantine."""
-    upkeep.validate(drop_copies(history), locations, folder)
+    upkeep.validate(history, locations, folder)
 
 
 def edit_locations(

@@ -145,7 +145,7 @@ def history_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that each quarantined reading breaks. Sound readings go to a clean table."""
     tables = Tables(spark, data_dir)
     path = new_workspace(spark, "validated-history")
-    _, quarantined = history.validate(tables.readings, tables.locations, path)
+    _, quarantined = history.validate(tables.history, tables.locations, path)
     rule = F.explode("broken_rules").alias("rule_name")
     return quarantined.select("response_id", rule, "location_id")
 

@@ -126,3 +126,9 @@ def test_compaction_writes_the_rows_where_it_sorted_them(checked, written):
     (lake,) = written("/compacted-history-")
     assert shuffles(lake)[0] == "range polled_at"
     assert not re.search("InMemoryRelation|SortAggregate", lake)
+
+
+def test_validation_shuffles_the_readings_once(checked, written):
+    checked("history_validation")
+    (table,) = written("/validated-history-")
+    assert shuffles(table) == ["range polled_at", STORM]
