@@ -9,8 +9,8 @@ from kerbflow.folder import Folder
 from kerbflow.functions import clock, traffic
 from kerbflow.jobs.loads import load_lake
 from kerbflow.operators import congestion, incidents, maps, speeds, travel_times
-from kerbflow.operators.frames import stack
-from kerbflow.operators.readings import drop_copies
+from kerbflow.operators.frames import broadcast_if_small, stack
+from kerbflow.operators.readings import BY_POINT, readings_once
 from kerbflow.session import cached, concurrently
 from kerbflow.sinks.batch_log import BatchFolders, write_parquet
 from kerbflow.sinks.versioned import VersionedTable
@@ -47,23 +47,27 @@ class Dashboard:
         return self.spark.read.parquet((self.refreshes.newest() / table).path)
 
     def _write(self, history: DataFrame, locations: DataFrame, draft: Folder) -> None:
+        # A lake's rows carry their point's entry, which the list of points replaces.
+        history = history.drop("location_name", "lat", "lon")
         # As a literal, the bound lets the scans skip older files.
         now = history.agg(F.max(F.unix_micros("polled_at"))).first()[0] or 0
         since = clock.instant(now - self.recent_span)
         is_recent = F.col("polled_at") > since
         lead_in = clock.shift(since, -traffic.DROP_MAX_GAP_S * clock.SECOND)
 
-        with cached(drop_copies(history.where(F.col("polled_at") > lead_in))) as with_lead_in:
-            recent = with_lead_in.where(is_recent)
+        with (
+            cached(readings_once(history.where(F.col("polled_at") > lead_in), BY_POINT)) as latest,
+            cached(speeds.travel_time_counts(readings_once(history, BY_POINT))) as timed,
+        ):
+            recent = latest.where(is_recent)
             tables = {
                 "heatmap": maps.heatmap(recent, locations),
                 "congestion_alerts": congestion.congestion_alerts(recent, key="location_id"),
-                "incident_alerts": incidents.incident_alerts(with_lead_in).where(is_recent),
-                "reliability": speeds.travel_time_reliability(drop_copies(history)),
+                "incident_alerts": incidents.incident_alerts(latest).where(is_recent),
+                "reliability": speeds.travel_time_reliability(timed),
             }
-            tables["tiles"] = _tiles(
-                history, locations, recent, tables["congestion_alerts"], tables["incident_alerts"]
-            )
+            alerts = tables["congestion_alerts"], tables["incident_alerts"]
+            tables["tiles"] = _tiles(history, locations, timed, recent, *alerts)
             writes = [partial(write_parquet, rows, (draft / n).path) for n, rows in tables.items()]
             concurrently(self.spark, *writes)
 
@@ -89,11 +93,16 @@ def write_zoom_tiles(readings: DataFrame, locations: DataFrame, path: str) -> Ve
 
 
 def _tiles(
-    history: DataFrame, locations: DataFrame, recent: DataFrame, jams: DataFrame, drops: DataFrame
+    history: DataFrame,
+    locations: DataFrame,
+    timed: DataFrame,
+    recent: DataFrame,
+    jams: DataFrame,
+    drops: DataFrame,
 ) -> DataFrame:
     """A summary per listed point, with its position for the live map."""
     last = F.max(F.struct("polled_at", "response_id", "speed"))
-    newest = history.groupBy("location_id").agg(
+    newest = _last_polls(history).groupBy("location_id").agg(
         last["polled_at"].alias("last_polled_at"), last["speed"].alias("last_speed")
     )
     events = stack(
@@ -110,6 +119,13 @@ def _tiles(
     return (
         locations.join(newest, "location_id", "left")
         .join(counts, "location_id", "left")
-        .join(travel_times.travel_time_summary(drop_copies(history)), "location_id", "left")
+        .join(travel_times.travel_time_summary(timed), "location_id", "left")
         .fillna(0, ["n_recent", "n_congested", "n_drops", "n_timed"])
     )
+
+
+def _last_polls(history: DataFrame) -> DataFrame:
+    """The rows of each point's last poll. A maximum over whole readings would sort them all."""
+    ends = history.groupBy("location_id").agg(F.max("polled_at").alias("end"))
+    with_end = history.join(broadcast_if_small(ends), "location_id")
+    return with_end.where(F.col("polled_at").eqNullSafe(F.col("end")))

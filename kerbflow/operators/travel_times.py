@@ -19,12 +19,13 @@ def is_trusted(min_confidence: float = MIN_CONFIDENCE) -> Column:
 
 
 def travel_time_summary(readings: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Per point with trusted travel times: their number, mean, confidence and 95th percentile."""
-    counts = (
-        readings.where(is_trusted(min_confidence))
-        .groupBy("location_id", "travel_time")
-        .agg(F.count("*").alias("frequency"), *sums("confidence"))
-    )
+    """Per point with trusted travel times: their number, mean, confidence and 95th percentile.
+
+    The readings' ``speeds.travel_time_counts`` may be passed in their place.
+    """
+    if "frequency" not in readings.columns:
+        readings = readings.where(is_trusted(min_confidence)).withColumn("frequency", F.lit(1))
+    counts = readings.groupBy("location_id", "travel_time").agg(*sums("frequency", "confidence"))
     n_timed = F.sum("frequency")
     total = F.sum(F.col("travel_time").cast("double") * F.col("frequency"))
     return quantiles.ranked_groups(counts, ["location_id"], "travel_time").agg(

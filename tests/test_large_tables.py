@@ -132,3 +132,9 @@ def test_validation_shuffles_the_readings_once(checked, written):
     checked("history_validation")
     (table,) = written("/validated-history-")
     assert shuffles(table) == ["range polled_at", STORM]
+
+
+def test_a_refresh_counts_the_travel_times_once_for_both_tables(checked, written):
+    checked("dashboard_refresh")
+    for (plan,) in (written("/reliability"), written("/tiles")):
+        assert re.search(r"InMemoryRelation \[location_id#\w+, day_part#\w+, travel_time", plan)
