@@ -2,17 +2,20 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions import clock
 from kerbflow.functions.clock import HOUR, MINUTE, SECOND
-from kerbflow.operators.readings import point_timeline
+from kerbflow.operators.readings import IDENTITY, point_timeline
+from kerbflow.operators.spreading import estimate_load
 from kerbflow.operators.timeline import Timeline
 
 # A double holds 2 ** 256 with ease, and nothing is left of a value after as many halvings.
 _HALF_LIVES_PER_ERA = 256
 
+_BLOCKS_PER_STRETCH = 16
+
 
 def time_weighted_speed(history: DataFrame) -> DataFrame:
     """Hourly speed per point, each reading weighted by how long it held (an hour at most)."""
@@ -43,7 +46,25 @@ def rolling_speed(history: DataFrame, span: int = 15 * MINUTE) -> DataFrame:
     A sliding frame is added up anew for each row, which is quadratic for a densely polled point.
     Instead time is divided into blocks of ``span``: a reading's frame is the head of its own block
     and the tail of the block before, both up to the same offset, and both are running sums.
+
+    Blocks are shuffled in *stretches*, so only a stretch's last block has to be sent twice.
     """
+    block, key = clock.period_number("polled_at", span), ["location_id", "stretch"]
+    stretch = F.explode(F.array_distinct(F.array(_stretch(block), _stretch(block + 1))))
+    rows = history.select(*IDENTITY, "speed", "confidence", stretch.alias("stretch"))
+    # After the shuffle each row becomes three.
+    load = estimate_load(rows, key, fill=1 / 3)
+    if load.is_crowded is None:
+        return _rolled(load.shuffle(rows), span, uncut=True)
+    calm = _rolled(load.shuffle(rows.where(~load.is_crowded)), span, uncut=True)
+    return calm.unionByName(_rolled(rows.where(load.is_crowded), span, uncut=False))
+
+
+def _stretch(block: Column) -> Column:
+    return clock.floor_div(block, _BLOCKS_PER_STRETCH)
+
+
+def _rolled(rows: DataFrame, span: int, uncut: bool) -> DataFrame:
     weight = F.when((F.col("confidence") > 0) & (F.col("confidence") <= 1), F.col("confidence"))
     terms = {
         "count": F.lit(1),
@@ -53,16 +74,22 @@ def rolling_speed(history: DataFrame, span: int = 15 * MINUTE) -> DataFrame:
     }
     # A reading plays three parts. It asks last, when all readings of its instant have been added.
     head, tail, asking = (F.col("part") == part for part in range(3))
-    parts = history.withColumn("part", F.explode(F.lit([0, 1, 2]))).select(
+    parts = rows.withColumn("part", F.explode(F.lit([0, 1, 2]))).select(
         "response_id",
         "location_id",
+        "stretch",
         (clock.period_number("polled_at", span) + tail.cast("int")).alias("block"),
         clock.period_offset("polled_at", span).alias("offset"),
         "part",
         *[F.when(head, term).alias(f"head_{name}") for name, term in terms.items()],
         *[F.when(tail, term).alias(f"tail_{name}") for name, term in terms.items()],
     )
-    timeline = Timeline(parts, ["location_id", "block"], ["offset", "part", "response_id"])
+    timeline = Timeline(
+        parts.where(_stretch(F.col("block")).eqNullSafe(F.col("stretch"))),
+        ["location_id", "stretch", "block"],
+        ["offset", "part", "response_id"],
+        uncut=uncut,
+    )
     summed = timeline.with_running(
         earlier={f"head_{name}": F.sum for name in terms},
         later={f"tail_{name}": F.sum for name in terms},

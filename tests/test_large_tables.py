@@ -138,3 +138,14 @@ def test_a_refresh_counts_the_travel_times_once_for_both_tables(checked, written
     checked("dashboard_refresh")
     for (plan,) in (written("/reliability"), written("/tiles")):
         assert re.search(r"InMemoryRelation \[location_id#\w+, day_part#\w+, travel_time", plan)
+
+
+def test_rolling_readings_are_tripled_only_after_their_shuffle(spark, awkward_dir):
+    plan = plan_of(all_queries()["rolling_speed"](spark, awkward_dir))
+    assert shuffles(plan) == ["hash location_id"]
+    assert plan.index("explode([0,1,2])") < plan.index("Exchange")
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_crowded_stretches_are_rolled_in_slices(checked):
+    assert "_cuts" in plan_of(checked("rolling_speed"))
