@@ -99,7 +99,7 @@ FROM daily QUALIFY place <= 10"""
 
 def worst_roads_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most congested roads and their worst hour."""
-    return congestion.worst_roads_daily(Tables(spark, data_dir).located)
+    return congestion.worst_roads_daily(Tables(spark, data_dir).located_by_point)
 
 
 RECURRING_BOTTLENECKS_SQL = f"""{WITH_READINGS},

@@ -149,3 +149,8 @@ def test_rolling_readings_are_tripled_only_after_their_shuffle(spark, awkward_di
 @pytest.mark.usefixtures("tiny_slices")
 def test_crowded_stretches_are_rolled_in_slices(checked):
     assert "_cuts" in plan_of(checked("rolling_speed"))
+
+
+def test_road_names_are_shuffled_per_day_to_rank_them(checked):
+    plan = plan_of(checked("worst_roads_daily"))
+    assert shuffles(plan) == ["hash poll_date", "hash location_name", "range location_id", STORM]
