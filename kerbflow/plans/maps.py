@@ -121,7 +121,9 @@ FROM tiles LEFT JOIN timed USING (location_id) GROUP BY ALL"""
 def responses_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's tiles after each delivery of raw responses has gone through the lake."""
     tables, folder = Tables(spark, data_dir), new_workspace(spark, "lake-dashboard")
-    batches = list(deliveries([Feed(tables.responses, "landed_at")])) or [[tables.responses]]
+    # Each refresh reads the whole lake, so their number must not grow with it.
+    feeds = [Feed(tables.responses, "landed_at")]
+    batches = list(deliveries(feeds, stateful=False)) or [[tables.responses]]
     for number, (responses,) in enumerate(batches):
         landing = f"{folder}/landing/{number}"
         land(responses, landing, "json")

@@ -13,7 +13,9 @@ from kerbflow.operators.spreading import COPIES, ROWS_PER_TASK_SETTING, gather
 from kerbflow.operators.travel_times import delay_report
 from kerbflow.plans.catalog import all_queries, sql_of
 from kerbflow.schemas import conform, no_rows
+from kerbflow.sources.landing import scan_responses
 from kerbflow.sources.tables import Tables
+from kerbflow.streaming import replay
 from kerbflow.streaming.online_anomalies import OnlineAnomalyStream
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, history, reading, tuples, values
@@ -154,3 +156,16 @@ def test_crowded_stretches_are_rolled_in_slices(checked):
 def test_road_names_are_shuffled_per_day_to_rank_them(checked):
     plan = plan_of(checked("worst_roads_daily"))
     assert shuffles(plan) == ["hash poll_date", "hash location_name", "range location_id", STORM]
+
+
+def test_more_responses_bring_no_more_refreshes(checked, written, monkeypatch):
+    monkeypatch.setattr(replay, "_BATCH_ROWS_PER_PARTITION", 10)
+    checked("responses_to_dashboard")
+    assert len(written("/tiles")) == 2
+
+
+def test_json_lines_land_compressed_and_unchanged(spark, awkward_dir, tmp_path):
+    sent = Tables(spark, awkward_dir).responses
+    replay.land(sent, str(tmp_path), "json")
+    assert {path.suffix for path in tmp_path.glob("part-*")} == {".gz"}
+    assert_same_rows(scan_responses(spark, tmp_path).select(*sent.columns), sent)
