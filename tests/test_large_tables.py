@@ -17,6 +17,7 @@ from kerbflow.sources.landing import scan_responses
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming import replay
 from kerbflow.streaming.online_anomalies import OnlineAnomalyStream
+from kerbflow.streaming.response_alerts import ResponsesToAlerts
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, history, reading, tuples, values
 
@@ -169,3 +170,10 @@ def test_json_lines_land_compressed_and_unchanged(spark, awkward_dir, tmp_path):
     replay.land(sent, str(tmp_path), "json")
     assert {path.suffix for path in tmp_path.glob("part-*")} == {".gz"}
     assert_same_rows(scan_responses(spark, tmp_path).select(*sent.columns), sent)
+
+
+def test_only_one_stage_decodes_the_buffered_messages(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    stages = ResponsesToAlerts(spark, tmp_path, tables.locations).stages(tables.responses)
+    plans = {stage.name: stage.rows._jdf.queryExecution().analyzed().toString() for stage in stages}
+    assert [name for name, plan in plans.items() if "payload" in plan] == ["lake"]
