@@ -78,7 +78,7 @@ FROM graded GROUP BY CUBE (location_name, poll_date) HAVING count(*) > 0"""
 def congestion_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drill-down: readings by congestion level per road and day, with subtotals."""
     tables = Tables(spark, data_dir)
-    return congestion.congestion_level_rollup(tables.readings, tables.locations)
+    return congestion.congestion_level_rollup(tables.readings_by_point, tables.locations)
 
 
 WORST_ROADS_DAILY_SQL = f"""{WITH_READINGS},

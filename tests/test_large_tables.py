@@ -177,3 +177,18 @@ def test_only_one_stage_decodes_the_buffered_messages(spark, awkward_dir, tmp_pa
     stages = ResponsesToAlerts(spark, tmp_path, tables.locations).stages(tables.responses)
     plans = {stage.name: stage.rows._jdf.queryExecution().analyzed().toString() for stage in stages}
     assert [name for name, plan in plans.items() if "payload" in plan] == ["lake"]
+
+
+def test_tasks_that_drop_copies_do_not_grow_with_the_history(spark, tmp_path, settings):
+    settings(ROWS_PER_TASK_SETTING, 500)
+    settings("spark.sql.shuffle.partitions", 2)
+    rows = [reading(number, at(second=number), 50, point=number % 3) for number in range(8000)]
+    history(spark, rows + rows[:1] * 4000).write.parquet(f"{tmp_path}/reading_history.parquet")
+    tables = Tables(spark, tmp_path)
+    for sizes in map(task_sizes, [tables.readings, tables.readings_by_point]):
+        assert sum(sizes) == 8000
+        assert max(sizes) < 1000
+
+
+def test_levels_are_counted_where_a_point_lies(checked):
+    assert shuffles(plan_of(checked("congestion_level_rollup"))).count("range location_id") == 1
