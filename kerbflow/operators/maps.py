@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions import clock, geo
 from kerbflow.functions.clock import HOUR
+from kerbflow.operators.frames import lookup
 from kerbflow.operators.readings import join_locations
 
 # Sides of the tiles, in micro-degrees.
@@ -18,7 +19,8 @@ def heatmap(
 ) -> DataFrame:
     """Mean speed and vehicle count per grid cell and window."""
     cells = locations.withColumns(geo.grid_cell(geo.cell_size(cell_degrees)))
-    return cell_means(join_locations(readings, cells), F.window("polled_at", duration))
+    placed = join_locations(readings, lookup(cells.select("location_id", "cell_y", "cell_x")))
+    return cell_means(placed, F.window("polled_at", duration))
 
 
 def cell_means(rows: DataFrame, window: Column) -> DataFrame:

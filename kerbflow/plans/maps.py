@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.jobs.dashboard import Dashboard, run_dashboard_load, write_zoom_tiles
 from kerbflow.operators import maps
+from kerbflow.operators.readings import BY_TIME, readings_once
 from kerbflow.plans.shared_sql import (
     IS_TRUSTED,
     POLL_ORDER,
@@ -26,7 +27,7 @@ FROM located GROUP BY ALL"""
 def heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly speed and vehicle count per 0.1-degree grid cell."""
     tables = Tables(spark, data_dir)
-    return maps.heatmap(tables.readings, tables.locations)
+    return maps.heatmap(readings_once(tables.history, BY_TIME), tables.locations)
 
 
 HEATMAP_ZOOM_LEVELS_SQL = f"""{WITH_READINGS},

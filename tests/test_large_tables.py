@@ -192,3 +192,7 @@ def test_tasks_that_drop_copies_do_not_grow_with_the_history(spark, tmp_path, se
 
 def test_levels_are_counted_where_a_point_lies(checked):
     assert shuffles(plan_of(checked("congestion_level_rollup"))).count("range location_id") == 1
+
+
+def test_heat_is_averaged_where_an_hour_lies(checked):
+    assert shuffles(plan_of(checked("heatmap"))) == ["hash window", "range polled_at", STORM]
