@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.models import forecast, imputation, patterns
 from kerbflow.models import incident_classifier as classifier
 from kerbflow.models.fitting import holdout_start
-from kerbflow.operators.readings import hourly_speeds
+from kerbflow.operators.readings import BY_POINT, hourly_speeds, readings_once
 from kerbflow.session import checkpoint, new_workspace
 from kerbflow.sources.tables import Tables
 
@@ -32,8 +32,9 @@ def congestion_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of congestion for each road point and hour of a week, beside the outcome."""
     tables = Tables(spark, data_dir)
     is_held_out = F.col("polled_at") >= holdout_start(tables.history)
-    outcomes = forecast.congested_hours(tables.readings.where(is_held_out))
-    return forecast.with_congestion_risk(outcomes, tables.readings.where(~is_held_out))
+    held_out = readings_once(tables.history.where(is_held_out), BY_POINT)
+    past = readings_once(tables.history.where(~is_held_out), BY_POINT)
+    return forecast.with_congestion_risk(forecast.congested_hours(held_out), past)
 
 
 def incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,3 +196,12 @@ def test_levels_are_counted_where_a_point_lies(checked):
 
 def test_heat_is_averaged_where_an_hour_lies(checked):
     assert shuffles(plan_of(checked("heatmap"))) == ["hash window", "range polled_at", STORM]
+
+
+def test_congested_hours_are_summed_where_a_point_lies(spark, awkward_dir, settings):
+    query = all_queries()["congestion_risk_forecast"]
+    in_few_tasks = tuples(query(spark, awkward_dir))
+    settings(ROWS_PER_TASK_SETTING, 100)
+    risks = query(spark, awkward_dir)
+    assert "range location_id" in shuffles(plan_of(risks))
+    assert tuples(risks) == in_few_tasks != []
