@@ -53,7 +53,7 @@ def speed_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road points sorted into four kinds by the shape of their working-day congestion."""
-    return patterns.profile_clusters(Tables(spark, data_dir).readings)
+    return patterns.profile_clusters(Tables(spark, data_dir).readings_by_point)
 
 
 def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from kerbflow.models import online
+from kerbflow.models import online, patterns
 from kerbflow.operators.frames import BROADCAST_SETTING
 from kerbflow.operators.speeds import avg_speed
 from kerbflow.operators.spreading import COPIES, ROWS_PER_TASK_SETTING, gather
@@ -205,3 +205,11 @@ def test_congested_hours_are_summed_where_a_point_lies(spark, awkward_dir, setti
     risks = query(spark, awkward_dir)
     assert "range location_id" in shuffles(plan_of(risks))
     assert tuples(risks) == in_few_tasks != []
+
+
+def test_profiles_are_built_from_small_ranges_of_points(spark, awkward_dir, settings, monkeypatch):
+    settings(ROWS_PER_TASK_SETTING, 100)
+    monkeypatch.setattr(patterns, "profile_clusters", lambda readings: readings)
+    readings = all_queries()["profile_clusters"](spark, awkward_dir)
+    assert shuffles(plan_of(readings))[0] == "range location_id"
+    assert max(task_sizes(readings)) < 200
